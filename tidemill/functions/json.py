@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -10,8 +12,11 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
+    MapType,
     StringType,
+    StructField,
     StructType,
+    VariantType,
 )
 
 from tidemill.schemas import RecordType
@@ -24,8 +29,8 @@ _STRICT_JSON = {
 }
 
 
-def decode_line(line: Column, value_type: DataType) -> Column:
-    """Parse a line as one JSON value; :func:`decoded_value` unpacks the outcome.
+def _parse(line: Column, value_type: DataType, finish: Callable[[Column], Column]) -> Column:
+    """``finish(value)`` if the line is exactly one JSON value of ``value_type``; otherwise null.
 
     ``from_json`` stops at the end of the first value, so it would take two records glued
     together for the first of them. Inside a list in an object, nothing can trail unseen.
@@ -36,14 +41,69 @@ def decode_line(line: Column, value_type: DataType) -> Column:
         .add("closed", BooleanType())
         .add("broken", StringType())
     )
+
+    def unwrap(parsed: Column) -> Column:
+        values = parsed["values"]
+        value = F.get(values, 0)
+        is_whole = F.isnull(parsed["broken"]) & parsed["closed"] & (F.size(values) == 1)
+        return F.when(is_whole & F.isnotnull(value), finish(value))
+
     wrapped = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
-    return F.from_json(wrapped, envelope, _STRICT_JSON)
+    # As the argument of a lambda, the parser runs once however often its result is used.
+    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), unwrap), 0)
+
+
+def parse_object(line: Column, schema: StructType) -> Column:
+    """A JSON object as the struct ``(fields, mistyped)``; null if the line is anything else.
+
+    A field of the wrong kind is null in ``fields``, is named in the list ``mistyped``, and leaves
+    the others alone. Nearly all lines pass a plain typed parse. Only the rest are parsed again,
+    as variants, to tell a bad field from a bad line.
+    """
+    loose = [field.dataType if field.dataType == StringType() else VariantType() for field in schema]
+    # Field names may differ in case alone, which Spark can tell apart only by position.
+    places = [f"field_{position}" for position in range(len(schema))]
+
+    def struct_type(names: list[str]) -> StructType:
+        return StructType(list(map(StructField, names, loose)))
+
+    def outcome(fields: Column, mistyped: list[Column]) -> Column:
+        names = F.array(*mistyped).cast("array<string>")
+        return F.struct(fields.alias("fields"), names.alias("mistyped"))
+
+    def salvage(record: Column) -> Column:
+        by_place = record.cast(struct_type(places))
+        values, mistyped = [], []
+        for field, place in zip(schema, places):
+            value = found = by_place[place]
+            if field.dataType != StringType():
+                value = strict_cast(found, field.dataType)
+                mistyped.append(F.when(is_filled(found) & F.isnull(value), field.name))
+            values.append(value.alias(field.name))
+        return outcome(F.struct(*values), mistyped)
+
+    return F.coalesce(
+        F.when(line.endswith("}"), _parse(line, schema, lambda record: outcome(record, []))),
+        _parse(line, struct_type(schema.names), salvage),
+    )
+
 
+def parse_entries(line: Column) -> Column:
+    """A JSON object as a list of ``(key, value)`` with variant values; otherwise null.
 
-def decoded_value(decoded: Column) -> Column:
-    """The value of a line that held exactly one, all of the right type; otherwise null."""
-    flawless = decoded["broken"].isNull() & decoded["closed"] & (F.size(decoded["values"]) == 1)
-    return F.when(flawless, F.get(decoded["values"], 0))
+    Of a repeated name only the last entry is listed.
+    """
+
+    def last_entries(fields: Column) -> Column:
+        names, entries = F.map_keys(fields), F.map_entries(fields)
+
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+        all_differ = F.size(F.array_distinct(names)) == F.size(names)
+        return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))
+
+    return _parse(line, MapType(StringType(), VariantType()), last_entries)
 
 
 def _type_pattern(wanted: DataType) -> str:
@@ -71,18 +131,7 @@ def strict_cast(value: Column, wanted: DataType) -> Column:
 
 def is_filled(value: Column) -> Column:
     """Whether a variant is there and is not a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def last_entries(fields: Column) -> Column:
-    """The entries of a parsed JSON object; of a repeated name only the last."""
-    names, entries = F.map_keys(fields), F.map_entries(fields)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
-
-    all_differ = F.size(F.array_distinct(names)) == F.size(names)
-    return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))
+    return F.isnotnull(value) & ~F.is_variant_null(value)
 
 
 def encode_record(record: RecordType) -> Column:

@@ -12,9 +12,10 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
-_UP_TO_MINUTES = len("2000-01-01T00:00")
+_DATE = r"^\d{4}-\d\d-\d\d"
+_UP_TO_MINUTES = rf"{_DATE}T\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def micros(length: timedelta) -> int:
@@ -66,7 +67,7 @@ def millis_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def parse_iso_date(text: Column) -> Column:
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.when(text.rlike(rf"{_DATE}\z"), text).try_cast("date")
 
 
 def parse_iso_instant(text: Column) -> Column:
@@ -75,12 +76,11 @@ def parse_iso_instant(text: Column) -> Column:
     A bare cast would also take years and dates alone, would want seconds before an offset,
     and would read times without an offset in the session's zone.
     """
-    rest = F.substr(text, F.lit(_UP_TO_MINUTES + 1))
-    has_offset = rest.endswith("Z") | rest.contains("+") | rest.contains("-")
-    complete = F.concat(
-        F.left(text, F.lit(_UP_TO_MINUTES)),
-        F.when(rest.startswith(":"), "").otherwise(":00"),
-        rest,
-        F.when(has_offset, "").otherwise("Z"),
+    with_seconds = F.regexp_replace(text, _UP_TO_MINUTES, "$0:00")
+    complete = (
+        F.when(text.rlike(rf"{_UP_TO_MINUTES}{_SECONDS}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_UP_TO_MINUTES}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_UP_TO_MINUTES}{_OFFSET}\z"), with_seconds)
+        .when(text.rlike(rf"{_UP_TO_MINUTES}\z"), F.concat(text, F.lit(":00Z")))
     )
-    return F.when(text.rlike(_ISO_INSTANT), complete.try_cast("timestamp"))
+    return complete.try_cast("timestamp")

@@ -2,35 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-    VariantType,
-)
-
-from tidemill.functions.json import decode_line, decoded_value, is_filled, last_entries, strict_cast
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
+
+from tidemill.functions.json import parse_entries, parse_object
 from tidemill.functions.text import is_blank
 from tidemill.functions.time import parse_iso_date, parse_iso_instant
 from tidemill.schemas import RecordType
 
 # Types that JSON writes as text, with the function that reads that text.
-_TEXT_READERS = {
-    StringType(): lambda text: text,
-    TimestampType(): parse_iso_instant,
-    DateType(): parse_iso_date,
-}
+_TEXT_READERS = {TimestampType(): parse_iso_instant, DateType(): parse_iso_date}
 
 # Epoch milliseconds: 14 digits reach the year 5138.
-_EPOCH_MILLIS = r"^[0-9]{1,14}\z"
+_EPOCH_MILLIS = "^[0-9]{1,14}"
 
 
 def with_column_once(frame: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -42,21 +29,9 @@ def with_column_once(frame: DataFrame, name: str, expression: Column) -> DataFra
     return frame.withColumn(name, F.explode(F.array(expression)))
 
 
-def _struct_type(names: Iterable[str], types: Iterable[DataType]) -> StructType:
-    return StructType([StructField(name, kind) for name, kind in zip(names, types)])
-
-
-def _by_position(record: Column, types: Sequence[DataType]) -> list[Column]:
-    """The fields of a struct, whose names may differ in case alone."""
-    names = [f"field_{position}" for position in range(len(types))]
-    renamed = record.cast(_struct_type(names, types))
-    return [renamed[name] for name in names]
-
-
-def _names_where(conditions: Iterable[tuple[str, Column]]) -> Column:
-    """The names whose condition holds, sorted and separated by commas; null if none does."""
-    ordered = sorted(conditions, key=lambda pair: pair[0])
-    return F.nullif(F.concat_ws(",", *(F.when(holds, name) for name, holds in ordered)), F.lit(""))
+def _listed(names: Column) -> Column:
+    """The non-null ``names``, sorted and separated by commas; null if there are none."""
+    return F.nullif(F.array_join(F.sort_array(names), ","), F.lit(""))
 
 
 def parse_json_lines(lines: DataFrame, schema: RecordType | StructType) -> DataFrame:
@@ -65,40 +40,33 @@ def parse_json_lines(lines: DataFrame, schema: RecordType | StructType) -> DataF
     A field that is missing or mistyped is null and leaves the others alone. Two more columns
     tell what happened: ``is_object`` whether the line is one complete JSON object, and
     ``mistyped_fields`` which fields held a value of the wrong kind.
-
-    Nearly all lines pass a plain typed parse. Only the others are parsed again, as variants,
-    to tell a bad field from a bad line.
     """
     fields = RecordType.of(schema).fields
-    names = [field.name for field in fields]
-    typed = [StringType() if field.type in _TEXT_READERS else field.type for field in fields]
-    loose = [StringType() if field.type in _TEXT_READERS else VariantType() for field in fields]
+    as_written = StructType(
+        [StructField(f.name, StringType() if f.type in _TEXT_READERS else f.type) for f in fields]
+    )
+    places = [f"_field_{position}" for position in range(len(fields))]
+    parsed = (
+        with_column_once(lines, "_object", parse_object(F.col("line"), as_written))
+        .select("*", "_object.fields.*")
+        .toDF(*lines.columns, "_object", *places)
+    )
 
-    line = F.col("line")
-    clean, salvaged = decoded_value(F.col("_typed")), decoded_value(F.col("_loose"))
-    second_try = F.when(clean.isNull(), decode_line(line, _struct_type(names, loose)))
-    parsed = with_column_once(lines, "_typed", decode_line(line, _struct_type(names, typed)))
-    parsed = with_column_once(parsed, "_loose", second_try)
-
-    values, filled = [], []
-    for field, first, second in zip(
-        fields, _by_position(clean, typed), _by_position(salvaged, loose)
-    ):
+    columns, unreadable = [], []
+    for field, place in zip(fields, places):
+        value = F.col(place)
         if field.type in _TEXT_READERS:
-            text = F.coalesce(first, second)
-            values.append(_TEXT_READERS[field.type](text))
-            filled.append(text.isNotNull())
-        else:
-            values.append(F.coalesce(first, strict_cast(second, field.type)))
-            filled.append(is_filled(second))
-
-    results = _by_position(F.col("_record"), [field.type for field in fields])
-    mistyped = [was_filled & result.isNull() for was_filled, result in zip(filled, results)]
-    return with_column_once(parsed, "_record", F.struct(*values)).select(
+            parsed = with_column_once(parsed, f"{place}_read", _TEXT_READERS[field.type](value))
+            value = F.col(f"{place}_read")
+            unreadable.append(F.when(F.isnotnull(place) & F.isnull(value), field.name))
+        columns.append(value.alias(field.column))
+
+    mistyped = F.concat("_object.mistyped", F.array(*unreadable).cast("array<string>"))
+    return parsed.select(
         *lines.columns,
-        *(result.alias(field.column) for field, result in zip(fields, results)),
-        (clean.isNotNull() | salvaged.isNotNull()).alias("is_object"),
-        _names_where(zip(names, mistyped)).alias("mistyped_fields"),
+        *columns,
+        F.isnotnull("_object").alias("is_object"),
+        _listed(mistyped).alias("mistyped_fields"),
     )
 
 
@@ -123,16 +91,18 @@ def validate_json_lines(
     ``incomplete`` and ``ok``. ``bad_fields`` names the JSON fields to blame, if any.
     """
     needed = RecordType.of(schema).only(required).fields
-    missing = _names_where((field.name, F.col(field.column).isNull()) for field in needed)
+    absent = (F.when(F.isnull(field.column), field.name) for field in needed)
+    missing = _listed(F.array(*absent).cast("array<string>"))
     is_object, mistyped = F.col("is_object"), F.col("mistyped_fields")
     status = (
         F.when(~is_object, F.when(is_blank(F.col("line")), "blank").otherwise("malformed"))
-        .when(mistyped.isNotNull(), "mistyped")
-        .when(missing.isNotNull(), "incomplete")
-        .otherwise("ok")
+        .when(F.isnull("bad_fields"), "ok")
+        .when(F.isnull(mistyped), "incomplete")
+        .otherwise("mistyped")
     )
-    verdict = {"status": status, "bad_fields": F.when(is_object, F.coalesce(mistyped, missing))}
-    return parse_json_lines(lines, schema).withColumns(verdict).drop("is_object", "mistyped_fields")
+    bad_fields = F.when(is_object, F.coalesce(mistyped, missing))
+    blamed = with_column_once(parse_json_lines(lines, schema), "bad_fields", bad_fields)
+    return with_column_once(blamed, "status", status).drop("is_object", "mistyped_fields")
 
 
 def json_entries(lines: DataFrame) -> DataFrame:
@@ -140,14 +110,8 @@ def json_entries(lines: DataFrame) -> DataFrame:
 
     Lines that are not JSON objects are skipped.
     """
-    decoded = decode_line(F.col("line"), MapType(StringType(), VariantType()))
-    fields = decoded_value(F.col("_decoded"))
-    return (
-        with_column_once(lines, "_decoded", decoded)
-        .where(fields.isNotNull())
-        .withColumn("entries", last_entries(fields))
-        .drop("line", "_decoded")
-    )
+    parsed = with_column_once(lines, "entries", parse_entries(F.col("line")))
+    return parsed.where(F.isnotnull("entries")).drop("line")
 
 
 def parse_timed_lines(lines: DataFrame) -> DataFrame:
@@ -156,19 +120,17 @@ def parse_timed_lines(lines: DataFrame) -> DataFrame:
     ``status`` is ``bad_time``, ``no_color`` or ``ok``; only ``ok`` lines get the two values.
     Nothing is trimmed, and fields after the second are ignored.
     """
-    millis = F.substring_index("line", ",", 1)
-    color = F.split_part("line", F.lit(","), F.lit(2))
+    line = F.col("line")
     status = (
-        F.when(~millis.rlike(_EPOCH_MILLIS), "bad_time")
-        .when(color == "", "no_color")
-        .otherwise("ok")
+        F.when(line.rlike(f"{_EPOCH_MILLIS},[^,]"), "ok")
+        .when(line.rlike(rf"{_EPOCH_MILLIS}(,|\z)"), "no_color")
+        .otherwise("bad_time")
     )
+    created = F.timestamp_millis(F.substring_index(line, ",", 1).try_cast("bigint"))
+    color = F.substring_index(F.substring_index(line, ",", 2), ",", -1)
     is_ok = F.col("status") == "ok"
     return with_column_once(lines, "status", status).withColumns(
-        {
-            "created": F.when(is_ok, F.timestamp_millis(millis.try_cast("bigint"))),
-            "color": F.when(is_ok, color),
-        }
+        {"created": F.when(is_ok, created), "color": F.when(is_ok, color)}
     )
 
 

@@ -36,7 +36,7 @@ PAIR_COLUMNS = [*BAND.columns, "player_id", "player_name", "guitars"]
 _ARRIVAL_TIMES = ("band_received_at", "player_received_at")
 
 # How much of a feed is parsed to estimate the shares of its keys.
-_PROFILE_BYTES = 16 << 20
+_PROFILE_BYTES = 1 << 20
 
 
 def _band_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -61,12 +61,12 @@ def _hot_bands(job: Job) -> HotKeys:
     """
 
     def profile(feed: Feed, record: RecordType) -> dict:
-        size = job.source(feed).size(job.spark)
-        if not size or job.state_partitions == 1:
+        size = job.source(feed).size(job.spark) or 0
+        if size <= _PROFILE_BYTES:
             return {}
-        sample = job.table(feed).select("line").sample(min(1.0, _PROFILE_BYTES / size), seed=0)
+        sample = job.table(feed).select("line").sample(_PROFILE_BYTES / size, seed=0)
         keys = json_objects(sample, record.only(["band_id"]))
-        return find_hot_keys(keys, "band_id", job.state_partitions)
+        return find_hot_keys(keys, "band_id", job.state_layout.partitions)
 
     saved = Ledger(job.folder / "hot_bands")
     if 0 not in saved:
@@ -111,9 +111,10 @@ def band_join_restart(
     The query is stopped between its ``runs``; the waiting lines come back from the checkpoint.
     """
     job = Job(spark, "band_join_restart", data_dir, options)
-    columns = ["line_id", "batch_no", "line"]
-    bands = _band_lines(job.deliveries(BAND_LINES, *columns))
-    players = _player_lines(job.deliveries(PLAYER_LINES, *columns), "player_id")
+    band_lines, player_lines = job.joint_deliveries(
+        [BAND_LINES, PLAYER_LINES], "line_id", "batch_no", "line"
+    )
+    bands, players = _band_lines(band_lines), _player_lines(player_lines, "player_id")
     pairs = join_streams(bands, players, "band_id", _hot_bands(job)).select(
         "band_line_id",
         "player_line_id",

@@ -135,10 +135,8 @@ def player_band_refreshed_lookup(
             columns = ["line_id", "batch_no", "player_id", "band_id", "band_name", "hometown"]
             output.write(job.with_delivery(found, batch_id).select(*columns), batch_id)
 
-    band_lines = _announcements(job.deliveries(BAND_LINES, "line_id", "line"))
-    player_lines = json_objects(job.deliveries(PLAYER_LINES, "line_id", "line"), _MEMBERSHIP)
-    both = band_lines.withColumn("is_band", F.lit(True)).unionByName(
-        player_lines.withColumn("is_band", F.lit(False)), allowMissingColumns=True
-    )
-    job.run(both, enrich)
+    band_lines, player_lines = job.joint_deliveries([BAND_LINES, PLAYER_LINES], "line_id", "line")
+    changes = _announcements(band_lines).withColumn("is_band", F.lit(True))
+    members = json_objects(player_lines, _MEMBERSHIP).withColumn("is_band", F.lit(False))
+    job.run(changes.unionByName(members, allowMissingColumns=True), enrich)
     return output.read()

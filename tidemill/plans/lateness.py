@@ -39,7 +39,7 @@ def arrival_interval_counts(
     interval: timedelta = 2 * SECOND,
 ) -> DataFrame:
     """Publish the load per 2 seconds of arrival time: lines, valid lines and the worst delay."""
-    job = Job(spark, "arrival_interval_counts", data_dir, options)
+    job = Job(spark, "arrival_interval_counts", data_dir, options, compact_state=True)
     measures = [
         F.count("*").alias("line_count"),
         F.count("created").alias("valid_lines"),

@@ -119,8 +119,8 @@ def live_throughput_monitor(
 def _arrivals(job: Job) -> Iterator[None]:
     """Yield whenever new records may have come, and once more when they have ended."""
     if job.replay is not None:
-        for records in job.replay.stage():
-            job.replay.release([records])
+        for _ in range(job.replay.stage()):
+            job.replay.release()
             yield
     while job.options.live and not job.deadline.has_passed:
         yield

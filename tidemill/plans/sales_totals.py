@@ -32,7 +32,7 @@ def purchase_daily_totals(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE
 ) -> DataFrame:
     """Publish the quantity sold per UTC day, in order of days, from JSON purchase lines."""
-    job = Job(spark, "purchase_daily_totals", data_dir, options)
+    job = Job(spark, "purchase_daily_totals", data_dir, options, compact_state=True)
     daily = quantity_per_window(_purchase_lines(job, "purchased_at", "quantity"), DAY)
     named = daily.toDF("starting_day", "next_day", "total_quantity")
     return job.publish(named, order=["starting_day"])
@@ -50,7 +50,7 @@ def purchase_sliding_totals(
 
     The state holds one total per slide; the overlapping windows are formed when publishing.
     """
-    job = Job(spark, "purchase_sliding_totals", data_dir, options)
+    job = Job(spark, "purchase_sliding_totals", data_dir, options, compact_state=True)
     panes = quantity_per_window(_purchase_lines(job, "purchased_at", "quantity"), slide)
     return job.publish(
         panes,
@@ -104,7 +104,7 @@ def local_day_totals(
     zone: str = "Europe/Amsterdam",
 ) -> DataFrame:
     """Publish sales per calendar day of a time zone, whose days last 23 to 25 hours."""
-    job = Job(spark, "local_day_totals", data_dir, options)
+    job = Job(spark, "local_day_totals", data_dir, options, compact_state=True)
     day = F.col("local_day")
     daily = (
         job.stream(PURCHASES)
@@ -140,7 +140,7 @@ def daily_total_snapshots(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE
 ) -> DataFrame:
     """Keep the daily totals as they stood after each delivery, to see past days being revised."""
-    job = Job(spark, "daily_total_snapshots", data_dir, options)
+    job = Job(spark, "daily_total_snapshots", data_dir, options, compact_state=True)
     purchases = job.deliveries(PURCHASES, "purchased_at", "quantity")
     daily = aggregate_windows(purchases, "purchased_at", DAY, [purchase_count(), total_quantity()])
     named = daily.withColumnRenamed("window_start", "starting_day").drop("window_end")

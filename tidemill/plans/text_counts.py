@@ -45,13 +45,13 @@ def count_names(lines: DataFrame) -> DataFrame:
 
 def line_count(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Keep a running count of all lines on the text stream."""
-    job = Job(spark, "line_count", data_dir, options)
+    job = Job(spark, "line_count", data_dir, options, compact_state=True)
     return job.publish(job.stream(TEXT_LINES).agg(F.count("*").alias("number_of_lines")))
 
 
 def numeric_sum(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Keep a running sum of the lines that are integers, and ignore all others."""
-    job = Job(spark, "numeric_sum", data_dir, options)
+    job = Job(spark, "numeric_sum", data_dir, options, compact_state=True)
     return job.publish(aggregate_numbers(job.stream(TEXT_LINES), {"sum_of_input_numbers": F.sum}))
 
 
@@ -63,7 +63,7 @@ def numeric_aggregates(
     aggregates: Mapping[str, Aggregate] = SUMMARY_AGGREGATES,
 ) -> DataFrame:
     """Keep aggregates of the caller's choice over the integers on the text stream."""
-    job = Job(spark, "numeric_aggregates", data_dir, options)
+    job = Job(spark, "numeric_aggregates", data_dir, options, compact_state=True)
     return job.publish(aggregate_numbers(job.stream(TEXT_LINES), aggregates))
 
 
@@ -87,7 +87,7 @@ def distinct_names_approx(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE
 ) -> DataFrame:
     """Estimate after each delivery how many different names there have been, in 16 KB of state."""
-    job = Job(spark, "distinct_names_approx", data_dir, options)
+    job = Job(spark, "distinct_names_approx", data_dir, options, compact_state=True)
     estimate = job.deliveries(TEXT_LINES, "line").agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_estimate(distinct_sketch("line")).alias("distinct_names"),
@@ -108,7 +108,7 @@ def frequent_names_approx(
     Every name on at least ``min_share`` of the lines is reported, and none on less than
     ``min_share - tolerance``. The sketch gets half the tolerance, and the cut lies midway.
     """
-    job = Job(spark, "frequent_names_approx", data_dir, options)
+    job = Job(spark, "frequent_names_approx", data_dir, options, compact_state=True)
     error = tolerance / 2
     sketch = job.stream(TEXT_LINES).agg(
         F.count("*").alias("lines"),

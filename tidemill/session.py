@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split a skewed partition of a join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the call site of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tidemill", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session that shows times in UTC. The master is left to ``spark-submit``."""
-    chosen = {"spark.sql.session.timeZone": "UTC", **(settings or {})}
+    """A session in UTC and without a web page. The master is left to ``spark-submit``."""
+    chosen = {**_SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
@@ -32,6 +42,14 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def default_settings(
+    spark: SparkSession, settings: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Like :func:`scoped_settings`, but a value that the session has chosen takes precedence."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return scoped_settings(spark, unset)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached inside the block, for code that runs several actions on it."""
@@ -39,3 +57,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def executor_heap_bytes(spark: SparkSession) -> int:
+    setting = "spark.driver.memory" if is_local(spark) else "spark.executor.memory"
+    amount, unit = re.match(r"(\d+)([bkmgt]?)", spark.conf.get(setting, "1g").lower()).groups()
+    return int(amount) << 10 * "bkmgt".index(unit or "m")

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,8 @@ from tidemill.storage import Location, OwnFolder
 #: Reduces rows to one per key, keeping the columns. Its own output must be valid input for it.
 Combine = Callable[[DataFrame], DataFrame]
 
+_MOST_CHAINED_FILES = 32
+
 
 class StoredTable(BatchSink):
     """A table whose ledger lists, per micro-batch, the folders (*parts*) that make it up."""
@@ -95,11 +98,28 @@ def _plain(schema: StructType) -> StructType:
 
 
 class SnapshotTable(StoredTable):
-    """Every micro-batch replaces the whole content."""
+    """Every micro-batch replaces the whole content.
+
+    If the batches are written sorted by ``order``, they are read back in that order.
+    """
+
+    def __init__(self, folder: Location, order: Sequence[Column | str] = ()) -> None:
+        super().__init__(folder)
+        self._order = order
 
     def _store(self, batch: DataFrame, batch_id: int, earlier: list[str]) -> list[str]:
         return [self._write_part(batch, batch_id)]
 
+    def _content(self, entry: Entry) -> DataFrame:
+        if not self._order:
+            return super()._content(entry)
+        # Spark scans the largest file first. Chaining a few by name saves sorting them again.
+        files = [f"{p}/{name}" for p in entry["parts"] for name in (self.folder / p).children()]
+        if not 0 < len(files) <= _MOST_CHAINED_FILES:
+            return super()._content(entry).orderBy(*self._order)
+        schema = StructType.fromJson(entry["schema"])
+        return reduce(DataFrame.union, (self._scan([file], schema) for file in files))
+
 
 class BatchLog(StoredTable):
     """Every micro-batch adds its rows. An entry lists only the part that its batch added."""
@@ -180,5 +200,5 @@ class DailyTable(StoredTable):
         merged.hint("rebalance", "part_day").write.partitionBy("part_day").parquet(folder.path)
         return {name.partition("=")[2]: f"{folder.name}/{name}" for name in folder.children()}
 
-    def _day_text(self):
+    def _day_text(self) -> Column:
         return F.col(self._day).cast("string")

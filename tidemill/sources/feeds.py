@@ -24,11 +24,17 @@ from tidemill.schemas import BAND, CAR, PLAYER, PURCHASE, RecordType
 
 @dataclass(frozen=True)
 class Feed:
-    """A named input. ``record`` is set when its rows are typed records and not raw lines."""
+    """A named input.
+
+    Attributes:
+        record: Set when its rows are typed records and not raw lines.
+        is_inferred: As a table, it is read with the types that its files imply.
+    """
 
     name: str
     schema: StructType
     record: RecordType | None = None
+    is_inferred: bool = False
 
 
 _LINE_ID = StructField("line_id", LongType())
@@ -51,8 +57,8 @@ PURCHASES = Feed("purchases", StructType([*PURCHASE.table_schema, _BATCH_NO]), P
 CARS = Feed(
     "cars", StructType([StructField("car_id", LongType()), _BATCH_NO, *CAR.table_schema]), CAR
 )
-BANDS = Feed("bands", BAND.table_schema, BAND)
-GUITAR_PLAYERS = Feed("guitar_players", PLAYER.table_schema, PLAYER)
+BANDS = Feed("bands", BAND.table_schema, BAND, is_inferred=True)
+GUITAR_PLAYERS = Feed("guitar_players", PLAYER.table_schema, PLAYER, is_inferred=True)
 
 TOPIC_RECORDS = Feed(
     "topic_records",

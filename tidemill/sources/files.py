@@ -34,7 +34,8 @@ class ParquetRecording(Source):
         return reader.parquet((location.parent / f"{{{name}}}").path)
 
     def table(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        return spark.read.parquet(self.path)
+        reader = spark.read if feed.is_inferred else spark.read.schema(feed.schema)
+        return reader.parquet(self.path)
 
     def size(self, spark: SparkSession) -> int:
         return Location(spark, self.path).size()
@@ -45,30 +46,30 @@ class LineFiles(Source):
     """A folder that receives text files or JSON files with one record per line.
 
     A line feed gets ``line`` and, from the file's modification time, ``received_at``. A typed
-    feed is streamed with its declared schema, and read as a table with the schema that its
-    files imply.
+    feed gets the columns of its records.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        lines = _as_lines(spark.readStream.options(**self.options).text(self.path))
-        return json_file_records(lines.select("line"), feed.record) if feed.record else lines
+        return _from_text(spark.readStream.options(**self.options).text(self.path), feed)
 
     def table(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        if not feed.record:
-            return _as_lines(spark.read.text(self.path))
-        inferred = spark.read.options(inferTimestamp="true", timeZone="UTC").json(self.path)
+        if not feed.is_inferred:
+            return _from_text(spark.read.text(self.path), feed)
+        inferred = spark.read.json(self.path)
         return inferred.select(*(F.col(f.name).alias(f.column) for f in feed.record.fields))
 
     def size(self, spark: SparkSession) -> int:
         return Location(spark, self.path).size()
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
-    received_at = F.col("_metadata.file_modification_time").alias("received_at")
-    return text.select(received_at, F.col("value").alias("line"))
+def _from_text(text: DataFrame, feed: Feed) -> DataFrame:
+    line = F.col("value").alias("line")
+    if feed.record:
+        return json_file_records(text.select(line), feed.record)
+    return text.select(F.col("_metadata.file_modification_time").alias("received_at"), line)
 
 
 def find_feed(data: Location, feed: Feed, options: Mapping[str, str]) -> Source:

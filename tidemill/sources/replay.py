@@ -1,19 +1,19 @@
-"""Play recorded tables back as streams, with control over what each micro-batch holds."""
+"""Play a recorded table back as a stream, with control over what each micro-batch holds."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.time import floor_divide
-from tidemill.storage import Location, OwnFolder
+from tidemill.session import default_settings
+from tidemill.storage import PARQUET_SETTINGS, Location, OwnFolder
 
-# Small row groups let many tasks share a delivery that a few tasks wrote.
-_ROW_GROUP_BYTES = 4 << 20
+# Staged files are read once, so they are written for speed. Their small row groups let many
+# tasks share a delivery that a few tasks wrote.
+_STAGING_OPTIONS = {"parquet.block.size": str(2 << 20), "parquet.enable.dictionary": "false"}
 
 
 class Drop(NamedTuple):
@@ -33,23 +33,26 @@ class Drop(NamedTuple):
 
 
 class Replay:
-    """A queue of deliveries in front of an inbox folder that file streams watch.
+    """A queue of deliveries in front of an inbox folder that a file stream watches.
 
     :meth:`stage` sorts the rows into one folder per delivery, in one pass and without a
-    shuffle. :meth:`release` moves deliveries into the inbox as one *drop*, which a stream takes
+    shuffle. :meth:`release` moves deliveries into the inbox as one *drop*, which the stream takes
     whole. The names of the drops record how far the replay has come, so a later run on the
     same folder stages only what is new.
 
-    ``position`` is an integer column of all tables that gives the order of arrival. Each of
-    its values is a delivery, unless ``slices`` asks to cut its range into that many parts.
+    ``position`` is an integer column of ``table`` that gives the order of arrival. Each of its
+    values is a delivery, unless ``slices`` asks to cut its range into that many parts.
     """
 
-    def __init__(self, folder: Location, position: Column, slices: int | None = None) -> None:
+    def __init__(
+        self, folder: Location, table: DataFrame, position: Column, slices: int | None = None
+    ) -> None:
         self.inbox = (folder / "inbox").make_folder()
+        self._table = table
         self._position = position
         self._slices = slices
-        self._tables: dict[str, DataFrame] = {}
         self._staged = folder.new_child("staged")
+        self._queue: list[int] | None = None
         self._drops = sorted(map(Drop.from_name, self.inbox.children()))
         self._own_drops: list[OwnFolder] = []
 
@@ -57,59 +60,50 @@ class Replay:
     def has_begun(self) -> bool:
         return bool(self._drops)
 
-    def stream(self, name: str, table: DataFrame) -> DataFrame:
-        """Add ``table`` to the replay, and return the stream on which it will arrive."""
-        self._tables[name] = table
-        reader = self.inbox.spark.readStream.schema(table.schema)
-        return reader.option("recursiveFileLookup", "true").parquet(f"{self.inbox.path}/*/{name}")
+    def stream(self) -> DataFrame:
+        """The stream on which the rows arrive."""
+        reader = self.inbox.spark.readStream.schema(self._table.schema)
+        return reader.option("recursiveFileLookup", "true").parquet(self.inbox.path)
 
     def delivery_of(self, number: int) -> int | None:
         """The last delivery up to a drop. In lockstep, drop ``n`` is micro-batch ``n``."""
         return next((d.last_delivery for d in reversed(self._drops) if d.number == number), None)
 
-    def stage(self) -> list[int]:
-        """Queue every delivery that has not been released yet, and list them in order."""
-        is_new = self._position > self._drops[-1].last_delivery if self._drops else F.lit(True)
-        pending = {name: table.where(is_new) for name, table in self._tables.items()}
-        delivery = self._slice_end(list(pending.values())) if self._slices else self._position
-
-        deliveries: set[int] = set()
-        for name, rows in pending.items():
-            folder = self._staged / name
-            (
-                rows.withColumn("delivery", delivery)
-                .write.partitionBy("delivery")
-                .option("parquet.block.size", _ROW_GROUP_BYTES)
-                .parquet(folder.path)
-            )
-            deliveries.update(int(child.partition("=")[2]) for child in folder.children())
-        return sorted(deliveries)
-
-    def release(self, deliveries: Sequence[int]) -> None:
-        """Hand staged deliveries of all tables to the streams at once."""
-        parcel = self._staged.new_child("parcel")
-        for name in self._tables:
-            for delivery in deliveries:
-                staged = self._staged / name / f"delivery={delivery}"
-                if staged.exists():
-                    staged.move_to(parcel / name / str(delivery))
+    def stage(self) -> int:
+        """Queue the deliveries that no run has released, once, and tell how many still wait."""
+        if self._queue is None:
+            rows = self._table
+            if self._drops:
+                rows = rows.where(self._position > self._drops[-1].last_delivery)
+            delivery = self._slice_end(rows) if self._slices else self._position
+            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+            with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+                writer.options(**_STAGING_OPTIONS).parquet(self._staged.path)
+            self._queue = sorted(int(name.partition("=")[2]) for name in self._staged.children())
+        return len(self._queue)
+
+    def release(self, count: int = 1) -> None:
+        """Hand the next ``count`` staged deliveries to the stream at once."""
+        deliveries, self._queue = self._queue[:count], self._queue[count:]
+        parcel, *others = (self._staged / f"delivery={delivery}" for delivery in deliveries)
+        for other in others:
+            other.move_to(parcel / other.name)
         self._hand_over(parcel, deliveries[-1], len(deliveries))
 
     def release_nothing(self) -> None:
         """Cause one micro-batch without rows, in which a query acts on its latest watermark."""
         if self._drops and self._drops[-1].deliveries:
-            parcel = self._staged.new_child("parcel")
-            (parcel / next(iter(self._tables)) / "nothing").write_text("")
+            parcel = self._staged / "nothing"
+            (parcel / "empty").write_text("")
             self._hand_over(parcel, self._drops[-1].last_delivery, 0)
 
-    def forget_processed(self) -> None:
-        """Free the space of this run's drops, but for the last two, which mark the position."""
-        while len(self._own_drops) > 2:
-            self._own_drops.pop(0).discard()
+    def close(self, is_processed: bool) -> None:
+        """Remove this run's copies of the rows. No query may be watching the inbox any more.
 
-    def close(self) -> None:
-        """Remove what this run staged but did not release."""
-        self._staged.discard()
+        The last two drops stay, to mark the position, and so do all that may be unprocessed.
+        """
+        for folder in [self._staged, *(self._own_drops[:-2] if is_processed else [])]:
+            folder.discard()
 
     def _hand_over(self, parcel: Location, last_delivery: int, deliveries: int) -> None:
         drop = Drop(self._drops[-1].number + 1 if self._drops else 0, last_delivery, deliveries)
@@ -117,10 +111,9 @@ class Replay:
         self._own_drops.append(self.inbox.new_child(drop.label))
         parcel.move_to(self._own_drops[-1])
 
-    def _slice_end(self, tables: Sequence[DataFrame]) -> Column:
+    def _slice_end(self, rows: DataFrame) -> Column:
         """The greatest position of a row's slice."""
-        positions = reduce(DataFrame.union, (t.select(self._position.alias("at")) for t in tables))
-        first, last = positions.agg(F.min("at"), F.max("at")).first()
+        first, last = rows.agg(F.min(self._position), F.max(self._position)).first()
         if first is None:
             return self._position
         length = (last - first) // self._slices + 1

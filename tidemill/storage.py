@@ -8,6 +8,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.session import default_settings, is_local
+
+# Spark's default for timestamps is a legacy type that is slower and carries no statistics.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # File systems that move a folder in one step. Object stores copy it file by file.
 ATOMIC_MOVE_SCHEMES = frozenset({"file", "hdfs", "viewfs", "webhdfs"})
 
@@ -117,7 +122,7 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder below ``spark.checkpoint.dir``, which every executor can reach."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidemill-")
         spark.sparkContext.setCheckpointDir(root)
@@ -132,5 +137,6 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
-    frame.write.parquet(folder.path)
+    with default_settings(spark, PARQUET_SETTINGS):
+        frame.write.parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)

@@ -30,18 +30,17 @@ class Lockstep:
         if replay.has_begun:
             # An earlier run may have ended in the middle of its last drop.
             query.drain()
-        pending = replay.stage()
-        per_run = max(1, math.ceil(len(pending) / self.runs))
+        waiting = replay.stage()
+        per_run = max(1, math.ceil(waiting / self.runs))
         per_drop = 1 if self.one_by_one else per_run
-        for first in range(0, len(pending), per_drop):
+        for released in range(0, waiting, per_drop):
             if deadline.has_passed:
                 return False
             # Where moving a folder takes many steps, a running query could see half a drop.
-            if (first > 0 and first % per_run == 0) or not replay.inbox.moves_atomically:
+            if (released > 0 and released % per_run == 0) or not replay.inbox.moves_atomically:
                 query.stop()
-            replay.release(pending[first : first + per_drop])
+            replay.release(per_drop)
             query.drain()
-            replay.forget_processed()
         return True
 
 
@@ -52,14 +51,13 @@ class ByClock:
     pace_seconds: float
 
     def play(self, replay: Replay, deadline: Deadline, *queries: Query) -> bool:
-        pending = replay.stage()
-        for query in queries:
-            query.start()
-        for position, delivery in enumerate(pending):
-            time.sleep(min(self.pace_seconds, deadline.remaining) if position else 0)
+        for released in range(replay.stage()):
+            time.sleep(min(self.pace_seconds, deadline.remaining) if released else 0)
             if deadline.has_passed:
                 return False
-            replay.release([delivery])
+            replay.release()
+            for query in queries:
+                query.start()
         for query in queries:
             query.drain()
         return True

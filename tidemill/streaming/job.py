@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.session import cached
 from tidemill.sinks.base import BEFORE_FIRST_BATCH, BatchHandler, BatchSink, Sink, for_each_batch
 from tidemill.sinks.folders import AppendFolder
 from tidemill.sinks.tables import BatchLog, SnapshotTable
@@ -17,16 +20,17 @@ from tidemill.sources.feeds import TOPIC_RECORDS, Feed
 from tidemill.sources.files import find_feed
 from tidemill.sources.replay import Replay
 from tidemill.sources.rows import empty_table
+from tidemill.storage import PARQUET_SETTINGS, Location, OwnFolder, scratch_folder
 from tidemill.streaming.feeding import ByClock, Feeding, Lockstep
 from tidemill.streaming.options import ONCE, RunOptions
 from tidemill.streaming.query import Deadline, Query
-from tidemill.streaming.settings import LateRule, default_settings, partitions_for
-from tidemill.storage import Location, OwnFolder, scratch_folder
+from tidemill.streaming.settings import LateRule, StateLayout
 
 # How much of a recording one core gets in a micro-batch of a replay in time order.
 _SLICE_BYTES_PER_CORE = 64 << 20
 
 MAIN_QUERY = "main"
+IN_LOCKSTEP = Lockstep()
 
 
 class Job:
@@ -35,10 +39,17 @@ class Job:
     Open the inputs, transform them, and end with :meth:`append`, :meth:`publish` or
     :meth:`run`. Each of those starts the query and waits for it. Saved progress and results
     lie in :attr:`folder`, which no other job shares.
+
+    ``compact_state`` promises that the query keeps no more than a row of state per window.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, data_dir: str, options: RunOptions = ONCE
+        self,
+        spark: SparkSession,
+        name: str,
+        data_dir: str,
+        options: RunOptions = ONCE,
+        compact_state: bool = False,
     ) -> None:
         self.spark = spark
         self.name = name
@@ -46,19 +57,19 @@ class Job:
         self.deadline = Deadline(options.time_limit_seconds)
         self.replay: Replay | None = None
         self._data = Location(spark, data_dir)
-        self._streamed: dict[str, Source] = {}
-        self._folder = Location(spark, options.work_dir) / name if options.work_dir else None
+        self._compact_state = compact_state
+        self._streamed_bytes: dict[str, int | None] = {}
         self._scratch_replay: OwnFolder | None = None
         self._end_marker: Location | None = None
         self._uses_target = False
         self._queries: list[Query] = []
         self._run_id = uuid.uuid4().hex[:8]
 
-    @property
+    @cached_property
     def folder(self) -> Location:
-        if self._folder is None:
-            self._folder = scratch_folder(self.spark, self.name)
-        return self._folder
+        if self.options.work_dir:
+            return Location(self.spark, self.options.work_dir) / self.name
+        return scratch_folder(self.spark, self.name)
 
     # Inputs
 
@@ -82,10 +93,15 @@ class Job:
 
         A live or unrecorded feed is streamed as it comes; each micro-batch is then a delivery.
         """
-        if not self._is_replayed(feed):
-            return self.stream(feed).select(*columns)
-        recorded = self.table(feed).select(*dict.fromkeys(["batch_no", *columns]))
-        return self._replay_by(F.col("batch_no")).stream(feed.name, recorded).select(*columns)
+        return self.joint_deliveries([feed], *columns)[0]
+
+    def joint_deliveries(self, feeds: Sequence[Feed], *columns: str) -> list[DataFrame]:
+        """Like :meth:`deliveries`, for feeds whose deliveries of one number arrive together."""
+        if not self._can_replay(feeds):
+            return [self.stream(feed).select(*columns) for feed in feeds]
+        needed = list(dict.fromkeys(["batch_no", *columns]))
+        tables = [self.table(feed).select(*needed) for feed in feeds]
+        return [rows.select(*columns) for rows in self._replayed(tables, F.col("batch_no"))]
 
     def in_time_order(
         self, time: str, *feeds: Feed, columns: Sequence[str] = ()
@@ -99,18 +115,21 @@ class Job:
         def timed(rows: DataFrame) -> DataFrame:
             return (rows.select(time, *columns) if columns else rows).dropna(subset=time)
 
-        replayed = [self._is_replayed(feed) for feed in feeds]
-        per_slice = _SLICE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        slices = self.options.time_slices or max(1, math.ceil((self.input_bytes or 0) / per_slice))
-        if not all(replayed) or (slices == 1 and not self.options.files_per_batch):
-            return [timed(self.stream(feed)) for feed in feeds]
-        replay = self._replay_by(F.unix_micros(time), slices)
-        return [replay.stream(feed.name, timed(self.table(feed))) for feed in feeds]
+        if self._can_replay(feeds):
+            per_slice = _SLICE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+            slices = self.options.time_slices or math.ceil((self.input_bytes or 1) / per_slice)
+            if slices > 1 or self.options.files_per_batch or self.options.work_dir:
+                tables = [timed(self.table(feed)) for feed in feeds]
+                return self._replayed(tables, F.unix_micros(time), slices)
+        return [timed(self.stream(feed)) for feed in feeds]
 
     def end_of_input(self) -> DataFrame:
-        """A stream that gets one row when all input has been read; in a live run, never."""
+        """A stream that gets one row when all input has been read and no more can follow."""
         folder = (self.folder / "end_of_input").make_folder()
-        self._end_marker = None if self.options.live else folder / "end"
+        if self.options.is_one_off or (self.options.last_run and not self.options.live):
+            self._end_marker = folder / "end"
+        elif folder.children():
+            raise ValueError(f"{self.name} has had its last run in {self.options.work_dir}")
         return self.spark.readStream.text(folder.path)
 
     def delivery_of(self, batch_id: int) -> int | None:
@@ -124,18 +143,21 @@ class Job:
     @property
     def input_bytes(self) -> int | None:
         """The size of the feeds opened as streams so far, if it is known."""
-        sizes = [source.size(self.spark) for source in self._streamed.values()]
+        sizes = list(self._streamed_bytes.values())
         return None if None in sizes or not sizes else sum(sizes)
 
-    @property
-    def state_partitions(self) -> int:
-        """Sized to the input, unless more input may follow: saved state keeps its partitions."""
-        if self.options.state_partitions:
-            return self.options.state_partitions
-        size = None if self.options.live or self.options.work_dir else self.input_bytes
-        if size is None:
-            return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return partitions_for(size, self.spark.sparkContext.defaultParallelism)
+    @cached_property
+    def state_layout(self) -> StateLayout:
+        """Fitted to the open feeds, unless more input may follow: saved state keeps its layout."""
+        if self.options.is_one_off and self.input_bytes is not None:
+            batches = max(1, self.replay.stage()) if self.replay else 1
+            layout = StateLayout.for_input(
+                self.spark, self.input_bytes, batches, self._compact_state
+            )
+        else:
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            layout = StateLayout(partitions, on_heap=self._compact_state)
+        return replace(layout, partitions=self.options.state_partitions or layout.partitions)
 
     # Outputs
 
@@ -145,7 +167,7 @@ class Job:
         return self.options.target or default(self.folder / name)
 
     def append(
-        self, rows: DataFrame, late_rule: LateRule | None = None, feeding: Feeding = Lockstep()
+        self, rows: DataFrame, late_rule: LateRule | None = None, feeding: Feeding = IN_LOCKSTEP
     ) -> DataFrame:
         """Append each row of a stream to the output once, and return the output."""
         output = self.target(AppendFolder)
@@ -158,7 +180,7 @@ class Job:
         step: Callable[[DataFrame, int], DataFrame],
         mode: str = "append",
         late_rule: LateRule | None = None,
-        feeding: Feeding = Lockstep(),
+        feeding: Feeding = IN_LOCKSTEP,
     ) -> DataFrame:
         """Append ``step(batch, batch_id)`` of each micro-batch once, and return the output."""
         output = self.target(BatchLog)
@@ -180,16 +202,19 @@ class Job:
         ``finish`` gets the complete aggregate as a static DataFrame, so it may rank, join and
         aggregate again, which a stream may not.
         """
-        output = self.target(SnapshotTable)
-
-        def ordered(rows: DataFrame) -> DataFrame:
-            return rows.orderBy(*order) if order else rows
+        output = self.target(lambda folder: SnapshotTable(folder, order))
 
         def write(state: DataFrame, batch_id: int) -> None:
-            output.write(ordered(finish(state)), batch_id)
+            result = finish(state)
+            if order and result is state and self.state_layout.partitions > 1:
+                # A sort samples its input first, which would update the state a second time.
+                with cached(state):
+                    output.write(state.orderBy(*order), batch_id)
+            else:
+                output.write(result.orderBy(*order) if order else result, batch_id)
 
         self.run(aggregate, write, "complete")
-        return ordered(output.read())
+        return output.read()
 
     # Running
 
@@ -199,15 +224,14 @@ class Job:
         sink: Sink | BatchHandler,
         mode: str = "append",
         late_rule: LateRule | None = None,
-        feeding: Feeding = Lockstep(),
+        feeding: Feeding = IN_LOCKSTEP,
     ) -> None:
         """Start the query and wait until the input ends or the time limit passes."""
         by_clock = isinstance(feeding, ByClock) and self.replay is not None
         query = self.query(rows, sink, mode, late_rule, by_clock)
         with self:
             if self.replay is None:
-                self._mark_end_of_input()
-                query.wait(self.deadline)
+                self._read_in_place(query)
             elif feeding.play(self.replay, self.deadline, query):
                 needs_push = late_rule and not late_rule.has_idle_batches(not by_clock)
                 if needs_push:
@@ -245,10 +269,10 @@ class Job:
         elif not in_lockstep:
             writer = writer.trigger(availableNow=True)
 
-        settings = default_settings(progress)
-        settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        settings = {"spark.sql.shuffle.partitions": str(self.state_layout.partitions)}
         settings |= late_rule.settings(in_lockstep) if late_rule else {}
-        self._queries.append(Query(self.spark, self.query_name(label), writer, settings))
+        defaults = PARQUET_SETTINGS | self.state_layout.store_settings(progress)
+        self._queries.append(Query(self.spark, self.query_name(label), writer, settings, defaults))
         return self._queries[-1]
 
     def query_name(self, label: str = MAIN_QUERY) -> str:
@@ -258,29 +282,44 @@ class Job:
     def __enter__(self) -> Job:
         return self
 
-    def __exit__(self, *error: object) -> None:
+    def __exit__(self, error_type: type[BaseException] | None, *details: object) -> None:
         """Stop the queries, and remove the copies of the input that no later run will need."""
         for query in self._queries:
             query.stop()
-        if self.replay is not None:
-            self.replay.close()
         if self._scratch_replay is not None:
             self._scratch_replay.discard()
+        elif self.replay is not None:
+            self.replay.close(is_processed=error_type is None and not self.deadline.has_passed)
 
     def _open(self, feed: Feed) -> Source:
-        if feed.name not in self._streamed:
-            self._streamed[feed.name] = self.source(feed)
-        return self._streamed[feed.name]
-
-    def _is_replayed(self, feed: Feed) -> bool:
-        return self._open(feed).is_recording and not self.options.live
-
-    def _replay_by(self, position: Column, slices: int | None = None) -> Replay:
-        if self.replay is None:
-            if not self.options.work_dir:
-                self._scratch_replay = self.folder.new_child("replay")
-            self.replay = Replay(self._scratch_replay or self.folder / "replay", position, slices)
-        return self.replay
+        source = self.source(feed)
+        if feed.name not in self._streamed_bytes:
+            self._streamed_bytes[feed.name] = source.size(self.spark)
+        return source
+
+    def _can_replay(self, feeds: Sequence[Feed]) -> bool:
+        sources = [self._open(feed) for feed in feeds]
+        return all(source.is_recording for source in sources) and not self.options.live
+
+    def _replayed(
+        self, tables: Sequence[DataFrame], position: Column, slices: int | None = None
+    ) -> list[DataFrame]:
+        """A stream per table. All come from one source, so that none can get ahead of another."""
+        if not self.options.work_dir:
+            self._scratch_replay = self.folder.new_child("replay")
+        numbered = (table.withColumn("feed_no", F.lit(n)) for n, table in enumerate(tables))
+        folder = self._scratch_replay or self.folder / "replay"
+        self.replay = Replay(folder, reduce(DataFrame.unionByName, numbered), position, slices)
+        arriving = self.replay.stream()
+        return [arriving.where(f"feed_no = {n}").drop("feed_no") for n in range(len(tables))]
+
+    def _read_in_place(self, query: Query) -> None:
+        if not self.options.files_per_batch and self.input_bytes is not None:
+            # All files go into one micro-batch, so the end can come with them.
+            self._mark_end_of_input()
+        if query.wait(self.deadline) and self._mark_end_of_input():
+            query.stop()
+            query.wait(self.deadline)
 
     def _mark_end_of_input(self) -> bool:
         """Send the row of :meth:`end_of_input`, if the job waits for one."""

@@ -18,6 +18,7 @@ class RunOptions:
             A job that is run again with the same one continues where it stopped.
         sources: Where to read feeds from, by feed name, instead of the data folder.
         target: Where to send the job's result instead of its own folder.
+        last_run: No input will follow this run in ``work_dir``, so nothing is left waiting.
         live: Keep waiting for new input and take a micro-batch every ``interval_seconds``.
         interval_seconds: Time between the micro-batches of a live run; 0 leaves no pause.
         time_limit_seconds: Stop after this long, even if there is more input.
@@ -29,6 +30,7 @@ class RunOptions:
     work_dir: str | None = None
     sources: Mapping[str, Source] = field(default_factory=dict)
     target: BatchSink | None = None
+    last_run: bool = False
     live: bool = False
     interval_seconds: float = 2.0
     time_limit_seconds: float | None = None
@@ -36,5 +38,10 @@ class RunOptions:
     time_slices: int | None = None
     state_partitions: int | None = None
 
+    @property
+    def is_one_off(self) -> bool:
+        """Whether the job sees all of its input now, and its state is never used again."""
+        return not self.live and not self.work_dir
+
 
 ONCE = RunOptions()

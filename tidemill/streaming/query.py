@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidemill.session import scoped_settings
+from tidemill.session import default_settings, scoped_settings
 from tidemill.streaming.progress import BatchProgress
 
 logger = logging.getLogger(__name__)
@@ -38,23 +38,39 @@ class Deadline:
 
 
 class Query:
-    """A configured writer, and its current run if it has been started."""
+    """A configured writer, and its current run if it has been started.
+
+    Every run starts with ``settings``, and with those ``defaults`` that the session leaves open.
+    """
 
     def __init__(
-        self, spark: SparkSession, name: str, writer: DataStreamWriter, settings: Mapping[str, str]
+        self,
+        spark: SparkSession,
+        name: str,
+        writer: DataStreamWriter,
+        settings: Mapping[str, str],
+        defaults: Mapping[str, str],
     ) -> None:
         self.name = name
         self._spark = spark
         self._writer = writer.queryName(name)
         self._settings = settings
+        self._defaults = defaults
         self._run: StreamingQuery | None = None
         self._latest: BatchProgress | None = None
 
     def start(self) -> StreamingQuery:
         """The current run; a new one, from the checkpoint, if there is none."""
-        if self._run is None:
-            with _STARTING, scoped_settings(self._spark, self._settings):
-                self._run = self._writer.start()
+        with _STARTING:
+            if self._run is None:
+                with (
+                    default_settings(self._spark, self._defaults),
+                    scoped_settings(self._spark, self._settings),
+                ):
+                    run = self._run = self._writer.start()
+                    # Sources open on the query's thread, and read the settings of this session.
+                    while run.isActive and run.status["message"].startswith("Initializing"):
+                        time.sleep(0.005)
         return self._run
 
     def stop(self) -> None:
@@ -65,15 +81,16 @@ class Query:
     def drain(self) -> None:
         """Wait until all input that has arrived is processed."""
         self.start().processAllAvailable()
-        self.poll()
+        self._report()
 
-    def wait(self, deadline: Deadline) -> None:
-        """Wait until the query ends or the deadline passes, and report progress meanwhile."""
+    def wait(self, deadline: Deadline) -> bool:
+        """Wait until the query ends (True) or the deadline passes, and report its progress."""
         run = self.start()
         has_ended = False
         while not has_ended and (remaining := deadline.remaining) > 0:
             has_ended = run.awaitTermination(max(0.001, min(POLL_SECONDS, remaining)))
-            self.poll()
+            self._report()
+        return has_ended
 
     def poll(self) -> BatchProgress | None:
         """The figures of the latest micro-batch, which are logged when they are new."""
@@ -82,3 +99,7 @@ class Query:
             self._latest = latest
             logger.info("%s: %s", self.name, latest)
         return self._latest
+
+    def _report(self) -> None:
+        if logger.isEnabledFor(logging.INFO):
+            self.poll()

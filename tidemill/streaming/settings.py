@@ -1,10 +1,14 @@
-"""The Spark settings that streaming queries start with."""
+"""The Spark settings that streaming queries start with: late rules, state and checkpoints."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from enum import Enum
 
+from pyspark.sql import SparkSession
+
+from tidemill.session import executor_heap_bytes
 from tidemill.storage import Location
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -12,21 +16,27 @@ _MULTIPLE_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # RocksDB keeps state off the heap, so that it can outgrow memory, and saves only the changes.
-_STATE_STORE = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted file system the default manager starts several processes for every rename.
+# On a mounted file system the default manager starts several processes for every rename, and
+# Hadoop already keeps a checksum beside every file.
 _MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 # Every state partition writes files in every micro-batch, so it should have work worth that.
-_LEAST_BYTES_PER_PARTITION = 512 << 10
+_LEAST_BYTES_PER_PARTITION = 256 << 10
 _MOST_BYTES_PER_PARTITION = 256 << 20
+_MOST_PARTITIONS_PER_CORE = 8
+
+# A generous guess at the heap that one byte of compressed input takes up as state.
+_HEAP_BYTES_PER_INPUT_BYTE = 200
 
 
 class LateRule(Enum):
@@ -56,14 +66,33 @@ class LateRule(Enum):
         }
 
 
-def default_settings(checkpoint: Location) -> dict[str, str]:
-    """Settings for a query that saves to ``checkpoint``, except those the session has chosen."""
-    wanted = _STATE_STORE | (_MOUNTED_CHECKPOINTS if checkpoint.scheme == "file" else {})
-    conf = checkpoint.spark.conf
-    return {key: value for key, value in wanted.items() if conf.get(key, None) is None}
-
-
-def partitions_for(input_bytes: int, cores: int) -> int:
-    """State partitions for an input of known size: few for little, all cores or more for much."""
-    worthwhile = min(cores, math.ceil(input_bytes / _LEAST_BYTES_PER_PARTITION))
-    return max(1, worthwhile, math.ceil(input_bytes / _MOST_BYTES_PER_PARTITION))
+@dataclass(frozen=True)
+class StateLayout:
+    """Over how many partitions a query spreads its state, and where it holds them."""
+
+    partitions: int
+    on_heap: bool = False
+
+    @classmethod
+    def for_input(
+        cls, spark: SparkSession, input_bytes: int, batches: int, is_compact: bool
+    ) -> StateLayout:
+        """The layout for an input of known size that comes in ``batches`` micro-batches.
+
+        *Compact* state has a row per window at most, however large the input. Any other state
+        stays on the heap only if a single executor could hold all of it.
+        """
+        cores = spark.sparkContext.defaultParallelism
+        needed = max(1, math.ceil(input_bytes / _MOST_BYTES_PER_PARTITION))
+        if is_compact:
+            return cls(min(needed, cores), on_heap=True)
+        worthwhile = min(cores, math.ceil(input_bytes / batches / _LEAST_BYTES_PER_PARTITION))
+        return cls(
+            min(max(needed, worthwhile), _MOST_PARTITIONS_PER_CORE * cores),
+            on_heap=input_bytes * _HEAP_BYTES_PER_INPUT_BYTE <= executor_heap_bytes(spark),
+        )
+
+    def store_settings(self, checkpoint: Location) -> dict[str, str]:
+        """How to hold the state and save it to ``checkpoint``."""
+        saving = _MOUNTED_CHECKPOINTS if checkpoint.scheme == "file" else {}
+        return saving | ({} if self.on_heap else _STATE_ON_DISK)
