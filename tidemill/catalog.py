@@ -23,3 +23,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
                 if list(inspect.signature(member).parameters)[:3] == _JOB_PARAMETERS:
                     found[name] = member
     return found
+
+
+def job_parameters(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """The parameters that are a job's own, with their defaults."""
+    return dict(job.__kwdefaults__ or {})

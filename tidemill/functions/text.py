@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's \s is ASCII white space, and \z is the very end even after a line break.
-_INTEGER = r"^\s*([+-]?[0-9]+)\s*\z"
+_INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
 _BLANK = r"^\s*\z"
 
 
 def parse_integer(text: Column) -> Column:
     """The 32-bit integer that ``text`` spells, with an optional sign and surrounding space."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("int")
+    return F.when(text.rlike(_INTEGER), text).try_cast("int")
 
 
 def is_blank(text: Column) -> Column:

@@ -6,25 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from tidemill.models.linear import LinearModel
 from tidemill.models.scaling import Scaling
 
 
-def fit_clusters(frame: DataFrame, measures: Sequence[Column], clusters: int) -> Column:
-    """Cluster the rows of ``frame``, and return the expression that numbers a row's cluster."""
+def fit_clusters(frame: DataFrame, measures: Sequence[Column], clusters: int) -> LinearModel:
+    """Cluster the rows of ``frame``. The classes of the model are the numbers of the clusters.
+
+    The center ``c`` nearest to ``x`` is the one with the greatest ``c·x - |c|² / 2``, so the
+    clusters are a linear classifier. They are numbered by their first measure, ascending.
+    """
     scaling = Scaling.fit(frame, measures)
     if scaling.rows == 0:
-        return F.lit(None).cast("int")
+        return LinearModel(scaling)
     learner = KMeans(k=clusters, seed=1, maxIter=50, tol=0.01)
-    centers = learner.fit(frame.select(scaling.vector(measures))).clusterCenters()
-
-    scaled = scaling.apply(measures)
-    candidates = (
-        F.struct(
-            sum((value - at) * (value - at) for value, at in zip(scaled, center)).alias("distance"),
-            F.lit(number).alias("cluster"),
-        )
-        for number, center in enumerate(sorted(center.tolist() for center in centers))
-    )
-    return F.array_min(F.array(*candidates))["cluster"]
+    fitted = learner.fit(frame.select(scaling.vector(measures)))
+    centers = sorted(center.tolist() for center in fitted.clusterCenters())
+    intercepts = [-sum(value * value for value in center) / 2 for center in centers]
+    return LinearModel(scaling, centers, intercepts, list(range(len(centers))))

@@ -29,7 +29,7 @@ class LinearModel:
     scaling: Scaling
     weights: list[list[float]] = field(default_factory=list)
     intercepts: list[float] = field(default_factory=list)
-    classes: list[str] = field(default_factory=list)
+    classes: list[str] | list[int] = field(default_factory=list)
 
     def predict_value(self, features: Sequence[Column]) -> Column:
         return self._scores(features)[0] if self.weights else F.lit(None).cast("double")

@@ -30,7 +30,7 @@ class Scaling:
     def apply(self, features: Sequence[Column]) -> list[Column]:
         """The features with mean 0 and variance 1. A missing or constant one becomes 0."""
         return [
-            F.coalesce(F.try_divide(feature - mean, F.lit(deviation)), F.lit(0.0))
+            F.coalesce((feature - mean) * (1 / deviation if deviation else 0.0), F.lit(0.0))
             for feature, mean, deviation in zip(features, self.means, self.deviations)
         ]
 

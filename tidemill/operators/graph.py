@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import lookup
 from tidemill.storage import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 2
+_ITERATIONS_PER_CHECKPOINT = 3
+
+# What is left of a contracted graph is finished by one task once it has no more links than this.
+LAST_STEP_LINKS = 500_000
 
 
-def connected_groups(memberships: DataFrame, group: str, member: str) -> DataFrame:
+def connected_groups(
+    memberships: DataFrame, group: str, member: str, last_step_links: int = LAST_STEP_LINKS
+) -> DataFrame:
     """``(group, component)`` for every group that shares a member with another.
 
     Two groups have the same component exactly if a chain of shared members connects them.
@@ -19,7 +27,7 @@ def connected_groups(memberships: DataFrame, group: str, member: str) -> DataFra
     """
     hubs = memberships.groupBy(member).agg(F.min(group).alias("hub"), F.max(group).alias("top"))
     spokes = lookup(memberships, hubs.where(F.col("hub") < F.col("top")), [member])
-    return _components(_links(spokes, group, "hub")).toDF(group, "component")
+    return _components(_links(spokes, group, "hub"), last_step_links).toDF(group, "component")
 
 
 def _links(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -28,7 +36,7 @@ def _links(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return ends.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _components(links: DataFrame) -> DataFrame:
+def _components(links: DataFrame, last_step_links: int) -> DataFrame:
     """``(node, label)`` by randomized contraction (Bögeholz, Brand and Todor, 2020).
 
     In each step, every node is renamed to the node with the least hash among itself and its
@@ -37,21 +45,42 @@ def _components(links: DataFrame) -> DataFrame:
     """
     renamings: list[DataFrame] = []
     links = materialize(links, "links")
-    while not renamings or not links.isEmpty():
+    while not renamings or links.count() > last_step_links:
         names = materialize(_least_neighbours(links, seed=len(renamings)), "names")
         renamed = links.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
         links = materialize(_links(renamed, "new_a", "new_b"), "links")
         renamings.append(names)
 
-    labels = renamings.pop()
+    labels = materialize(_last_step(links), "labels")
     for names in reversed(renamings):
         later = lookup(names, labels.toDF("label", "final"), ["label"], "left")
         labels = later.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
 
+def _last_step(links: DataFrame) -> DataFrame:
+    """``(node, label)`` of a small graph, by union-find."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                low, high = sorted((root(a), root(b)))
+                parents[high] = low
+        columns = {"node": list(parents), "label": list(map(root, parents))}
+        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
+
+    return links.coalesce(1).mapInArrow(label, "node bigint, label bigint")
+
+
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
@@ -67,25 +96,33 @@ def group_influence(
     In an iteration, each group splits its score evenly among its members, and each member
     splits all it received evenly among its groups. ``memberships`` must be distinct.
     """
-    memberships = materialize(memberships, "memberships")
-    sizes = materialize(memberships.groupBy(group).agg(F.count("*").alias("members")), "sizes")
-    reach = memberships.groupBy(member).agg(F.count("*").alias("groups"))
-    edges = materialize(lookup(memberships.join(sizes, group), reach, [member]), "edges")
-
+    edges = materialize(_weighted_edges(memberships, group, member), "edges")
+    sizes = edges.select(group, "members").distinct()
     even_share = 1 / max(sizes.count(), 1)
     scores = sizes.withColumn("influence", F.lit(even_share))
+
+    received = F.sum(F.col("influence") * F.col("share")).alias("received")
+    returned = F.sum(F.col("received") / F.col("groups"))
+    influence = ((1 - damping) * even_share + damping * returned).alias("influence")
     for iteration in range(1, iterations + 1):
-        received = (
-            lookup(edges, scores.drop("members"), [group])
-            .groupBy(member)
-            .agg(F.sum(F.col("influence") / F.col("members")).alias("received"))
-        )
-        returned = F.sum(F.col("received") / F.col("groups"))
-        scores = (
-            lookup(edges, received, [member])
-            .groupBy(group, "members")
-            .agg(((1 - damping) * even_share + damping * returned).alias("influence"))
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+        holdings = lookup(edges, scores.drop("members"), [group]).groupBy(member).agg(received)
+        scores = lookup(edges, holdings, [member]).groupBy(group, "members").agg(influence)
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
             scores = materialize(scores, "scores")
     return scores
+
+
+def _weighted_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
+    """Memberships with the group's ``members``, the member's ``groups`` and its ``share``.
+
+    Members of a single group all behave alike, so one of them stands for the others.
+    """
+    reach = memberships.groupBy(member).agg(F.count("*").alias("groups"))
+    merged = materialize(
+        lookup(memberships, reach, [member])
+        .groupBy(group, "groups", F.when(F.col("groups") > 1, F.col(member)).alias("shared"))
+        .agg(F.min(member).alias(member), F.count("*").alias("weight"))
+    )
+    sizes = merged.groupBy(group).agg(F.sum("weight").alias("members"))
+    share = (F.col("weight") / F.col("members")).alias("share")
+    return lookup(merged, sizes, [group]).select(group, member, "members", "groups", share)

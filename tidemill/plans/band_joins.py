@@ -61,10 +61,11 @@ def _hot_bands(job: Job) -> HotKeys:
     """
 
     def profile(feed: Feed, record: RecordType) -> dict:
-        size = job.source(feed).size(job.spark) or 0
+        source = job.source(feed)
+        size = source.size(job.spark) or 0
         if size <= _PROFILE_BYTES:
             return {}
-        sample = job.table(feed).select("line").sample(_PROFILE_BYTES / size, seed=0)
+        sample = source.table(job.spark, feed).select("line").sample(_PROFILE_BYTES / size, seed=0)
         keys = json_objects(sample, record.only(["band_id"]))
         return find_hot_keys(keys, "band_id", job.state_layout.partitions)
 

@@ -57,8 +57,9 @@ def band_scenes(spark: SparkSession, data_dir: str, options: RunOptions = ONCE)
     """Group bands into scenes: those that shared players connect, directly or through others."""
     job = Job(spark, "band_scenes", data_dir, options)
     bands = job.table(BANDS).select("band_id").dropna().distinct()
-    memberships = lookup(_memberships(job.table(GUITAR_PLAYERS)), bands, ["band_id"], "semi")
-    linked = connected_groups(memberships, "band_id", "player_id")
+    memberships = job.table(GUITAR_PLAYERS).select("band_id", "player_id").dropna()
+    known = lookup(memberships, bands, ["band_id"], "semi")
+    linked = connected_groups(known, "band_id", "player_id")
     placed = materialize(
         bands.join(linked, "band_id", "left").select(
             "band_id", F.coalesce("component", "band_id").alias("component")

@@ -49,12 +49,11 @@ def car_segments(
 ) -> DataFrame:
     """Cluster the cars that have all measures into market segments, thirstiest first."""
     cars = Job(spark, "car_segments", data_dir, options).table(CARS)
-    measures = [finite(column) for column in _SEGMENT_MEASURES]
-    is_complete = reduce(and_, (measure.isNotNull() for measure in measures))
-    segment = fit_clusters(cars.where(is_complete), measures, segments)
-    return cars.select(
-        "car_id", is_complete.alias("is_complete"), F.when(is_complete, segment).alias("segment")
-    )
+    measures = [F.col(column).cast("double") for column in _SEGMENT_MEASURES]
+    is_complete = reduce(and_, (finite(column).isNotNull() for column in _SEGMENT_MEASURES))
+    model = fit_clusters(cars.where(is_complete), measures, segments)
+    segment = F.when(is_complete, model.predict_class(measures).cast("int"))
+    return cars.select("car_id", is_complete.alias("is_complete"), segment.alias("segment"))
 
 
 def car_mileage_model(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:

@@ -16,12 +16,10 @@ from tidemill.operators.activity import (
     preceding_sum,
     stitch_sessions,
 )
-from tidemill.operators.joins import lookup
-from tidemill.operators.ranking import latest_per_key
 from tidemill.operators.sales import complete_purchases, purchase_count, summed, total_quantity
 from tidemill.operators.windows import aggregate_windows
 from tidemill.session import cached
-from tidemill.sinks.tables import BatchLog, KeyedTable, SnapshotTable
+from tidemill.sinks.tables import BatchLog, SnapshotTable
 from tidemill.sources.feeds import PURCHASES
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
@@ -95,25 +93,26 @@ def item_sales_spikes(
 
 
 def advance_profiles(profiles: DataFrame | None, purchases: DataFrame) -> DataFrame:
-    """The profiles of the items in ``purchases`` once those are added to the earlier ones."""
-    if profiles is None:
-        profiles = purchases.limit(0).groupBy("item").agg(
-            purchase_count(),
-            total_quantity(),
-            F.max("purchased_at").alias("latest_time"),
-            F.count("*").alias("out_of_order"),
-        )
-    earlier_total, added = F.first("total_quantity"), F.sum("quantity")
-    overtaken = F.count_if(F.col("purchased_at") < F.col("latest_time"))
-    return (
-        lookup(purchases, profiles, ["item"], "left")
-        .groupBy("item")
-        .agg(
-            (F.zeroifnull(F.first("purchase_count")) + F.count("*")).alias("purchase_count"),
-            F.coalesce(earlier_total + added, earlier_total, added).alias("total_quantity"),
-            F.greatest(F.first("latest_time"), F.max("purchased_at")).alias("latest_time"),
-            (F.zeroifnull(F.first("out_of_order")) + overtaken).alias("out_of_order"),
-        )
+    """Add ``purchases`` to the earlier profiles. ``is_touched`` marks the items among them."""
+    overtaken = F.lit(False)
+    if profiles is not None:
+        purchases = purchases.join(profiles.select("item", "latest_time"), "item", "left")
+        overtaken = F.col("purchased_at") < F.col("latest_time")
+    rows = purchases.select(
+        "item",
+        F.lit(1).alias("purchase_count"),
+        F.col("quantity").alias("total_quantity"),
+        F.col("purchased_at").alias("latest_time"),
+        F.when(overtaken, 1).otherwise(0).alias("out_of_order"),
+        F.lit(True).alias("is_touched"),
+    )
+    if profiles is not None:
+        rows = rows.unionByName(profiles.withColumn("is_touched", F.lit(False)))
+    return rows.groupBy("item").agg(
+        *summed("purchase_count", "total_quantity"),
+        F.max("latest_time").alias("latest_time"),
+        *summed("out_of_order"),
+        F.bool_or("is_touched").alias("is_touched"),
     )
 
 
@@ -126,14 +125,12 @@ def item_running_state(spark: SparkSession, data_dir: str, options: RunOptions =
     """
     job = Job(spark, "item_running_state", data_dir, options)
     log = job.target(BatchLog)
-    profiles = KeyedTable(
-        job.folder / "profiles", lambda rows: latest_per_key(rows, ["item"], ["purchase_count"])
-    )
+    profiles = SnapshotTable(job.folder / "profiles")
 
     def update(purchases: DataFrame, batch_id: int) -> None:
-        with cached(advance_profiles(profiles.read_before(batch_id), purchases)) as touched:
-            profiles.write(touched, batch_id)
-            log.write(job.with_delivery(touched, batch_id), batch_id)
+        profiles.write(advance_profiles(profiles.read_before(batch_id), purchases), batch_id)
+        touched = profiles.read().where("is_touched").drop("is_touched")
+        log.write(job.with_delivery(touched, batch_id), batch_id)
 
     job.run(_of_known_items(job.deliveries(PURCHASES, "purchased_at", "item", "quantity")), update)
     return log.read()

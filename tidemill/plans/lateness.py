@@ -12,10 +12,10 @@ from tidemill.functions.time import SECOND, floor_time, millis_between
 from tidemill.operators.parsing import parse_timed_lines, timed_events
 from tidemill.operators.windows import aggregate_windows
 from tidemill.plans.color_counts import DELAY, WINDOW
-from tidemill.sinks.ledger import Ledger
 from tidemill.sinks.tables import BatchLog
 from tidemill.sources.feeds import TIMED_LINES
 from tidemill.storage import materialize
+from tidemill.streaming.clock import EventClock, has_closed
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 
@@ -79,20 +79,15 @@ def late_lines_audit(
     """
     job = Job(spark, "late_lines_audit", data_dir, options)
     late_lines = job.target(BatchLog, "late_lines")
-    clock = Ledger(job.folder / "clock")
+    clock = EventClock(job.folder / "clock", delay)
 
     def audit(events: DataFrame, batch_id: int) -> None:
-        latest = F.lit((clock.latest(before=batch_id) or {}).get("latest_ms")).cast("bigint")
-        dropped = (
-            job.with_delivery(events, batch_id)
-            .withColumn("watermark", F.timestamp_millis(latest) - delay)
-            .where(_window_end(width) <= F.col("watermark"))
-            .select("line_id", "batch_no", "created", "color", "watermark")
-            .withColumn("late_ms", millis_between("created", "watermark"))
-        )
-        late_lines.write(dropped, batch_id)
-        (latest_ms,) = events.agg(F.greatest(latest, F.unix_millis(F.max("created")))).first()
-        clock.save(batch_id, {"latest_ms": latest_ms})
+        watermark = clock.watermark_before(batch_id)
+        dropped = events.where(has_closed(_window_end(width), watermark))
+        late_ms = millis_between("created", watermark).alias("late_ms")
+        columns = ["line_id", "batch_no", "created", "color", watermark.alias("watermark"), late_ms]
+        late_lines.write(job.with_delivery(dropped, batch_id).select(*columns), batch_id)
+        clock.advance(batch_id, events, "created")
 
     job.run(timed_events(job.deliveries(TIMED_LINES, "line_id", "line")), audit)
     return late_lines.read()

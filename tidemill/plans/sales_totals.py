@@ -12,16 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.sketches import distinct_sketch, merged_distinct_count
-from tidemill.functions.time import DAY, HOUR, duration_text, local_date, local_midnight, utc_date
+from tidemill.functions.time import DAY, HOUR, floor_time, local_date, local_midnight, utc_date
 from tidemill.operators.parsing import json_objects
-from tidemill.operators.sales import purchase_count, quantity_per_window, summed, total_quantity
+from tidemill.operators.sales import (
+    item_totals_per_24h,
+    purchase_count,
+    quantity_per_window,
+    summed,
+    total_quantity,
+)
 from tidemill.operators.windows import aggregate_windows, slide_panes
 from tidemill.schemas import PURCHASE
-from tidemill.sinks.tables import DailyTable
+from tidemill.sinks.tables import BatchLog, DailyTable, SnapshotTable
 from tidemill.sources.feeds import PURCHASE_LINES, PURCHASES
+from tidemill.streaming.clock import EventClock, has_closed
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
-from tidemill.streaming.settings import LateRule
 
 
 def _purchase_lines(job: Job, *columns: str) -> DataFrame:
@@ -152,14 +158,40 @@ def item_sliding_closed_windows(
 ) -> DataFrame:
     """Append each product's 24-hour totals once, when the watermark closes their window.
 
-    A late purchase counts in those of its windows that are still open. Closed windows leave
-    the state, so it does not grow with the length of the stream.
+    A late purchase counts in those of its windows that are still open. The job keeps one total
+    per product and hour, not 24, sums a window up as it closes, and forgets the hours that no
+    open window covers.
     """
     job = Job(spark, "item_sliding_closed_windows", data_dir, options)
+    output = job.target(BatchLog)
+    open_hours = SnapshotTable(job.folder / "open_hours")
+    clock = EventClock(job.folder / "clock", delay)
+    start, end = F.col("window_start"), F.col("window_end")
+
+    def close_windows(sales: DataFrame, batch_id: int) -> None:
+        before = clock.watermark_before(batch_id)
+        if (earlier := open_hours.read_before(batch_id)) is not None:
+            sales = sales.unionByName(earlier)
+        hourly = (
+            sales.where(~has_closed(start + DAY, before))
+            .groupBy(start, "item")
+            .agg(*summed("total_quantity"), F.max("latest").alias("latest"))
+        )
+        open_hours.write(hourly, batch_id)
+        hourly = open_hours.read()
+        after = clock.advance(batch_id, hourly, "latest")
+        is_closing = has_closed(end, after) & ~has_closed(end, before)
+        output.write(item_totals_per_24h(hourly).where(is_closing), batch_id)
+
     purchases = job.deliveries(PURCHASES, "purchased_at", "item", "quantity")
-    watched = purchases.withWatermark("purchased_at", duration_text(delay))
-    totals = aggregate_windows(watched, "purchased_at", DAY, [total_quantity()], ["item"], HOUR)
-    return job.append(totals, LateRule.STRICT)
+    sales = purchases.dropna(subset="purchased_at").select(
+        floor_time("purchased_at", HOUR).alias("window_start"),
+        "item",
+        F.col("quantity").alias("total_quantity"),
+        F.col("purchased_at").alias("latest"),
+    )
+    job.run(sales, close_windows)
+    return output.read()
 
 
 def item_daily_totals_merge(

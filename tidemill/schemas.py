@@ -34,6 +34,9 @@ class RecordType:
     def __init__(self, *fields: Field) -> None:
         self.fields = fields
 
+    def __repr__(self) -> str:
+        return self.json_schema.simpleString()
+
     @classmethod
     def of(cls, schema: StructType | RecordType) -> RecordType:
         """Accept a plain Spark schema too; its columns keep the names of the JSON fields."""

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tidemill.operators.messages import decode_records
-from tidemill.sinks.base import BatchSink, consume
+from tidemill.session import cached
+from tidemill.sinks.base import BatchSink
 from tidemill.sources.network import as_topic_records
 from tidemill.sources.rows import empty_table
 
@@ -91,10 +92,10 @@ class Console(BatchSink):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self._schema = batch.schema
-        # Showing stops at the first rows, which would leave a query's state half updated.
-        consume(batch)
-        print(f"Micro-batch {batch_id}")
-        batch.show(self._rows, truncate=False)
+        with cached(batch):
+            # Showing alone stops at the first rows, which would leave the state half updated.
+            print(f"Micro-batch {batch_id}: {batch.count()} rows")
+            batch.show(self._rows, truncate=False)
 
     def read(self) -> DataFrame:
         return empty_table(self._spark, self._schema)

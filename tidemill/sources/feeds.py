@@ -28,12 +28,14 @@ class Feed:
 
     Attributes:
         record: Set when its rows are typed records and not raw lines.
+        holds_json: Its lines are JSON, which takes far longer to parse than to read.
         is_inferred: As a table, it is read with the types that its files imply.
     """
 
     name: str
     schema: StructType
     record: RecordType | None = None
+    holds_json: bool = False
     is_inferred: bool = False
 
 
@@ -46,12 +48,12 @@ _LINES = StructType([_LINE_ID, _BATCH_NO, _LINE])
 _CLOCKED_LINES = StructType([_LINE_ID, _BATCH_NO, _RECEIVED_AT, _LINE])
 
 TEXT_LINES = Feed("text_lines", _LINES)
-PURCHASE_LINES = Feed("purchase_lines", _LINES)
-CAR_LINES = Feed("car_lines", _LINES)
+PURCHASE_LINES = Feed("purchase_lines", _LINES, holds_json=True)
+CAR_LINES = Feed("car_lines", _LINES, holds_json=True)
 TIMED_LINES = Feed("timed_lines", _CLOCKED_LINES)
-BAND_LINES = Feed("band_lines", _CLOCKED_LINES)
-PLAYER_LINES = Feed("player_lines", _CLOCKED_LINES)
-GUITAR_LINES = Feed("guitar_lines", StructType([_LINE_ID, _LINE]))
+BAND_LINES = Feed("band_lines", _CLOCKED_LINES, holds_json=True)
+PLAYER_LINES = Feed("player_lines", _CLOCKED_LINES, holds_json=True)
+GUITAR_LINES = Feed("guitar_lines", StructType([_LINE_ID, _LINE]), holds_json=True)
 
 PURCHASES = Feed("purchases", StructType([*PURCHASE.table_schema, _BATCH_NO]), PURCHASE)
 CARS = Feed(
@@ -71,3 +73,21 @@ TOPIC_RECORDS = Feed(
     .add("record_time", TimestampType())
     .add("time_type", IntegerType()),
 )
+
+FEEDS = {
+    feed.name: feed
+    for feed in (
+        TEXT_LINES,
+        TIMED_LINES,
+        PURCHASES,
+        PURCHASE_LINES,
+        CARS,
+        CAR_LINES,
+        BANDS,
+        BAND_LINES,
+        GUITAR_PLAYERS,
+        PLAYER_LINES,
+        GUITAR_LINES,
+        TOPIC_RECORDS,
+    )
+}

@@ -29,6 +29,10 @@ from tidemill.streaming.settings import LateRule, StateLayout
 # How much of a recording one core gets in a micro-batch of a replay in time order.
 _SLICE_BYTES_PER_CORE = 64 << 20
 
+# Spark gives a task at least this much of a file, but far less JSON is worth a task.
+_LEAST_SPLIT_BYTES = 4 << 20
+_JSON_BYTES_PER_TASK = 128 << 10
+
 MAIN_QUERY = "main"
 IN_LOCKSTEP = Lockstep()
 
@@ -79,11 +83,14 @@ class Job:
         return self.options.sources.get(feed.name) or find_feed(self._data, feed, reading)
 
     def table(self, feed: Feed) -> DataFrame:
-        return self.source(feed).table(self.spark, feed)
+        source = self.source(feed)
+        rows = source.table(self.spark, feed)
+        return self._spread(rows, source.size(self.spark)) if feed.holds_json else rows
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed, read in place, for a job whose result does not depend on the batches."""
-        return self._open(feed).stream(self.spark, feed)
+        rows = self._open(feed).stream(self.spark, feed)
+        return self._spread(rows, self._streamed_bytes[feed.name]) if feed.holds_json else rows
 
     def subscribe(self, subscription: Subscription) -> DataFrame:
         return self._open(TOPIC_RECORDS).subscribe(self.spark, subscription)
@@ -100,8 +107,8 @@ class Job:
         if not self._can_replay(feeds):
             return [self.stream(feed).select(*columns) for feed in feeds]
         needed = list(dict.fromkeys(["batch_no", *columns]))
-        tables = [self.table(feed).select(*needed) for feed in feeds]
-        return [rows.select(*columns) for rows in self._replayed(tables, F.col("batch_no"))]
+        streams = self._replayed(feeds, lambda rows: rows.select(*needed), F.col("batch_no"))
+        return [rows.select(*columns) for rows in streams]
 
     def in_time_order(
         self, time: str, *feeds: Feed, columns: Sequence[str] = ()
@@ -119,8 +126,7 @@ class Job:
             per_slice = _SLICE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
             slices = self.options.time_slices or math.ceil((self.input_bytes or 1) / per_slice)
             if slices > 1 or self.options.files_per_batch or self.options.work_dir:
-                tables = [timed(self.table(feed)) for feed in feeds]
-                return self._replayed(tables, F.unix_micros(time), slices)
+                return self._replayed(feeds, timed, F.unix_micros(time), slices)
         return [timed(self.stream(feed)) for feed in feeds]
 
     def end_of_input(self) -> DataFrame:
@@ -302,16 +308,37 @@ class Job:
         return all(source.is_recording for source in sources) and not self.options.live
 
     def _replayed(
-        self, tables: Sequence[DataFrame], position: Column, slices: int | None = None
+        self,
+        feeds: Sequence[Feed],
+        select: Callable[[DataFrame], DataFrame],
+        position: Column,
+        slices: int | None = None,
     ) -> list[DataFrame]:
-        """A stream per table. All come from one source, so that none can get ahead of another."""
+        """A stream per feed. All come from one source, so that none can get ahead of another."""
         if not self.options.work_dir:
             self._scratch_replay = self.folder.new_child("replay")
-        numbered = (table.withColumn("feed_no", F.lit(n)) for n, table in enumerate(tables))
+        tables = (
+            select(self.source(feed).table(self.spark, feed)).withColumn("feed_no", F.lit(number))
+            for number, feed in enumerate(feeds)
+        )
         folder = self._scratch_replay or self.folder / "replay"
-        self.replay = Replay(folder, reduce(DataFrame.unionByName, numbered), position, slices)
-        arriving = self.replay.stream()
-        return [arriving.where(f"feed_no = {n}").drop("feed_no") for n in range(len(tables))]
+        self.replay = Replay(folder, reduce(DataFrame.unionByName, tables), position, slices)
+        arriving, batches = self.replay.stream(), max(1, self.replay.stage())
+
+        def stream_of(number: int, feed: Feed) -> DataFrame:
+            rows = arriving.where(F.col("feed_no") == number).drop("feed_no")
+            per_batch = (self._streamed_bytes[feed.name] or 0) // batches
+            return self._spread(rows, per_batch) if feed.holds_json else rows
+
+        return [stream_of(number, feed) for number, feed in enumerate(feeds)]
+
+    def _spread(self, lines: DataFrame, size: int | None) -> DataFrame:
+        """Deal out JSON lines whose files are too small to keep the cores busy."""
+        if size is None or not self.options.is_one_off:
+            return lines
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
+        splits = math.ceil(size / _LEAST_SPLIT_BYTES)
+        return lines.repartition(tasks) if tasks >= 2 * splits > 0 else lines
 
     def _read_in_place(self, query: Query) -> None:
         if not self.options.files_per_batch and self.input_bytes is not None:
