@@ -81,6 +81,14 @@ def _as_text(line: str | dict) -> str:
     return line if isinstance(line, str) else json.dumps(line)
 
 
+def lose_last_commit(job_folder: Path) -> None:
+    """Leave the checkpoint as if the job had died just after writing its last micro-batch."""
+    commits = job_folder / "checkpoints" / "main" / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of every recording in ``data_dir``."""
     database = duckdb.connect(config={"threads": 2})

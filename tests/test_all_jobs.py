@@ -23,6 +23,7 @@ SCENARIOS = {
 
 
 class Runs(NamedTuple):
+    scenario: str
     data_dir: str
     results: dict[str, Future]
 
@@ -46,7 +47,7 @@ def runs(request, spark, recordings, tmp_path_factory) -> Iterator[Runs]:
             for name, job in jobs().items()
             if f"test_job[{request.param}-{name}]" in selected
         }
-        yield Runs(str(data_dir), results)
+        yield Runs(request.param, str(data_dir), results)
         pool.shutdown(cancel_futures=True)
 
 
@@ -54,6 +55,7 @@ def runs(request, spark, recordings, tmp_path_factory) -> Iterator[Runs]:
 def test_job(runs: Runs, name: str) -> None:
     """A job runs to its end, and gives the rows of its equivalent SQL if it has any."""
     result = runs.results[name].result()
+    assert result.num_rows > 0 or runs.scenario == "empty"
     if name in jobs_with_sql():
         assert_matches_sql(result, name, runs.data_dir)
 

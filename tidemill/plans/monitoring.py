@@ -137,10 +137,10 @@ def topic_consumer_lag(
 ) -> DataFrame:
     """Track how far a consumer that joined at the latest offsets lags behind each partition.
 
-    One stream follows the ends of the partitions, and another is the consumer. A recording
-    arrives in slices of time, with a check after each. The first slice is the backlog that the
-    consumer skips. During the checks in ``stopped_during`` it is down and its lag builds up;
-    afterwards it resumes from its saved position and not from the latest offsets.
+    One stream follows the ends of the partitions. Another is the consumer, which catches up after
+    each check, stops, and later resumes from its saved position and not from the latest offsets.
+    It stays down after the checks in ``stopped_during``, so its lag builds up. A recording arrives
+    in slices of time, with a check after each; the first is the backlog that the consumer skips.
     """
     options = replace(options, time_slices=options.time_slices or 5)
     job = Job(spark, "topic_consumer_lag", data_dir, options)
@@ -172,6 +172,5 @@ def topic_consumer_lag(
             checks.save(check_no, {})
             if is_running:
                 consumer.drain()
-            else:
                 consumer.stop()
     return report.read()
