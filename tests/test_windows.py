@@ -66,10 +66,10 @@ def test_an_offset_shifts_the_window_grid(spark):
 @given(purchases)
 def test_stitched_sessions_equal_sparks_session_windows(spark, records):
     frame, gap = spark.createDataFrame(records, PURCHASE_ROWS), timedelta(minutes=30)
-    spans = activity_spans(frame, "item", "purchased_at", gap, [total_quantity()])
+    spans = activity_spans(frame, ["item"], "purchased_at", gap, [total_quantity()])
     native = frame.groupBy("item", F.session_window("purchased_at", "30 minutes"))
     expected = native.agg(total_quantity()).select("item", "session_window.*", "total_quantity")
-    assert rows(stitch_sessions(spans, "item", gap, summed("total_quantity"))) == rows(expected)
+    assert rows(stitch_sessions(spans, ["item"], gap, summed("total_quantity"))) == rows(expected)
 
 
 def test_ties_share_a_rank_and_only_leaders_are_shuffled(spark):

@@ -16,28 +16,32 @@ from tidemill.functions.time import period_number
 
 
 def activity_spans(
-    events: DataFrame, key: str, time: str, gap: timedelta, measures: Sequence[Column] = ()
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: timedelta,
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
     """Per key and period of length ``gap``: ``first_at``, ``last_at`` and the ``measures``.
 
     No pause longer than ``gap`` fits inside such a span, so spans lose none of them.
     """
-    spans = events.groupBy(key, period_number(time, gap).alias("_period")).agg(
+    spans = events.groupBy(*keys, period_number(time, gap).alias("_period")).agg(
         F.min(time).alias("first_at"), F.max(time).alias("last_at"), *measures
     )
     return spans.drop("_period")
 
 
 def stitch_sessions(
-    spans: DataFrame, key: str, gap: timedelta, merges: Sequence[Column]
+    spans: DataFrame, keys: Sequence[str], gap: timedelta, merges: Sequence[Column]
 ) -> DataFrame:
     """Merge spans at most ``gap`` apart. A session ends ``gap`` after its last event."""
-    in_order = Window.partitionBy(key).orderBy("first_at")
+    in_order = Window.partitionBy(*keys).orderBy("first_at")
     follows_pause = F.col("first_at") > F.lag("last_at").over(in_order) + gap
     return (
         spans.withColumn("_follows_pause", follows_pause)
         .withColumn("_session", F.count_if("_follows_pause").over(in_order))
-        .groupBy(key, "_session")
+        .groupBy(*keys, "_session")
         .agg(
             F.min("first_at").alias("session_start"),
             (F.max("last_at") + gap).alias("session_end"),
@@ -47,14 +51,14 @@ def stitch_sessions(
     )
 
 
-def pauses(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """Pauses longer than ``gap`` as ``(key, last_at, next_at)``, and each key's open one.
+def pauses(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Pauses longer than ``gap`` as ``(*keys, last_at, next_at)``, and each key's open one.
 
     ``next_at`` is null for the pause after a key's latest event, however short it is so far.
     """
-    in_order = Window.partitionBy(key).orderBy("first_at", "last_at")
+    in_order = Window.partitionBy(*keys).orderBy("first_at", "last_at")
     ends = spans.select(
-        key,
+        *keys,
         F.max("last_at").over(in_order).alias("last_at"),
         F.lead("first_at").over(in_order).alias("next_at"),
     )

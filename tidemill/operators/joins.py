@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.time import MINUTE, duration_text, period_number
+from tidemill.functions.time import MINUTE, duration_text, floor_divide, micros, period_number
 from tidemill.operators.skew import HotKeys
 
 # A time-bounded join compares rows within periods this many times as long as the bound.
@@ -115,25 +115,30 @@ def join_as_of(
     key: str,
     time: str,
     tiebreak: str,
+    forward: bool = False,
     bucket: timedelta = 10 * MINUTE,
 ) -> DataFrame:
     """Attach to each row the version of its key that was the latest at the row's ``time``.
 
-    Among versions of one instant, the greatest ``tiebreak`` wins. Rows and versions are sorted
-    into one timeline, so no pairs are formed. The timeline of a key is cut into buckets of
-    time, which different tasks sort; only one row per bucket is carried across them.
+    With ``forward``, it is the first version from that time on. Among versions of one instant,
+    the greatest ``tiebreak`` wins.
+
+    Rows and versions are sorted into one timeline, so no pairs are formed. The timeline of a key
+    is cut into buckets of time, which different tasks sort; only one row per bucket is carried
+    across them.
     """
     values = [name for name in versions.columns if name not in (key, time)]
+    position = F.unix_micros(time) * (-1 if forward else 1)
     timeline = (
         versions.where(F.col(key).isNotNull())
         .select(key, time, F.col(tiebreak).alias("_order"), F.struct(*values).alias("_version"))
         .unionByName(rows, allowMissingColumns=True)
-        .withColumn("_bucket", period_number(time, bucket))
+        .withColumns({"_position": position, "_bucket": floor_divide(position, micros(bucket))})
     )
     is_version = F.col("_version").isNotNull()
     latest = F.last("_version", ignorenulls=True)
 
-    closing = F.max_by("_version", F.when(is_version, F.struct(time, "_order")))
+    closing = F.max_by("_version", F.when(is_version, F.struct("_position", "_order")))
     earlier_buckets = (
         Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -144,7 +149,7 @@ def join_as_of(
     )
     within_bucket = (
         Window.partitionBy(key, "_bucket")
-        .orderBy(time, ~is_version, "_order")
+        .orderBy("_position", ~is_version, "_order")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # No more keys than this can each hold this share of the rows, which bounds what is collected.
 _MOST_HOT_KEYS = 1000
 
+_SAMPLED_ROWS_PER_HOT_KEY = 200
+_SLOTS_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -44,15 +47,25 @@ class HotKeys:
         return cls(dict(saved["left"]), dict(saved["right"]))
 
 
+def sample_for_hot_keys(table: DataFrame, partitions: int) -> DataFrame:
+    """Enough rows of ``table`` for :func:`find_hot_keys` to see every hot key many times."""
+    wanted = _SAMPLED_ROWS_PER_HOT_KEY * min(partitions, _MOST_HOT_KEYS)
+    return table.sample(wanted / max(table.count(), wanted), seed=0)
+
+
 def find_hot_keys(sample: DataFrame, key: str, partitions: int) -> dict[int | str, int]:
     """The keys with more than one partition's share of the rows, and the slots each needs."""
-    counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    hot = counts.select(key, share.alias("share")).where(
-        F.col("share") > 1 / min(partitions, _MOST_HOT_KEYS)
-    )
+    most = min(partitions, _MOST_HOT_KEYS)
+    # The rollup adds the number of all rows, under a null key.
+    counts = sample.dropna(subset=key).rollup(key).count()
+    leaders = dict(counts.orderBy(F.desc("count")).take(most + 1))
+    total = leaders.pop(None, 0)
     # Slots land in partitions by hash, so it takes a few per partition to even them out.
-    return {row[key]: 2 ** math.ceil(math.log2(2 * row.share * partitions)) for row in hot.collect()}
+    return {
+        leader: 2 ** math.ceil(math.log2(_SLOTS_PER_PARTITION * partitions * rows / total))
+        for leader, rows in leaders.items()
+        if rows * most > total
+    }
 
 
 def _slots(key: str, hot: Mapping[int | str, int]) -> Column:

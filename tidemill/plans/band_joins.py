@@ -5,12 +5,13 @@ Nothing is deduplicated: a band that occurs twice is paired twice with each of i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.time import HOUR, millis_between
+from tidemill.functions.time import HOUR, MINUTE, micros, millis_between
 from tidemill.operators.joins import (
     join_as_of,
     join_streams,
@@ -19,7 +20,7 @@ from tidemill.operators.joins import (
     with_end_of_time,
 )
 from tidemill.operators.parsing import json_objects
-from tidemill.operators.skew import HotKeys, find_hot_keys
+from tidemill.operators.skew import HotKeys, find_hot_keys, sample_for_hot_keys
 from tidemill.schemas import BAND, PLAYER, RecordType
 from tidemill.session import cached
 from tidemill.sinks.ledger import Ledger
@@ -35,8 +36,8 @@ PAIR_COLUMNS = [*BAND.columns, "player_id", "player_name", "guitars"]
 
 _ARRIVAL_TIMES = ("band_received_at", "player_received_at")
 
-# How much of a feed is parsed to estimate the shares of its keys.
-_PROFILE_BYTES = 1 << 20
+# In a feed smaller than this, no key can have enough lines to hold up a task.
+_LEAST_SKEWED_BYTES = 2 << 20
 
 
 def _band_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -61,13 +62,11 @@ def _hot_bands(job: Job) -> HotKeys:
     """
 
     def profile(feed: Feed, record: RecordType) -> dict:
-        source = job.source(feed)
-        size = source.size(job.spark) or 0
-        if size <= _PROFILE_BYTES:
+        source, partitions = job.source(feed), job.state_layout.partitions
+        if partitions == 1 or (source.size(job.spark) or 0) < _LEAST_SKEWED_BYTES:
             return {}
-        sample = source.table(job.spark, feed).select("line").sample(_PROFILE_BYTES / size, seed=0)
-        keys = json_objects(sample, record.only(["band_id"]))
-        return find_hot_keys(keys, "band_id", job.state_layout.partitions)
+        sample = sample_for_hot_keys(source.table(job.spark, feed).select("line"), partitions)
+        return find_hot_keys(json_objects(sample, record.only(["band_id"])), "band_id", partitions)
 
     saved = Ledger(job.folder / "hot_bands")
     if 0 not in saved:
@@ -236,3 +235,41 @@ def player_band_as_of(spark: SparkSession, data_dir: str, options: RunOptions =
         materialize(players), materialize(bands), "band_id", "received_at", "band_line_id"
     )
     return joined.drop("received_at")
+
+
+def band_join_wait_tradeoff(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = ONCE,
+    *,
+    bound_minutes: Sequence[int] = (1, 10, 60, 360, 1440),
+) -> DataFrame:
+    """Compare time bounds for the stream join on recorded traffic: the player lines each matches.
+
+    A bound misses a line whose band was announced, but never near enough. That depends only on
+    the nearest band line before and after it, so no pairs are formed.
+    """
+    job = Job(spark, "band_join_wait_tradeoff", data_dir, options)
+    bands, players = (
+        materialize(json_objects(job.table(feed), record.only(["band_id"])).dropna())
+        for feed, record in [(BAND_LINES, BAND), (PLAYER_LINES, PLAYER)]
+    )
+    announced = bands.select("band_id", "received_at", F.col("received_at").alias("announced_at"))
+    before, after = (
+        join_as_of(players, announced, "band_id", "received_at", "announced_at", forward)
+        for forward in (False, True)
+    )
+    distance = F.abs(F.unix_micros("announced_at") - F.unix_micros("received_at"))
+    waits = before.union(after).groupBy("line_id").agg(F.min(distance).alias("wait"))
+
+    def outcome(minutes: int) -> Column:
+        is_near = F.col("wait") <= micros(minutes * MINUTE)
+        return F.struct(
+            F.lit(minutes).alias("bound_minutes"),
+            F.count_if(is_near).alias("matched_lines"),
+            F.count_if(~is_near).alias("missed_lines"),
+            F.count_if(F.isnull("wait")).alias("bandless_lines"),
+        )
+
+    outcomes = F.array(*map(outcome, bound_minutes)).alias("outcomes")
+    return waits.agg(outcomes).select(F.inline("outcomes"))

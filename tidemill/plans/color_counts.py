@@ -102,6 +102,32 @@ def color_counts_restart(
     return job.append_batches(counts, label, late_rule=LateRule.STRICT, feeding=Lockstep(runs))
 
 
+def color_count_early_updates(
+    spark: SparkSession, data_dir: str, options: RunOptions = ONCE
+) -> DataFrame:
+    """Log the counts that each delivery changed, without waiting for their windows to close.
+
+    A dashboard can show them at once. The last update of a closed window is its final count.
+    """
+    job = Job(spark, "color_count_early_updates", data_dir, options)
+    counts = count_colors(job.deliveries(TIMED_LINES, "line"))
+    return job.append_batches(counts, job.with_delivery, "update", LateRule.STRICT)
+
+
+def color_open_windows(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
+    """Run the watermarked color count, and list the counts that it still holds back at the end.
+
+    They are read from the query's saved state. Whoever retires the job needs them, because no
+    later line will ever close their windows.
+    """
+    job = Job(spark, "color_open_windows", data_dir, options)
+    closed = job.append(count_colors(job.deliveries(TIMED_LINES, "line")), LateRule.STRICT)
+    if not job.has_had_input:
+        return closed
+    state = spark.read.format("statestore").load(job.checkpoint().path)
+    return state.select("key.window.*", "key.color", "value.count").toDF(*closed.columns)
+
+
 def color_minute_rollup(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE
 ) -> DataFrame:

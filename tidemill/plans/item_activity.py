@@ -58,8 +58,8 @@ def item_sales_sessions(
     job = Job(spark, "item_sales_sessions", data_dir, options)
     purchases = _of_known_items(job.stream(PURCHASES))
     measures, merges = [purchase_count(), total_quantity()], summed("purchase_count", "total_quantity")
-    spans = activity_spans(purchases, "item", "purchased_at", gap, measures)
-    return job.publish(spans, lambda state: stitch_sessions(state, "item", gap, merges))
+    spans = activity_spans(purchases, ["item"], "purchased_at", gap, measures)
+    return job.publish(spans, lambda state: stitch_sessions(state, ["item"], gap, merges))
 
 
 def item_sales_spikes(
@@ -154,10 +154,10 @@ def item_silence_alerts(
     last_at = F.col("last_at")
 
     def check(purchases: DataFrame, batch_id: int) -> None:
-        spans = activity_spans(purchases, "item", "purchased_at", silence)
+        spans = activity_spans(purchases, ["item"], "purchased_at", silence)
         if (earlier := waiting.read_before(batch_id)) is not None:
             spans = spans.unionByName(earlier.withColumn("first_at", last_at))
-        with cached(pauses(spans, "item", silence)) as quiet:
+        with cached(pauses(spans, ["item"], silence)) as quiet:
             clock = quiet.select(F.max(last_at)).scalar()
             is_due = F.coalesce("next_at", clock) > last_at + silence
             due = quiet.where(is_due).select(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.time import SECOND, floor_time, millis_between
+from tidemill.operators.joins import lookup
 from tidemill.operators.parsing import parse_timed_lines, timed_events
 from tidemill.operators.windows import aggregate_windows
 from tidemill.plans.color_counts import DELAY, WINDOW
@@ -93,6 +94,36 @@ def late_lines_audit(
     return late_lines.read()
 
 
+def _clocked_windows(lines: DataFrame, width: timedelta, *keys: str) -> DataFrame:
+    """Recorded ``lines`` counted per delivery, window and key, with the clocks that judge them.
+
+    ``latest_before`` is the greatest event time of the earlier deliveries, and ``latest_of_all``
+    that of the whole recording.
+    """
+    windows = materialize(
+        timed_events(lines)
+        .groupBy("batch_no", _window_end(width).alias("window_end"), *keys)
+        .agg(F.count("*").alias("lines"), F.max("created").alias("latest"))
+    )
+    # This sorts one row per delivery.
+    deliveries = Window.orderBy("batch_no")
+    earlier = deliveries.rowsBetween(Window.unboundedPreceding, -1)
+    everything = deliveries.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest = F.max(F.max("latest"))
+    clocks = windows.groupBy("batch_no").agg(
+        latest.over(earlier).alias("latest_before"), latest.over(everything).alias("latest_of_all")
+    )
+    return lookup(windows, clocks, ["batch_no"])
+
+
+def _is_closed_by(clock: str, delay: timedelta) -> Column:
+    return has_closed(F.col("window_end"), F.col(clock) - delay)
+
+
+def _lines_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("lines"))))
+
+
 def watermark_delay_tradeoff(
     spark: SparkSession,
     data_dir: str,
@@ -105,34 +136,42 @@ def watermark_delay_tradeoff(
 
     The lines are read once and counted per delivery and window; all delays use those counts.
     """
-    job = Job(spark, "watermark_delay_tradeoff", data_dir, options)
-    windows = materialize(
-        timed_events(job.table(TIMED_LINES))
-        .groupBy("batch_no", _window_end(width).alias("window_end"))
-        .agg(F.count("*").alias("lines"), F.max("created").alias("latest"))
-    )
-    deliveries = Window.orderBy("batch_no")
-    earlier = deliveries.rowsBetween(Window.unboundedPreceding, -1)
-    everything = deliveries.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    clocks = windows.groupBy("batch_no").agg(F.max("latest").alias("latest")).select(
-        "batch_no",
-        F.max("latest").over(earlier).alias("latest_before"),
-        F.max("latest").over(everything).alias("latest_of_all"),
-    )
-
-    def lines_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("lines"))))
+    lines = Job(spark, "watermark_delay_tradeoff", data_dir, options).table(TIMED_LINES)
 
     def outcome(seconds: int) -> Column:
-        closes_at = F.col("window_end") + seconds * SECOND
-        is_dropped = F.coalesce(closes_at <= F.col("latest_before"), F.lit(False))
-        is_closed = closes_at <= F.col("latest_of_all")
+        is_dropped = _is_closed_by("latest_before", seconds * SECOND)
+        is_closed = _is_closed_by("latest_of_all", seconds * SECOND)
         return F.struct(
             F.lit(seconds).alias("delay_seconds"),
-            lines_where(is_dropped).alias("dropped_lines"),
-            lines_where(~is_dropped & is_closed).alias("emitted_lines"),
-            lines_where(~is_dropped & ~is_closed).alias("pending_lines"),
+            _lines_where(is_dropped).alias("dropped_lines"),
+            _lines_where(~is_dropped & is_closed).alias("emitted_lines"),
+            _lines_where(~is_dropped & ~is_closed).alias("pending_lines"),
         )
 
     outcomes = F.array(*map(outcome, delay_seconds)).alias("outcomes")
-    return windows.join(clocks, "batch_no").agg(outcomes).select(F.inline("outcomes"))
+    return _clocked_windows(lines, width).agg(outcomes).select(F.inline("outcomes"))
+
+
+def color_count_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = ONCE,
+    *,
+    width: timedelta = WINDOW,
+    delay: timedelta = DELAY,
+) -> DataFrame:
+    """Work out the true count of every window and color from which the watermark dropped lines.
+
+    Upserting these rows into the streamed counts makes those exact after the fact.
+    """
+    lines = Job(spark, "color_count_corrections", data_dir, options).table(TIMED_LINES)
+    is_dropped = _is_closed_by("latest_before", delay)
+    return (
+        _clocked_windows(lines, width, "color")
+        .groupBy((F.col("window_end") - width).alias("window_start"), "color")
+        .agg(
+            _lines_where(~is_dropped).alias("streamed_count"),
+            F.sum("lines").alias("corrected_count"),
+        )
+        .where(F.col("streamed_count") < F.col("corrected_count"))
+    )

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.functions.time import utc_date
+from tidemill.functions.time import HOUR, utc_date
+from tidemill.operators.activity import activity_spans, pauses
 from tidemill.operators.dedup import first_arrivals
+from tidemill.operators.joins import lookup
 from tidemill.operators.parsing import parse_json_lines, validate_json_lines
 from tidemill.schemas import PURCHASE, RecordType
 from tidemill.sinks.folders import SortingFolder
@@ -65,3 +69,47 @@ def purchase_dedup(spark: SparkSession, data_dir: str, options: RunOptions = ONC
     firsts = first_arrivals(purchases, "purchase_id", ["purchased_at", "item", "quantity"])
     passed = job.append_batches(firsts, job.with_delivery, "update")
     return passed.select(*PURCHASE.columns, "batch_no")
+
+
+def purchase_resend_audit(
+    spark: SparkSession, data_dir: str, options: RunOptions = ONCE
+) -> DataFrame:
+    """List the purchases that were sent more than once, and the fields in which copies disagree.
+
+    The distance between a purchase's deliveries shows how long a deduplication must remember ids.
+    """
+    purchases = Job(spark, "purchase_resend_audit", data_dir, options).table(PURCHASES)
+    # Ids are counted first, so that the dearer comparison only sees the few that repeat.
+    resent = purchases.groupBy("purchase_id").count().where(F.col("count") > 1)
+    copies = F.count("*")
+
+    def disagree(field: str) -> Column:
+        return (F.min(field) != F.max(field)) | F.count(field).between(1, copies - 1)
+
+    conflicts = (F.when(disagree(name), name) for name in ("item", "purchased_at", "quantity"))
+    return (
+        lookup(purchases, resent, ["purchase_id"], "semi")
+        .groupBy("purchase_id")
+        .agg(
+            copies.alias("copies"),
+            F.min("batch_no").alias("first_batch_no"),
+            F.max("batch_no").alias("last_batch_no"),
+            F.nullif(F.concat_ws(",", *conflicts), F.lit("")).alias("conflicting_fields"),
+        )
+    )
+
+
+def purchase_feed_outages(
+    spark: SparkSession, data_dir: str, options: RunOptions = ONCE, *, gap: timedelta = HOUR
+) -> DataFrame:
+    """Publish the stretches of more than an hour in which nothing at all was bought.
+
+    Such a hole usually means that a sender was down. A late purchase may shorten or close it.
+    """
+    job = Job(spark, "purchase_feed_outages", data_dir, options, compact_state=True)
+    purchases = job.stream(PURCHASES).dropna(subset="purchased_at")
+
+    def outages(spans: DataFrame) -> DataFrame:
+        return pauses(spans, [], gap).dropna().toDF("last_purchase_at", "next_purchase_at")
+
+    return job.publish(activity_spans(purchases, [], "purchased_at", gap), outages)

@@ -7,12 +7,18 @@ the target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import decode_utf8, upper_case
 from tidemill.operators.messages import decode_records, to_messages
-from tidemill.operators.offsets import audit_offsets, merge_masks, offset_masks, unseen_records
+from tidemill.operators.offsets import (
+    PARTITION,
+    audit_offsets,
+    merge_masks,
+    offset_masks,
+    unseen_records,
+)
 from tidemill.operators.parsing import parse_json_lines
 from tidemill.operators.ranking import latest_per_key
 from tidemill.schemas import CAR_MESSAGE
@@ -84,6 +90,31 @@ def topic_offset_audit(spark: SparkSession, data_dir: str, options: RunOptions =
     return audit_offsets(Job(spark, "topic_offset_audit", data_dir, options).table(TOPIC_RECORDS))
 
 
+def topic_partition_balance(
+    spark: SparkSession, data_dir: str, options: RunOptions = ONCE
+) -> DataFrame:
+    """Show how each topic's load falls on its partitions, and which key weighs most on each.
+
+    A consumer is as slow as its fullest partition. If one key fills it, more partitions will not
+    help. Records that were fetched twice count twice, since they are load all the same.
+    """
+    records = Job(spark, "topic_partition_balance", data_dir, options).table(TOPIC_RECORDS)
+    size = F.zeroifnull(F.length("record_key")) + F.zeroifnull(F.length("record_value"))
+    keys = records.groupBy(*PARTITION, decode_utf8(F.col("record_key")).alias("key")).agg(
+        F.count("*").alias("records"), F.sum(size).alias("bytes")
+    )
+    busiest = F.min(F.when(F.isnotnull("key"), F.struct(-F.col("records"), "key", "records")))
+    load = F.sum("records")
+    return keys.groupBy(*PARTITION).agg(
+        load.alias("record_count"),
+        F.sum("bytes").alias("payload_bytes"),
+        (load / F.sum(load).over(Window.partitionBy("topic"))).alias("topic_share"),
+        F.count("key").alias("key_count"),
+        busiest["key"].alias("busiest_key"),
+        busiest["records"].alias("busiest_key_records"),
+    )
+
+
 def topic_cars_to_table(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE, *, topic: str = "carsHistory"
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,10 +72,15 @@ class Location:
 
     def children(self) -> list[str]:
         """Sorted names in this folder, without those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def has_children(self) -> bool:
+        return any(self._visible_names())
+
+    def _visible_names(self) -> Iterator[str]:
+        entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> Location:
         self._files.mkdirs(self._hadoop_path)

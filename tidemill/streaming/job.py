@@ -246,9 +246,8 @@ class Job:
                     query.drain()
 
         handle = sink.write if isinstance(sink, BatchSink) else sink
-        batches = self.folder / "checkpoints" / MAIN_QUERY / "offsets"
-        if callable(handle) and not batches.children():
-            # Nothing has ever arrived. An empty batch gives the outputs their columns.
+        if callable(handle) and not self.has_had_input:
+            # An empty batch gives the outputs their columns.
             handle(empty_table(self.spark, rows.schema), BEFORE_FIRST_BATCH)
 
     def query(
@@ -266,7 +265,7 @@ class Job:
         by_clock = by_clock or self.options.live
         in_lockstep = self.replay is not None and not by_clock
 
-        progress = self.folder / "checkpoints" / label
+        progress = self.checkpoint(label)
         writer = sink.writer(rows) if isinstance(sink, Sink) else for_each_batch(rows, sink)
         writer = writer.outputMode(mode).option("checkpointLocation", progress.path)
         if by_clock:
@@ -285,6 +284,15 @@ class Job:
         """The name under which a query reports. No two runs in a session share one."""
         return f"{self.name}-{label}-{self._run_id}"
 
+    def checkpoint(self, label: str = MAIN_QUERY) -> Location:
+        """Where a query saves its progress and its state."""
+        return self.folder / "checkpoints" / label
+
+    @property
+    def has_had_input(self) -> bool:
+        """Whether this run or an earlier one has begun a micro-batch."""
+        return (self.checkpoint() / "offsets").has_children()
+
     def __enter__(self) -> Job:
         return self
 
