@@ -7,7 +7,7 @@ key holds about a third of each feed, and delivery numbers have gaps.
 from __future__ import annotations
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from random import Random
 
 from tests.support import FeedFolder, at
@@ -32,11 +32,9 @@ def write_awkward_feeds(folder: FeedFolder, seed: int = 7) -> None:
     pick = random.choice
 
     def times(count: int, day: int) -> list[datetime]:
-        """Instants on and next to half hours around ``day``; summer time begins on day 27."""
-        return [
-            at(days=day + 25, minutes=30 * random.randint(-70, 50), microseconds=pick([0, 0, 1, -1]))
-            for _ in range(count)
-        ]
+        """Instants on and next to half hours around a day; summer time begins on day 2."""
+        half_hours = (at(days=day + 25, hours=random.randint(-70, 50) / 2) for _ in range(count))
+        return [time + timedelta(microseconds=pick([0, 0, 1, -1])) for time in half_hours]
 
     def line(**fields: object) -> str:
         if random.random() < 0.1:
@@ -120,7 +118,7 @@ def write_awkward_feeds(folder: FeedFolder, seed: int = 7) -> None:
         feeds.GUITAR_PLAYERS,
         [(pick(IDS), pick(NAMES), pick(GUITARS), pick([*IDS, 77])) for _ in range(40)],
     )
-    guitars = [line(id=pick(MISTYPED_IDS), make=pick(NAMES), price=pick([1, 2.5])) for _ in range(20)]
+    guitars = [line(id=pick(MISTYPED_IDS), make=pick(NAMES), price=p) for p in [1, 2.5] * 10]
     folder.deliver(feeds.GUITAR_LINES, 0, guitars)
 
     records = [

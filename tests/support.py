@@ -28,7 +28,8 @@ def at(**offset: float) -> datetime:
 
 def rows(frame: DataFrame) -> Counter:
     """The rows of ``frame`` as a multiset of tuples."""
-    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in frame.collect())
+    found = frame.collect()
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in found)
 
 
 def bag(*values: tuple) -> Counter:
@@ -54,7 +55,7 @@ class FeedFolder:
         pq.write_table(table, self._new_file(f"{feed.name}.parquet", "parquet"))
 
     def deliver(self, feed: Feed, batch_no: int, lines: Iterable) -> None:
-        """Record one delivery. A line is text or a JSON object, maybe as ``(received_at, line)``."""
+        """Record one delivery of texts or JSON objects, each maybe as ``(received_at, line)``."""
         records = []
         for entry in lines:
             received_at, line = entry if isinstance(entry, tuple) else (START, entry)

@@ -31,7 +31,7 @@ def test_every_job_is_listed_and_described(command):
     assert "--set zone=...  (default: Europe/Amsterdam)" in command("describe local_day_totals")
 
 
-def test_a_job_runs_with_a_source_and_parameters_and_saves_its_result(spark, command, feeds, folder):
+def test_a_job_takes_a_source_and_parameters_and_saves_its_result(spark, command, feeds, folder):
     feeds.drop_file(PURCHASE_LINES, [{"time": "2024-03-04T00:10:00Z", "quantity": 3}])
     command(
         f"run purchase_sliding_totals --source purchase_lines={feeds.path}/purchase_lines "
@@ -56,15 +56,18 @@ def test_sources_are_told_apart_by_their_address():
         "hdfs://name/lines.parquet/": ParquetRecording("hdfs://name/lines.parquet/"),
         "incoming": LineFiles("incoming"),
     }
-    assert {address: cli.parse_source(address) for address in expected} == expected
+    assert {address: cli.parse_source(address, {}) for address in expected} == expected
 
 
 def test_targets_are_told_apart_by_their_address(spark):
-    assert cli.parse_target(spark, "kafka://a:1/news").topic == "news"
-    assert cli.parse_target(spark, "cassandra://public/cars").options["keyspace"] == "public"
-    assert cli.parse_target(spark, "jdbc:postgresql://host/db#public.cars").table == "public.cars"
+    def target(address: str):
+        return cli.parse_target(spark, address, {"ttl": "5"})
+
+    assert target("kafka://a:1/news").topic == "news"
+    assert target("cassandra://a/b").options == {"keyspace": "a", "table": "b", "ttl": "5"}
+    assert target("jdbc:postgresql://host/db#public.cars").table == "public.cars"
     with pytest.raises(ValueError, match="a target is one of"):
-        cli.parse_target(spark, "elsewhere")
+        target("elsewhere")
 
 
 @pytest.mark.parametrize(
@@ -84,3 +87,8 @@ def test_parameters_are_read_by_the_type_of_their_default(job, name, text, value
 def test_an_unknown_parameter_is_refused():
     with pytest.raises(ValueError, match="takes places, not place"):
         cli.parse_parameters(jobs()["top_items_per_day"], [("place", "3")])
+
+
+def test_a_source_for_a_misspelled_feed_is_refused(command):
+    with pytest.raises(ValueError, match="no feed called lines"):
+        command("run line_count --source lines=incoming")

@@ -36,7 +36,8 @@ def scenes_of(memberships, bands) -> set[frozenset[int]]:
 def test_scenes_are_connected_through_known_bands_only(spark, feeds, memberships):
     known = [band for band in range(-25, 105) if band % 9]
     feeds.add(BANDS, [(band, None, None, None) for band in [*known, *known[:9], None]])
-    expected = ((b, min(scene), len(scene)) for scene in scenes_of(memberships, known) for b in scene)
+    scenes = scenes_of(memberships, known)
+    expected = ((band, min(scene), len(scene)) for scene in scenes for band in scene)
     assert rows(band_scenes(spark, feeds.path)) == bag(*expected)
 
 

@@ -51,7 +51,8 @@ def test_origin_classifier_halves_the_mistakes_of_the_majority(spark, data):
     origins = cars[~cars.is_test].origin.dropna()
     assert cars.predicted_origin.isin(origins).all()
     test = cars[cars.is_test].dropna()
-    assert (test.predicted_origin != test.origin).sum() <= (test.origin != origins.mode()[0]).sum() / 2
+    mistakes = (test.origin != test.predicted_origin).sum()
+    assert mistakes <= (test.origin != origins.mode()[0]).sum() / 2
 
 
 @pytest.mark.parametrize(
@@ -74,7 +75,8 @@ def test_labels_of_the_test_cars_change_no_prediction(spark, job, label):
 
 def test_segments_are_tight_and_each_car_is_in_the_nearest(spark, data):
     cars = pd.read_parquet(data / "cars.parquet").merge(car_segments(spark, str(data)).toPandas())
-    measures = cars[["miles_per_gallon", "displacement", "horsepower", "weight_in_lbs", "acceleration"]]
+    names = ["miles_per_gallon", "displacement", "horsepower", "weight_in_lbs", "acceleration"]
+    measures = cars[names]
     assert (cars.is_complete == np.isfinite(measures).all(axis=1)).all()
     assert (cars.is_complete == cars.segment.notna()).all()
 
@@ -152,7 +154,8 @@ def test_recommendations_find_hidden_guitars_twice_as_often_as_a_chart(spark, da
     chart = sorted(owners, key=lambda guitar: (-owners[guitar], guitar))
 
     picks = defaultdict(dict)
-    for player, pick_no, guitar, hidden_guitar in guitar_recommendations(spark, str(data)).collect():
+    recommended = guitar_recommendations(spark, str(data))
+    for player, pick_no, guitar, hidden_guitar in recommended.collect():
         assert hidden_guitar == hidden.get(player)
         assert guitar in owners and guitar not in visible[player]
         picks[player][guitar] = pick_no

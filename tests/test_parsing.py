@@ -31,9 +31,8 @@ def lines_of(spark, *texts):
 
 _SCALARS = st.none() | st.booleans() | st.integers(-(2**65), 2**65) | st.just(1.5) | st.text()
 _VALUES = _SCALARS | st.lists(_SCALARS, max_size=3) | st.fixed_dictionaries({"id": _SCALARS})
-_ENTRIES = st.tuples(st.sampled_from(["id", "ID", "guitars", "band", "other"]), _VALUES) | st.tuples(
-    st.just("name"), st.text() | st.none()
-)
+_NAMES = st.tuples(st.just("name"), st.text() | st.none())
+_ENTRIES = _NAMES | st.tuples(st.sampled_from(["id", "ID", "guitars", "band", "other"]), _VALUES)
 
 
 @st.composite
@@ -71,7 +70,8 @@ def test_parser_agrees_with_the_standard_library(spark, texts):
 
 
 def test_only_one_complete_object_is_a_record(spark):
-    texts = ["", "7", "null", '"a"', '[{"id":1}]', "{'id':1}", '{"id":1}}', '{"id":NaN}', '{"id":01}']
+    texts = ["", "7", "null", '"a"', '[{"id":1}]']
+    texts += ["{'id':1}", '{"id":1}}', '{"id":NaN}', '{"id":01}']
     assert rows(json_objects(lines_of(spark, *texts, "{}"), BAND)) == bag((None,) * 4)
 
 
@@ -106,8 +106,8 @@ def test_validation_gives_the_first_status_that_applies(spark):
         '{"id":null}': ("incomplete", "id,item"),
         '{"id":"","item":"","extra":1}': ("ok", None),
     }
-    judged = validate_json_lines(lines_of(spark, *expected), PURCHASE, ["item", "purchase_id"])
-    assert {row.line: (row.status, row.bad_fields) for row in judged.collect()} == expected
+    checked = validate_json_lines(lines_of(spark, *expected), PURCHASE, ["item", "purchase_id"])
+    assert {row.line: (row.status, row.bad_fields) for row in checked.collect()} == expected
 
 
 def test_filters_do_not_make_the_parser_run_again(spark):

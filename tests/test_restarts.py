@@ -97,7 +97,7 @@ def test_a_restart_reads_no_finished_delivery_and_writes_nothing_twice(spark, fe
     assert closed() == bag(("a", 1, 0), ("open", 2, 4))
 
 
-def test_a_failure_between_two_targets_is_completed_without_repeats(spark, feeds, resumable, folder):
+def test_a_failure_between_two_targets_leaves_no_repeats(spark, feeds, resumable, folder):
     class Unreachable(BatchLog):
         def write(self, batch, batch_id):
             raise ConnectionError("the store is down")

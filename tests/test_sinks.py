@@ -24,7 +24,6 @@ from tidemill.plans.schema_checks import car_schema_validation
 from tidemill.plans.text_counts import name_counts
 from tidemill.plans.topics import topic_cars_to_table
 from tidemill.sinks.external import ConnectorTable, Console, KafkaTopic, cassandra_table
-from tidemill.sinks.jdbc import JdbcTable
 from tidemill.sinks.row_writers import JsonFileWriter, StatementWriter
 from tidemill.sinks.tables import BatchLog, DailyTable, KeyedTable, SnapshotTable
 from tidemill.sources.feeds import CAR_LINES, PURCHASE_LINES, TEXT_LINES, TIMED_LINES, TOPIC_RECORDS
@@ -119,7 +118,9 @@ def test_every_purchase_line_lands_in_its_day_or_in_quarantine(spark, feeds, res
         ),
     ],
 )
-def test_rejected_lines_keep_their_text(spark, feeds, resumable, job, feed, table, good_line, rejected):
+def test_rejected_lines_keep_their_text(
+    spark, feeds, resumable, job, feed, table, good_line, rejected
+):
     feeds.deliver(feed, 0, [good_line, "7", " "])
     job(spark, feeds.path, resumable)
     stored = spark.read.parquet(f"{resumable.work_dir}/{job.__name__}/{table}")
@@ -145,15 +146,15 @@ def test_cars_without_a_key_are_rejected_from_the_store(spark, feeds, resumable)
 
 def test_a_database_gets_each_batch_once_and_text_whole(spark, feeds, resumable):
     # Derby comes with Spark and runs inside its process.
-    database = JdbcTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "cars")
-    options = replace(resumable, target=database, files_per_batch=1)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    options = replace(resumable, files_per_batch=1)
     for names in (TRICKY_NAMES[:2], TRICKY_NAMES[2:]):
         feeds.drop_file(CAR_LINES, [{"Name": name, "Horsepower": 90} for name in names])
-    car_exports.cars_to_sql_table(spark, feeds.path, options)
+    car_exports.cars_to_sql_table(spark, feeds.path, options, url=url)
     lose_last_commit(Path(options.work_dir, "cars_to_sql_table"))
 
     feeds.drop_file(CAR_LINES, ["broken"])
-    stored = car_exports.cars_to_sql_table(spark, feeds.path, options)
+    stored = car_exports.cars_to_sql_table(spark, feeds.path, options, url=url)
     expected = bag(*((name, 90) for name in TRICKY_NAMES), (None, None))
     assert rows(stored.select("car_name", "horsepower")) == expected
 

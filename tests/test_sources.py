@@ -86,7 +86,7 @@ def test_a_recording_numbers_lines_once_across_a_crash_and_feeds_jobs(
     assert rows(car_store_upsert(spark, feeds.path).where("car_name = 'a'")) == bag(("a", 3, 6))
 
     with pytest.raises(FileExistsError):
-        record_feed(spark, CAR_LINES, feeds.path, replace(options, work_dir=str(tmp_path / "other")))
+        record_feed(spark, CAR_LINES, feeds.path, replace(options, work_dir=f"{tmp_path}/other"))
 
 
 def test_a_missing_feed_is_named(spark, feeds):

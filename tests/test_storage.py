@@ -13,10 +13,10 @@ from tidemill.storage import materialize, scratch_folder
 from tidemill.streaming.settings import StateLayout
 
 
-def cluster(cores: int = 4000, **settings: str) -> SimpleNamespace:
-    """What the library asks of a session on a cluster."""
-    context = SimpleNamespace(master="yarn", defaultParallelism=cores, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+def cluster() -> SimpleNamespace:
+    """What the library asks of a session, for a cluster of 4000 cores without any settings."""
+    context = SimpleNamespace(master="yarn", defaultParallelism=4000, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={}, sparkContext=context)
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):

@@ -91,7 +91,7 @@ def test_a_late_purchase_counts_in_its_open_windows_and_old_hours_are_forgotten(
         (at(hours=23),), (at(hours=24),)
     )
     kept = Location(spark, resumable.work_dir) / "item_sliding_closed_windows" / "open_hours"
-    assert rows(SnapshotTable(kept).read().select("window_start").distinct()) == bag((at(hours=99),))
+    assert {hour.window_start for hour in SnapshotTable(kept).read().collect()} == {at(hours=99)}
 
 
 def test_a_silence_raises_one_alert_without_waiting_for_the_next_purchase(spark, feeds, resumable):

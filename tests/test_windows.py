@@ -80,7 +80,8 @@ def test_ties_share_a_rank_and_only_leaders_are_shuffled(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [purchase_daily_totals, purchase_sliding_totals, item_daily_ranking, item_sliding_ranking]
+    "job",
+    [purchase_daily_totals, purchase_sliding_totals, item_daily_ranking, item_sliding_ranking],
 )
 def test_published_lists_run_by_window_and_then_best_first(spark, recordings, job):
     # Small sorted partitions would be merged into one file, which could not be out of order.

@@ -8,7 +8,7 @@ import json
 import logging
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
@@ -33,26 +33,27 @@ _SOURCE_FORMS = "socket://HOST:PORT, kafka://SERVERS, a path ending in .parquet,
 _TARGET_FORMS = "console, kafka://SERVERS/TOPIC, cassandra://KEYSPACE/TABLE, or jdbc:URL#TABLE"
 
 
-def parse_source(address: str) -> Source:
+def parse_source(address: str, options: Mapping[str, str]) -> Source:
     if found := re.fullmatch(r"socket://(.+):(\d+)", address):
         return SocketLines(found[1], int(found[2]))
     if found := re.fullmatch(r"kafka://(.+)", address):
-        return KafkaConsumer(found[1])
-    is_recording = address.rstrip("/").endswith(".parquet")
-    return ParquetRecording(address) if is_recording else LineFiles(address)
+        return KafkaConsumer(found[1], options)
+    if address.rstrip("/").endswith(".parquet"):
+        return ParquetRecording(address, options)
+    return LineFiles(address, options)
 
 
-def parse_target(spark: SparkSession, address: str) -> BatchSink:
+def parse_target(spark: SparkSession, address: str, options: Mapping[str, str]) -> BatchSink:
     """The sink at ``address``. A database login comes from the environment, to keep it unseen."""
     if address == "console":
         return Console(spark)
     if found := re.fullmatch(r"kafka://(.+)/(.+)", address):
-        return KafkaTopic(spark, *found.groups())
+        return KafkaTopic(spark, *found.groups(), options)
     if found := re.fullmatch(r"cassandra://(.+)/(.+)", address):
-        return cassandra_table(spark, *found.groups())
+        return cassandra_table(spark, *found.groups(), options)
     if found := re.fullmatch(r"(jdbc:.+)#(.+)", address):
         login = os.environ.get("TIDEMILL_DB_USER"), os.environ.get("TIDEMILL_DB_PASSWORD")
-        return JdbcTable(spark, *found.groups(), *login)
+        return JdbcTable(spark, *found.groups(), *login, options)
     raise ValueError(f"a target is one of {_TARGET_FORMS}")
 
 
@@ -66,6 +67,7 @@ def parse_duration(text: str) -> timedelta:
 # How a parameter is read, by the type of its default. All others are written as JSON.
 _PARAMETER_READERS = {
     str: str,
+    type(None): str,
     date: date.fromisoformat,
     timedelta: parse_duration,
     RecordType: StructType.fromDDL,
@@ -94,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     add = running.add_argument
     add("--data", default=".", help="folder that holds the feeds")
     add("--source", **pairs, metavar="FEED=ADDRESS", help=f"read a feed from {_SOURCE_FORMS}")
+    add("--source-option", **pairs, metavar="KEY=VALUE", help="an option of those sources")
     add("--work-dir", help="keep progress and results here, and continue from them")
     add("--last-run", action="store_true", help="no more input will follow in this work folder")
     add("--live", action="store_true", help="keep waiting for new input")
@@ -115,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--set", **pairs, metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--target", help=f"send each micro-batch to {_TARGET_FORMS}")
+    run.add_argument("--target-option", **pairs, metavar="KEY=VALUE", help="an option for it")
     run.add_argument("--output", help="save the final result in this new Parquet folder")
     run.set_defaults(command=_run)
 
@@ -125,9 +129,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _options(arguments: argparse.Namespace, target: BatchSink | None = None) -> RunOptions:
+    reading = dict(arguments.source_option)
     return RunOptions(
         work_dir=arguments.work_dir,
-        sources={feed: parse_source(address) for feed, address in arguments.source},
+        sources={feed: parse_source(address, reading) for feed, address in arguments.source},
         target=target,
         last_run=arguments.last_run,
         live=arguments.live,
@@ -153,7 +158,8 @@ def _describe(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.job, dict(arguments.conf))
     job = jobs()[arguments.job]
-    target = parse_target(spark, arguments.target) if arguments.target else None
+    writing = dict(arguments.target_option)
+    target = parse_target(spark, arguments.target, writing) if arguments.target else None
     parameters = parse_parameters(job, arguments.set)
     result = job(spark, arguments.data, _options(arguments, target), **parameters)
     if arguments.output:

@@ -60,7 +60,7 @@ def parse_object(line: Column, schema: StructType) -> Column:
     the others alone. Nearly all lines pass a plain typed parse. Only the rest are parsed again,
     as variants, to tell a bad field from a bad line.
     """
-    loose = [field.dataType if field.dataType == StringType() else VariantType() for field in schema]
+    loose = [f.dataType if f.dataType == StringType() else VariantType() for f in schema]
     # Field names may differ in case alone, which Spark can tell apart only by position.
     places = [f"field_{position}" for position in range(len(schema))]
 

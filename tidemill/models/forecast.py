@@ -5,7 +5,7 @@ from __future__ import annotations
 import statistics
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.storage import materialize
@@ -34,10 +34,12 @@ def forecast_daily_counts(daily: DataFrame, key: str, cutoff: date) -> DataFrame
     past = range(min([-WEEK, *totals]), 0)
     pattern = _weekday_pattern({day: totals.get(day, 0) for day in past})
 
-    def count_on(day: int):
+    def count_on(day: int) -> Column:
         return F.zeroifnull(F.col("counts")[day])
 
+    # A key's map has an entry per day of five weeks at most.
     recent = F.when(offset >= past.start, F.struct(offset, "count"))
+    by_offset = F.map_from_entries(F.collect_list(recent))
     adjusted = [count_on(day) / pattern[day % WEEK] for day in past if pattern[day % WEEK] > 0]
     median = F.col("adjusted")[len(adjusted) // 2]
     capped_sum = F.aggregate("adjusted", F.lit(0.0), lambda total, n: total + F.least(n, "cap"))
@@ -51,7 +53,7 @@ def forecast_daily_counts(daily: DataFrame, key: str, cutoff: date) -> DataFrame
     )
     return (
         counts.groupBy(key)
-        .agg(F.min(offset).alias("first"), F.map_from_entries(F.collect_list(recent)).alias("counts"))
+        .agg(F.min(offset).alias("first"), by_offset.alias("counts"))
         .where(F.col("first") < 0)
         .withColumn("adjusted", F.sort_array(F.array(*adjusted)))
         .withColumn("cap", median + _OUTLIER_DEVIATIONS * F.sqrt(median + 1))

@@ -84,7 +84,8 @@ def fill_missing_days(daily: DataFrame, key: str, day: str, value: str) -> DataF
     """Add a row with ``value`` 0 for each date missing between a key's first and last."""
     next_day = F.lead(day).over(Window.partitionBy(key).orderBy(day))
     stretches = daily.withColumn("_days", F.coalesce(F.datediff(next_day, day), F.lit(1)))
-    return stretches.withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.col("_days") - 1))).select(
+    ahead = F.explode(F.sequence(F.lit(0), F.col("_days") - 1))
+    return stretches.withColumn("_ahead", ahead).select(
         key,
         F.date_add(day, "_ahead").alias(day),
         F.when(F.col("_ahead") == 0, F.col(value)).otherwise(0).alias(value),

@@ -85,7 +85,7 @@ def json_file_records(lines: DataFrame, schema: RecordType | StructType) -> Data
 def validate_json_lines(
     lines: DataFrame, schema: RecordType | StructType, required: Sequence[str]
 ) -> DataFrame:
-    """Parse lines and judge each against ``schema`` and its ``required`` columns.
+    """Parse lines and check each against ``schema`` and its ``required`` columns.
 
     ``status`` is the first that applies of ``blank``, ``malformed``, ``mistyped``,
     ``incomplete`` and ``ok``. ``bad_fields`` names the JSON fields to blame, if any.

@@ -28,6 +28,7 @@ from tidemill.sinks.tables import BatchLog, SnapshotTable
 from tidemill.sources.feeds import BAND_LINES, BANDS, GUITAR_PLAYERS, PLAYER_LINES, Feed
 from tidemill.storage import materialize
 from tidemill.streaming.feeding import Lockstep
+from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 from tidemill.streaming.settings import LateRule
@@ -55,14 +56,14 @@ def _side(lines: DataFrame, side: str, record: RecordType) -> DataFrame:
 
 
 def _hot_bands(job: Job) -> HotKeys:
-    """The bands whose lines would overload one state partition, judged from the waiting input.
+    """The bands whose lines would overload one state partition, going by the waiting input.
 
     The answer is saved with the job, because state can only be found again in the same slots.
     It decides where rows meet, never whether they do.
     """
 
     def profile(feed: Feed, record: RecordType) -> dict:
-        source, partitions = job.source(feed), job.state_layout.partitions
+        source, partitions = job.inputs.source(feed), job.state_layout.partitions
         if partitions == 1 or (source.size(job.spark) or 0) < _LEAST_SKEWED_BYTES:
             return {}
         sample = sample_for_hot_keys(source.table(job.spark, feed).select("line"), partitions)
@@ -76,8 +77,8 @@ def _hot_bands(job: Job) -> HotKeys:
 
 def band_static_join(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Pair the stored guitar players with their stored bands."""
-    job = Job(spark, "band_static_join", data_dir, options)
-    return job.table(BANDS).join(job.table(GUITAR_PLAYERS), "band_id").select(*PAIR_COLUMNS)
+    inputs = Inputs(spark, data_dir, options)
+    return inputs.table(BANDS).join(inputs.table(GUITAR_PLAYERS), "band_id").select(*PAIR_COLUMNS)
 
 
 def band_stream_static_join(
@@ -88,8 +89,9 @@ def band_stream_static_join(
     The lines are parsed with the types of the stored bands.
     """
     job = Job(spark, "band_stream_static_join", data_dir, options)
-    bands = json_objects(job.stream(BAND_LINES), BAND.typed_like(job.table(BANDS).schema))
-    return job.append(bands.join(job.table(GUITAR_PLAYERS), "band_id").select(*PAIR_COLUMNS))
+    band = BAND.typed_like(job.inputs.table(BANDS).schema)
+    bands = json_objects(job.inputs.stream(BAND_LINES), band)
+    return job.append(bands.join(job.inputs.table(GUITAR_PLAYERS), "band_id").select(*PAIR_COLUMNS))
 
 
 def band_stream_stream_join(
@@ -97,8 +99,8 @@ def band_stream_stream_join(
 ) -> DataFrame:
     """Append each pair of a streamed band and player once both have come, however far apart."""
     job = Job(spark, "band_stream_stream_join", data_dir, options)
-    bands = _band_lines(job.stream(BAND_LINES), "band_name", "hometown", "formed_year")
-    players = _player_lines(job.stream(PLAYER_LINES), "player_id", "player_name", "guitars")
+    bands = _band_lines(job.inputs.stream(BAND_LINES), "band_name", "hometown", "formed_year")
+    players = _player_lines(job.inputs.stream(PLAYER_LINES), "player_id", "player_name", "guitars")
     pairs = join_streams(bands, players, "band_id", _hot_bands(job))
     return job.append(pairs.select(*PAIR_COLUMNS))
 
@@ -111,7 +113,7 @@ def band_join_restart(
     The query is stopped between its ``runs``; the waiting lines come back from the checkpoint.
     """
     job = Job(spark, "band_join_restart", data_dir, options)
-    band_lines, player_lines = job.joint_deliveries(
+    band_lines, player_lines = job.inputs.joint_deliveries(
         [BAND_LINES, PLAYER_LINES], "line_id", "batch_no", "line"
     )
     bands, players = _band_lines(band_lines), _player_lines(player_lines, "player_id")
@@ -130,7 +132,7 @@ def band_join_time_bounded(
 ) -> DataFrame:
     """Append the bands and players that arrive within an hour of each other, in bounded state."""
     job = Job(spark, "band_join_time_bounded", data_dir, options)
-    band_lines, player_lines = job.in_time_order("received_at", BAND_LINES, PLAYER_LINES)
+    band_lines, player_lines = job.inputs.in_time_order("received_at", BAND_LINES, PLAYER_LINES)
     bands = _band_lines(band_lines, "band_name")
     players = _player_lines(player_lines, "player_id", "player_name")
     pairs = join_streams_within(bands, players, "band_id", _ARRIVAL_TIMES, within, _hot_bands(job))
@@ -156,11 +158,10 @@ def band_join_outer_timeout(
     input as final and releases all lines that still wait.
     """
     job = Job(spark, "band_join_outer_timeout", data_dir, options)
-    band_lines, player_lines = job.in_time_order("received_at", BAND_LINES, PLAYER_LINES)
-    bands, players = (
-        with_end_of_time(side, time, job.end_of_input())
-        for side, time in zip((_band_lines(band_lines), _player_lines(player_lines)), _ARRIVAL_TIMES)
-    )
+    band_lines, player_lines = job.inputs.in_time_order("received_at", BAND_LINES, PLAYER_LINES)
+    end = job.end_of_input()
+    bands = with_end_of_time(_band_lines(band_lines), "band_received_at", end)
+    players = with_end_of_time(_player_lines(player_lines), "player_received_at", end)
     joined = join_streams_within(
         bands, players, "band_id", _ARRIVAL_TIMES, within, _hot_bands(job), how="full"
     )
@@ -190,10 +191,11 @@ def hometown_player_counts(
     without forming them, so lines that are sent many times cost nothing extra.
     """
     job = Job(spark, "hometown_player_counts", data_dir, options)
-    bands = _band_lines(job.stream(BAND_LINES), "hometown").withColumn("is_band", F.lit(True))
-    players = _player_lines(job.stream(PLAYER_LINES), "player_id")
+    bands = _band_lines(job.inputs.stream(BAND_LINES), "hometown")
+    players = _player_lines(job.inputs.stream(PLAYER_LINES), "player_id")
     lines = (
-        bands.unionByName(players.withColumn("is_band", F.lit(False)), allowMissingColumns=True)
+        bands.withColumn("is_band", F.lit(True))
+        .unionByName(players.withColumn("is_band", F.lit(False)), allowMissingColumns=True)
         .where(F.col("band_id").isNotNull())
         .groupBy("is_band", "band_id", "hometown", "player_id")
         .count()
@@ -223,11 +225,12 @@ def hometown_player_counts(
 
 def player_band_as_of(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Attach to each player line its band as it was last announced when the line arrived."""
-    job = Job(spark, "player_band_as_of", data_dir, options)
-    players = json_objects(job.table(PLAYER_LINES), PLAYER.only(["player_id", "band_id"])).select(
+    inputs = Inputs(spark, data_dir, options)
+    membership = PLAYER.only(["player_id", "band_id"])
+    players = json_objects(inputs.table(PLAYER_LINES), membership).select(
         F.col("line_id").alias("player_line_id"), "player_id", "band_id", "received_at"
     )
-    bands = json_objects(job.table(BAND_LINES), BAND).select(
+    bands = json_objects(inputs.table(BAND_LINES), BAND).select(
         "band_id", "received_at", F.col("line_id").alias("band_line_id"), "band_name", "hometown"
     )
     # The join reads its inputs twice, and parsing is the dearest part of them.
@@ -249,9 +252,9 @@ def band_join_wait_tradeoff(
     A bound misses a line whose band was announced, but never near enough. That depends only on
     the nearest band line before and after it, so no pairs are formed.
     """
-    job = Job(spark, "band_join_wait_tradeoff", data_dir, options)
+    inputs = Inputs(spark, data_dir, options)
     bands, players = (
-        materialize(json_objects(job.table(feed), record.only(["band_id"])).dropna())
+        materialize(json_objects(inputs.table(feed), record.only(["band_id"])).dropna())
         for feed, record in [(BAND_LINES, BAND), (PLAYER_LINES, PLAYER)]
     )
     announced = bands.select("band_id", "received_at", F.col("received_at").alias("announced_at"))

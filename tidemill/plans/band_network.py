@@ -14,7 +14,7 @@ from tidemill.operators.parsing import json_entries
 from tidemill.operators.ranking import latest_per_key
 from tidemill.sources.feeds import BANDS, GUITAR_LINES, GUITAR_PLAYERS
 from tidemill.storage import materialize
-from tidemill.streaming.job import Job
+from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.options import ONCE, RunOptions
 
 
@@ -36,11 +36,11 @@ def _memberships(players: DataFrame) -> DataFrame:
 
 def band_guitar_makes(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Count, per band and make of guitar, the players who play it and their different guitars."""
-    job = Job(spark, "band_guitar_makes", data_dir, options)
+    inputs = Inputs(spark, data_dir, options)
     # Once it is written out, the planner knows the catalogue's size before any shuffle.
-    catalogue = materialize(guitar_catalogue(job.table(GUITAR_LINES)))
+    catalogue = materialize(guitar_catalogue(inputs.table(GUITAR_LINES)))
     return (
-        job.table(GUITAR_PLAYERS)
+        inputs.table(GUITAR_PLAYERS)
         .dropna(subset=["band_id", "player_id"])
         .select("band_id", "player_id", F.explode("guitars").alias("guitar_id"))
         .join(catalogue, "guitar_id")
@@ -49,15 +49,15 @@ def band_guitar_makes(spark: SparkSession, data_dir: str, options: RunOptions =
             F.count_distinct("player_id").alias("player_count"),
             F.count_distinct("guitar_id").alias("guitar_count"),
         )
-        .join(job.table(BANDS), "band_id", "semi")
+        .join(inputs.table(BANDS), "band_id", "semi")
     )
 
 
 def band_scenes(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Group bands into scenes: those that shared players connect, directly or through others."""
-    job = Job(spark, "band_scenes", data_dir, options)
-    bands = job.table(BANDS).select("band_id").dropna().distinct()
-    memberships = job.table(GUITAR_PLAYERS).select("band_id", "player_id").dropna()
+    inputs = Inputs(spark, data_dir, options)
+    bands = inputs.table(BANDS).select("band_id").dropna().distinct()
+    memberships = inputs.table(GUITAR_PLAYERS).select("band_id", "player_id").dropna()
     known = lookup(memberships, bands, ["band_id"], "semi")
     linked = connected_groups(known, "band_id", "player_id")
     placed = materialize(
@@ -80,7 +80,7 @@ def band_influence(
     damping: float = 0.85,
 ) -> DataFrame:
     """Score how central each band is in the network of shared players. Scores add up to 1."""
-    players = Job(spark, "band_influence", data_dir, options).table(GUITAR_PLAYERS)
+    players = Inputs(spark, data_dir, options).table(GUITAR_PLAYERS)
     scores = group_influence(_memberships(players), "band_id", "player_id", iterations, damping)
     return scores.withColumnRenamed("members", "player_count")
 
@@ -111,7 +111,7 @@ def guitar_recommendations(
     ``hidden_guitar`` is one of the player's own that the model did not see. How often it is
     among the picks measures the model.
     """
-    players = Job(spark, "guitar_recommendations", data_dir, options).table(GUITAR_PLAYERS)
+    players = Inputs(spark, data_dir, options).table(GUITAR_PLAYERS)
     return recommend(materialize(hide_one_guitar(players)), "visible", picks).select(
         "player_id", "pick_no", F.col("pick").alias("guitar_id"), "hidden_guitar"
     )

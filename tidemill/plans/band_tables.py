@@ -51,9 +51,10 @@ def band_table_upsert(spark: SparkSession, data_dir: str, options: RunOptions =
     columns = ["band_id", "line_id", *_DETAILS]
     table = KeyedTable(job.folder / "bands", last_line_wins)
     if BEFORE_FIRST_BATCH not in table.ledger:
-        loaded = _one_row_per_band(job.table(BANDS)).withColumn("line_id", F.lit(None).cast("long"))
+        loaded = _one_row_per_band(job.inputs.table(BANDS))
+        loaded = loaded.withColumn("line_id", F.lit(None).cast("bigint"))
         table.write(loaded.select(*columns, F.lit(True).alias("was_loaded")), BEFORE_FIRST_BATCH)
-    streamed = _announcements(job.stream(BAND_LINES))
+    streamed = _announcements(job.inputs.stream(BAND_LINES))
     job.run(streamed.select(*columns, F.lit(False).alias("was_loaded")), table)
 
     outcome = (
@@ -89,7 +90,7 @@ def band_change_history(
         versions = version_history(lines, "band_id", "received_at", "line_id", _DETAILS)
         history.write(versions.withColumn("merged_in", F.lit(batch_id).cast("bigint")), batch_id)
 
-    streamed = _announcements(job.stream(BAND_LINES))
+    streamed = _announcements(job.inputs.stream(BAND_LINES))
     job.run(streamed.select("band_id", "received_at", "line_id", *_DETAILS), merge)
     return history.read().drop("merged_in")
 
@@ -98,15 +99,15 @@ def player_band_lookup(spark: SparkSession, data_dir: str, options: RunOptions =
     """Append every streamed player with its stored band, or with the reason there is none."""
     job = Job(spark, "player_band_lookup", data_dir, options)
     # Written out once, or every micro-batch would remove the repeated bands again.
-    bands = materialize(_one_row_per_band(job.table(BANDS))).withColumn("is_known", F.lit(True))
+    bands = materialize(_one_row_per_band(job.inputs.table(BANDS)))
     status = (
         F.when(F.col("band_id").isNull(), "no_band")
         .when(F.col("is_known"), "matched")
         .otherwise("unknown_band")
     )
-    players = json_objects(job.stream(PLAYER_LINES), _MEMBERSHIP)
+    players = json_objects(job.inputs.stream(PLAYER_LINES), _MEMBERSHIP)
     return job.append(
-        players.join(bands, "band_id", "left").select(
+        players.join(bands.withColumn("is_known", F.lit(True)), "band_id", "left").select(
             "line_id", "player_id", "band_id", "band_name", "hometown", status.alias("status")
         )
     )
@@ -135,7 +136,8 @@ def player_band_refreshed_lookup(
             columns = ["line_id", "batch_no", "player_id", "band_id", "band_name", "hometown"]
             output.write(job.with_delivery(found, batch_id).select(*columns), batch_id)
 
-    band_lines, player_lines = job.joint_deliveries([BAND_LINES, PLAYER_LINES], "line_id", "line")
+    feeds = [BAND_LINES, PLAYER_LINES]
+    band_lines, player_lines = job.inputs.joint_deliveries(feeds, "line_id", "line")
     changes = _announcements(band_lines).withColumn("is_band", F.lit(True))
     members = json_objects(player_lines, _MEMBERSHIP).withColumn("is_band", F.lit(False))
     job.run(changes.unionByName(members, allowMissingColumns=True), enrich)

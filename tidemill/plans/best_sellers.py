@@ -21,6 +21,7 @@ from tidemill.operators.sales import (
 from tidemill.schemas import PURCHASE
 from tidemill.sinks.tables import BatchLog, DailyTable
 from tidemill.sources.feeds import PURCHASE_LINES, PURCHASES
+from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 
@@ -28,7 +29,7 @@ from tidemill.streaming.options import ONCE, RunOptions
 def item_daily_ranking(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Publish every product's quantity per UTC day, by day and then best sellers first."""
     job = Job(spark, "item_daily_ranking", data_dir, options)
-    daily = quantity_per_window(job.stream(PURCHASES), DAY, ["item"])
+    daily = quantity_per_window(job.inputs.stream(PURCHASES), DAY, ["item"])
     return job.publish(
         daily.toDF("starting_day", "ending_day", "products", "total_quantity"),
         order=["starting_day", F.desc("total_quantity"), "products"],
@@ -44,7 +45,7 @@ def item_sliding_ranking(
     """
     job = Job(spark, "item_sliding_ranking", data_dir, options)
     return job.publish(
-        quantity_per_window(job.stream(PURCHASES), HOUR, ["item"]),
+        quantity_per_window(job.inputs.stream(PURCHASES), HOUR, ["item"]),
         lambda hourly: item_totals_per_24h(hourly).withColumnRenamed("item", "products"),
         order=["window_start", F.desc("total_quantity"), "products"],
     )
@@ -53,7 +54,7 @@ def item_sliding_ranking(
 def best_item_per_day(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Publish the best-selling product of each UTC day; a tie goes to the first by name."""
     job = Job(spark, "best_item_per_day", data_dir, options)
-    daily = quantity_per_window(complete_purchases(job.stream(PURCHASES)), DAY, ["item"])
+    daily = quantity_per_window(complete_purchases(job.inputs.stream(PURCHASES)), DAY, ["item"])
     columns = ["starting_day", "ending_day", "item", "total_quantity"]
     return job.publish(daily, lambda totals: best_item_per_window(totals).toDF(*columns))
 
@@ -61,7 +62,7 @@ def best_item_per_day(spark: SparkSession, data_dir: str, options: RunOptions =
 def best_item_per_24h(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Publish the best-selling product of every 24 hours, hour by hour."""
     job = Job(spark, "best_item_per_24h", data_dir, options)
-    hourly = quantity_per_window(complete_purchases(job.stream(PURCHASES)), HOUR, ["item"])
+    hourly = quantity_per_window(complete_purchases(job.inputs.stream(PURCHASES)), HOUR, ["item"])
     return job.publish(hourly, lambda totals: best_item_per_window(item_totals_per_24h(totals)))
 
 
@@ -69,7 +70,7 @@ def top_items_per_day(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE, *, places: int = 10
 ) -> DataFrame:
     """Chart each day's ten best-selling products. Equal totals share a rank and all stay."""
-    purchases = Job(spark, "top_items_per_day", data_dir, options).table(PURCHASES)
+    purchases = Inputs(spark, data_dir, options).table(PURCHASES)
     daily = quantity_per_window(complete_purchases(purchases), DAY, ["item"]).select(
         F.col("window_start").alias("starting_day"), "item", "total_quantity"
     )
@@ -79,7 +80,7 @@ def top_items_per_day(
 
 def best_seller_reigns(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """List the stretches in which one product led the last 24 hours, hour after hour."""
-    purchases = Job(spark, "best_seller_reigns", data_dir, options).table(PURCHASES)
+    purchases = Inputs(spark, data_dir, options).table(PURCHASES)
     hourly = quantity_per_window(complete_purchases(purchases), HOUR, ["item"])
     leaders = best_item_per_window(item_totals_per_24h(hourly))
     measures = [
@@ -129,7 +130,7 @@ def best_sellers_to_topic(
         charts = chart_messages(totals.read_changed(batch_id), topic, places)
         messages.write(charts.withColumn("message_no", F.lit(batch_id).cast("bigint")), batch_id)
 
-    purchases = complete_purchases(json_objects(job.stream(PURCHASE_LINES), PURCHASE))
+    purchases = complete_purchases(json_objects(job.inputs.stream(PURCHASE_LINES), PURCHASE))
     increments = purchases.select(
         utc_date("purchased_at").alias("purchase_day"),
         "item",

@@ -22,6 +22,7 @@ from tidemill.operators.ranking import latest_per_key
 from tidemill.schemas import CAR, CAR_MESSAGE, RecordType
 from tidemill.session import cached
 from tidemill.sinks.base import BatchSink
+from tidemill.sinks.jdbc import JdbcTable
 from tidemill.sinks.row_writers import RowWriter
 from tidemill.sinks.rows import RowSink
 from tidemill.sinks.tables import BatchLog, KeyedTable
@@ -39,7 +40,7 @@ STORED_CAR = CAR.only(["car_name", "horsepower"])
 
 
 def _cars(job: Job, fields: RecordType = CAR) -> DataFrame:
-    return json_file_records(job.stream(CAR_LINES).select("line"), fields)
+    return json_file_records(job.inputs.stream(CAR_LINES).select("line"), fields)
 
 
 def car_names_to_topic(
@@ -47,8 +48,8 @@ def car_names_to_topic(
 ) -> DataFrame:
     """Publish each car's name as a message, keyed by the name in upper case."""
     job = Job(spark, "car_names_to_topic", data_dir, options)
-    name = F.col("car_name")
-    return job.append(to_messages(_cars(job, CAR.only(["car_name"])), topic, upper_case(name), name))
+    cars, name = _cars(job, CAR.only(["car_name"])), F.col("car_name")
+    return job.append(to_messages(cars, topic, upper_case(name), name))
 
 
 def car_json_to_topic(
@@ -61,14 +62,21 @@ def car_json_to_topic(
 
 
 def cars_to_sql_table(
-    spark: SparkSession, data_dir: str, options: RunOptions = ONCE, *, table: str = "cars"
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = ONCE,
+    *,
+    url: str | None = None,
+    table: str = "cars",
+    user: str | None = None,
+    password: str | None = None,
 ) -> DataFrame:
     """Append every micro-batch of cars to a relational table exactly once.
 
-    For a database, pass ``JdbcTable(spark, url, table, user, password)`` as the target.
+    ``url`` is the JDBC address of the database. Without one, a Parquet table stands in for it.
     """
     job = Job(spark, "cars_to_sql_table", data_dir, options)
-    target = job.target(BatchLog, table)
+    target = JdbcTable(spark, url, table, user, password) if url else job.target(BatchLog, table)
     job.run(_cars(job), target)
     return target.read()
 
@@ -122,7 +130,7 @@ def car_store_upsert(
             store.write(cars.where(has_key), batch_id)
             rejects.write(cars.where(~has_key), batch_id)
 
-    cars = json_file_records(job.deliveries(CAR_LINES, "line_id", "line"), STORED_CAR)
+    cars = json_file_records(job.inputs.deliveries(CAR_LINES, "line_id", "line"), STORED_CAR)
     feeding = Lockstep(runs, one_by_one=False)
     job.run(cars.select(*STORED_CAR.columns, "line_id"), upsert, feeding=feeding)
     return store.read()
@@ -157,10 +165,12 @@ def car_fanout(
             for name, columns in shapes.items():
                 sinks[name].write(cars.select("batch_no", *columns), batch_id)
 
-    job.run(json_file_records(job.stream(CAR_LINES).select("batch_no", "line"), CAR), fan_out)
+    lines = job.inputs.stream(CAR_LINES).select("batch_no", "line")
+    job.run(json_file_records(lines, CAR), fan_out)
 
     held = {name: sink.read() for name, sink in sinks.items()}
-    held["topic"] = json_objects(held["topic"].withColumnRenamed("message_value", "line"), STORED_CAR)
+    messages = held["topic"].withColumnRenamed("message_value", "line")
+    held["topic"] = json_objects(messages, STORED_CAR)
     labelled = (
         rows.select(F.lit(name).alias("target"), "batch_no", *STORED_CAR.columns)
         for name, rows in held.items()
@@ -184,7 +194,7 @@ def car_rows_replay(spark: SparkSession, data_dir: str, options: RunOptions = ON
     calling program holds.
     """
     job = Job(spark, "car_rows_replay", data_dir, options)
-    cars = conform(job.deliveries(CARS, *CARS.schema.names), CARS.schema)
+    cars = conform(job.inputs.deliveries(CARS, *CARS.schema.names), CARS.schema)
     logger.info("replaying cars with the schema\n%s", cars.schema.treeString())
 
     def number(batch: DataFrame, batch_id: int) -> DataFrame:

@@ -16,6 +16,7 @@ from tidemill.models.linear import LinearModel, fit_classifier, fit_regression
 from tidemill.models.online import OnlineLine
 from tidemill.sinks.ledger import Ledger
 from tidemill.sources.feeds import CARS
+from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 
@@ -34,9 +35,11 @@ def _logarithms(*columns: str) -> list[Column]:
     return [F.log(finite(column)) for column in columns]
 
 
-def _train_and_save(job: Job, train: Callable[[DataFrame], LinearModel]) -> tuple[LinearModel, Column]:
+def _train_and_save(
+    job: Job, train: Callable[[DataFrame], LinearModel]
+) -> tuple[LinearModel, Column]:
     """The saved model of all deliveries but the latest, and the column that marks the test cars."""
-    cars = job.table(CARS)
+    cars = job.inputs.table(CARS)
     (latest,) = cars.agg(F.zeroifnull(F.max("batch_no"))).first()
     models = Ledger(job.folder / "models")
     if latest not in models:
@@ -48,7 +51,7 @@ def car_segments(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE, *, segments: int = 5
 ) -> DataFrame:
     """Cluster the cars that have all measures into market segments, thirstiest first."""
-    cars = Job(spark, "car_segments", data_dir, options).table(CARS)
+    cars = Inputs(spark, data_dir, options).table(CARS)
     measures = [F.col(column).cast("double") for column in _SEGMENT_MEASURES]
     is_complete = reduce(and_, (finite(column).isNotNull() for column in _SEGMENT_MEASURES))
     model = fit_clusters(cars.where(is_complete), measures, segments)
@@ -65,7 +68,8 @@ def car_mileage_model(spark: SparkSession, data_dir: str, options: RunOptions =
         job, lambda cars: fit_regression(cars, features, finite("miles_per_gallon"))
     )
     predicted = model.predict_value(features).alias("predicted_mpg")
-    return job.append(job.stream(CARS).select("car_id", is_test, "miles_per_gallon", predicted))
+    cars = job.inputs.stream(CARS)
+    return job.append(cars.select("car_id", is_test, "miles_per_gallon", predicted))
 
 
 def car_origin_classifier(
@@ -78,7 +82,8 @@ def car_origin_classifier(
         job, lambda cars: fit_classifier(cars, features, F.col("origin"))
     )
     predicted = model.predict_class(features).alias("predicted_origin")
-    return job.append(job.stream(CARS).select("car_id", is_test, "origin", predicted))
+    cars = job.inputs.stream(CARS)
+    return job.append(cars.select("car_id", is_test, "origin", predicted))
 
 
 def car_horsepower_online(
@@ -105,7 +110,7 @@ def car_horsepower_online(
             }
             versions.save(batch_id, version)
 
-    job.run(job.deliveries(CARS, "displacement", "horsepower"), learn)
+    job.run(job.inputs.deliveries(CARS, "displacement", "horsepower"), learn)
     return versions.table(
         "batch_no int, cars_seen bigint, slope double, intercept double, test_rmse double"
     )

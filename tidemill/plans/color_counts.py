@@ -56,7 +56,7 @@ def timed_lines_parse(spark: SparkSession, data_dir: str, options: RunOptions =
         accepted=columns,
         rejected=["line_id", "line", "status"],
     )
-    job.run(parse_timed_lines(job.stream(TIMED_LINES)), events)
+    job.run(parse_timed_lines(job.inputs.stream(TIMED_LINES)), events)
     return events.read().select(*columns)
 
 
@@ -70,16 +70,19 @@ def color_window_counts(
 ) -> DataFrame:
     """Append the color counts of each 2-second window once it closes, and drop late lines."""
     job = Job(spark, "color_window_counts", data_dir, options)
-    counts = count_colors(job.deliveries(TIMED_LINES, "line"), width, delay)
+    counts = count_colors(job.inputs.deliveries(TIMED_LINES, "line"), width, delay)
     return job.append(counts, LateRule.STRICT)
 
 
 def color_counts_grace_delivery(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE
 ) -> DataFrame:
-    """Count colors per window, but admit late lines for one more delivery before closing."""
+    """Count colors per window, but admit late lines for one more delivery before closing.
+
+    The end of a run closes the windows that are due, so the next run grants them no grace.
+    """
     job = Job(spark, "color_counts_grace_delivery", data_dir, options)
-    return job.append(count_colors(job.deliveries(TIMED_LINES, "line")), LateRule.GRACE)
+    return job.append(count_colors(job.inputs.deliveries(TIMED_LINES, "line")), LateRule.GRACE)
 
 
 def color_counts_restart(
@@ -98,7 +101,7 @@ def color_counts_restart(
             "window_start", "color", "line_count", F.col("batch_no").alias("closing_batch_no")
         )
 
-    counts = count_colors(job.deliveries(TIMED_LINES, "line"))
+    counts = count_colors(job.inputs.deliveries(TIMED_LINES, "line"))
     return job.append_batches(counts, label, late_rule=LateRule.STRICT, feeding=Lockstep(runs))
 
 
@@ -110,7 +113,7 @@ def color_count_early_updates(
     A dashboard can show them at once. The last update of a closed window is its final count.
     """
     job = Job(spark, "color_count_early_updates", data_dir, options)
-    counts = count_colors(job.deliveries(TIMED_LINES, "line"))
+    counts = count_colors(job.inputs.deliveries(TIMED_LINES, "line"))
     return job.append_batches(counts, job.with_delivery, "update", LateRule.STRICT)
 
 
@@ -121,7 +124,7 @@ def color_open_windows(spark: SparkSession, data_dir: str, options: RunOptions =
     later line will ever close their windows.
     """
     job = Job(spark, "color_open_windows", data_dir, options)
-    closed = job.append(count_colors(job.deliveries(TIMED_LINES, "line")), LateRule.STRICT)
+    closed = job.append(count_colors(job.inputs.deliveries(TIMED_LINES, "line")), LateRule.STRICT)
     if not job.has_had_input:
         return closed
     state = spark.read.format("statestore").load(job.checkpoint().path)
@@ -134,7 +137,7 @@ def color_minute_rollup(
     """Roll closed 2-second counts up into minutes within the stream, with each minute's peak."""
     job = Job(spark, "color_minute_rollup", data_dir, options)
     minutes = (
-        _counts_by_window(job.deliveries(TIMED_LINES, "line"), WINDOW, DELAY)
+        _counts_by_window(job.inputs.deliveries(TIMED_LINES, "line"), WINDOW, DELAY)
         .groupBy(F.window("window", duration_text(MINUTE)).alias("minute"), "color")
         .agg(
             F.sum("line_count").alias("line_count"),
@@ -156,5 +159,5 @@ def live_clock_color_counts(
     so the counts differ from run to run; they are never below those of ``color_window_counts``.
     """
     job = Job(spark, "live_clock_color_counts", data_dir, options)
-    counts = count_colors(job.deliveries(TIMED_LINES, "line"))
+    counts = count_colors(job.inputs.deliveries(TIMED_LINES, "line"))
     return job.append(counts, LateRule.STRICT, ByClock(pace_seconds))

@@ -21,6 +21,7 @@ from tidemill.operators.windows import aggregate_windows
 from tidemill.session import cached
 from tidemill.sinks.tables import BatchLog, SnapshotTable
 from tidemill.sources.feeds import PURCHASES
+from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 
@@ -33,7 +34,7 @@ def item_daily_series(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE, *, mean_days: int = 7
 ) -> DataFrame:
     """Give each product a daily series without holes, with a moving mean and a running total."""
-    purchases = Job(spark, "item_daily_series", data_dir, options).table(PURCHASES)
+    purchases = Inputs(spark, data_dir, options).table(PURCHASES)
     daily = (
         complete_purchases(purchases)
         .groupBy("item", utc_date("purchased_at").alias("purchase_day"))
@@ -56,8 +57,9 @@ def item_sales_sessions(
     Sessions are stitched anew from the state for each version, so a late purchase can unite two.
     """
     job = Job(spark, "item_sales_sessions", data_dir, options)
-    purchases = _of_known_items(job.stream(PURCHASES))
-    measures, merges = [purchase_count(), total_quantity()], summed("purchase_count", "total_quantity")
+    purchases = _of_known_items(job.inputs.stream(PURCHASES))
+    measures = [purchase_count(), total_quantity()]
+    merges = summed("purchase_count", "total_quantity")
     spans = activity_spans(purchases, ["item"], "purchased_at", gap, measures)
     return job.publish(spans, lambda state: stitch_sessions(state, ["item"], gap, merges))
 
@@ -76,7 +78,7 @@ def item_sales_spikes(
     A late purchase may raise a flag or withdraw one.
     """
     job = Job(spark, "item_sales_spikes", data_dir, options)
-    purchases = _of_known_items(job.stream(PURCHASES))
+    purchases = _of_known_items(job.inputs.stream(PURCHASES))
     hourly = aggregate_windows(purchases, "purchased_at", HOUR, [purchase_count()], ["item"])
 
     def spikes(counts: DataFrame) -> DataFrame:
@@ -132,7 +134,8 @@ def item_running_state(spark: SparkSession, data_dir: str, options: RunOptions =
         touched = profiles.read().where("is_touched").drop("is_touched")
         log.write(job.with_delivery(touched, batch_id), batch_id)
 
-    job.run(_of_known_items(job.deliveries(PURCHASES, "purchased_at", "item", "quantity")), update)
+    purchases = job.inputs.deliveries(PURCHASES, "purchased_at", "item", "quantity")
+    job.run(_of_known_items(purchases), update)
     return log.read()
 
 
@@ -166,7 +169,7 @@ def item_silence_alerts(
             alerts.write(due, batch_id)
             waiting.write(quiet.where(~is_due).select("item", last_at), batch_id)
 
-    (purchases,) = job.in_time_order("purchased_at", PURCHASES, columns=["item"])
+    (purchases,) = job.inputs.in_time_order("purchased_at", PURCHASES, columns=["item"])
     job.run(_of_known_items(purchases), check)
     return alerts.read()
 
@@ -179,7 +182,8 @@ def item_demand_forecast(
     cutoff: date = date(2024, 4, 1),
 ) -> DataFrame:
     """Forecast each product's daily purchases for the week from a cutoff, next to the truth."""
-    purchases = Job(spark, "item_demand_forecast", data_dir, options).table(PURCHASES)
-    daily = _of_known_items(purchases).groupBy("item", utc_date("purchased_at").alias("day")).count()
+    purchases = Inputs(spark, data_dir, options).table(PURCHASES)
+    day = utc_date("purchased_at").alias("day")
+    daily = _of_known_items(purchases).groupBy("item", day).count()
     forecast = forecast_daily_counts(daily, "item", cutoff)
     return forecast.toDF("item", "forecast_day", "actual_purchases", "forecast_purchases")

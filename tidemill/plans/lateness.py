@@ -17,6 +17,7 @@ from tidemill.sinks.tables import BatchLog
 from tidemill.sources.feeds import TIMED_LINES
 from tidemill.storage import materialize
 from tidemill.streaming.clock import EventClock, has_closed
+from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 
@@ -46,7 +47,7 @@ def arrival_interval_counts(
         F.count("created").alias("valid_lines"),
         F.max(_delay_ms()).alias("max_delay_ms"),
     ]
-    lines = parse_timed_lines(job.stream(TIMED_LINES))
+    lines = parse_timed_lines(job.inputs.stream(TIMED_LINES))
     load = aggregate_windows(lines, "received_at", interval, measures)
     return job.publish(load.withColumnRenamed("window_start", "interval_start").drop("window_end"))
 
@@ -55,7 +56,7 @@ def arrival_delay_quantiles(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE
 ) -> DataFrame:
     """Estimate per color how long lines take to arrive, to help choose a watermark delay."""
-    events = timed_events(Job(spark, "arrival_delay_quantiles", data_dir, options).table(TIMED_LINES))
+    events = timed_events(Inputs(spark, data_dir, options).table(TIMED_LINES))
     shares = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
     quantiles = F.percentile_approx(_delay_ms(), list(shares.values()), _QUANTILE_ACCURACY)
     return events.groupBy("color").agg(
@@ -90,12 +91,12 @@ def late_lines_audit(
         late_lines.write(job.with_delivery(dropped, batch_id).select(*columns), batch_id)
         clock.advance(batch_id, events, "created")
 
-    job.run(timed_events(job.deliveries(TIMED_LINES, "line_id", "line")), audit)
+    job.run(timed_events(job.inputs.deliveries(TIMED_LINES, "line_id", "line")), audit)
     return late_lines.read()
 
 
 def _clocked_windows(lines: DataFrame, width: timedelta, *keys: str) -> DataFrame:
-    """Recorded ``lines`` counted per delivery, window and key, with the clocks that judge them.
+    """Recorded ``lines`` counted per delivery, window and key, with two clocks.
 
     ``latest_before`` is the greatest event time of the earlier deliveries, and ``latest_of_all``
     that of the whole recording.
@@ -136,7 +137,7 @@ def watermark_delay_tradeoff(
 
     The lines are read once and counted per delivery and window; all delays use those counts.
     """
-    lines = Job(spark, "watermark_delay_tradeoff", data_dir, options).table(TIMED_LINES)
+    lines = Inputs(spark, data_dir, options).table(TIMED_LINES)
 
     def outcome(seconds: int) -> Column:
         is_dropped = _is_closed_by("latest_before", seconds * SECOND)
@@ -164,7 +165,7 @@ def color_count_corrections(
 
     Upserting these rows into the streamed counts makes those exact after the fact.
     """
-    lines = Job(spark, "color_count_corrections", data_dir, options).table(TIMED_LINES)
+    lines = Inputs(spark, data_dir, options).table(TIMED_LINES)
     is_dropped = _is_closed_by("latest_before", delay)
     return (
         _clocked_windows(lines, width, "color")

@@ -24,7 +24,7 @@ from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 from tidemill.streaming.progress import PROGRESS_COLUMNS, BatchProgress, ProgressWatcher
 from tidemill.streaming.query import POLL_SECONDS
-from tidemill.streaming.settings import LateRule
+from tidemill.streaming.settings import COUNT_STATE_ROWS, LateRule
 
 
 def stream_progress_log(
@@ -35,7 +35,7 @@ def stream_progress_log(
     ``dropped_rows`` is counted after Spark has merged each task's lines per window and color,
     so it is a sign of lateness and not a number of lines.
     """
-    job = Job(spark, "stream_progress_log", data_dir, options)
+    job = Job(spark, "stream_progress_log", data_dir, options, settings=COUNT_STATE_ROWS)
     log = Ledger(job.folder / "progress")
 
     def record(progress: BatchProgress) -> None:
@@ -43,7 +43,7 @@ def stream_progress_log(
             delivery = job.delivery_of(progress.batch_id)
             log.save(progress.batch_id, {"batch_no": delivery, **asdict(progress)})
 
-    counts = count_colors(job.deliveries(TIMED_LINES, "line"))
+    counts = count_colors(job.inputs.deliveries(TIMED_LINES, "line"))
     with ProgressWatcher(spark, job.query_name(), record):
         job.run(counts, job.target(AppendFolder), late_rule=LateRule.STRICT)
     return log.table(f"batch_no int, {PROGRESS_COLUMNS}").select(
@@ -67,10 +67,10 @@ def live_throughput_monitor(
     ``is_behind`` if rows came faster than it processed them, or a micro-batch took longer than
     its interval. A recording stands in for a live sender, a delivery every ``pace_seconds``.
     """
-    job = Job(spark, "live_throughput_monitor", data_dir, options)
+    job = Job(spark, "live_throughput_monitor", data_dir, options, settings=COUNT_STATE_ROWS)
     polls = Ledger(job.folder / "polls")
-    purchases = job.deliveries(PURCHASES, "purchased_at", "item", "quantity")
-    by_clock = job.replay is not None
+    purchases = job.inputs.deliveries(PURCHASES, "purchased_at", "item", "quantity")
+    by_clock = job.inputs.replay is not None
     streams = {
         name: job.query(
             totals, SnapshotTable(job.folder / name), "complete", by_clock=by_clock, label=name
@@ -83,7 +83,7 @@ def live_throughput_monitor(
 
     def feed() -> None:
         if by_clock:
-            ByClock(pace_seconds).play(job.replay, job.deadline, *streams.values())
+            ByClock(pace_seconds).play(job.inputs.replay, job.deadline, *streams.values())
         else:
             for query in streams.values():
                 query.wait(job.deadline)
@@ -118,9 +118,9 @@ def live_throughput_monitor(
 
 def _arrivals(job: Job) -> Iterator[None]:
     """Yield whenever new records may have come, and once more when they have ended."""
-    if job.replay is not None:
-        for _ in range(job.replay.stage()):
-            job.replay.release()
+    if job.inputs.replay is not None:
+        for _ in range(job.inputs.replay.waiting):
+            job.inputs.replay.release()
             yield
     while job.options.live and not job.deadline.has_passed:
         yield
@@ -143,13 +143,13 @@ def topic_consumer_lag(
     in slices of time, with a check after each; the first is the backlog that the consumer skips.
     """
     options = replace(options, time_slices=options.time_slices or 5)
-    job = Job(spark, "topic_consumer_lag", data_dir, options)
+    job = Job(spark, "topic_consumer_lag", data_dir, options, compact_state=True)
     report = job.target(BatchLog, "lag")
     ends, starts, positions = (
         SnapshotTable(job.folder / name) for name in ("ends", "starts", "positions")
     )
     checks = Ledger(job.folder / "checks")
-    (records,) = job.in_time_order(
+    (records,) = job.inputs.in_time_order(
         "record_time", TOPIC_RECORDS, columns=[*PARTITION, "record_offset"]
     )
     latest = next_offsets(records)

@@ -17,6 +17,7 @@ from tidemill.schemas import PURCHASE, RecordType
 from tidemill.sinks.folders import SortingFolder
 from tidemill.sources.feeds import PURCHASE_LINES, PURCHASES
 from tidemill.streaming.feeding import Lockstep
+from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 
@@ -30,7 +31,7 @@ def purchase_parse_lines(
 ) -> DataFrame:
     """Parse every JSON purchase line into typed columns, with null for what is unreadable."""
     job = Job(spark, "purchase_parse_lines", data_dir, options)
-    parsed = parse_json_lines(job.stream(PURCHASE_LINES), schema)
+    parsed = parse_json_lines(job.inputs.stream(PURCHASE_LINES), schema)
     return job.append(parsed.select("line_id", *RecordType.of(schema).columns))
 
 
@@ -44,8 +45,8 @@ def purchase_ingest_by_day(
     ``purchases/outcome=rejected``.
     """
     job = Job(spark, "purchase_ingest_by_day", data_dir, options)
-    lines = job.deliveries(PURCHASE_LINES, "line_id", "line")
-    judged = validate_json_lines(lines, PURCHASE, required=PURCHASE.columns)
+    lines = job.inputs.deliveries(PURCHASE_LINES, "line_id", "line")
+    checked = validate_json_lines(lines, PURCHASE, required=PURCHASE.columns)
     landing = SortingFolder(
         job.folder / "purchases",
         accept=F.col("status") == "ok",
@@ -53,7 +54,7 @@ def purchase_ingest_by_day(
         rejected=["line_id", "line", "status", "bad_fields"],
         partition_by=["purchase_day"],
     )
-    dated = judged.withColumn("purchase_day", utc_date("purchased_at"))
+    dated = checked.withColumn("purchase_day", utc_date("purchased_at"))
     job.run(dated, landing, feeding=Lockstep(runs, one_by_one=False))
     return landing.accepted()
 
@@ -65,7 +66,7 @@ def purchase_dedup(spark: SparkSession, data_dir: str, options: RunOptions = ONC
     without an id cannot be recognized and all pass.
     """
     job = Job(spark, "purchase_dedup", data_dir, options)
-    purchases = job.deliveries(PURCHASES, *PURCHASE.columns)
+    purchases = job.inputs.deliveries(PURCHASES, *PURCHASE.columns)
     firsts = first_arrivals(purchases, "purchase_id", ["purchased_at", "item", "quantity"])
     passed = job.append_batches(firsts, job.with_delivery, "update")
     return passed.select(*PURCHASE.columns, "batch_no")
@@ -78,7 +79,7 @@ def purchase_resend_audit(
 
     The distance between a purchase's deliveries shows how long a deduplication must remember ids.
     """
-    purchases = Job(spark, "purchase_resend_audit", data_dir, options).table(PURCHASES)
+    purchases = Inputs(spark, data_dir, options).table(PURCHASES)
     # Ids are counted first, so that the dearer comparison only sees the few that repeat.
     resent = purchases.groupBy("purchase_id").count().where(F.col("count") > 1)
     copies = F.count("*")
@@ -107,7 +108,7 @@ def purchase_feed_outages(
     Such a hole usually means that a sender was down. A late purchase may shorten or close it.
     """
     job = Job(spark, "purchase_feed_outages", data_dir, options, compact_state=True)
-    purchases = job.stream(PURCHASES).dropna(subset="purchased_at")
+    purchases = job.inputs.stream(PURCHASES).dropna(subset="purchased_at")
 
     def outages(spans: DataFrame) -> DataFrame:
         return pauses(spans, [], gap).dropna().toDF("last_purchase_at", "next_purchase_at")

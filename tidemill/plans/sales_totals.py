@@ -26,12 +26,13 @@ from tidemill.schemas import PURCHASE
 from tidemill.sinks.tables import BatchLog, DailyTable, SnapshotTable
 from tidemill.sources.feeds import PURCHASE_LINES, PURCHASES
 from tidemill.streaming.clock import EventClock, has_closed
+from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 
 
 def _purchase_lines(job: Job, *columns: str) -> DataFrame:
-    return json_objects(job.stream(PURCHASE_LINES).select("line"), PURCHASE.only(columns))
+    return json_objects(job.inputs.stream(PURCHASE_LINES).select("line"), PURCHASE.only(columns))
 
 
 def purchase_daily_totals(
@@ -84,7 +85,7 @@ def purchase_week_sliding_stats(
 
     A purchase lies in 168 such windows but is aggregated only once, into its hour.
     """
-    purchases = Job(spark, "purchase_week_sliding_stats", data_dir, options).table(PURCHASES)
+    purchases = Inputs(spark, data_dir, options).table(PURCHASES)
     measures = [
         purchase_count(),
         total_quantity(),
@@ -113,7 +114,7 @@ def local_day_totals(
     job = Job(spark, "local_day_totals", data_dir, options, compact_state=True)
     day = F.col("local_day")
     daily = (
-        job.stream(PURCHASES)
+        job.inputs.stream(PURCHASES)
         .where(F.col("purchased_at").isNotNull())
         .groupBy(local_date("purchased_at", zone).alias("local_day"))
         .agg(purchase_count(), total_quantity())
@@ -134,7 +135,7 @@ def purchase_feeds_combined(
     """Publish daily product totals over the file feed and the line feed, apart and together."""
     job = Job(spark, "purchase_feeds_combined", data_dir, options)
     columns = ["purchased_at", "item", "quantity"]
-    files = job.stream(PURCHASES).select(*columns, F.col("quantity").alias("file_quantity"))
+    files = job.inputs.stream(PURCHASES).select(*columns, F.col("quantity").alias("file_quantity"))
     lines = _purchase_lines(job, *columns).withColumn("line_quantity", F.col("quantity"))
     both = files.unionByName(lines, allowMissingColumns=True)
     measures = [*summed("file_quantity", "line_quantity"), total_quantity()]
@@ -147,7 +148,7 @@ def daily_total_snapshots(
 ) -> DataFrame:
     """Keep the daily totals as they stood after each delivery, to see past days being revised."""
     job = Job(spark, "daily_total_snapshots", data_dir, options, compact_state=True)
-    purchases = job.deliveries(PURCHASES, "purchased_at", "quantity")
+    purchases = job.inputs.deliveries(PURCHASES, "purchased_at", "quantity")
     daily = aggregate_windows(purchases, "purchased_at", DAY, [purchase_count(), total_quantity()])
     named = daily.withColumnRenamed("window_start", "starting_day").drop("window_end")
     return job.append_batches(named, job.with_delivery, "complete")
@@ -183,7 +184,7 @@ def item_sliding_closed_windows(
         is_closing = has_closed(end, after) & ~has_closed(end, before)
         output.write(item_totals_per_24h(hourly).where(is_closing), batch_id)
 
-    purchases = job.deliveries(PURCHASES, "purchased_at", "item", "quantity")
+    purchases = job.inputs.deliveries(PURCHASES, "purchased_at", "item", "quantity")
     sales = purchases.dropna(subset="purchased_at").select(
         floor_time("purchased_at", HOUR).alias("window_start"),
         "item",
@@ -223,7 +224,7 @@ def item_daily_totals_merge(
         )
         totals.write(increments, batch_id)
 
-    job.run(job.deliveries(PURCHASES, "purchased_at", "item", "quantity"), merge)
+    job.run(job.inputs.deliveries(PURCHASES, "purchased_at", "item", "quantity"), merge)
     return totals.read()
 
 
@@ -245,7 +246,7 @@ def distinct_purchases_sliding_approx(
         merged_distinct_count("purchases").alias("distinct_purchases"),
         merged_distinct_count("items").alias("distinct_items"),
     ]
-    hourly = aggregate_windows(job.stream(PURCHASES), "purchased_at", HOUR, sketches)
+    hourly = aggregate_windows(job.inputs.stream(PURCHASES), "purchased_at", HOUR, sketches)
     return job.publish(
         hourly, lambda state: slide_panes(state, DAY, HOUR, estimates).drop("window_end")
     )

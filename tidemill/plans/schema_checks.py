@@ -29,7 +29,7 @@ def json_schema_inference(
     job = Job(spark, "json_schema_inference", data_dir, options)
     reports = []
     for feed in (BAND_LINES, PLAYER_LINES, GUITAR_LINES):
-        profile = materialize(profile_fields(job.table(feed)))
+        profile = materialize(profile_fields(job.inputs.table(feed)))
         versions = Ledger(job.folder / feed.name)
         versions.save(versions.next_id, schema_of_profile(profile).jsonValue())
         reports.append(profile.select(F.lit(feed.name).alias("source_table"), "*"))
@@ -50,7 +50,7 @@ def stream_schema_drift(
     """Publish, per delivery, the band and player fields that parsing ignores or turns to null."""
     job = Job(spark, "stream_schema_drift", data_dir, options)
     bands, players = (
-        schema_issues(job.stream(feed), schema).withColumn("source_table", F.lit(feed.name))
+        schema_issues(job.inputs.stream(feed), schema).withColumn("source_table", F.lit(feed.name))
         for feed, schema in [(BAND_LINES, BAND), (PLAYER_LINES, PLAYER)]
     )
     drift = (
@@ -79,5 +79,5 @@ def car_schema_validation(
         skip=F.col("status") == "blank",
     )
     required = ["car_name", "model_year", "origin"]
-    job.run(validate_json_lines(job.stream(CAR_LINES), CAR, required), cars)
+    job.run(validate_json_lines(job.inputs.stream(CAR_LINES), CAR, required), cars)
     return cars.read().select(*verdict)

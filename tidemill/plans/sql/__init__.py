@@ -33,5 +33,7 @@ def _with_inputs(query: str, inputs: dict[str, str]) -> str:
     used = [name for name in inputs if re.search(rf"\b{name}\b", query)]
     if not used:
         return query
-    definitions = ",\n".join(f"{name} AS (\n{_with_inputs(inputs[name], inputs)}\n)" for name in used)
+    definitions = ",\n".join(
+        f"{name} AS (\n{_with_inputs(inputs[name], inputs)}\n)" for name in used
+    )
     return f"WITH {definitions}\nSELECT * FROM (\n{query}\n)"

@@ -46,13 +46,14 @@ def count_names(lines: DataFrame) -> DataFrame:
 def line_count(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Keep a running count of all lines on the text stream."""
     job = Job(spark, "line_count", data_dir, options, compact_state=True)
-    return job.publish(job.stream(TEXT_LINES).agg(F.count("*").alias("number_of_lines")))
+    return job.publish(job.inputs.stream(TEXT_LINES).agg(F.count("*").alias("number_of_lines")))
 
 
 def numeric_sum(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Keep a running sum of the lines that are integers, and ignore all others."""
     job = Job(spark, "numeric_sum", data_dir, options, compact_state=True)
-    return job.publish(aggregate_numbers(job.stream(TEXT_LINES), {"sum_of_input_numbers": F.sum}))
+    lines = job.inputs.stream(TEXT_LINES)
+    return job.publish(aggregate_numbers(lines, {"sum_of_input_numbers": F.sum}))
 
 
 def numeric_aggregates(
@@ -64,13 +65,13 @@ def numeric_aggregates(
 ) -> DataFrame:
     """Keep aggregates of the caller's choice over the integers on the text stream."""
     job = Job(spark, "numeric_aggregates", data_dir, options, compact_state=True)
-    return job.publish(aggregate_numbers(job.stream(TEXT_LINES), aggregates))
+    return job.publish(aggregate_numbers(job.inputs.stream(TEXT_LINES), aggregates))
 
 
 def name_counts(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Keep a running count per name, taking every whole line as a name."""
     job = Job(spark, "name_counts", data_dir, options)
-    return job.publish(count_names(job.stream(TEXT_LINES)))
+    return job.publish(count_names(job.inputs.stream(TEXT_LINES)))
 
 
 def name_count_updates(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
@@ -79,7 +80,7 @@ def name_count_updates(spark: SparkSession, data_dir: str, options: RunOptions =
     A store downstream can apply this log without ever reading all counts.
     """
     job = Job(spark, "name_count_updates", data_dir, options)
-    counts = count_names(job.deliveries(TEXT_LINES, "line"))
+    counts = count_names(job.inputs.deliveries(TEXT_LINES, "line"))
     return job.append_batches(counts, job.with_delivery, "update")
 
 
@@ -88,7 +89,7 @@ def distinct_names_approx(
 ) -> DataFrame:
     """Estimate after each delivery how many different names there have been, in 16 KB of state."""
     job = Job(spark, "distinct_names_approx", data_dir, options, compact_state=True)
-    estimate = job.deliveries(TEXT_LINES, "line").agg(
+    estimate = job.inputs.deliveries(TEXT_LINES, "line").agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_estimate(distinct_sketch("line")).alias("distinct_names"),
     )
@@ -110,7 +111,7 @@ def frequent_names_approx(
     """
     job = Job(spark, "frequent_names_approx", data_dir, options, compact_state=True)
     error = tolerance / 2
-    sketch = job.stream(TEXT_LINES).agg(
+    sketch = job.inputs.stream(TEXT_LINES).agg(
         F.count("*").alias("lines"),
         frequent_values("line", min_share - error, error).alias("candidates"),
     )

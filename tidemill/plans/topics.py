@@ -26,6 +26,7 @@ from tidemill.session import cached
 from tidemill.sinks.tables import BatchLog, KeyedTable
 from tidemill.sources.base import Subscription
 from tidemill.sources.feeds import TEXT_LINES, TOPIC_RECORDS
+from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 
@@ -35,7 +36,7 @@ def topic_read_records(
 ) -> DataFrame:
     """Append the records of a topic with their whole envelope; keys and values stay bytes."""
     job = Job(spark, "topic_read_records", data_dir, options)
-    return job.append(job.subscribe(Subscription(topic)))
+    return job.append(job.inputs.subscribe(Subscription(topic)))
 
 
 def topic_decode_values(
@@ -44,7 +45,7 @@ def topic_decode_values(
     """Append the values of a topic as text, with U+FFFD for bytes that are not UTF-8."""
     job = Job(spark, "topic_decode_values", data_dir, options)
     text = decode_utf8(F.col("record_value")).alias("new_value")
-    return job.append(job.subscribe(Subscription(topic)).select("topic", text))
+    return job.append(job.inputs.subscribe(Subscription(topic)).select("topic", text))
 
 
 def topic_key_values(
@@ -58,7 +59,7 @@ def topic_key_values(
 ) -> DataFrame:
     """Consume a topic as a member of a consumer group, and append its keys and values as text."""
     job = Job(spark, "topic_key_values", data_dir, options)
-    records = job.subscribe(Subscription(topic, group_id, starting_offsets))
+    records = job.inputs.subscribe(Subscription(topic, group_id, starting_offsets))
     return job.append(decode_records(records).select("message_key", "message_value"))
 
 
@@ -67,7 +68,8 @@ def lines_upper_to_topic(
 ) -> DataFrame:
     """Publish every line of the text stream in upper case, as a message without a key."""
     job = Job(spark, "lines_upper_to_topic", data_dir, options)
-    return job.append(to_messages(job.stream(TEXT_LINES), topic, None, upper_case(F.col("line"))))
+    lines = job.inputs.stream(TEXT_LINES)
+    return job.append(to_messages(lines, topic, None, upper_case(F.col("line"))))
 
 
 def topic_latest_by_key(
@@ -80,14 +82,14 @@ def topic_latest_by_key(
     job = Job(spark, "topic_latest_by_key", data_dir, options)
     key, version = ["topic", "message_key"], ["record_time", "partition_no", "record_offset"]
     table = KeyedTable(job.folder / "latest", lambda rows: latest_per_key(rows, key, version))
-    keyed = job.stream(TOPIC_RECORDS).where(F.col("record_key").isNotNull())
+    keyed = job.inputs.stream(TOPIC_RECORDS).where(F.col("record_key").isNotNull())
     job.run(decode_records(keyed).select(*key, "message_value", *version), table)
     return table.read().where(F.col("message_value").isNotNull())
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Find where to resume each partition, and whether records were skipped or fetched twice."""
-    return audit_offsets(Job(spark, "topic_offset_audit", data_dir, options).table(TOPIC_RECORDS))
+    return audit_offsets(Inputs(spark, data_dir, options).table(TOPIC_RECORDS))
 
 
 def topic_partition_balance(
@@ -98,7 +100,7 @@ def topic_partition_balance(
     A consumer is as slow as its fullest partition. If one key fills it, more partitions will not
     help. Records that were fetched twice count twice, since they are load all the same.
     """
-    records = Job(spark, "topic_partition_balance", data_dir, options).table(TOPIC_RECORDS)
+    records = Inputs(spark, data_dir, options).table(TOPIC_RECORDS)
     size = F.zeroifnull(F.length("record_key")) + F.zeroifnull(F.length("record_value"))
     keys = records.groupBy(*PARTITION, decode_utf8(F.col("record_key")).alias("key")).agg(
         F.count("*").alias("records"), F.sum(size).alias("bytes")
@@ -137,5 +139,5 @@ def topic_cars_to_table(
             dead_letters.write(parsed.where("not is_object").select(*records.columns), batch_id)
             seen.write(offset_masks(parsed), batch_id)
 
-    job.run(job.subscribe(Subscription(topic)), load)
+    job.run(job.inputs.subscribe(Subscription(topic)), load)
     return cars.read()

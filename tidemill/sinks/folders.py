@@ -52,7 +52,8 @@ class SortingFolder(AppendFolder):
         skip: Column | bool = False,
     ) -> None:
         super().__init__(folder, ["outcome", *partition_by])
-        self._outcome = F.when(accept, "accepted").when(F.lit(skip), "skipped").otherwise("rejected")
+        refusal = F.when(F.lit(skip), "skipped").otherwise("rejected")
+        self._outcome = F.when(accept, "accepted").otherwise(refusal)
         self._columns = {"accepted": accepted, "rejected": rejected, "skipped": rejected}
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

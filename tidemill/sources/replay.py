@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.time import floor_divide
 from tidemill.session import default_settings
-from tidemill.storage import PARQUET_SETTINGS, Location, OwnFolder
+from tidemill.storage import PARQUET_SETTINGS, Location, OwnFolder, scratch_folder
 
 # Staged files are read once, so they are written for speed. Their small row groups let many
 # tasks share a delivery that a few tasks wrote.
 _STAGING_OPTIONS = {"parquet.block.size": str(2 << 20), "parquet.enable.dictionary": "false"}
 
+# The share of rows at either end of a range that may lie far off, such as those with a wrong year.
+_STRAYS = 0.005
+
 
 class Drop(NamedTuple):
     """What entered the inbox at one moment. Its folder's name spells out these fields."""
@@ -38,21 +41,27 @@ class Replay:
     :meth:`stage` sorts the rows into one folder per delivery, in one pass and without a
     shuffle. :meth:`release` moves deliveries into the inbox as one *drop*, which the stream takes
     whole. The names of the drops record how far the replay has come, so a later run on the
-    same folder stages only what is new.
+    same ``folder`` stages only what is new.
 
     ``position`` is an integer column of ``table`` that gives the order of arrival. Each of its
     values is a delivery, unless ``slices`` asks to cut its range into that many parts.
     """
 
     def __init__(
-        self, folder: Location, table: DataFrame, position: Column, slices: int | None = None
+        self,
+        table: DataFrame,
+        position: Column,
+        slices: int | None = None,
+        folder: Location | None = None,
     ) -> None:
-        self.inbox = (folder / "inbox").make_folder()
         self._table = table
         self._position = position
         self._slices = slices
+        self._scratch = None if folder else scratch_folder(table.sparkSession, "replay")
+        folder = folder or self._scratch
+        self.inbox = (folder / "inbox").make_folder()
         self._staged = folder.new_child("staged")
-        self._queue: list[int] | None = None
+        self._queue: list[int] = []
         self._drops = sorted(map(Drop.from_name, self.inbox.children()))
         self._own_drops: list[OwnFolder] = []
 
@@ -60,6 +69,11 @@ class Replay:
     def has_begun(self) -> bool:
         return bool(self._drops)
 
+    @property
+    def waiting(self) -> int:
+        """How many deliveries are staged and not yet released."""
+        return len(self._queue)
+
     def stream(self) -> DataFrame:
         """The stream on which the rows arrive."""
         reader = self.inbox.spark.readStream.schema(self._table.schema)
@@ -69,18 +83,16 @@ class Replay:
         """The last delivery up to a drop. In lockstep, drop ``n`` is micro-batch ``n``."""
         return next((d.last_delivery for d in reversed(self._drops) if d.number == number), None)
 
-    def stage(self) -> int:
-        """Queue the deliveries that no run has released, once, and tell how many still wait."""
-        if self._queue is None:
-            rows = self._table
-            if self._drops:
-                rows = rows.where(self._position > self._drops[-1].last_delivery)
-            delivery = self._slice_end(rows) if self._slices else self._position
-            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-                writer.options(**_STAGING_OPTIONS).parquet(self._staged.path)
-            self._queue = sorted(int(name.partition("=")[2]) for name in self._staged.children())
-        return len(self._queue)
+    def stage(self) -> None:
+        """Queue every delivery that no earlier run has released."""
+        rows = self._table
+        if self._drops:
+            rows = rows.where(self._position > self._drops[-1].last_delivery)
+        delivery = self._slice_end(rows) if self._slices else self._position
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+            writer.options(**_STAGING_OPTIONS).parquet(self._staged.path)
+        self._queue = sorted(int(name.partition("=")[2]) for name in self._staged.children())
 
     def release(self, count: int = 1) -> None:
         """Hand the next ``count`` staged deliveries to the stream at once."""
@@ -100,9 +112,10 @@ class Replay:
     def close(self, is_processed: bool) -> None:
         """Remove this run's copies of the rows. No query may be watching the inbox any more.
 
-        The last two drops stay, to mark the position, and so do all that may be unprocessed.
+        A later run needs the last two drops, which mark the position, and any unprocessed ones.
         """
-        for folder in [self._staged, *(self._own_drops[:-2] if is_processed else [])]:
+        spent = [self._staged, *(self._own_drops[:-2] if is_processed else [])]
+        for folder in [self._scratch] if self._scratch else spent:
             folder.discard()
 
     def _hand_over(self, parcel: Location, last_delivery: int, deliveries: int) -> None:
@@ -112,9 +125,16 @@ class Replay:
         parcel.move_to(self._own_drops[-1])
 
     def _slice_end(self, rows: DataFrame) -> Column:
-        """The greatest position of a row's slice."""
-        first, last = rows.agg(F.min(self._position), F.max(self._position)).first()
-        if first is None:
-            return self._position
-        length = (last - first) // self._slices + 1
-        return F.lit(last) - floor_divide(F.lit(last) - self._position, length) * length
+        """The greatest position of a row's slice.
+
+        The slices divide the bulk of the rows, so that a few strays cannot stretch them. Those
+        join the first slice, or follow the last in one of their own.
+        """
+        at = self._position
+        bulk, last = rows.agg(F.percentile_approx(at, [_STRAYS, 1 - _STRAYS]), F.max(at)).first()
+        if last is None:
+            return at
+        low, high = bulk
+        length = (high - low) // self._slices + 1
+        slices_back = floor_divide(F.lit(high) - F.greatest(at, F.lit(low)), length)
+        return F.when(at > high, last).otherwise(F.lit(high) - slices_back * length)

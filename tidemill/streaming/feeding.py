@@ -30,7 +30,7 @@ class Lockstep:
         if replay.has_begun:
             # An earlier run may have ended in the middle of its last drop.
             query.drain()
-        waiting = replay.stage()
+        waiting = replay.waiting
         per_run = max(1, math.ceil(waiting / self.runs))
         per_drop = 1 if self.one_by_one else per_run
         for released in range(0, waiting, per_drop):
@@ -51,7 +51,7 @@ class ByClock:
     pace_seconds: float
 
     def play(self, replay: Replay, deadline: Deadline, *queries: Query) -> bool:
-        for released in range(replay.stage()):
+        for released in range(replay.waiting):
             time.sleep(min(self.pace_seconds, deadline.remaining) if released else 0)
             if deadline.has_passed:
                 return False

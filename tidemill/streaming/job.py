@@ -1,12 +1,11 @@
-"""One run of a job: its inputs, its folder, and starting its query and waiting for it."""
+"""One run of a job: its folder and its output, and starting its query and waiting for it."""
 
 from __future__ import annotations
 
-import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +14,13 @@ from tidemill.session import cached
 from tidemill.sinks.base import BEFORE_FIRST_BATCH, BatchHandler, BatchSink, Sink, for_each_batch
 from tidemill.sinks.folders import AppendFolder
 from tidemill.sinks.tables import BatchLog, SnapshotTable
-from tidemill.sources.base import Source, Subscription
-from tidemill.sources.feeds import TOPIC_RECORDS, Feed
-from tidemill.sources.files import find_feed
-from tidemill.sources.replay import Replay
 from tidemill.sources.rows import empty_table
-from tidemill.storage import PARQUET_SETTINGS, Location, OwnFolder, scratch_folder
+from tidemill.storage import PARQUET_SETTINGS, Location, scratch_folder
 from tidemill.streaming.feeding import ByClock, Feeding, Lockstep
+from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.options import ONCE, RunOptions
 from tidemill.streaming.query import Deadline, Query
-from tidemill.streaming.settings import LateRule, StateLayout
-
-# How much of a recording one core gets in a micro-batch of a replay in time order.
-_SLICE_BYTES_PER_CORE = 64 << 20
-
-# Spark gives a task at least this much of a file, but far less JSON is worth a task.
-_LEAST_SPLIT_BYTES = 4 << 20
-_JSON_BYTES_PER_TASK = 128 << 10
+from tidemill.streaming.settings import COUNT_STATE_ROWS, LateRule, StateLayout
 
 MAIN_QUERY = "main"
 IN_LOCKSTEP = Lockstep()
@@ -40,11 +29,13 @@ IN_LOCKSTEP = Lockstep()
 class Job:
     """Connects a job's logic to its feeds and its output.
 
-    Open the inputs, transform them, and end with :meth:`append`, :meth:`publish` or
+    Open the :attr:`inputs`, transform them, and end with :meth:`append`, :meth:`publish` or
     :meth:`run`. Each of those starts the query and waits for it. Saved progress and results
     lie in :attr:`folder`, which no other job shares.
 
-    ``compact_state`` promises that the query keeps no more than a row of state per window.
+    Args:
+        compact_state: The query keeps no more than a row of state per window or topic partition.
+        settings: Spark settings that the job's queries need.
     """
 
     def __init__(
@@ -54,112 +45,50 @@ class Job:
         data_dir: str,
         options: RunOptions = ONCE,
         compact_state: bool = False,
+        settings: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.name = name
         self.options = options
         self.deadline = Deadline(options.time_limit_seconds)
-        self.replay: Replay | None = None
-        self._data = Location(spark, data_dir)
+        if options.work_dir:
+            self.folder = Location(spark, options.work_dir) / name
+            self.inputs = Inputs(spark, data_dir, options, self.folder / "replay")
+        else:
+            self.folder = scratch_folder(spark, name)
+            self.inputs = Inputs(spark, data_dir, options)
         self._compact_state = compact_state
-        self._streamed_bytes: dict[str, int | None] = {}
-        self._scratch_replay: OwnFolder | None = None
+        self._settings = {**(COUNT_STATE_ROWS if options.live else {}), **(settings or {})}
         self._end_marker: Location | None = None
         self._uses_target = False
         self._queries: list[Query] = []
         self._run_id = uuid.uuid4().hex[:8]
 
-    @cached_property
-    def folder(self) -> Location:
-        if self.options.work_dir:
-            return Location(self.spark, self.options.work_dir) / self.name
-        return scratch_folder(self.spark, self.name)
-
-    # Inputs
-
-    def source(self, feed: Feed) -> Source:
-        limit = self.options.files_per_batch
-        reading = {"maxFilesPerTrigger": str(limit)} if limit else {}
-        return self.options.sources.get(feed.name) or find_feed(self._data, feed, reading)
-
-    def table(self, feed: Feed) -> DataFrame:
-        source = self.source(feed)
-        rows = source.table(self.spark, feed)
-        return self._spread(rows, source.size(self.spark)) if feed.holds_json else rows
-
-    def stream(self, feed: Feed) -> DataFrame:
-        """The feed, read in place, for a job whose result does not depend on the batches."""
-        rows = self._open(feed).stream(self.spark, feed)
-        return self._spread(rows, self._streamed_bytes[feed.name]) if feed.holds_json else rows
-
-    def subscribe(self, subscription: Subscription) -> DataFrame:
-        return self._open(TOPIC_RECORDS).subscribe(self.spark, subscription)
-
-    def deliveries(self, feed: Feed, *columns: str) -> DataFrame:
-        """The ``columns`` of a feed, replayed as it was delivered: by ``batch_no``, ascending.
-
-        A live or unrecorded feed is streamed as it comes; each micro-batch is then a delivery.
-        """
-        return self.joint_deliveries([feed], *columns)[0]
-
-    def joint_deliveries(self, feeds: Sequence[Feed], *columns: str) -> list[DataFrame]:
-        """Like :meth:`deliveries`, for feeds whose deliveries of one number arrive together."""
-        if not self._can_replay(feeds):
-            return [self.stream(feed).select(*columns) for feed in feeds]
-        needed = list(dict.fromkeys(["batch_no", *columns]))
-        streams = self._replayed(feeds, lambda rows: rows.select(*needed), F.col("batch_no"))
-        return [rows.select(*columns) for rows in streams]
-
-    def in_time_order(
-        self, time: str, *feeds: Feed, columns: Sequence[str] = ()
-    ) -> list[DataFrame]:
-        """Feeds that advance together through the column ``time``, so that no row is late.
-
-        Rows without a time are left out. A recording that fits in one micro-batch is read in
-        place; a larger one is replayed in slices, so that the job's state can stay small.
-        """
-
-        def timed(rows: DataFrame) -> DataFrame:
-            return (rows.select(time, *columns) if columns else rows).dropna(subset=time)
-
-        if self._can_replay(feeds):
-            per_slice = _SLICE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-            slices = self.options.time_slices or math.ceil((self.input_bytes or 1) / per_slice)
-            if slices > 1 or self.options.files_per_batch or self.options.work_dir:
-                return self._replayed(feeds, timed, F.unix_micros(time), slices)
-        return [timed(self.stream(feed)) for feed in feeds]
+    # Micro-batches and state
 
     def end_of_input(self) -> DataFrame:
         """A stream that gets one row when all input has been read and no more can follow."""
         folder = (self.folder / "end_of_input").make_folder()
         if self.options.is_one_off or (self.options.last_run and not self.options.live):
             self._end_marker = folder / "end"
-        elif folder.children():
+        elif folder.has_children():
             raise ValueError(f"{self.name} has had its last run in {self.options.work_dir}")
         return self.spark.readStream.text(folder.path)
 
     def delivery_of(self, batch_id: int) -> int | None:
-        """The ``batch_no`` that a micro-batch of :meth:`deliveries` brought."""
-        return self.replay.delivery_of(batch_id) if self.replay else batch_id
+        """The ``batch_no`` that a micro-batch of :meth:`Inputs.deliveries` brought."""
+        return self.inputs.replay.delivery_of(batch_id) if self.inputs.replay else batch_id
 
     def with_delivery(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Put :meth:`delivery_of` in front of each row, as the column ``batch_no``."""
         return batch.select(F.lit(self.delivery_of(batch_id)).cast("int").alias("batch_no"), "*")
 
-    @property
-    def input_bytes(self) -> int | None:
-        """The size of the feeds opened as streams so far, if it is known."""
-        sizes = list(self._streamed_bytes.values())
-        return None if None in sizes or not sizes else sum(sizes)
-
     @cached_property
     def state_layout(self) -> StateLayout:
         """Fitted to the open feeds, unless more input may follow: saved state keeps its layout."""
-        if self.options.is_one_off and self.input_bytes is not None:
-            batches = max(1, self.replay.stage()) if self.replay else 1
-            layout = StateLayout.for_input(
-                self.spark, self.input_bytes, batches, self._compact_state
-            )
+        size, batches = self.inputs.streamed_bytes, self.inputs.batches
+        if self.options.is_one_off and size is not None:
+            layout = StateLayout.for_input(self.spark, size, batches, self._compact_state)
         else:
             partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             layout = StateLayout(partitions, on_heap=self._compact_state)
@@ -233,16 +162,19 @@ class Job:
         feeding: Feeding = IN_LOCKSTEP,
     ) -> None:
         """Start the query and wait until the input ends or the time limit passes."""
-        by_clock = isinstance(feeding, ByClock) and self.replay is not None
-        query = self.query(rows, sink, mode, late_rule, by_clock)
+        replay = self.inputs.replay
+        by_clock = isinstance(feeding, ByClock) and replay is not None
         with self:
-            if self.replay is None:
+            query = self.query(rows, sink, mode, late_rule, by_clock)
+            if replay is None:
                 self._read_in_place(query)
-            elif feeding.play(self.replay, self.deadline, query):
-                needs_push = late_rule and not late_rule.has_idle_batches(not by_clock)
-                if needs_push:
-                    self.replay.release_nothing()
-                if self._mark_end_of_input() or needs_push:
+            elif feeding.play(replay, self.deadline, query):
+                # Without idle batches, the windows that the last delivery closed are still held.
+                is_held = late_rule and not late_rule.has_idle_batches(not by_clock)
+                if is_held and mode == "append":
+                    replay.release_nothing()
+                    query.drain()
+                if self._mark_end_of_input():
                     query.drain()
 
         handle = sink.write if isinstance(sink, BatchSink) else sink
@@ -263,7 +195,7 @@ class Job:
         if self.options.target and not self._uses_target:
             raise ValueError(f"{self.name} keeps its own tables and takes no other target")
         by_clock = by_clock or self.options.live
-        in_lockstep = self.replay is not None and not by_clock
+        in_lockstep = self.inputs.replay is not None and not by_clock
 
         progress = self.checkpoint(label)
         writer = sink.writer(rows) if isinstance(sink, Sink) else for_each_batch(rows, sink)
@@ -274,9 +206,10 @@ class Job:
         elif not in_lockstep:
             writer = writer.trigger(availableNow=True)
 
-        settings = {"spark.sql.shuffle.partitions": str(self.state_layout.partitions)}
+        layout = self.state_layout
+        settings = self._settings | {"spark.sql.shuffle.partitions": str(layout.partitions)}
         settings |= late_rule.settings(in_lockstep) if late_rule else {}
-        defaults = PARQUET_SETTINGS | self.state_layout.store_settings(progress)
+        defaults = PARQUET_SETTINGS | layout.store_settings(progress)
         self._queries.append(Query(self.spark, self.query_name(label), writer, settings, defaults))
         return self._queries[-1]
 
@@ -300,57 +233,12 @@ class Job:
         """Stop the queries, and remove the copies of the input that no later run will need."""
         for query in self._queries:
             query.stop()
-        if self._scratch_replay is not None:
-            self._scratch_replay.discard()
-        elif self.replay is not None:
-            self.replay.close(is_processed=error_type is None and not self.deadline.has_passed)
-
-    def _open(self, feed: Feed) -> Source:
-        source = self.source(feed)
-        if feed.name not in self._streamed_bytes:
-            self._streamed_bytes[feed.name] = source.size(self.spark)
-        return source
-
-    def _can_replay(self, feeds: Sequence[Feed]) -> bool:
-        sources = [self._open(feed) for feed in feeds]
-        return all(source.is_recording for source in sources) and not self.options.live
-
-    def _replayed(
-        self,
-        feeds: Sequence[Feed],
-        select: Callable[[DataFrame], DataFrame],
-        position: Column,
-        slices: int | None = None,
-    ) -> list[DataFrame]:
-        """A stream per feed. All come from one source, so that none can get ahead of another."""
-        if not self.options.work_dir:
-            self._scratch_replay = self.folder.new_child("replay")
-        tables = (
-            select(self.source(feed).table(self.spark, feed)).withColumn("feed_no", F.lit(number))
-            for number, feed in enumerate(feeds)
-        )
-        folder = self._scratch_replay or self.folder / "replay"
-        self.replay = Replay(folder, reduce(DataFrame.unionByName, tables), position, slices)
-        arriving, batches = self.replay.stream(), max(1, self.replay.stage())
-
-        def stream_of(number: int, feed: Feed) -> DataFrame:
-            rows = arriving.where(F.col("feed_no") == number).drop("feed_no")
-            per_batch = (self._streamed_bytes[feed.name] or 0) // batches
-            return self._spread(rows, per_batch) if feed.holds_json else rows
-
-        return [stream_of(number, feed) for number, feed in enumerate(feeds)]
-
-    def _spread(self, lines: DataFrame, size: int | None) -> DataFrame:
-        """Deal out JSON lines whose files are too small to keep the cores busy."""
-        if size is None or not self.options.is_one_off:
-            return lines
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
-        splits = math.ceil(size / _LEAST_SPLIT_BYTES)
-        return lines.repartition(tasks) if tasks >= 2 * splits > 0 else lines
+        if self.inputs.replay is not None:
+            self.inputs.replay.close(error_type is None and not self.deadline.has_passed)
 
     def _read_in_place(self, query: Query) -> None:
-        if not self.options.files_per_batch and self.input_bytes is not None:
-            # All files go into one micro-batch, so the end can come with them.
+        if not (self.options.files_per_batch or self.options.sources):
+            # The whole data folder goes into one micro-batch, so the end can come with it.
             self._mark_end_of_input()
         if query.wait(self.deadline) and self._mark_end_of_input():
             query.stop()

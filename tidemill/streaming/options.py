@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from tidemill.sinks.base import BatchSink
 from tidemill.sources.base import Source
+from tidemill.sources.feeds import FEEDS
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,10 @@ class RunOptions:
     time_slices: int | None = None
     state_partitions: int | None = None
 
+    def __post_init__(self) -> None:
+        if unknown := self.sources.keys() - FEEDS.keys():
+            raise ValueError(f"there is no feed called {', '.join(sorted(unknown))}")
+
     @property
     def is_one_off(self) -> bool:
         """Whether the job sees all of its input now, and its state is never used again."""

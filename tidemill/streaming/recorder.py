@@ -54,7 +54,8 @@ def record_feed(spark: SparkSession, feed: Feed, data_dir: str, options: RunOpti
 def _numbered(rows: DataFrame, first: int) -> tuple[DataFrame, int]:
     """Number cached ``rows`` from ``first`` without a shuffle, and tell how many there are."""
     sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first))
+    in_order = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
+    starts = list(accumulate(in_order, initial=first))
     # The lower 33 bits of this id count the rows of a partition.
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     number = F.get(F.lit(starts), F.spark_partition_id()) + place

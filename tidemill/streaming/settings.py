@@ -14,13 +14,18 @@ from tidemill.storage import Location
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _MULTIPLE_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_COUNT_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # RocksDB keeps state off the heap, so that it can outgrow memory, and saves only the changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _COUNT_ROWS: "false",
 }
 
+#: RocksDB needs a read before every write to report its rows, so only watched queries ask for it.
+COUNT_STATE_ROWS = {_COUNT_ROWS: "true"}
+
 # On a mounted file system the default manager starts several processes for every rename, and
 # Hadoop already keeps a checksum beside every file.
 _MOUNTED_CHECKPOINTS = {
@@ -36,7 +41,7 @@ _MOST_BYTES_PER_PARTITION = 256 << 20
 _MOST_PARTITIONS_PER_CORE = 8
 
 # A generous guess at the heap that one byte of compressed input takes up as state.
-_HEAP_BYTES_PER_INPUT_BYTE = 200
+_HEAP_BYTES_PER_INPUT_BYTE = 500
 
 
 class LateRule(Enum):
@@ -79,7 +84,7 @@ class StateLayout:
     ) -> StateLayout:
         """The layout for an input of known size that comes in ``batches`` micro-batches.
 
-        *Compact* state has a row per window at most, however large the input. Any other state
+        *Compact* state has few rows, however large the input. Any other state
         stays on the heap only if a single executor could hold all of it.
         """
         cores = spark.sparkContext.defaultParallelism
