@@ -70,7 +70,7 @@ def test_parser_agrees_with_the_standard_library(spark, texts):
 
 
 def test_only_one_complete_object_is_a_record(spark):
-    texts = ["", "7", "null", '"a"', '[{"id":1}]']
+    texts = ["", "7", "null", '"a"', '[{"id":1}]', "}", "null }", '"" }', '[{"id":1}']
     texts += ["{'id':1}", '{"id":1}}', '{"id":NaN}', '{"id":01}']
     assert rows(json_objects(lines_of(spark, *texts, "{}"), BAND)) == bag((None,) * 4)
 

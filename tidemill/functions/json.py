@@ -21,44 +21,52 @@ from pyspark.sql.types import (
 
 from tidemill.schemas import RecordType
 
+# The field in which Spark notes that it could not read all of a value.
+_FLAWS = "_flaws"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
+    "columnNameOfCorruptRecord": _FLAWS,
     "timeZone": "UTC",
 }
 
 
-def _parse(line: Column, value_type: DataType, finish: Callable[[Column], Column]) -> Column:
-    """``finish(value)`` if the line is exactly one JSON value of ``value_type``; otherwise null.
+def _flawless(text: Column, schema: StructType) -> Column:
+    """A list of the object at the start of ``text``, which is empty unless all of it fits.
+
+    Lambdas over this list can use the object many times while the parser runs only once.
+    """
+    with_flaws = StructType([*schema, StructField(_FLAWS, StringType())])
+    parsed = F.array(F.from_json(text, with_flaws, _STRICT_JSON))
+    return F.filter(parsed, lambda found: F.isnull(found[_FLAWS]))
+
+
+def _parse_whole(line: Column, value_type: DataType, finish: Callable[[Column], Column]) -> Column:
+    """``finish(value)`` if the line is exactly one JSON object of ``value_type``; otherwise null.
 
     ``from_json`` stops at the end of the first value, so it would take two records glued
     together for the first of them. Inside a list in an object, nothing can trail unseen.
     """
-    envelope = (
-        StructType()
-        .add("values", ArrayType(value_type))
-        .add("closed", BooleanType())
-        .add("broken", StringType())
-    )
 
-    def unwrap(parsed: Column) -> Column:
-        values = parsed["values"]
+    def unwrap(envelope: Column) -> Column:
+        values = envelope["values"]
         value = F.get(values, 0)
-        is_whole = F.isnull(parsed["broken"]) & parsed["closed"] & (F.size(values) == 1)
-        return F.when(is_whole & F.isnotnull(value), finish(value))
+        return F.when(envelope["end"] & (F.size(values) == 1) & F.isnotnull(value), finish(value))
 
-    wrapped = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
-    # As the argument of a lambda, the parser runs once however often its result is used.
-    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), unwrap), 0)
+    wrapped = F.concat(F.lit('{"values":['), line, F.lit('],"end":true}'))
+    schema = StructType().add("values", ArrayType(value_type)).add("end", BooleanType())
+    return F.when(line.contains("}"), F.get(F.transform(_flawless(wrapped, schema), unwrap), 0))
 
 
 def parse_object(line: Column, schema: StructType) -> Column:
-    """A JSON object as the struct ``(fields, mistyped)``; null if the line is anything else.
+    """A JSON object as a struct with the fields of ``schema``; null if the line is anything else.
 
-    A field of the wrong kind is null in ``fields``, is named in the list ``mistyped``, and leaves
-    the others alone. Nearly all lines pass a plain typed parse. Only the rest are parsed again,
-    as variants, to tell a bad field from a bad line.
+    A field of the wrong kind is null and leaves the others alone. One more field at the end of
+    the struct names such fields, separated by commas.
+
+    Nearly all lines are well typed and end at their only closing brace, and for them a plain
+    parse is enough. The rest are parsed as variants, to tell a bad field from a bad line.
     """
     loose = [f.dataType if f.dataType == StringType() else VariantType() for f in schema]
     # Field names may differ in case alone, which Spark can tell apart only by position.
@@ -67,10 +75,6 @@ def parse_object(line: Column, schema: StructType) -> Column:
     def struct_type(names: list[str]) -> StructType:
         return StructType(list(map(StructField, names, loose)))
 
-    def outcome(fields: Column, mistyped: list[Column]) -> Column:
-        names = F.array(*mistyped).cast("array<string>")
-        return F.struct(fields.alias("fields"), names.alias("mistyped"))
-
     def salvage(record: Column) -> Column:
         by_place = record.cast(struct_type(places))
         values, mistyped = [], []
@@ -80,11 +84,12 @@ def parse_object(line: Column, schema: StructType) -> Column:
                 value = strict_cast(found, field.dataType)
                 mistyped.append(F.when(is_filled(found) & F.isnull(value), field.name))
             values.append(value.alias(field.name))
-        return outcome(F.struct(*values), mistyped)
+        return F.struct(*values, F.concat_ws(",", *mistyped).alias(_FLAWS))
 
+    is_flat = F.instr(line, "}") == F.length(line)
     return F.coalesce(
-        F.when(line.endswith("}"), _parse(line, schema, lambda record: outcome(record, []))),
-        _parse(line, struct_type(schema.names), salvage),
+        F.when(is_flat, F.get(_flawless(line, schema), 0)),
+        _parse_whole(line, struct_type(schema.names), salvage),
     )
 
 
@@ -103,7 +108,7 @@ def parse_entries(line: Column) -> Column:
         all_differ = F.size(F.array_distinct(names)) == F.size(names)
         return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))
 
-    return _parse(line, MapType(StringType(), VariantType()), last_entries)
+    return _parse_whole(line, MapType(StringType(), VariantType()), last_entries)
 
 
 def _type_pattern(wanted: DataType) -> str:

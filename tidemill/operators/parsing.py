@@ -26,7 +26,7 @@ def with_column_once(frame: DataFrame, name: str, expression: Column) -> DataFra
     The optimizer copies a projected expression into every filter that uses it. It cannot
     look through a generator, so a one-element ``explode`` keeps a parser from running again.
     """
-    return frame.withColumn(name, F.explode(F.array(expression)))
+    return frame.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
 
 
 def _listed(names: Column) -> Column:
@@ -48,8 +48,8 @@ def parse_json_lines(lines: DataFrame, schema: RecordType | StructType) -> DataF
     places = [f"_field_{position}" for position in range(len(fields))]
     parsed = (
         with_column_once(lines, "_object", parse_object(F.col("line"), as_written))
-        .select("*", "_object.fields.*")
-        .toDF(*lines.columns, "_object", *places)
+        .select("*", "_object.*")
+        .toDF(*lines.columns, "_object", *places, "_mistyped")
     )
 
     columns, unreadable = [], []
@@ -61,7 +61,7 @@ def parse_json_lines(lines: DataFrame, schema: RecordType | StructType) -> DataF
             unreadable.append(F.when(F.isnotnull(place) & F.isnull(value), field.name))
         columns.append(value.alias(field.column))
 
-    mistyped = F.concat("_object.mistyped", F.array(*unreadable).cast("array<string>"))
+    mistyped = F.array_remove(F.split(F.concat_ws(",", "_mistyped", *unreadable), ","), "")
     return parsed.select(
         *lines.columns,
         *columns,
