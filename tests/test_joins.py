@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import groupby, pairwise
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -18,6 +20,7 @@ from tidemill.operators.offsets import audit_offsets, merge_masks, offset_masks,
 from tidemill.operators.skew import HotKeys, find_hot_keys
 from tidemill.plans import band_joins
 from tidemill.session import scoped_settings
+from tidemill.sources.feeds import BAND_LINES, PLAYER_LINES
 
 KEYS = st.sampled_from([1, 1, 2, None])
 TIMES = st.builds(at, minutes=st.integers(-8, 8).map((5).__mul__))
@@ -108,6 +111,19 @@ def test_salted_stream_joins_give_the_same_rows(spark, feeds, monkeypatch, name)
     assert_matches_sql(result, name, feeds.path)
 
 
+def test_a_stream_join_finds_its_hot_band_and_spreads_its_state(spark, feeds, resumable):
+    random = Random(1)
+    feeds.deliver(BAND_LINES, 0, [{"id": 0}, {"id": 1}])
+    bands = (n if n % 3 else 0 for n in range(24_000))
+    feeds.deliver(PLAYER_LINES, 0, ({"band": b, "name": random.randbytes(99).hex()} for b in bands))
+    options = replace(resumable, state_partitions=8)
+    assert band_joins.band_stream_stream_join(spark, feeds.path, options).count() == 8001
+
+    checkpoint = f"{options.work_dir}/band_stream_stream_join/checkpoints/main"
+    state = spark.read.format("statestore").option("joinSide", "right").load(checkpoint)
+    assert state.groupBy("partition_id").count().agg(F.max("count")).first()[0] < 24_000 / 5
+
+
 def test_a_lookup_lets_spark_split_the_partition_of_a_hot_key(spark, skewed):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -17,8 +18,9 @@ from tidemill import RunOptions
 from tidemill.catalog import jobs
 from tidemill.plans.car_exports import car_fanout, car_rows_replay
 from tidemill.plans.color_counts import color_counts_restart
-from tidemill.sinks.tables import BatchLog
-from tidemill.sources.feeds import TIMED_LINES
+from tidemill.plans.text_counts import line_count, name_count_updates
+from tidemill.sinks.tables import BatchLog, SnapshotTable
+from tidemill.sources.feeds import TEXT_LINES, TIMED_LINES
 
 RESUMING_JOBS = [
     "band_change_history",
@@ -112,3 +114,22 @@ def test_a_replay_stops_at_its_time_limit_and_goes_on_in_the_next_run(spark, fee
     write_awkward_feeds(feeds)
     assert car_rows_replay(spark, feeds.path, replace(resumable, time_limit_seconds=0)).isEmpty()
     assert_matches_sql(car_rows_replay(spark, feeds.path, resumable), "car_rows_replay", feeds.path)
+
+
+def test_a_run_cut_short_in_its_first_batch_is_finished_later(spark, feeds, resumable, folder):
+    class Dawdling(SnapshotTable):
+        def write(self, batch, batch_id):
+            time.sleep(5 if batch_id == 0 else 0)
+            super().write(batch, batch_id)
+
+    feeds.deliver(TEXT_LINES, 0, ["a", "b"])
+    line_count(spark, feeds.path, replace(resumable, target=Dawdling(folder), time_limit_seconds=3))
+    finished = line_count(spark, feeds.path, replace(resumable, target=SnapshotTable(folder)))
+    assert rows(finished) == bag((2,))
+
+
+def test_a_replayed_job_refuses_to_read_the_same_recording_live(spark, feeds, resumable):
+    feeds.deliver(TEXT_LINES, 0, ["a"])
+    name_count_updates(spark, feeds.path, resumable)
+    with pytest.raises(ValueError, match="cannot switch"):
+        name_count_updates(spark, feeds.path, replace(resumable, live=True, time_limit_seconds=1))

@@ -158,6 +158,10 @@ def test_a_database_gets_each_batch_once_and_text_whole(spark, feeds, resumable)
     expected = bag(*((name, 90) for name in TRICKY_NAMES), (None, None))
     assert rows(stored.select("car_name", "horsepower")) == expected
 
+    # Another stream numbers its batches from 0 too, and they must not be taken for repeats.
+    stored = car_exports.cars_to_sql_table(spark, feeds.path, url=url)
+    assert rows(stored.select("car_name", "horsepower")) == expected + expected
+
 
 def test_no_name_can_alter_an_insert(spark, feeds, tmp_path):
     path = str(tmp_path / "store.db")

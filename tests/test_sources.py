@@ -27,6 +27,7 @@ from tidemill.sources.feeds import (
 )
 from tidemill.sources.files import LineFiles
 from tidemill.sources.network import KafkaConsumer, SocketLines, as_topic_records
+from tidemill.sources.replay import Replay
 from tidemill.sources.rows import Rows
 from tidemill.streaming.recorder import record_feed
 
@@ -69,6 +70,18 @@ def test_rows_in_memory_are_replayed_one_entry_per_batch(spark):
     assert rows(replayed) == bag((2, 0, *car), (1, 1, *car), (3, 1, *car))
 
 
+def test_strays_do_not_stretch_the_slices_of_a_replay(spark):
+    positions = spark.range(1000).union(spark.createDataFrame([(-(10**12),), (10**12,)]))
+    replay = Replay(positions, F.col("id"), slices=4)
+    replay.stage()
+    while replay.waiting:
+        replay.release()
+    drops = [spark.read.parquet((replay.inbox / name).path) for name in replay.inbox.children()]
+    slices = [sorted(row.id for row in drop.collect()) for drop in drops]
+    assert sum(slices, []) == [-(10**12), *range(1000), 10**12]
+    assert max(map(len, slices)) < 260
+
+
 def test_a_recording_numbers_lines_once_across_a_crash_and_feeds_jobs(
     spark, feeds, resumable, tmp_path
 ):

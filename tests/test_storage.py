@@ -41,8 +41,8 @@ def test_a_small_file_is_written_once(folder):
     [
         (1 << 10, False, StateLayout(1, on_heap=True)),
         (1 << 30, False, StateLayout(4000, on_heap=False)),
-        (100 << 40, False, StateLayout(32_000, on_heap=False)),
-        (1 << 30, True, StateLayout(4, on_heap=True)),
+        (100 << 40, False, StateLayout(32_768, on_heap=False)),
+        (100 << 40, True, StateLayout(640, on_heap=True)),
     ],
 )
 def test_state_is_laid_out_by_the_size_of_the_input(input_bytes, is_compact, expected):

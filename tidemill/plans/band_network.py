@@ -30,8 +30,12 @@ def guitar_catalogue(lines: DataFrame) -> DataFrame:
     return latest_per_key(identified, ["guitar_id"], ["line_id"]).drop("line_id")
 
 
+def _band_ids(bands: DataFrame) -> DataFrame:
+    return bands.select("band_id").dropna().distinct()
+
+
 def _memberships(players: DataFrame) -> DataFrame:
-    return players.select("band_id", "player_id").dropna().distinct()
+    return players.select("band_id", "player_id").dropna()
 
 
 def band_guitar_makes(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
@@ -49,15 +53,15 @@ def band_guitar_makes(spark: SparkSession, data_dir: str, options: RunOptions =
             F.count_distinct("player_id").alias("player_count"),
             F.count_distinct("guitar_id").alias("guitar_count"),
         )
-        .join(inputs.table(BANDS), "band_id", "semi")
+        .join(_band_ids(inputs.table(BANDS)), "band_id", "semi")
     )
 
 
 def band_scenes(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Group bands into scenes: those that shared players connect, directly or through others."""
     inputs = Inputs(spark, data_dir, options)
-    bands = inputs.table(BANDS).select("band_id").dropna().distinct()
-    memberships = inputs.table(GUITAR_PLAYERS).select("band_id", "player_id").dropna()
+    bands = _band_ids(inputs.table(BANDS))
+    memberships = _memberships(inputs.table(GUITAR_PLAYERS))
     known = lookup(memberships, bands, ["band_id"], "semi")
     linked = connected_groups(known, "band_id", "player_id")
     placed = materialize(
@@ -81,14 +85,16 @@ def band_influence(
 ) -> DataFrame:
     """Score how central each band is in the network of shared players. Scores add up to 1."""
     players = Inputs(spark, data_dir, options).table(GUITAR_PLAYERS)
-    scores = group_influence(_memberships(players), "band_id", "player_id", iterations, damping)
+    memberships = _memberships(players).distinct()
+    scores = group_influence(memberships, "band_id", "player_id", iterations, damping)
     return scores.withColumnRenamed("members", "player_count")
 
 
 def hide_one_guitar(players: DataFrame) -> DataFrame:
     """``(player_id, visible, hidden_guitar)``: of three or more guitars, one is held back.
 
-    The player's id picks it, so the test is the same in every run.
+    The player's id picks it, so the test is the same in every run. However many rows a player
+    has, their collection holds each guitar id once.
     """
     collections = (
         players.select("player_id", F.explode("guitars").alias("guitar_id"))

@@ -49,7 +49,7 @@ def car_names_to_topic(
     """Publish each car's name as a message, keyed by the name in upper case."""
     job = Job(spark, "car_names_to_topic", data_dir, options)
     cars, name = _cars(job, CAR.only(["car_name"])), F.col("car_name")
-    return job.append(to_messages(cars, topic, upper_case(name), name))
+    return job.append(to_messages(cars, topic, upper_case(name), name), name=topic)
 
 
 def car_json_to_topic(
@@ -58,7 +58,8 @@ def car_json_to_topic(
     """Publish each car's name, cylinders and horsepower as a JSON message, keyed by the name."""
     job = Job(spark, "car_json_to_topic", data_dir, options)
     cars = _cars(job, CAR_MESSAGE)
-    return job.append(to_messages(cars, topic, F.col("car_name"), encode_record(CAR_MESSAGE)))
+    messages = to_messages(cars, topic, F.col("car_name"), encode_record(CAR_MESSAGE))
+    return job.append(messages, name=topic)
 
 
 def cars_to_sql_table(

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from tidemill.functions.time import HOUR, utc_date
 from tidemill.operators.activity import activity_spans, pauses
 from tidemill.operators.dedup import first_arrivals
-from tidemill.operators.joins import lookup
 from tidemill.operators.parsing import parse_json_lines, validate_json_lines
 from tidemill.schemas import PURCHASE, RecordType
 from tidemill.sinks.folders import SortingFolder
@@ -80,8 +79,6 @@ def purchase_resend_audit(
     The distance between a purchase's deliveries shows how long a deduplication must remember ids.
     """
     purchases = Inputs(spark, data_dir, options).table(PURCHASES)
-    # Ids are counted first, so that the dearer comparison only sees the few that repeat.
-    resent = purchases.groupBy("purchase_id").count().where(F.col("count") > 1)
     copies = F.count("*")
 
     def disagree(field: str) -> Column:
@@ -89,7 +86,7 @@ def purchase_resend_audit(
 
     conflicts = (F.when(disagree(name), name) for name in ("item", "purchased_at", "quantity"))
     return (
-        lookup(purchases, resent, ["purchase_id"], "semi")
+        purchases.dropna(subset="purchase_id")
         .groupBy("purchase_id")
         .agg(
             copies.alias("copies"),
@@ -97,6 +94,7 @@ def purchase_resend_audit(
             F.max("batch_no").alias("last_batch_no"),
             F.nullif(F.concat_ws(",", *conflicts), F.lit("")).alias("conflicting_fields"),
         )
+        .where(F.col("copies") > 1)
     )
 
 

@@ -69,7 +69,7 @@ def lines_upper_to_topic(
     """Publish every line of the text stream in upper case, as a message without a key."""
     job = Job(spark, "lines_upper_to_topic", data_dir, options)
     lines = job.inputs.stream(TEXT_LINES)
-    return job.append(to_messages(lines, topic, None, upper_case(F.col("line"))))
+    return job.append(to_messages(lines, topic, None, upper_case(F.col("line"))), name=topic)
 
 
 def topic_latest_by_key(

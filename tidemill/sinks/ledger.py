@@ -37,6 +37,10 @@ class Ledger:
         """The number after the newest entry's, for entries that follow no micro-batch."""
         return self.batch_ids[-1] + 1 if self.batch_ids else 0
 
+    def has_reached(self, batch_id: int) -> bool:
+        """Whether there is an entry for this micro-batch or a later one."""
+        return bool(self.batch_ids) and self.batch_ids[-1] >= batch_id
+
     def save(self, batch_id: int, entry: Entry) -> None:
         """Record ``entry``, unless this micro-batch already has one."""
         if batch_id not in self:

@@ -40,7 +40,7 @@ class StoredTable(BatchSink):
         self.ledger.save(BEFORE_FIRST_BATCH, {"parts": [], "schema": _plain(schema).jsonValue()})
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.ledger:
+        if self.ledger.has_reached(batch_id):
             consume(batch)
             return
         earlier = (self.ledger.latest(before=batch_id) or {}).get("parts", [])

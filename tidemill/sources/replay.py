@@ -38,10 +38,9 @@ class Drop(NamedTuple):
 class Replay:
     """A queue of deliveries in front of an inbox folder that a file stream watches.
 
-    :meth:`stage` sorts the rows into one folder per delivery, in one pass and without a
-    shuffle. :meth:`release` moves deliveries into the inbox as one *drop*, which the stream takes
-    whole. The names of the drops record how far the replay has come, so a later run on the
-    same ``folder`` stages only what is new.
+    :meth:`stage` copies the rows into one folder per delivery. :meth:`release` moves deliveries
+    into the inbox as one *drop*, which the stream takes whole. The names of the drops record how
+    far the replay has come, so a later run on the same ``folder`` stages only what is new.
 
     ``position`` is an integer column of ``table`` that gives the order of arrival. Each of its
     values is a delivery, unless ``slices`` asks to cut its range into that many parts.
@@ -88,8 +87,12 @@ class Replay:
         rows = self._table
         if self._drops:
             rows = rows.where(self._position > self._drops[-1].last_delivery)
-        delivery = self._slice_end(rows) if self._slices else self._position
-        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        if self._slices:
+            # Slices cut across the files, so without this every task would write to every slice.
+            rows = rows.withColumn("delivery", self._slice_end(rows)).hint("rebalance", "delivery")
+        else:
+            rows = rows.withColumn("delivery", self._position)
+        writer = rows.write.partitionBy("delivery")
         with default_settings(rows.sparkSession, PARQUET_SETTINGS):
             writer.options(**_STAGING_OPTIONS).parquet(self._staged.path)
         self._queue = sorted(int(name.partition("=")[2]) for name in self._staged.children())

@@ -18,6 +18,7 @@ from tidemill.streaming.options import ONCE, RunOptions
 
 # How much of a recording one core gets in a micro-batch of a replay in time order.
 _SLICE_BYTES_PER_CORE = 64 << 20
+_MOST_SLICES = 500
 
 # Spark gives a task at least this much of a file, but far less JSON is worth a task.
 _LEAST_SPLIT_BYTES = 4 << 20
@@ -94,7 +95,8 @@ class Inputs:
         if self._can_replay(feeds):
             options = self._options
             per_slice = _SLICE_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
-            slices = options.time_slices or math.ceil((self.streamed_bytes or 1) / per_slice)
+            by_size = min(math.ceil((self.streamed_bytes or 1) / per_slice), _MOST_SLICES)
+            slices = options.time_slices or by_size
             if slices > 1 or options.files_per_batch or options.work_dir:
                 return self._replayed(feeds, timed, F.unix_micros(time), slices)
         return [timed(self.stream(feed)) for feed in feeds]

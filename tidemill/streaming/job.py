@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemill.session import cached
 from tidemill.sinks.base import BEFORE_FIRST_BATCH, BatchHandler, BatchSink, Sink, for_each_batch
 from tidemill.sinks.folders import AppendFolder
+from tidemill.sinks.ledger import Ledger
 from tidemill.sinks.tables import BatchLog, SnapshotTable
 from tidemill.sources.rows import empty_table
 from tidemill.storage import PARQUET_SETTINGS, Location, scratch_folder
@@ -23,6 +24,7 @@ from tidemill.streaming.query import Deadline, Query
 from tidemill.streaming.settings import COUNT_STATE_ROWS, LateRule, StateLayout
 
 MAIN_QUERY = "main"
+OUTPUT = "output"
 IN_LOCKSTEP = Lockstep()
 
 
@@ -96,16 +98,20 @@ class Job:
 
     # Outputs
 
-    def target(self, default: Callable[[Location], Sink], name: str = "output") -> Sink:
+    def target(self, default: Callable[[Location], Sink], name: str = OUTPUT) -> Sink:
         """The target that the caller chose, or else a ``default`` in the job's folder."""
         self._uses_target = True
         return self.options.target or default(self.folder / name)
 
     def append(
-        self, rows: DataFrame, late_rule: LateRule | None = None, feeding: Feeding = IN_LOCKSTEP
+        self,
+        rows: DataFrame,
+        late_rule: LateRule | None = None,
+        feeding: Feeding = IN_LOCKSTEP,
+        name: str = OUTPUT,
     ) -> DataFrame:
-        """Append each row of a stream to the output once, and return the output."""
-        output = self.target(AppendFolder)
+        """Append each row of a stream to the output ``name`` once, and return the output."""
+        output = self.target(AppendFolder, name)
         self.run(rows, output, "append", late_rule, feeding)
         return output.read()
 
@@ -194,6 +200,7 @@ class Job:
         """A query that is ready to start, for a job that has several or feeds them by itself."""
         if self.options.target and not self._uses_target:
             raise ValueError(f"{self.name} keeps its own tables and takes no other target")
+        self._refuse_other_reading()
         by_clock = by_clock or self.options.live
         in_lockstep = self.inputs.replay is not None and not by_clock
 
@@ -223,8 +230,8 @@ class Job:
 
     @property
     def has_had_input(self) -> bool:
-        """Whether this run or an earlier one has begun a micro-batch."""
-        return (self.checkpoint() / "offsets").has_children()
+        """Whether this run or an earlier one has finished a micro-batch."""
+        return (self.checkpoint() / "commits").has_children()
 
     def __enter__(self) -> Job:
         return self
@@ -236,6 +243,18 @@ class Job:
         if self.inputs.replay is not None:
             self.inputs.replay.close(error_type is None and not self.deadline.has_passed)
 
+    def _refuse_other_reading(self) -> None:
+        """A checkpoint knows files by name, so a replay and its recording would both count."""
+        if self.options.work_dir:
+            reading = {"is_replayed": self.inputs.replay is not None}
+            first_start = Ledger(self.folder / "reading")
+            first_start.save(0, reading)
+            if first_start[0] != reading:
+                raise ValueError(
+                    f"{self.name} cannot switch between a replay and a live or unrecorded feed "
+                    f"in {self.options.work_dir}"
+                )
+
     def _read_in_place(self, query: Query) -> None:
         if not (self.options.files_per_batch or self.options.sources):
             # The whole data folder goes into one micro-batch, so the end can come with it.

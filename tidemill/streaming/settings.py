@@ -38,7 +38,7 @@ _MOUNTED_CHECKPOINTS = {
 # Every state partition writes files in every micro-batch, so it should have work worth that.
 _LEAST_BYTES_PER_PARTITION = 256 << 10
 _MOST_BYTES_PER_PARTITION = 256 << 20
-_MOST_PARTITIONS_PER_CORE = 8
+_MOST_PARTITIONS = 1 << 15
 
 # A generous guess at the heap that one byte of compressed input takes up as state.
 _HEAP_BYTES_PER_INPUT_BYTE = 500
@@ -84,16 +84,16 @@ class StateLayout:
     ) -> StateLayout:
         """The layout for an input of known size that comes in ``batches`` micro-batches.
 
-        *Compact* state has few rows, however large the input. Any other state
-        stays on the heap only if a single executor could hold all of it.
+        *Compact* state gets only a few rows from each task, so far fewer partitions will do. Any
+        other state stays on the heap only if a single executor could hold all of it.
         """
-        cores = spark.sparkContext.defaultParallelism
         needed = max(1, math.ceil(input_bytes / _MOST_BYTES_PER_PARTITION))
         if is_compact:
-            return cls(min(needed, cores), on_heap=True)
+            return cls(math.isqrt(needed), on_heap=True)
+        cores = spark.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(input_bytes / batches / _LEAST_BYTES_PER_PARTITION))
         return cls(
-            min(max(needed, worthwhile), _MOST_PARTITIONS_PER_CORE * cores),
+            min(max(needed, worthwhile), _MOST_PARTITIONS),
             on_heap=input_bytes * _HEAP_BYTES_PER_INPUT_BYTE <= executor_heap_bytes(spark),
         )
 
