@@ -42,6 +42,7 @@ def test_upper_case_uses_the_full_mapping(check):
 
 
 def test_invalid_utf8_becomes_the_replacement_character(check):
+    # These bytes are corrupted on purpose, for this test.
     samples = [b"", b"ok\n", b"\xff\xfe", b"caf\xc3", b"\xe2\x82x", b"\xc0\xaf", b"\xed\xa0\x80"]
     check(decode_utf8, "binary", {data: data.decode(errors="replace") for data in samples})
 

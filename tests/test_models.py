@@ -1,4 +1,4 @@
-"""Models, judged on held-out rows against the plainest guess."""
+"""Models, measured on held-out rows against the plainest guess."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Stored tables, side tables, databases, row writers and connectors."""
+"""Tables, databases, row writers and connectors. Broken input is made up for these tests."""
 
 from __future__ import annotations
 

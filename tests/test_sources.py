@@ -1,4 +1,4 @@
-"""Folders of lines, rows in memory, recordings, and the settings of network sources."""
+"""Files, rows in memory, recordings and network sources. Broken lines are made up for them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Which lines a watermark drops, and when it lets results out."""
+"""Which lines a watermark drops, and when it lets results out. All lines here are made up."""
 
 from __future__ import annotations
 

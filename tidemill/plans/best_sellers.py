@@ -19,6 +19,7 @@ from tidemill.operators.sales import (
     summed,
 )
 from tidemill.schemas import PURCHASE
+from tidemill.session import cached
 from tidemill.sinks.tables import BatchLog, DailyTable
 from tidemill.sources.feeds import PURCHASE_LINES, PURCHASES
 from tidemill.streaming.inputs import Inputs
@@ -119,14 +120,15 @@ def best_sellers_to_topic(
     """
     job = Job(spark, "best_sellers_to_topic", data_dir, options)
     messages = job.target(BatchLog, topic)
-    totals = DailyTable(
-        job.folder / "totals",
-        "purchase_day",
-        lambda rows: rows.groupBy("purchase_day", "item").agg(*summed("total_quantity")),
-    )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("purchase_day", "item").agg(*summed("total_quantity"))
+
+    totals = DailyTable(job.folder / "totals", "purchase_day", add_up)
 
     def update(increments: DataFrame, batch_id: int) -> None:
-        totals.write(increments, batch_id)
+        with cached(add_up(increments)) as changes:
+            totals.write(changes, batch_id)
         charts = chart_messages(totals.read_changed(batch_id), topic, places)
         messages.write(charts.withColumn("message_no", F.lit(batch_id).cast("bigint")), batch_id)
 

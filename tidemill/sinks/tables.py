@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.session import cached
 from tidemill.sinks.base import BEFORE_FIRST_BATCH, BatchSink, consume
 from tidemill.sinks.ledger import Entry, Ledger
 from tidemill.sources.rows import empty_table
@@ -170,7 +169,8 @@ class KeyedTable(StoredTable):
 class DailyTable(StoredTable):
     """A table with one part per value of the date column ``day``, which must not be null.
 
-    A merge reads and rewrites the days that the micro-batch has rows for, and no others.
+    A merge reads and rewrites the days that the micro-batch has rows for, and no others. It
+    reads the batch twice, so a batch that is dear to compute should be cached.
     """
 
     def __init__(self, folder: Location, day: str, combine: Combine) -> None:
@@ -186,13 +186,11 @@ class DailyTable(StoredTable):
 
     def _store(self, batch: DataFrame, batch_id: int, earlier: list[str]) -> list[str]:
         part_of = {part.partition("=")[2]: part for part in earlier}
-        if not part_of:
-            return list(self._write_days(batch, batch_id).values())
-        with cached(self._combine(batch)) as changes:
-            days = [day for (day,) in changes.select(self._day_text()).distinct().collect()]
+        if part_of:
+            days = [day for (day,) in batch.select(self._day_text()).distinct().collect()]
             stored = self._scan([part_of[day] for day in days if day in part_of], batch.schema)
-            part_of |= self._write_days(changes.unionByName(stored), batch_id)
-        return list(part_of.values())
+            batch = batch.unionByName(stored)
+        return list((part_of | self._write_days(batch, batch_id)).values())
 
     def _write_days(self, rows: DataFrame, batch_id: int) -> dict[str, str]:
         folder = self._new_folder(batch_id)
