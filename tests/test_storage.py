@@ -6,9 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from tidemill import Job
 from tidemill.plans.color_counts import color_window_counts
 from tidemill.session import default_settings, scoped_settings
-from tidemill.sources.feeds import TIMED_LINES
+from tidemill.sources.feeds import GUITAR_LINES, PURCHASES, TIMED_LINES
 from tidemill.storage import materialize, scratch_folder
 from tidemill.streaming.settings import StateLayout
 
@@ -49,6 +50,13 @@ def test_state_is_laid_out_by_the_size_of_the_input(input_bytes, is_compact, exp
     assert StateLayout.for_input(cluster(), input_bytes, 1, is_compact) == expected
 
 
+def test_a_large_table_counts_towards_the_partitions_of_a_small_stream(spark, recordings):
+    job = Job(spark, "enrich", str(recordings / "sf0.1"))
+    job.inputs.stream(GUITAR_LINES)
+    job.inputs.table(PURCHASES)
+    assert job.state_layout.partitions == spark.sparkContext.defaultParallelism
+
+
 def test_a_choice_of_the_session_wins_over_a_default(spark):
     with scoped_settings(spark, {"test.a": "chosen"}):
         with default_settings(spark, {"test.a": "default", "test.b": "default"}):

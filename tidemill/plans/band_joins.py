@@ -63,10 +63,11 @@ def _hot_bands(job: Job) -> HotKeys:
     """
 
     def profile(feed: Feed, record: RecordType) -> dict:
-        source, partitions = job.inputs.source(feed), job.state_layout.partitions
-        if partitions == 1 or (source.size(job.spark) or 0) < _LEAST_SKEWED_BYTES:
+        partitions = job.state_layout.partitions
+        if partitions == 1 or (job.inputs.size(feed) or 0) < _LEAST_SKEWED_BYTES:
             return {}
-        sample = sample_for_hot_keys(source.table(job.spark, feed).select("line"), partitions)
+        lines = job.inputs.source(feed).table(job.spark, feed).select("line")
+        sample = sample_for_hot_keys(lines, partitions)
         return find_hot_keys(json_objects(sample, record.only(["band_id"])), "band_id", partitions)
 
     saved = Ledger(job.folder / "hot_bands")

@@ -43,23 +43,27 @@ class Inputs:
         self._data = Location(spark, data_dir)
         self._options = options
         self._replay_folder = replay_folder
-        self._streamed_bytes: dict[str, int | None] = {}
+        self._opened: dict[str, Feed] = {}
+        self._sizes: dict[str, int | None] = {}
 
     def source(self, feed: Feed) -> Source:
         limit = self._options.files_per_batch
         reading = {"maxFilesPerTrigger": str(limit)} if limit else {}
         return self._options.sources.get(feed.name) or find_feed(self._data, feed, reading)
 
+    def size(self, feed: Feed) -> int | None:
+        """The bytes that the feed holds, if they can be known."""
+        if feed.name not in self._sizes:
+            self._sizes[feed.name] = self.source(feed).size(self._spark)
+        return self._sizes[feed.name]
+
     def table(self, feed: Feed) -> DataFrame:
         """All that the feed holds now."""
-        source = self.source(feed)
-        rows = source.table(self._spark, feed)
-        return self._spread(rows, source.size(self._spark)) if feed.holds_json else rows
+        return self._spread(self._open(feed).table(self._spark, feed), feed)
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed, read in place, for a job whose result does not depend on the batches."""
-        rows = self._open(feed).stream(self._spark, feed)
-        return self._spread(rows, self._streamed_bytes[feed.name]) if feed.holds_json else rows
+        return self._spread(self._open(feed).stream(self._spark, feed), feed)
 
     def subscribe(self, subscription: Subscription) -> DataFrame:
         return self._open(TOPIC_RECORDS).subscribe(self._spark, subscription)
@@ -95,16 +99,16 @@ class Inputs:
         if self._can_replay(feeds):
             options = self._options
             per_slice = _SLICE_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
-            by_size = min(math.ceil((self.streamed_bytes or 1) / per_slice), _MOST_SLICES)
+            by_size = min(math.ceil((self.total_bytes or 1) / per_slice), _MOST_SLICES)
             slices = options.time_slices or by_size
             if slices > 1 or options.files_per_batch or options.work_dir:
                 return self._replayed(feeds, timed, F.unix_micros(time), slices)
         return [timed(self.stream(feed)) for feed in feeds]
 
     @property
-    def streamed_bytes(self) -> int | None:
-        """The size of the feeds opened as streams so far, if it is known."""
-        sizes = list(self._streamed_bytes.values())
+    def total_bytes(self) -> int | None:
+        """The size of all feeds opened so far, streams and tables alike, if it is known."""
+        sizes = [self.size(feed) for feed in self._opened.values()]
         return None if None in sizes or not sizes else sum(sizes)
 
     @property
@@ -113,10 +117,8 @@ class Inputs:
         return max(1, self.replay.waiting) if self.replay else 1
 
     def _open(self, feed: Feed) -> Source:
-        source = self.source(feed)
-        if feed.name not in self._streamed_bytes:
-            self._streamed_bytes[feed.name] = source.size(self._spark)
-        return source
+        self._opened[feed.name] = feed
+        return self.source(feed)
 
     def _can_replay(self, feeds: Sequence[Feed]) -> bool:
         sources = [self._open(feed) for feed in feeds]
@@ -138,18 +140,16 @@ class Inputs:
         self.replay = Replay(recorded, position, slices, self._replay_folder)
         self.replay.stage()
         arriving = self.replay.stream()
+        return [
+            self._spread(arriving.where(F.col("feed_no") == number).drop("feed_no"), feed)
+            for number, feed in enumerate(feeds)
+        ]
 
-        def stream_of(number: int, feed: Feed) -> DataFrame:
-            rows = arriving.where(F.col("feed_no") == number).drop("feed_no")
-            per_batch = (self._streamed_bytes[feed.name] or 0) // self.batches
-            return self._spread(rows, per_batch) if feed.holds_json else rows
-
-        return [stream_of(number, feed) for number, feed in enumerate(feeds)]
-
-    def _spread(self, lines: DataFrame, size: int | None) -> DataFrame:
+    def _spread(self, lines: DataFrame, feed: Feed) -> DataFrame:
         """Deal out JSON lines whose files are too small to keep the cores busy."""
-        if size is None or not self._options.is_one_off:
+        if not (feed.holds_json and self._options.is_one_off):
             return lines
+        size = (self.size(feed) or 0) // self.batches
         tasks = min(self._spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
         splits = math.ceil(size / _LEAST_SPLIT_BYTES)
         return lines.repartition(tasks) if tasks >= 2 * splits > 0 else lines

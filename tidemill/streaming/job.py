@@ -88,7 +88,7 @@ class Job:
     @cached_property
     def state_layout(self) -> StateLayout:
         """Fitted to the open feeds, unless more input may follow: saved state keeps its layout."""
-        size, batches = self.inputs.streamed_bytes, self.inputs.batches
+        size, batches = self.inputs.total_bytes, self.inputs.batches
         if self.options.is_one_off and size is not None:
             layout = StateLayout.for_input(self.spark, size, batches, self._compact_state)
         else:
