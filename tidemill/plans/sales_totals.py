@@ -181,7 +181,9 @@ def item_sliding_closed_windows(
         open_hours.write(hourly, batch_id)
         hourly = open_hours.read()
         after = clock.advance(batch_id, hourly, "latest")
-        is_closing = has_closed(end, after) & ~has_closed(end, before)
+        # Most live micro-batches pass no full hour. This constant lets Spark skip the sums then.
+        passes_an_hour = ~has_closed(floor_time(after, HOUR), before)
+        is_closing = passes_an_hour & has_closed(end, after) & ~has_closed(end, before)
         output.write(item_totals_per_24h(hourly).where(is_closing), batch_id)
 
     purchases = job.inputs.deliveries(PURCHASES, "purchased_at", "item", "quantity")
