@@ -7,10 +7,11 @@ from random import Random
 
 import pytest
 
-from tests.support import bag, rows
+from tests.support import assert_matches_sql, bag, rows
 from tidemill.operators.graph import connected_groups
+from tidemill.plans.band_joins import FEW_TOWNS, hometown_player_counts
 from tidemill.plans.band_network import band_influence, band_scenes
-from tidemill.sources.feeds import BANDS, GUITAR_PLAYERS
+from tidemill.sources.feeds import BAND_LINES, BANDS, GUITAR_PLAYERS, PLAYER_LINES
 
 
 @pytest.fixture
@@ -64,3 +65,18 @@ def test_influence_equals_ten_steps_of_the_walk(spark, feeds, memberships):
     result = band_influence(spark, feeds.path).collect()
     assert sorted((row.band_id, row.player_count) for row in result) == sorted(players.items())
     assert {row.band_id: row.influence for row in result} == pytest.approx(scores, rel=1e-9)
+
+
+@pytest.mark.parametrize("most_towns", [2, 3 * FEW_TOWNS])
+def test_players_are_counted_once_per_town_however_many_towns_a_band_names(
+    spark, feeds, memberships, most_towns
+):
+    random = Random(4)
+    towns = [None, *map(str, range(60))]
+    named = {band: random.sample(towns[:6], random.randrange(3)) for band in range(-30, 100)}
+    named |= {5: towns[:most_towns], 60: towns[-most_towns:], 61: towns[:most_towns]}
+    feeds.deliver(BAND_LINES, 0, ({"id": b, "hometown": t} for b in named for t in named[b] * 2))
+    players = [*memberships, *memberships, (7, 5), (None, -30), (None, 5)]
+    feeds.deliver(PLAYER_LINES, 0, ({"id": player, "band": band} for player, band in players))
+    counts = hometown_player_counts(spark, feeds.path)
+    assert_matches_sql(counts, "hometown_player_counts", feeds.path)

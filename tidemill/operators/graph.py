@@ -126,3 +126,30 @@ def _weighted_edges(memberships: DataFrame, group: str, member: str) -> DataFram
     sizes = merged.groupBy(group).agg(F.sum("weight").alias("members"))
     share = (F.col("weight") / F.col("members")).alias("share")
     return lookup(merged, sizes, [group]).select(group, member, "members", "groups", share)
+
+
+def members_per_tag(
+    tags: DataFrame, memberships: DataFrame, group: str, tag: str, member: str
+) -> DataFrame:
+    """``(tag, members)`` rows that add up to the number of different members of a tag's groups.
+
+    Joining tags to memberships would multiply those of a large group. So each member is counted
+    at its *home*, its group with the most tags, and only its other memberships are followed.
+    Both inputs must be distinct. A null tag is a tag like any other.
+    """
+    tags, memberships = tags.select(group, tag), memberships.select(group, member)
+    breadths = tags.groupBy(group).agg(F.count("*").alias("breadth"))
+    tagged = lookup(memberships, breadths, [group])
+    homes = tagged.groupBy(member).agg(F.max(F.struct("breadth", group))[group].alias("home"))
+    residents = homes.groupBy(F.col("home").alias(group)).agg(F.count("*").alias("members"))
+
+    is_counted = (F.col("home") == F.col("known_group")) & F.col(tag).eqNullSafe(F.col("known_tag"))
+    visitors = (
+        lookup(tagged, homes, [member])
+        .where(F.col(group) != F.col("home"))
+        .join(tags, group)
+        .join(tags.toDF("known_group", "known_tag"), is_counted, "anti")
+        .groupBy(tag)
+        .agg(F.count_distinct(member).alias("members"))
+    )
+    return lookup(tags, residents, [group]).drop(group).unionByName(visitors)

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.time import HOUR, MINUTE, micros, millis_between
+from tidemill.operators.graph import members_per_tag
 from tidemill.operators.joins import (
     join_as_of,
     join_streams,
     join_streams_within,
+    lookup,
     settle_unmatched,
     with_end_of_time,
 )
@@ -40,6 +42,9 @@ _ARRIVAL_TIMES = ("band_received_at", "player_received_at")
 # In a feed smaller than this, no key can have enough lines to hold up a task.
 _LEAST_SKEWED_BYTES = 2 << 20
 
+# Up to this many towns per band, joining them to its players stays near the size of the input.
+FEW_TOWNS = 16
+
 
 def _band_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return _side(lines, "band", BAND.only(["band_id", *columns]))
@@ -183,6 +188,40 @@ def band_join_outer_timeout(
     return output.read()
 
 
+def _count_by_join(towns: DataFrame, members: DataFrame) -> DataFrame:
+    """The figures per town, from the ``count`` of lines per band and town, and band and player."""
+    players = members.select("band_id", "player_id", F.col("count").alias("player_lines"))
+    return (
+        towns.select("band_id", "hometown", "count")
+        .join(players, "band_id")
+        .groupBy("hometown")
+        .agg(
+            F.sum(F.col("count") * F.col("player_lines")).alias("match_count"),
+            F.count_distinct("band_id").alias("band_count"),
+            F.count_distinct("player_id").alias("player_count"),
+        )
+    )
+
+
+def _count_without_pairs(towns: DataFrame, members: DataFrame) -> DataFrame:
+    """The same figures in more steps, which hold up when a band has many towns and players."""
+    player_lines = members.groupBy("band_id").agg(F.sum("count").alias("player_lines"))
+    matches = lookup(towns, player_lines, ["band_id"]).select(
+        "hometown", (F.col("count") * F.col("player_lines")).alias("matches")
+    )
+    identified = members.dropna(subset="player_id")
+    players = members_per_tag(towns, identified, "band_id", "hometown", "player_id")
+    return (
+        matches.unionByName(players, allowMissingColumns=True)
+        .groupBy("hometown")
+        .agg(
+            F.sum("matches").alias("match_count"),
+            F.count("matches").alias("band_count"),
+            F.zeroifnull(F.sum("members")).alias("player_count"),
+        )
+    )
+
+
 def hometown_player_counts(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE
 ) -> DataFrame:
@@ -205,20 +244,10 @@ def hometown_player_counts(
 
     def publish(state: DataFrame, batch_id: int) -> None:
         with cached(state):
-            towns = state.where("is_band").select("band_id", "hometown", "count")
-            members = state.where("not is_band").select(
-                "band_id", "player_id", F.col("count").alias("player_lines")
-            )
-            counts = (
-                towns.join(members, "band_id")
-                .groupBy("hometown")
-                .agg(
-                    F.sum(F.col("count") * F.col("player_lines")).alias("match_count"),
-                    F.count_distinct("band_id").alias("band_count"),
-                    F.count_distinct("player_id").alias("player_count"),
-                )
-            )
-            output.write(counts, batch_id)
+            towns, members = state.where("is_band"), state.where("not is_band")
+            wide_bands = towns.groupBy("band_id").count().where(F.col("count") > FEW_TOWNS)
+            count = _count_by_join if wide_bands.isEmpty() else _count_without_pairs
+            output.write(count(towns, members), batch_id)
 
     job.run(lines, publish, "complete")
     return output.read()
