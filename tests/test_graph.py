@@ -42,12 +42,11 @@ def test_scenes_are_connected_through_known_bands_only(spark, feeds, memberships
     assert rows(band_scenes(spark, feeds.path)) == bag(*expected)
 
 
-def test_contraction_alone_connects_long_chains(spark):
+def test_contraction_connects_long_chains(spark):
     chains = [(n, n + step) for n in range(200) if n != 120 for step in (0, 1)]
     frame = spark.createDataFrame(chains, "player bigint, band bigint")
-    labels = dict(connected_groups(frame, "band", "player", last_step_links=0).collect())
-    assert labels[0] != labels[200]
-    assert labels == {band: labels[0] if band <= 120 else labels[200] for band in range(201)}
+    labels = dict(connected_groups(frame, "band", "player").collect())
+    assert labels == {band: 0 if band <= 120 else 121 for band in range(201)}
 
 
 def test_influence_equals_ten_steps_of_the_walk(spark, feeds, memberships):

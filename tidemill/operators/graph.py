@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import lookup
-from tidemill.storage import materialize
+from tidemill.storage import Scratch, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 3
 
-# What is left of a contracted graph is finished by one task once it has no more links than this.
-LAST_STEP_LINKS = 500_000
-
 
-def connected_groups(
-    memberships: DataFrame, group: str, member: str, last_step_links: int = LAST_STEP_LINKS
-) -> DataFrame:
+def connected_groups(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """``(group, component)`` for every group that shares a member with another.
 
     Two groups have the same component exactly if a chain of shared members connects them.
@@ -27,7 +19,32 @@ def connected_groups(
     """
     hubs = memberships.groupBy(member).agg(F.min(group).alias("hub"), F.max(group).alias("top"))
     spokes = lookup(memberships, hubs.where(F.col("hub") < F.col("top")), [member])
-    return _components(_links(spokes, group, "hub"), last_step_links).toDF(group, "component")
+    return connected_components(spokes, group, "hub").toDF(group, "component")
+
+
+def connected_components(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """``(node, component)`` for every linked node; the component is the least node it reaches.
+
+    This is randomized contraction (Bögeholz, Brand and Todor, 2020). Each step merges nodes with
+    neighbours, which shrinks the graph by a constant factor whatever its shape, so even a long
+    chain takes a logarithmic number of steps. The steps go on until no link is left.
+    """
+    with Scratch() as scratch:
+        renamings: list[DataFrame] = []
+        links = scratch.table(_links(pairs, one, other), "links")
+        while not renamings or not links.isEmpty():
+            names = scratch.table(_new_names(links, step=len(renamings)), "names")
+            renamed = links.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
+            links = scratch.table(_links(renamed, "new_a", "new_b"), "links")
+            renamings.append(names)
+
+        labels = renamings.pop()
+        for names in reversed(renamings):
+            later = lookup(names, labels.toDF("label", "final"), ["label"], "left")
+            labels = later.select("node", F.coalesce("final", "label").alias("label"))
+        labels = scratch.table(labels, "labels")
+        least = labels.groupBy("label").agg(F.min("node").alias("component"))
+        return materialize(lookup(labels, least, ["label"]).drop("label"), "components")
 
 
 def _links(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -36,55 +53,23 @@ def _links(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return ends.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _components(links: DataFrame, last_step_links: int) -> DataFrame:
-    """``(node, label)`` by randomized contraction (Bögeholz, Brand and Todor, 2020).
+def _new_names(links: DataFrame, step: int) -> DataFrame:
+    """``(node, label)``: each node is renamed to the neighbour with the least hash.
 
-    In each step, every node is renamed to the node with the least hash among itself and its
-    neighbours. That shrinks the graph by a constant factor whatever its shape, so even a long
-    chain takes a logarithmic number of steps.
+    In odd steps a node counts as its own neighbour. In even steps it does not, so that all
+    leaves of a star merge at once.
     """
-    renamings: list[DataFrame] = []
-    links = materialize(links, "links")
-    while not renamings or links.count() > last_step_links:
-        names = materialize(_least_neighbours(links, seed=len(renamings)), "names")
-        renamed = links.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
-        links = materialize(_links(renamed, "new_a", "new_b"), "links")
-        renamings.append(names)
-
-    labels = materialize(_last_step(links), "labels")
-    for names in reversed(renamings):
-        later = lookup(names, labels.toDF("label", "final"), ["label"], "left")
-        labels = later.select("node", F.coalesce("final", "label").alias("label"))
-    return labels
 
-
-def _last_step(links: DataFrame) -> DataFrame:
-    """``(node, label)`` of a small graph, by union-find."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node], node = parents[parent], parent
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parents[high] = low
-        columns = {"node": list(parents), "label": list(map(root, parents))}
-        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
-
-    return links.coalesce(1).mapInArrow(label, "node bigint, label bigint")
-
-
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(step), node)
+
+    def offer(node: str, neighbour: str) -> Column:
+        label = F.col(neighbour)
+        if step % 2:
+            label = F.when(rank(node) < rank(neighbour), F.col(node)).otherwise(label)
+        return F.struct(F.col(node).alias("node"), label.alias("label"))
 
-    winner = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("label"))
+    offers = links.select(F.inline(F.array(offer("a", "b"), offer("b", "a"))))
     return offers.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
 
 

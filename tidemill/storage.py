@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,16 @@ from tidemill.session import default_settings, is_local
 # Spark's default for timestamps is a legacy type that is slower and carries no statistics.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Nothing reads the shuffle files behind a table once it is written, so they can go at once.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_SCRATCH_SETTINGS = {
+    **PARQUET_SETTINGS,
+    **RELEASE_SHUFFLES,
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 # File systems that move a folder in one step. Object stores copy it file by file.
 ATOMIC_MOVE_SCHEMES = frozenset({"file", "hdfs", "viewfs", "webhdfs"})
 
@@ -104,11 +117,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file. Readers see all of it or none; an existing file is an error."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -127,12 +143,14 @@ class OwnFolder(Location):
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder below ``spark.checkpoint.dir``, which every executor can reach."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tidemill-")
-        spark.sparkContext.setCheckpointDir(root)
-    return Location(spark, root).new_child(label)
+    if not root and not is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return Location(spark, root or _single_machine_root()).new_child(label)
+
+
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="tidemill-")).as_uri()
 
 
 def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
@@ -141,8 +159,44 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner the
     true size of the table.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, label)
-    with default_settings(spark, PARQUET_SETTINGS):
+    return _store(frame, scratch_folder(frame.sparkSession, label))
+
+
+def _store(frame: DataFrame, folder: Location) -> DataFrame:
+    with default_settings(folder.spark, _SCRATCH_SETTINGS):
         frame.write.parquet(folder.path)
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    return folder.spark.read.schema(frame.schema).parquet(folder.path)
+
+
+class Scratch:
+    """Intermediate tables that are removed at the end of a ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for folder in self._folders:
+            folder.discard()
+
+    def table(self, frame: DataFrame, label: str = "table") -> DataFrame:
+        """Like :func:`materialize`, for a table that nothing reads after the block."""
+        self._folders.append(scratch_folder(frame.sparkSession, label))
+        return _store(frame, self._folders[-1])
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    package = Path(__file__).parent
+    name = f"{package.name}.zip"
+    if any(file.endswith(f"/{name}") for file in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    target = scratch_folder(spark, "code") / name
+    target.write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(target.uri)
