@@ -207,15 +207,17 @@ def _similarities(
 ) -> DataFrame:
     """``(doc_id, item, start, similarity)``, with room around each passage for inserted words."""
     suspects = texts.join(_broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id")
-    suspects = suspects.select("doc_id", _words(F.col("text")).alias("words"))
+    suspects = suspects.distinct().select(
+        "doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words")
+    )
     room = (F.col("length") / 4).cast("int")
     first = F.greatest(F.col("start") - room, F.lit(0))
     passage = F.slice("words", first + 1, F.col("start") + F.col("length") + room - first)
     return (
         candidates.join(suspects, "doc_id")
-        .select("doc_id", "item", "start", passage.alias("passage"))
+        .select("doc_id", "version", "item", "start", passage.alias("passage"))
         .withColumn("shingle", F.explode(_shingles(F.col("passage"), shingle_words)))
         .join(_broadcast_if_small(weights, "shingle"), ["item", "shingle"])
-        .groupBy("doc_id", "item", "start")
+        .groupBy("doc_id", "version", "item", "start")
         .agg(F.round(F.sum("weight"), 9).alias("similarity"))
     )
