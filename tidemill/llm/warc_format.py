@@ -35,7 +35,7 @@ def parse_records(archive: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive, up to its end or the first damage."""
     stream: BinaryIO = io.BytesIO(archive)
     if archive.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 10)
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         while version := stream.readline():
             if version.strip():
