@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import time
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
@@ -74,6 +75,8 @@ class FeedFolder:
         self._new_file(feed.name, "txt").write_text(text, encoding="utf-8")
 
     def _new_file(self, folder: str, suffix: str) -> Path:
+        # A stream takes files by their modification times, which must therefore differ.
+        time.sleep(0.005)
         (self.root / folder).mkdir(parents=True, exist_ok=True)
         return self.root / folder / f"{next(self._numbers):06}.{suffix}"
 

@@ -21,6 +21,9 @@ SCENARIOS = {
     "empty": (write_empty_feeds, RunOptions()),
 }
 
+# These have no stand-in for their target, and are run with real ones among the sink tests.
+NEED_A_TARGET = {"cars_into_existing_table"}
+
 
 class Runs(NamedTuple):
     scenario: str
@@ -51,7 +54,7 @@ def runs(request, spark, recordings, tmp_path_factory) -> Iterator[Runs]:
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", jobs())
+@pytest.mark.parametrize("name", sorted(jobs().keys() - NEED_A_TARGET))
 def test_job(runs: Runs, name: str) -> None:
     """A job runs to its end, and gives the rows of its equivalent SQL if it has any."""
     result = runs.results[name].result()

@@ -53,6 +53,7 @@ def test_sources_are_told_apart_by_their_address():
     expected = {
         "socket://host:99": SocketLines("host", 99),
         "kafka://a:1,b:2": KafkaConsumer("a:1,b:2"),
+        "kafka://a:1/news": KafkaConsumer("a:1", topic="news"),
         "hdfs://name/lines.parquet/": ParquetRecording("hdfs://name/lines.parquet/"),
         "incoming": LineFiles("incoming"),
     }

@@ -59,6 +59,9 @@ def test_instants_are_utc_unless_they_have_an_offset(check):
         "2024-03-04T10:00": at(hours=10),
         "2024-03-04T10:00+02:00": at(hours=8),
         "2024-03-04T10:00:00.25-0130": at(hours=11.5, seconds=0.25),
+        "20240304T100000Z": at(hours=10),
+        "20240304T1000+02": at(hours=8),
+        "2024-03-04T10:00:00,5Z": at(hours=10, seconds=0.5),
     }
     others = ["2024", "2024-03-04", "04-03-2024T10:00", "2024-13-04T10:00:00Z", "now", "", None]
     check(time.parse_iso_instant, "string", readable | dict.fromkeys(others))

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_matches_sql, bag, rows
 from tidemill.operators.graph import connected_groups
-from tidemill.plans.band_joins import FEW_TOWNS, hometown_player_counts
+from tidemill.plans.band_joins import hometown_player_counts
 from tidemill.plans.band_network import band_influence, band_scenes
 from tidemill.sources.feeds import BAND_LINES, BANDS, GUITAR_PLAYERS, PLAYER_LINES
 
@@ -66,7 +66,7 @@ def test_influence_equals_ten_steps_of_the_walk(spark, feeds, memberships):
     assert {row.band_id: row.influence for row in result} == pytest.approx(scores, rel=1e-9)
 
 
-@pytest.mark.parametrize("most_towns", [2, 3 * FEW_TOWNS])
+@pytest.mark.parametrize("most_towns", [2, 48])
 def test_players_are_counted_once_per_town_however_many_towns_a_band_names(
     spark, feeds, memberships, most_towns
 ):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 from itertools import groupby, pairwise
-from random import Random
 
 import pytest
 from hypothesis import given
@@ -15,7 +14,7 @@ from tests.awkward_feeds import write_awkward_feeds
 from tests.support import assert_matches_sql, at, bag, physical_plan, rows
 from tidemill import RunOptions
 from tidemill.operators.history import version_history
-from tidemill.operators.joins import join_as_of, join_streams, lookup
+from tidemill.operators.joins import join_as_of, lookup
 from tidemill.operators.offsets import audit_offsets, merge_masks, offset_masks, unseen_records
 from tidemill.operators.skew import HotKeys, find_hot_keys
 from tidemill.plans import band_joins
@@ -97,27 +96,48 @@ def test_salting_spreads_a_hot_key_and_copies_no_other(spark, skewed):
 def test_salting_both_sides_keeps_every_pair_exactly_once(spark):
     left = spark.range(30).selectExpr("id % 3 AS key", "id % 20 AS a")
     right = spark.range(40).selectExpr("nullif(id % 4, 3) AS key", "id AS b")
-    salted = join_streams(left, right, "key", HotKeys({0: 4, 1: 2}, {0: 8, 2: 4}))
-    assert rows(salted) == rows(left.join(right, "key"))
+    hot = HotKeys({0: 4, 1: 2}, {0: 8, 2: 4})
+    salted = hot.salt_left(left, "key").join(hot.salt_right(right, "key"), ["key", *hot.CELL])
+    assert rows(salted.select("key", "a", "b")) == rows(left.join(right, "key"))
 
 
 @pytest.mark.parametrize(
     "name", ["band_stream_stream_join", "band_join_time_bounded", "band_join_outer_timeout"]
 )
-def test_salted_stream_joins_give_the_same_rows(spark, feeds, monkeypatch, name):
+def test_salted_stream_joins_give_the_same_rows(spark, feeds, name):
     write_awkward_feeds(feeds)
-    monkeypatch.setattr(band_joins, "_hot_bands", lambda job: HotKeys({1: 2, 3: 4}, {1: 4, 2: 2}))
-    result = getattr(band_joins, name)(spark, feeds.path, RunOptions(time_slices=2))
+    options = RunOptions(hot_keys=HotKeys({1: 2, 3: 4}, {1: 4, 2: 2}))
+    result = getattr(band_joins, name)(spark, feeds.path, options)
     assert_matches_sql(result, name, feeds.path)
 
 
-def test_a_stream_join_finds_its_hot_band_and_spreads_its_state(spark, feeds, resumable):
-    random = Random(1)
-    feeds.deliver(BAND_LINES, 0, [{"id": 0}, {"id": 1}])
-    bands = (n if n % 3 else 0 for n in range(24_000))
-    feeds.deliver(PLAYER_LINES, 0, ({"band": b, "name": random.randbytes(99).hex()} for b in bands))
+def test_lines_from_before_1970_are_not_late(spark, feeds):
+    times = [at(days=-30_000), at(days=-20_000), at()]
+    feeds.deliver(BAND_LINES, 0, [(time, {"id": 1}) for time in times])
+    feeds.deliver(PLAYER_LINES, 0, [(time, {"band": 1}) for time in times])
+    assert rows(band_joins.band_join_time_bounded(spark, feeds.path).select("gap_ms")) == {(0,): 3}
+
+
+def test_inferred_schemas_keep_every_field_and_compare_keys_as_text(spark, feeds):
+    odd = {"ID": 1.5, "a.b`": {}, "big": 10**25, "none": None, "o": {"k": 1, "K": 2}, "p": {"q": [1]}}
+    feeds.deliver(BAND_LINES, 0, [{"id": 7, "name": 5, **odd}, {"id": 7.5}, "broken"])
+    feeds.deliver(PLAYER_LINES, 0, [{"band": "7"}, {"band": "07"}])
+    pairs = band_joins.band_join_inferred_schemas(spark, feeds.path)
+    fields = ("ID", "a.b`", "big", "id", "name", "o", "p")
+    assert rows(pairs.select(pairs.columns[2:])) == bag(("7", "5", None, fields, ("band",)))
+
+
+@pytest.mark.parametrize("early", [0, 2], ids=["empty start", "small start"])
+def test_a_stream_join_spreads_the_state_of_a_band_that_turns_hot(spark, feeds, resumable, early):
     options = replace(resumable, state_partitions=8)
-    assert band_joins.band_stream_stream_join(spark, feeds.path, options).count() == 8001
+    feeds.deliver(BAND_LINES, 0, [{"id": 0}] * early)
+    feeds.deliver(PLAYER_LINES, 0, [{"band": 0}] * early)
+    assert band_joins.band_stream_stream_join(spark, feeds.path, options).count() == early**2
+
+    feeds.deliver(BAND_LINES, 1, [{"id": 0}, {"id": 1}])
+    feeds.deliver(PLAYER_LINES, 1, ({"id": n, "band": n if n % 3 else 0} for n in range(24_000)))
+    pairs = band_joins.band_stream_stream_join(spark, feeds.path, options)
+    assert pairs.count() == (early + 1) * (early + 8000) + 1
 
     checkpoint = f"{options.work_dir}/band_stream_stream_join/checkpoints/main"
     state = spark.read.format("statestore").option("joinSide", "right").load(checkpoint)

@@ -8,8 +8,10 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, bag, connect, rows
+from tidemill.models.linear import fit_classifier
 from tidemill.plans.band_network import guitar_recommendations
 from tidemill.plans.car_models import (
     car_horsepower_online,
@@ -135,12 +137,21 @@ def test_forecast_covers_items_seen_before_the_cutoff_and_ignores_what_follows(s
     feeds.add(PURCHASES, [(None, time, item, None, 0) for time, item in earlier])
     before = forecast()
     week = [date(2024, 3, day) for day in range(11, 18)]
-    assert before == bag(*(("old", day, 0) for day in week), *(("daily", day, 1) for day in week))
+    assert {row[:2] for row in before} == {(item, day) for item in ("old", "daily") for day in week}
+    for item, _, predicted in before:
+        assert 0 < predicted == pytest.approx(float(item == "daily"), abs=0.002)
 
     feeds.add(PURCHASES, [(None, at(days=7), item, 1, 1) for item in ["daily", "new"] * 50])
     assert forecast() == before
 
 
+def test_a_classifier_copes_with_thousands_of_rare_labels(spark):
+    label = F.expr("if(id < 6000, if(id < 3000, 'low', 'high'), id::string)")
+    model = fit_classifier(spark.range(8000), [F.col("id").cast("double")], label)
+    predicted = spark.range(1000, 5000, 3500).select(model.predict_class([F.col("id").cast("double")]))
+    assert rows(predicted) == bag(("low",), ("high",))
+
+
 def test_recommendations_find_hidden_guitars_twice_as_often_as_a_chart(spark, data):
     owned = connect(data).sql(
         "SELECT player_id, list(DISTINCT guitar ORDER BY guitar) "

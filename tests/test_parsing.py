@@ -20,8 +20,8 @@ from tidemill.operators.parsing import (
     parse_timed_lines,
     validate_json_lines,
 )
-from tidemill.plans.schema_checks import inferred_schema, json_schema_inference
-from tidemill.schemas import BAND, CAR_MESSAGE, PERSON, PLAYER, PURCHASE, STOCK
+from tidemill.plans.schema_checks import inferred_schema, json_schema_inference, stream_schema_drift
+from tidemill.schemas import BAND, CAR_MESSAGE, PLAYER, PURCHASE
 from tidemill.sources.feeds import BAND_LINES, GUITAR_LINES, PLAYER_LINES
 
 
@@ -91,11 +91,31 @@ def test_files_skip_blank_lines_and_give_nulls_for_broken_ones(spark):
     assert rows(cars) == bag((None, None, None), ("", None, None))
 
 
-def test_dates_are_read_for_stocks_and_people(spark):
+def test_dates_are_read_with_a_plain_spark_schema(spark):
+    schema = StructType.fromDDL("company string, date date, value double")
     stocks = lines_of(spark, '{"company":"x","date":"2024-02-29","value":3}', '{"date":"2024"}')
-    assert rows(json_objects(stocks, STOCK)) == bag(("x", date(2024, 2, 29), 3.0), (None,) * 3)
-    person = json_objects(lines_of(spark, '{"id":1,"birthDate":"1990-01-02"}'), PERSON).first()
-    assert (person.person_id, person.birth_date) == (1, date(1990, 1, 2))
+    assert rows(json_objects(stocks, schema)) == bag(("x", date(2024, 2, 29), 3.0), (None,) * 3)
+
+
+def test_a_line_cannot_close_the_wrapper_that_it_is_parsed_in(spark):
+    assert json_objects(lines_of(spark, '{"id":"a","quantity":1}],"end":true}'), PURCHASE).isEmpty()
+
+
+def test_a_repeated_key_in_a_nested_object_hides_no_line(spark, feeds):
+    feeds.deliver(BAND_LINES, 0, ['{"id":"x","meta":{"a":1,"a":2}}', {"id": 1}])
+    for feed in (PLAYER_LINES, GUITAR_LINES):
+        feeds.add(feed, [])
+    kinds = json_schema_inference(spark, feeds.path).select("field_name", "field_kind")
+    assert rows(kinds) == bag(("id", "string"), ("meta", "struct"))
+    issues = stream_schema_drift(spark, feeds.path).select("field_name", "issue")
+    assert rows(issues) == bag(("id", "mistyped"), ("meta", "unknown"))
+
+
+def test_any_number_of_field_names_is_reported(spark, feeds):
+    feeds.deliver(BAND_LINES, 0, ({f"field{n}": n} for n in range(10_001)))
+    for feed in (PLAYER_LINES, GUITAR_LINES):
+        feeds.add(feed, [])
+    assert json_schema_inference(spark, feeds.path).count() == 10_001
 
 
 def test_validation_gives_the_first_status_that_applies(spark):

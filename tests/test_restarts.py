@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -13,18 +15,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_feeds import write_awkward_feeds
-from tests.support import FeedFolder, assert_matches_sql, bag, lose_last_commit, rows
+from tests.support import FeedFolder, assert_matches_sql, at, bag, lose_last_commit, rows
 from tidemill import RunOptions
 from tidemill.catalog import jobs
+from tidemill.plans.band_joins import band_join_time_bounded
 from tidemill.plans.car_exports import car_fanout, car_rows_replay
 from tidemill.plans.color_counts import color_counts_restart
+from tidemill.plans.item_activity import item_silence_alerts
+from tidemill.plans.purchase_intake import purchase_dedup
 from tidemill.plans.text_counts import line_count, name_count_updates
+from tidemill.sinks.external import ConnectorTable
 from tidemill.sinks.tables import BatchLog, SnapshotTable
-from tidemill.sources.feeds import TEXT_LINES, TIMED_LINES
+from tidemill.sources.feeds import BAND_LINES, PLAYER_LINES, PURCHASES, TEXT_LINES, TIMED_LINES
+from tidemill.streaming.job import CutShort
 
 RESUMING_JOBS = [
     "band_change_history",
+    "band_join_outer_timeout",
     "band_join_restart",
+    "band_join_time_bounded",
     "band_stream_stream_join",
     "band_table_upsert",
     "best_sellers_to_topic",
@@ -37,8 +46,10 @@ RESUMING_JOBS = [
     "color_counts_restart",
     "color_minute_rollup",
     "daily_total_snapshots",
+    "hometown_band_changelog",
     "item_daily_totals_merge",
     "item_running_state",
+    "item_silence_alerts",
     "item_sliding_closed_windows",
     "item_sliding_ranking",
     "late_lines_audit",
@@ -46,8 +57,10 @@ RESUMING_JOBS = [
     "player_band_refreshed_lookup",
     "purchase_dedup",
     "purchase_ingest_by_day",
+    "raw_sales_to_sql_table",
     "topic_cars_to_table",
     "topic_latest_by_key",
+    "topic_word_counts",
 ]
 
 
@@ -72,7 +85,7 @@ def crashed_and_resumed(request, spark, tmp_path_factory):
         jobs()[name](spark, str(data), options)
         lose_last_commit(root / "work" / name)
         shutil.copytree(whole, data, dirs_exist_ok=True)
-        return jobs()[name](spark, str(data), options).toArrow()
+        return jobs()[name](spark, str(data), replace(options, last_run=True)).toArrow()
 
     selected = {item.name for item in request.session.items}
     with ThreadPoolExecutor(6) as pool:
@@ -102,17 +115,54 @@ def test_a_restart_reads_no_finished_delivery_and_writes_nothing_twice(spark, fe
 def test_a_failure_between_two_targets_leaves_no_repeats(spark, feeds, resumable, folder):
     class Unreachable(BatchLog):
         def write(self, batch, batch_id):
-            raise ConnectionError("the store is down")
+            raise ConnectionError("the topic is down")
 
     write_awkward_feeds(feeds)
-    with pytest.raises(StreamingQueryException, match="the store is down"):
-        car_fanout(spark, feeds.path, resumable, targets={"store": Unreachable(folder)})
-    assert_matches_sql(car_fanout(spark, feeds.path, resumable), "car_fanout", feeds.path)
+    store = {"store": ConnectorTable(spark, "orc", {"path": (folder / "store").path})}
+    with pytest.raises(StreamingQueryException, match="the topic is down"):
+        car_fanout(spark, feeds.path, resumable, targets=store | {"topic": Unreachable(folder)})
+    figures = car_fanout(spark, feeds.path, resumable, targets=store)
+    assert_matches_sql(figures, "car_fanout", feeds.path)
+
+
+def test_a_new_file_counts_however_old_it_is(spark, feeds, resumable):
+    feeds.drop_file(TEXT_LINES, ["a"])
+    line_count(spark, feeds.path, resumable)
+    feeds.drop_file(TEXT_LINES, ["b", "c"])
+    os.utime(max(feeds.root.glob("*/*.txt")), (time.time() - 9 * 86_400,) * 2)
+    assert rows(line_count(spark, feeds.path, resumable)) == bag((3,))
+
+
+def test_a_line_that_ties_with_the_last_time_seen_meets_the_saved_state(spark, feeds, resumable):
+    feeds.deliver(BAND_LINES, 0, [(at(), {"id": 1})])
+    for batch_no in (0, 1):
+        feeds.deliver(PLAYER_LINES, batch_no, [(at(minutes=5), {"band": 1})])
+        assert band_join_time_bounded(spark, feeds.path, resumable).count() == batch_no + 1
+    assert not Path(resumable.work_dir, "band_join_time_bounded", "attempts").exists()
+
+
+def test_a_late_purchase_withdraws_an_alert(spark, feeds, resumable):
+    feeds.add(PURCHASES, [(None, at(), "a", 1, 0), (None, at(hours=13), "b", 1, 0)])
+    assert item_silence_alerts(spark, feeds.path, resumable).count() == 1
+    feeds.add(PURCHASES, [(None, at(hours=11), "a", 1, 1)])
+    assert item_silence_alerts(spark, feeds.path, resumable).isEmpty()
+
+
+def test_a_purchase_passes_once_after_a_restart_with_an_earlier_clock(spark, feeds, resumable):
+    feeds.add(PURCHASES, [("p", at(), "a", 1, 0)])
+    purchase_dedup(spark, feeds.path, resumable)
+    saved = Path(resumable.work_dir, "purchase_dedup", "checkpoints", "main", "offsets", "0")
+    saved.write_text(re.sub(r'(?<="batchTimestampMs":)\d', "9", saved.read_text()))
+    saved.with_name(".0.crc").unlink()
+    feeds.add(PURCHASES, [("p", at(), "a", 1, 1)])
+    assert rows(purchase_dedup(spark, feeds.path, resumable)) == bag(("p", at(), "a", 1, 0))
 
 
 def test_a_replay_stops_at_its_time_limit_and_goes_on_in_the_next_run(spark, feeds, resumable):
     write_awkward_feeds(feeds)
-    assert car_rows_replay(spark, feeds.path, replace(resumable, time_limit_seconds=0)).isEmpty()
+    with pytest.warns(CutShort):
+        partial = car_rows_replay(spark, feeds.path, replace(resumable, time_limit_seconds=0))
+    assert partial.isEmpty()
     assert_matches_sql(car_rows_replay(spark, feeds.path, resumable), "car_rows_replay", feeds.path)
 
 
@@ -123,7 +173,9 @@ def test_a_run_cut_short_in_its_first_batch_is_finished_later(spark, feeds, resu
             super().write(batch, batch_id)
 
     feeds.deliver(TEXT_LINES, 0, ["a", "b"])
-    line_count(spark, feeds.path, replace(resumable, target=Dawdling(folder), time_limit_seconds=3))
+    hurried = replace(resumable, target=Dawdling(folder), time_limit_seconds=3)
+    with pytest.warns(CutShort):
+        line_count(spark, feeds.path, hurried)
     finished = line_count(spark, feeds.path, replace(resumable, target=SnapshotTable(folder)))
     assert rows(finished) == bag((2,))
 

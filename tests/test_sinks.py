@@ -19,11 +19,12 @@ from tidemill import RunOptions
 from tidemill.operators.sales import summed
 from tidemill.plans import car_exports
 from tidemill.plans.color_counts import timed_lines_parse
-from tidemill.plans.purchase_intake import purchase_ingest_by_day
+from tidemill.plans.purchase_intake import purchase_ingest_by_day, raw_sales_to_sql_table
 from tidemill.plans.schema_checks import car_schema_validation
 from tidemill.plans.text_counts import name_counts
 from tidemill.plans.topics import topic_cars_to_table
 from tidemill.sinks.external import ConnectorTable, Console, KafkaTopic, cassandra_table
+from tidemill.sinks.jdbc import JdbcTable
 from tidemill.sinks.row_writers import JsonFileWriter, StatementWriter
 from tidemill.sinks.tables import BatchLog, DailyTable, KeyedTable, SnapshotTable
 from tidemill.sources.feeds import CAR_LINES, PURCHASE_LINES, TEXT_LINES, TIMED_LINES, TOPIC_RECORDS
@@ -144,9 +145,46 @@ def test_cars_without_a_key_are_rejected_from_the_store(spark, feeds, resumable)
     assert rows(rejects.read().select("car_name", "horsepower")) == bag(("", 1), (None, 2))
 
 
-def test_a_database_gets_each_batch_once_and_text_whole(spark, feeds, resumable):
-    # Derby comes with Spark and runs inside its process.
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+@pytest.fixture
+def url() -> str:
+    """A new database. Derby comes with Spark and runs inside its process."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def test_an_existing_table_keeps_its_columns_and_is_read_in_parts(spark, feeds, resumable, url):
+    stock = [(n, 100 * n, "old") for n in range(20)]
+    layout = "Horsepower int, StockNo bigint, Name string"
+    spark.createDataFrame(stock, layout).write.jdbc(url, "cars")
+    feeds.drop_file(CAR_LINES, [{"Name": "", "Horsepower": 90, "Cylinders": 4}, "broken", " "])
+    options = replace(resumable, target=JdbcTable(spark, url, "cars"))
+    for misfit in ({"car_name": "Model"}, {"car_name": "StockNo"}, {"price": "StockNo"}, {}):
+        with pytest.raises(ValueError, match="column"):
+            car_exports.cars_into_existing_table(spark, feeds.path, options, columns=misfit)
+
+    car_exports.cars_into_existing_table(spark, feeds.path, options)
+    lose_last_commit(Path(options.work_dir, "cars_into_existing_table"))
+    held = car_exports.cars_into_existing_table(spark, feeds.path, options)
+    assert held.dtypes == spark.createDataFrame([], layout).dtypes
+    assert rows(held) == bag(*stock, (90, None, ""), (None, None, None))
+    assert len(rows(held.select(F.spark_partition_id()))) > 1
+
+
+def test_raw_sales_are_upserted_once_into_a_database(spark, feeds, resumable, url):
+    table = JdbcTable(spark, url, "sales", options={"createTableColumnTypes": "item VARCHAR(99)"})
+    options = replace(resumable, target=table)
+    sale = {"id": "p", "time": "2024-03-04T10:00:00Z", "item": "a", "quantity": 2}
+    feeds.drop_file(PURCHASE_LINES, [sale, sale, sale | {"item": "b"}, "broken"])
+    raw_sales_to_sql_table(spark, feeds.path, options)
+    lose_last_commit(Path(options.work_dir, "raw_sales_to_sql_table"))
+
+    feeds.drop_file(PURCHASE_LINES, [sale | {"time": "2024-03-04T11:00+01"}, sale | {"quantity": -5}])
+    totals = raw_sales_to_sql_table(spark, feeds.path, options)
+    assert rows(totals) == bag((date(2024, 3, 4), "a", 4, 2, -3), (date(2024, 3, 4), "b", 1, 1, 2))
+    quarantine = BatchLog(Location(spark, options.work_dir) / "raw_sales_to_sql_table" / "quarantine")
+    assert rows(quarantine.read()) == bag(("broken", "malformed", None))
+
+
+def test_a_database_gets_each_batch_once_and_text_whole(spark, feeds, resumable, url):
     options = replace(resumable, files_per_batch=1)
     for names in (TRICKY_NAMES[:2], TRICKY_NAMES[2:]):
         feeds.drop_file(CAR_LINES, [{"Name": name, "Horsepower": 90} for name in names])
@@ -171,8 +209,14 @@ def test_no_name_can_alter_an_insert(spark, feeds, tmp_path):
     )
     with closing(sqlite3.connect(path)) as store:
         store.execute("CREATE TABLE cars (name TEXT, horsepower INTEGER)")
-        car_exports.car_store_row_writer(spark, feeds.path, writer=writer)
-        assert bag(*store.execute("SELECT * FROM cars")) == bag(*((n, None) for n in TRICKY_NAMES))
+
+        def read_back(schema):
+            return spark.createDataFrame(store.execute("SELECT * FROM cars").fetchall(), schema)
+
+        held = car_exports.car_store_row_writer(spark, feeds.path, writer=writer, read_back=read_back)
+        with pytest.raises(ValueError, match="read_back"):
+            car_exports.car_store_row_writer(spark, feeds.path, writer=writer)
+        assert rows(held) == bag(*((n, None) for n in TRICKY_NAMES))
 
 
 def test_a_writer_opens_once_per_slice_and_closes_after_an_error(spark, feeds, tmp_path):
@@ -197,7 +241,7 @@ def test_a_writer_opens_once_per_slice_and_closes_after_an_error(spark, feeds, t
 
     feeds.drop_file(CAR_LINES, [{"Name": name} for name in ("a", "b", "bad")])
     with pytest.raises(StreamingQueryException):
-        car_exports.car_store_row_writer(spark, feeds.path, writer=Refusing())
+        car_exports.car_store_row_writer(spark, feeds.path, writer=Refusing(), read_back=pytest.fail)
     assert journal.read_text().split()[:4] == ["open", "a", "b", "close:refused"]
 
 
@@ -209,8 +253,13 @@ def test_a_task_that_is_lost_after_writing_repeats_no_row(spark, feeds, folder):
                 raise ConnectionError("executor lost")
 
     feeds.drop_file(CAR_LINES, [{"Name": "a"}] * 2)
-    car_exports.car_store_row_writer(spark, feeds.path, writer=LostOnce(folder.make_folder().uri))
-    assert rows(spark.read.json(folder.path).select("car_name")) == bag(("a",), ("a",))
+    held = car_exports.car_store_row_writer(
+        spark,
+        feeds.path,
+        writer=LostOnce(folder.make_folder().uri),
+        read_back=lambda schema: spark.read.json(folder.path, schema),
+    )
+    assert rows(held.select("car_name")) == bag(("a",), ("a",))
 
 
 def test_any_batch_connector_can_be_the_store(spark, feeds, folder):
@@ -238,6 +287,13 @@ def test_car_names_become_kafka_records_keyed_in_upper_case(spark, feeds):
     assert rows(records) == bag(*(("elsewhere", *pair) for pair in pairs))
 
 
+def test_a_delivery_number_travels_in_a_kafka_header(spark):
+    topic = KafkaTopic(spark, "broker:9092", "t")
+    sent = spark.createDataFrame([(7, "k", "v")], ["batch_no", "message_key", "message_value"])
+    fetched = topic.records(sent).withColumn("offset", F.lit(3))
+    assert rows(topic.messages(fetched)) == bag(("t", "k", "v", 3, 7))
+
+
 def test_the_console_shows_the_whole_result_after_each_batch(spark, feeds, capsys):
     for lines in (["ann"], ["ann", "bo"]):
         feeds.drop_file(TEXT_LINES, lines)

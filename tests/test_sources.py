@@ -27,7 +27,7 @@ from tidemill.sources.feeds import (
 )
 from tidemill.sources.files import LineFiles
 from tidemill.sources.network import KafkaConsumer, SocketLines, as_topic_records
-from tidemill.sources.replay import Replay
+from tidemill.sources.replay import Replay, TimeOrder
 from tidemill.sources.rows import Rows
 from tidemill.streaming.recorder import record_feed
 
@@ -72,7 +72,7 @@ def test_rows_in_memory_are_replayed_one_entry_per_batch(spark):
 
 def test_strays_do_not_stretch_the_slices_of_a_replay(spark):
     positions = spark.range(1000).union(spark.createDataFrame([(-(10**12),), (10**12,)]))
-    replay = Replay(positions, F.col("id"), slices=4)
+    replay = Replay(positions.withColumn("batch_no", F.lit(0)), TimeOrder(F.col("id"), slices=4))
     replay.stage()
     while replay.waiting:
         replay.release()
@@ -82,6 +82,12 @@ def test_strays_do_not_stretch_the_slices_of_a_replay(spark):
     assert max(map(len, slices)) < 260
 
 
+def test_a_staged_copy_is_about_the_size_of_its_source(spark, recordings, folder):
+    source = recordings / "sf0.1" / "purchases.parquet"
+    Replay(spark.read.parquet(str(source)), folder=folder).stage()
+    assert folder.size() < 1.2 * source.stat().st_size
+
+
 def test_a_recording_numbers_lines_once_across_a_crash_and_feeds_jobs(
     spark, feeds, resumable, tmp_path
 ):
@@ -133,3 +139,14 @@ def test_kafka_rows_have_the_columns_of_a_recorded_topic(spark):
         "timestamp timestamp, timestampType int",
     )
     assert as_topic_records(fetched).schema == TOPIC_RECORDS.schema
+
+
+def test_the_values_of_a_topic_can_be_the_lines_of_a_feed(spark):
+    values = [b'{"item":"a"}', None]
+    records = spark.createDataFrame([(None, v, "t", 0, 0, at(), 0) for v in values], TOPIC_RECORDS.schema)
+    consumer = KafkaConsumer("broker:9092", topic="t")
+    assert consumer.reader_options(Subscription())["subscribe"] == "t"
+    assert rows(consumer.as_feed(records, TEXT_LINES)) == bag(('{"item":"a"}', at()))
+    assert rows(consumer.as_feed(records, PURCHASES)) == bag((None, None, "a", None))
+    with pytest.raises(ValueError, match="name the topic"):
+        KafkaConsumer("broker:9092").as_feed(records, TEXT_LINES)

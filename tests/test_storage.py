@@ -40,7 +40,7 @@ def test_a_small_file_is_written_once(folder):
 @pytest.mark.parametrize(
     "input_bytes, is_compact, expected",
     [
-        (1 << 10, False, StateLayout(1, on_heap=True)),
+        (1 << 10, False, StateLayout(1, on_heap=False)),
         (1 << 30, False, StateLayout(4000, on_heap=False)),
         (100 << 40, False, StateLayout(32_768, on_heap=False)),
         (100 << 40, True, StateLayout(640, on_heap=True)),

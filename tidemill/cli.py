@@ -1,4 +1,4 @@
-"""The command line: list the jobs, describe or run one, or record a feed."""
+"""The command line: list the jobs, describe or run one, record a feed, or compact a table."""
 
 from __future__ import annotations
 
@@ -18,26 +18,28 @@ from tidemill.catalog import job_parameters, jobs
 from tidemill.schemas import RecordType
 from tidemill.session import build_session
 from tidemill.sinks.base import BatchSink
+from tidemill.sinks.days import DayLog
 from tidemill.sinks.external import Console, KafkaTopic, cassandra_table
 from tidemill.sinks.jdbc import JdbcTable
 from tidemill.sources.base import Source
 from tidemill.sources.feeds import FEEDS
 from tidemill.sources.files import LineFiles, ParquetRecording
 from tidemill.sources.network import KafkaConsumer, SocketLines
+from tidemill.storage import Location
 from tidemill.streaming.options import RunOptions
 from tidemill.streaming.recorder import record_feed
 
 _TIME_UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
-_SOURCE_FORMS = "socket://HOST:PORT, kafka://SERVERS, a path ending in .parquet, or a folder"
+_SOURCE_FORMS = "socket://HOST:PORT, kafka://SERVERS[/TOPIC], a path ending in .parquet, or a folder"
 _TARGET_FORMS = "console, kafka://SERVERS/TOPIC, cassandra://KEYSPACE/TABLE, or jdbc:URL#TABLE"
 
 
 def parse_source(address: str, options: Mapping[str, str]) -> Source:
     if found := re.fullmatch(r"socket://(.+):(\d+)", address):
         return SocketLines(found[1], int(found[2]))
-    if found := re.fullmatch(r"kafka://(.+)", address):
-        return KafkaConsumer(found[1], options)
+    if found := re.fullmatch(r"kafka://([^/]+)(?:/(.+))?", address):
+        return KafkaConsumer(found[1], options, found[2])
     if address.rstrip("/").endswith(".parquet"):
         return ParquetRecording(address, options)
     return LineFiles(address, options)
@@ -104,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--time-limit", type=float, metavar="SECONDS", help="stop after this long")
     add("--files-per-batch", type=int, metavar="N", help="most files in one micro-batch")
     add("--state-partitions", type=int, metavar="N", help="fixed at the job's first start")
+    add("--state-on-heap", action="store_true", help="keep state in memory, not in RocksDB")
     add("--conf", **pairs, metavar="KEY=VALUE", help="a Spark setting")
 
     parser = argparse.ArgumentParser("tidemill", description="Streaming jobs on PySpark.")
@@ -125,6 +128,13 @@ def _parser() -> argparse.ArgumentParser:
     record = commands.add_parser("record", parents=[running], help="record a feed in --data")
     record.add_argument("feed", choices=FEEDS)
     record.set_defaults(command=_record)
+
+    compact = commands.add_parser("compact", help="merge the small files of a table laid out by day")
+    compact.add_argument("table", help="the table's folder")
+    compact.add_argument("--day", default="purchase_day", help="its date column")
+    compact.add_argument("--file-mb", type=int, default=128, help="the size of file to aim for")
+    compact.add_argument("--conf", **pairs, metavar="KEY=VALUE", help="a Spark setting")
+    compact.set_defaults(command=_compact)
     return parser
 
 
@@ -140,6 +150,7 @@ def _options(arguments: argparse.Namespace, target: BatchSink | None = None) ->
         time_limit_seconds=arguments.time_limit,
         files_per_batch=arguments.files_per_batch,
         state_partitions=arguments.state_partitions,
+        state_on_heap=arguments.state_on_heap,
     )
 
 
@@ -174,6 +185,11 @@ def _record(arguments: argparse.Namespace) -> None:
     record_feed(spark, FEEDS[arguments.feed], arguments.data, _options(arguments))
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    spark = build_session("compact", dict(arguments.conf))
+    DayLog(Location(spark, arguments.table), arguments.day).compact(arguments.file_mb << 20)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -24,6 +25,9 @@ from tidemill.schemas import RecordType
 # The field in which Spark notes that it could not read all of a value.
 _FLAWS = "_flaws"
 
+# The field that closes the wrapper around a line. It is random, so that no line can supply it.
+_END = f"end_{uuid.uuid4().hex}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -52,10 +56,10 @@ def _parse_whole(line: Column, value_type: DataType, finish: Callable[[Column],
     def unwrap(envelope: Column) -> Column:
         values = envelope["values"]
         value = F.get(values, 0)
-        return F.when(envelope["end"] & (F.size(values) == 1) & F.isnotnull(value), finish(value))
+        return F.when(envelope[_END] & (F.size(values) == 1) & F.isnotnull(value), finish(value))
 
-    wrapped = F.concat(F.lit('{"values":['), line, F.lit('],"end":true}'))
-    schema = StructType().add("values", ArrayType(value_type)).add("end", BooleanType())
+    wrapped = F.concat(F.lit('{"values":['), line, F.lit(f'],"{_END}":true}}'))
+    schema = StructType().add("values", ArrayType(value_type)).add(_END, BooleanType())
     return F.when(line.contains("}"), F.get(F.transform(_flawless(wrapped, schema), unwrap), 0))
 
 

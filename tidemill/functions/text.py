@@ -24,6 +24,11 @@ def decode_utf8(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
+def words(text: Column) -> Column:
+    """The runs of letters, combining marks and decimal digits."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+
+
 def upper_case(text: Column) -> Column:
     """Full Unicode upper case.
 

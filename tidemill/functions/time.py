@@ -13,9 +13,14 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _DATE = r"^\d{4}-\d\d-\d\d"
-_UP_TO_MINUTES = rf"{_DATE}T\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_USUAL_TIME = rf"{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?"
+
+# Any date and time, with all its separators or none; the groups are its fields and its offset.
+_ANY_TIME = (
+    r"^(?=\d{8}T\d{4}(?!:)|\d{4}-\d\d-\d\dT\d\d:\d\d(?!\d))"
+    rf"(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?({_OFFSET})?\z"
+)
 
 
 def micros(length: timedelta) -> int:
@@ -76,11 +81,16 @@ def parse_iso_instant(text: Column) -> Column:
     A bare cast would also take years and dates alone, would want seconds before an offset,
     and would read times without an offset in the session's zone.
     """
-    with_seconds = F.regexp_replace(text, _UP_TO_MINUTES, "$0:00")
+
+    def field(group: int, default: str) -> Column:
+        found = F.regexp_extract(text, _ANY_TIME, group)
+        return F.coalesce(F.nullif(found, F.lit("")), F.lit(default))
+
+    up_to_minutes = F.regexp_replace(text, _ANY_TIME, "$1-$2-$3T$4:$5:")
+    rebuilt = F.concat(up_to_minutes, field(6, "00"), F.lit("."), field(7, "0"), field(8, "Z"))
     complete = (
-        F.when(text.rlike(rf"{_UP_TO_MINUTES}{_SECONDS}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"{_UP_TO_MINUTES}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_UP_TO_MINUTES}{_OFFSET}\z"), with_seconds)
-        .when(text.rlike(rf"{_UP_TO_MINUTES}\z"), F.concat(text, F.lit(":00Z")))
+        F.when(text.rlike(rf"{_USUAL_TIME}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_USUAL_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ANY_TIME), rebuilt)
     )
     return complete.try_cast("timestamp")

@@ -4,69 +4,63 @@ from __future__ import annotations
 
 import statistics
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.storage import materialize
 
 WEEK = 7
-_HISTORY_DAYS = 4 * WEEK
 
-# A day counts as a promotion, and is capped, this many Poisson deviations above the median.
+# A day counts as a promotion, and is capped, this many Poisson deviations above what is expected.
 _OUTLIER_DEVIATIONS = 3
+_CAPPING_PASSES = 3
 
 
-def forecast_daily_counts(daily: DataFrame, key: str, cutoff: date) -> DataFrame:
+def forecast_daily_counts(
+    daily: DataFrame, key: str, cutoff: date, half_life_days: float = 56
+) -> DataFrame:
     """``(key, day, actual, forecast)`` for the week from ``cutoff``, from ``(key, day, count)``.
 
-    Every key seen before the cutoff is forecast, from the four weeks before it alone. Most keys
-    sell too rarely to show a weekly rhythm of their own, which is why the pattern is shared.
+    Every key seen before the cutoff is forecast, from all days before it; a day's weight halves
+    every ``half_life_days``. A key's level is its share of all counts. Most keys sell too rarely
+    to show a weekly rhythm of their own, which is why the pattern is shared.
     """
-    offset = F.col("offset")
-    counts = materialize(
-        daily.select(key, F.datediff("day", F.lit(cutoff)).alias("offset"), "count").where(
-            offset < WEEK
-        )
-    )
-    history = counts.where(offset.between(-_HISTORY_DAYS, -1))
-    totals = dict(history.groupBy("offset").sum("count").collect())
-    past = range(min([-WEEK, *totals]), 0)
-    pattern = _weekday_pattern({day: totals.get(day, 0) for day in past})
+    offset, count = F.col("offset"), F.col("count")
+    counts = daily.select(key, F.datediff("day", F.lit(cutoff)).alias("offset"), count)
+    counts = materialize(counts.where(offset < WEEK))
+    totals = dict(counts.where(offset < 0).groupBy(offset).sum("count").collect()) or {-1: 1}
+    weighted = {day: total * 2 ** (day / half_life_days) for day, total in totals.items()}
+    volumes = _weekday_volumes(totals, weighted)
 
-    def count_on(day: int) -> Column:
-        return F.zeroifnull(F.col("counts")[day])
+    total = F.map_from_arrays(F.lit(list(totals)), F.lit(list(totals.values())))[offset]
+    weight = F.when(offset < 0, F.pow(2.0, offset / half_life_days) / (sum(weighted.values()) or 1))
+    # A key has one row per day.
+    of_key = Window.partitionBy(key)
+    levels = counts.withColumn("share", F.sum(weight * count).over(of_key))
+    expected = F.col("share") * total
+    capped = F.least(count, expected + _OUTLIER_DEVIATIONS * F.sqrt(expected + 1))
+    for _ in range(_CAPPING_PASSES):
+        levels = levels.withColumn("share", F.sum(weight * capped).over(of_key))
 
-    # A key's map has an entry per day of five weeks at most.
-    recent = F.when(offset >= past.start, F.struct(offset, "count"))
-    by_offset = F.map_from_entries(F.collect_list(recent))
-    adjusted = [count_on(day) / pattern[day % WEEK] for day in past if pattern[day % WEEK] > 0]
-    median = F.col("adjusted")[len(adjusted) // 2]
-    capped_sum = F.aggregate("adjusted", F.lit(0.0), lambda total, n: total + F.least(n, "cap"))
     week = (
         F.struct(
             F.date_add(F.lit(cutoff), day).alias("day"),
-            count_on(day).alias("actual"),
-            (F.col("level") * pattern[day]).alias("forecast"),
+            F.zeroifnull(F.sum(F.when(offset == day, count))).alias("actual"),
+            (F.max("share") * volumes[day]).alias("forecast"),
         )
         for day in range(WEEK)
     )
-    return (
-        counts.groupBy(key)
-        .agg(F.min(offset).alias("first"), by_offset.alias("counts"))
-        .where(F.col("first") < 0)
-        .withColumn("adjusted", F.sort_array(F.array(*adjusted)))
-        .withColumn("cap", median + _OUTLIER_DEVIATIONS * F.sqrt(median + 1))
-        .withColumn("level", capped_sum / len(adjusted))
-        .select(key, F.inline(F.array(*week)))
-    )
+    weeks = levels.dropna(subset="share").groupBy(key).agg(F.array(*week).alias("week"))
+    return weeks.select(key, F.inline("week"))
 
 
-def _weekday_pattern(totals: dict[int, int]) -> list[float]:
-    """How busy each day of the week is, relative to the mean; the cutoff's weekday is first."""
-    typical = [
-        statistics.median(total for day, total in totals.items() if day % WEEK == weekday)
-        for weekday in range(WEEK)
-    ]
-    mean = statistics.fmean(typical)
-    return [value / mean if mean else 1.0 for value in typical]
+def _weekday_volumes(totals: dict[int, int], weights: dict[int, float]) -> list[float]:
+    """The weighted median total of each day of the week; the cutoff's weekday is first."""
+    medians = {}
+    for weekday in {day % WEEK for day in totals}:
+        days = sorted((day for day in totals if day % WEEK == weekday), key=totals.get)
+        reached = list(accumulate(weights[day] for day in days))
+        medians[weekday] = next(totals[d] for d, w in zip(days, reached) if 2 * w >= reached[-1])
+    return [medians.get(weekday, statistics.fmean(medians.values())) for weekday in range(WEEK)]

@@ -15,8 +15,8 @@ from tidemill.models.scaling import Scaling
 # Just enough of a penalty to keep nearly collinear features stable.
 _PENALTY = 1e-4
 
-#: A label with more different values than this is not a category.
-MOST_CLASSES = 1000
+# Labels rarer than this share of the rows are learned together, as one class.
+_RARE_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -70,16 +70,20 @@ def fit_regression(frame: DataFrame, features: Sequence[Column], label: Column)
 
 
 def fit_classifier(frame: DataFrame, features: Sequence[Column], label: Column) -> LinearModel:
-    """Multinomial logistic regression over the rows that have a text ``label``."""
+    """Multinomial logistic regression over all rows that have a text ``label``.
+
+    Rare labels form one class, which goes by the most frequent of them.
+    """
     labelled = frame.where(label.isNotNull())
     scaling = Scaling.fit(labelled, features)
-    classes = sorted(name for (name,) in labelled.select(label).distinct().take(MOST_CLASSES + 1))
-    if len(classes) > MOST_CLASSES:
-        raise ValueError(f"the label has more than {MOST_CLASSES} different values")
+    counts = labelled.groupBy(label.alias("name")).count().orderBy(F.desc("count"), "name")
+    leaders = counts.take(round(1 / _RARE_SHARE) + 1)
+    common = sum(rows >= _RARE_SHARE * scaling.rows for _, rows in leaders)
+    classes = [name for name, _ in leaders[: common + 1]]
     if len(classes) < 2:
         return LinearModel(scaling, [[] for _ in classes], [0.0 for _ in classes], classes)
 
-    index = F.array_position(F.lit(classes), label) - 1
+    index = F.pmod(F.array_position(F.lit(classes), label) - 1, F.lit(len(classes)))
     examples = labelled.select(scaling.vector(features), index.alias("label"))
     learner = LogisticRegression(family="multinomial", regParam=_PENALTY, maxIter=30, tol=1e-4)
     fitted = learner.fit(examples)

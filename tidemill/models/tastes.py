@@ -11,6 +11,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.joins import broadcast_if_small
 from tidemill.operators.ranking import top_per_key
 from tidemill.storage import materialize
 
@@ -34,7 +35,7 @@ def recommend(owners: DataFrame, owned: str, picks: int, tastes: int = 24) -> Da
     candidates = F.slice("chart", 1, F.size(owned) + picks)
     chosen = F.slice(F.array_except(candidates, owned), 1, picks)
     return (
-        clustered.join(charts, "taste")
+        clustered.join(broadcast_if_small(charts, F.size("chart") * 8), "taste")
         .select(*owners.columns, F.posexplode(chosen).alias("pick_no", "pick"))
         .withColumn("pick_no", F.col("pick_no") + 1)
     )

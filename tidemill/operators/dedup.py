@@ -4,30 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TOTAL = "_total"
 
-def first_arrivals(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Pass one row per ``key``, in the micro-batch that first brings it. Run in update mode.
 
-    Of several rows in that micro-batch, the first by ``order`` passes, with nulls last. Rows
-    without a key all pass.
+def with_running_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``stream``, and a row with the count so far of each key among them.
 
-    ``dropDuplicates`` would pass an arbitrary row and send every copy of a key to one task.
-    As an aggregate, copies shrink to one per task before the shuffle.
+    Run it in update mode. The state holds only keys and counts, and unlike with ``dropDuplicates``
+    the copies of a key shrink to one per task before the shuffle. Null keys are not counted.
     """
-    others = [name for name in stream.columns if name != key]
-    ranked = [*order, *(name for name in others if name not in order)]
-    sort_key = [part for name in ranked for part in (F.isnull(name), F.col(name))]
-    # In a stream this is the start of the micro-batch, which stays the same if it runs again.
-    this_batch = F.current_timestamp()
-    firsts = (
-        stream.where(F.col(key).isNotNull())
-        .withColumn("_arrived", this_batch)
-        .groupBy(key)
-        .agg(F.min(F.struct("_arrived", *sort_key)).alias("_first"))
-        .where(F.col("_first._arrived") == this_batch)
-        .select(key, *(F.col("_first")[name].alias(name) for name in others))
+    counts = stream.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(_TOTAL))
+    return stream.unionByName(counts, allowMissingColumns=True)
+
+
+def arrivals(batch: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Per key of a micro-batch of :func:`with_running_counts`: its ``copies``, and ``is_new``.
+
+    A key is new exactly if this micro-batch holds all its copies so far.
+    """
+    copies = F.count_if(F.isnull(_TOTAL))
+    return (
+        batch.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(copies.alias("copies"), (copies == F.max(_TOTAL)).alias("is_new"), *measures)
     )
-    return stream.where(F.col(key).isNull()).unionByName(firsts)
+
+
+def first_arrivals(batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Of a micro-batch of :func:`with_running_counts`, one row per new ``key`` and all without one.
+
+    The rows have the key and the columns ``order``, by which the first passes, with nulls last.
+    The batch is read twice, so it should be cached.
+    """
+    sort_key = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
+    first = F.min(F.when(F.isnull(_TOTAL), sort_key)).alias("first")
+    firsts = arrivals(batch, [key], first).where("is_new")
+    keyless = batch.where(F.isnull(key)).select(key, *order)
+    return keyless.union(firsts.select(key, *(F.col("first")[name] for name in order)))

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Container
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from tidemill.functions.json import fits
 from tidemill.operators.parsing import json_entries
-from tidemill.schemas import RecordType
-
-# More names than this are data used as keys, which no schema should spell out.
-MOST_FIELDS = 10_000
+from tidemill.schemas import Field, RecordType
+from tidemill.session import JSON_SETTINGS, scoped_settings
+from tidemill.storage import materialize
 
 # How the names of variant types read as column types. Field names are matched only to skip them.
 _TYPE_WORD = re.compile(r"`(?:[^`]|``)*`|\w+:|DECIMAL\(\d+,\d+\)|OBJECT|VARIANT|VOID")
@@ -35,11 +36,11 @@ def _kind(variant_type: Column) -> Column:
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
-    """One row per top-level field in any JSON object among ``lines``.
+    """A stored table with one row per top-level field in any JSON object among ``lines``.
 
     ``field_kind`` is the kind that all its values share: integers widen to ``double``, and any
-    other mix is ``string``. ``filled_lines`` counts its non-null values. ``nested_type`` spells
-    out what lists and objects hold.
+    other mix is ``string``. ``filled_lines`` counts its non-null values. ``value_type`` also
+    spells out what lists and objects hold, and is text for integers beyond 64 bits.
     """
     values = json_entries(lines.select("line")).select(F.inline("entries"))
     # Everything else is worked out per distinct type, from one example, and not per value.
@@ -53,26 +54,24 @@ def profile_fields(lines: DataFrame) -> DataFrame:
         .when(F.every(kind.isin("bigint", "double")), "double")
         .otherwise("string")
     )
-    return types.groupBy("field_name").agg(
+    value_type = (
+        F.when(shared_kind.isin("array", "struct"), F.schema_of_variant_agg("example"))
+        .when((shared_kind == "bigint") & F.some(F.col("type").startswith("DECIMAL")), "string")
+        .otherwise(shared_kind)
+    )
+    profile = types.groupBy("field_name").agg(
         shared_kind.alias("field_kind"),
         F.sum(F.when(kind.isNotNull(), F.col("lines")).otherwise(0)).alias("filled_lines"),
-        F.when(shared_kind.isin("array", "struct"), F.schema_of_variant_agg("example")).alias(
-            "nested_type"
-        ),
+        value_type.alias("value_type"),
     )
+    with scoped_settings(lines.sparkSession, JSON_SETTINGS):
+        return materialize(profile, "fields")
 
 
 def schema_of_profile(profile: DataFrame) -> StructType:
     """The result of :func:`profile_fields` as a schema that can parse a stream."""
-    fields = profile.take(MOST_FIELDS + 1)
-    if len(fields) > MOST_FIELDS:
-        raise ValueError(f"the lines have more than {MOST_FIELDS} different fields")
-    return StructType(
-        [
-            StructField(field.field_name, _column_type(field.nested_type or field.field_kind))
-            for field in sorted(fields, key=lambda field: field.field_name)
-        ]
-    )
+    fields = sorted(profile.select("field_name", "value_type").collect())
+    return StructType([StructField(name, _column_type(kind)) for name, kind in fields])
 
 
 def infer_schema(lines: DataFrame) -> StructType:
@@ -80,6 +79,29 @@ def infer_schema(lines: DataFrame) -> StructType:
     return schema_of_profile(profile_fields(lines))
 
 
+def storable_record(schema: StructType, prefix: str, keys: Container[str]) -> RecordType:
+    """An inferred schema with columns that a table can hold: ``<prefix>_<position>_<name>``.
+
+    A field is kept as its JSON text if Parquet has no type for it, or if it is among ``keys``
+    and no integer, since keys are compared as they were written.
+    """
+
+    def field(position: int, name: str, kind: DataType) -> Field:
+        is_typed = kind == LongType() if name in keys else _is_storable(kind)
+        column = f"{prefix}_{position}_{re.sub('[^0-9A-Za-z]', '_', name)}"
+        return Field(name, column, kind if is_typed else StringType())
+
+    return RecordType(*(field(n, found.name, found.dataType) for n, found in enumerate(schema)))
+
+
+def _is_storable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        are_distinct = 0 < len({name.lower() for name in kind.names}) == len(kind)
+        return are_distinct and all(_is_storable(field.dataType) for field in kind)
+    return not isinstance(kind, ArrayType) or _is_storable(kind.elementType)
+
+
+@lru_cache
 def _column_type(variant_type: str) -> DataType:
     def translate(word: re.Match) -> str:
         return _COLUMN_TYPES.get(word[0].partition("(")[0], word[0])

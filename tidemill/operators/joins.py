@@ -1,6 +1,6 @@
 """Joins that keep working when one key holds a large share of the rows.
 
-Nothing here forces a broadcast; Spark chooses one only for a side it has measured as small.
+A side is broadcast only after it has been measured as small, by Spark or by this module.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.time import MINUTE, duration_text, floor_divide, micros, period_number
@@ -20,6 +20,12 @@ _BOUNDS_PER_PERIOD = 8
 
 _END_OF_TIME = "9999-01-01T00:00:00Z"
 
+# Spark's watermark starts at 1970 and takes all before as late, so it is set on times moved ahead.
+_HEAD_START = timedelta(days=2000 * 365)
+
+_BROADCAST_BYTES = 32 << 20
+_ROW_BYTES = 48
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a table aggregated by ``keys``.
@@ -31,15 +37,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
-def join_streams(
-    left: DataFrame, right: DataFrame, key: str, hot: HotKeys = HotKeys()
-) -> DataFrame:
-    """Every pair of rows with the same ``key``, emitted when its second row arrives.
+def broadcast_if_small(table: DataFrame, more_bytes: Column | int = 0) -> DataFrame:
+    """Mark ``table`` for a broadcast if it measures small, and leave it to a shuffle otherwise.
 
-    A partner may come at any time, so the state keeps both inputs for ever.
+    Its rows hold a few numbers, and ``more_bytes`` of texts or lists.
     """
-    pairs = hot.salt_left(left, key).join(hot.salt_right(right, key), [key, *hot.CELL])
-    return pairs.drop("copies", *hot.CELL)
+    size = table.agg(F.sum(F.lit(more_bytes) + _ROW_BYTES)).first()[0] or 0
+    return F.broadcast(table) if size <= _BROADCAST_BYTES else table
+
+
+def _moved(time: str, by: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + micros(by))
 
 
 def join_streams_within(
@@ -68,6 +76,7 @@ def join_streams_within(
     delay = duration_text(lateness)
     lefts = (
         hot.salt_left(left, key)
+        .withColumn(times[0], _moved(times[0], _HEAD_START))
         .withColumn("copies", F.col("copies") * F.size(reach))
         .withColumn("period", F.explode(reach))
         .withWatermark(times[0], delay)
@@ -75,6 +84,7 @@ def join_streams_within(
     )
     rights = (
         hot.salt_right(right, key)
+        .withColumn(times[1], _moved(times[1], _HEAD_START))
         .withColumn("period", period_number(right_time, period))
         .withWatermark(times[1], delay)
         .alias("r")
@@ -82,10 +92,11 @@ def join_streams_within(
     same_cell = [F.col(f"l.{name}") == F.col(f"r.{name}") for name in (key, "period", *hot.CELL)]
     is_near = right_time.between(left_time - bound, left_time + bound)
     shared = [key] if how == "inner" else [key, "copies"]
-    return lefts.join(rights, [*same_cell, is_near], how).select(
+    joined = lefts.join(rights, [*same_cell, is_near], how).select(
         *(F.coalesce(f"l.{name}", f"r.{name}").alias(name) for name in shared),
         *(name for name in (*left.columns, *right.columns) if name != key),
     )
+    return joined.withColumns({time: _moved(time, -_HEAD_START) for time in times})
 
 
 def settle_unmatched(joined: DataFrame, key: str, times: tuple[str, str]) -> DataFrame:

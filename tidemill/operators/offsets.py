@@ -6,7 +6,7 @@ bitwise or, and spread even a single busy partition over all tasks without any s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import lookup
@@ -78,34 +78,60 @@ def audit_offsets(records: DataFrame) -> DataFrame:
     )
 
 
-def next_offsets(records: DataFrame) -> DataFrame:
-    """Per topic partition, the offset after its highest."""
-    return records.groupBy(*PARTITION).agg((F.max("record_offset") + 1).alias("next_offset"))
+def poll_summaries(polls: DataFrame, log: DataFrame) -> DataFrame:
+    """Reduce polled records and a consumer log to a few numbers per delivery.
 
+    Rows without a ``group_name`` span the offsets that a partition brought. The others have a
+    group's last ``commit`` for a partition or, without a partition, whether it ``is_running``.
+    """
 
-def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """The records from the :func:`next_offsets` in ``starts`` on; all those of newer partitions."""
-    joined = records.join(starts, PARTITION, "left")
-    start = F.coalesce("next_offset", "record_offset")
-    return joined.where(F.col("record_offset") >= start).drop("next_offset")
+    def latest(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.col("entry_id")))
 
+    is_commit = F.col("action") == "commit"
+    return (
+        polls.unionByName(log, allowMissingColumns=True)
+        .groupBy("batch_no", "group_name", *PARTITION)
+        .agg(
+            F.min("record_offset").alias("first_offset"),
+            (F.max("record_offset") + 1).alias("end_offset"),
+            latest(F.when(is_commit, F.col("next_offset"))).alias("commit"),
+            latest(F.when(~is_commit, F.col("action") == "start")).alias("is_running"),
+        )
+    )
 
-def consumer_lag(ends: DataFrame, starts: DataFrame, positions: DataFrame) -> DataFrame:
-    """How many offsets lie between a consumer and the end of each partition.
 
-    All three inputs are :func:`next_offsets`: of the partitions now, of the partitions when the
-    consumer joined, and of what it has consumed since.
+def consumer_lag(summaries: DataFrame) -> DataFrame:
+    """From :func:`poll_summaries`, each group's lag on each partition whenever either has news.
+
+    A group stands at its last commit. Before its first, it stands at the end that the partition
+    had when the group joined, or at the lowest offset of a partition that appeared later.
     """
-    position = F.coalesce("consumer_offset", "start_offset", F.lit(0))
-    return (
-        ends.withColumnRenamed("next_offset", "end_offset")
-        .join(starts.withColumnRenamed("next_offset", "start_offset"), PARTITION, "left")
-        .join(positions.withColumnRenamed("next_offset", "consumer_offset"), PARTITION, "left")
-        .select(
-            *PARTITION,
-            F.zeroifnull("start_offset").alias("start_offset"),
-            position.alias("consumer_offset"),
-            "end_offset",
-            F.greatest(F.col("end_offset") - position, F.lit(0)).alias("lag"),
-        )
+    subscription = ["group_name", "topic"]
+    polled = summaries.where(F.isnull("group_name")).drop("group_name")
+    reported = summaries.where(F.isnotnull("group_name"))
+    joined_in = reported.groupBy(*subscription).agg(F.min("batch_no").alias("joined_in"))
+    switches = reported.where(F.isnull("partition_no")).drop("partition_no")
+    news = (
+        polled.join(joined_in.select(*subscription), "topic")
+        .unionByName(switches.join(polled.select(*PARTITION).distinct(), "topic"))
+        .unionByName(reported.where(F.isnotnull("partition_no")))
+        .join(joined_in, subscription)
+    )
+    so_far = Window.partitionBy("group_name", *PARTITION).orderBy("batch_no")
+    has_joined = F.col("batch_no") >= F.col("joined_in")
+    first, end = F.min("first_offset").over(so_far), F.max("end_offset").over(so_far)
+    end_at_joining = F.max(F.when(~has_joined, F.col("end_offset"))).over(so_far)
+    position = F.coalesce(F.last("commit", ignorenulls=True).over(so_far), end_at_joining, first)
+    is_running = F.coalesce(F.last("is_running", ignorenulls=True).over(so_far), F.lit(True))
+    lags = news.select(
+        "batch_no",
+        "group_name",
+        *PARTITION,
+        is_running.alias("is_running"),
+        position.alias("consumer_offset"),
+        end.alias("end_offset"),
+        F.greatest(end - F.greatest(position, first), F.lit(0)).alias("lag"),
+        has_joined.alias("has_joined"),
     )
+    return lags.where(F.col("has_joined") & F.isnotnull("end_offset")).drop("has_joined").distinct()

@@ -7,16 +7,16 @@ is bound to its partitions. So its hot keys are salted beforehand.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# No more keys than this can each hold this share of the rows, which bounds what is collected.
-_MOST_HOT_KEYS = 1000
-
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+
+# Slots land in partitions by hash, so it takes a few per partition to even them out.
 _SLOTS_PER_PARTITION = 4
 
 
@@ -39,6 +39,23 @@ class HotKeys:
     def salt_right(self, frame: DataFrame, key: str) -> DataFrame:
         return _salt(frame, key, self.right, self.left, *reversed(self.CELL))
 
+    def merged(self, other: HotKeys) -> HotKeys:
+        """The hot keys of both, each with the greater number of slots."""
+        return HotKeys(
+            dict(Counter(self.left) | Counter(other.left)),
+            dict(Counter(self.right) | Counter(other.right)),
+        )
+
+    def copies_since(
+        self, earlier: HotKeys, left: DataFrame, right: DataFrame, key: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Of rows that were salted by ``earlier``, the copies for the slots added since."""
+        left_slot, right_slot = self.CELL
+        return (
+            _copies(left, right_slot, _slots(key, earlier.right), _slots(key, self.right)),
+            _copies(right, left_slot, _slots(key, earlier.left), _slots(key, self.left)),
+        )
+
     def to_json(self) -> dict[str, list]:
         return {"left": list(self.left.items()), "right": list(self.right.items())}
 
@@ -49,25 +66,32 @@ class HotKeys:
 
 def sample_for_hot_keys(table: DataFrame, partitions: int) -> DataFrame:
     """Enough rows of ``table`` for :func:`find_hot_keys` to see every hot key many times."""
-    wanted = _SAMPLED_ROWS_PER_HOT_KEY * min(partitions, _MOST_HOT_KEYS)
+    wanted = _SAMPLED_ROWS_PER_HOT_KEY * partitions
     return table.sample(wanted / max(table.count(), wanted), seed=0)
 
 
 def find_hot_keys(sample: DataFrame, key: str, partitions: int) -> dict[int | str, int]:
-    """The keys with more than one partition's share of the rows, and the slots each needs."""
-    most = min(partitions, _MOST_HOT_KEYS)
+    """The keys with more than one partition's share of the rows, and the slots each needs.
+
+    There are fewer such keys than partitions. Shares are taken of a full sample, so the first few
+    rows of a feed make no key hot by chance.
+    """
     # The rollup adds the number of all rows, under a null key.
     counts = sample.dropna(subset=key).rollup(key).count()
-    leaders = dict(counts.orderBy(F.desc("count")).take(most + 1))
-    total = leaders.pop(None, 0)
-    # Slots land in partitions by hash, so it takes a few per partition to even them out.
+    leaders = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
+    total = max(leaders.pop(None, 0), _SAMPLED_ROWS_PER_HOT_KEY * partitions)
     return {
         leader: 2 ** math.ceil(math.log2(_SLOTS_PER_PARTITION * partitions * rows / total))
         for leader, rows in leaders.items()
-        if rows * most > total
+        if rows * partitions > total
     }
 
 
+def _copies(rows: DataFrame, slot: str, before: Column, now: Column) -> DataFrame:
+    originals = rows.where((F.col(slot) == 0) & (now > before))
+    return originals.withColumn(slot, F.explode(F.sequence(before, now - 1)))
+
+
 def _slots(key: str, hot: Mapping[int | str, int]) -> Column:
     slots = F.lit(1)
     for count in sorted(set(hot.values())):

@@ -10,12 +10,13 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tidemill.functions.time import HOUR, MINUTE, micros, millis_between
 from tidemill.operators.graph import members_per_tag
+from tidemill.operators.inference import infer_schema, storable_record
 from tidemill.operators.joins import (
     join_as_of,
-    join_streams,
     join_streams_within,
     lookup,
     settle_unmatched,
@@ -23,27 +24,24 @@ from tidemill.operators.joins import (
 )
 from tidemill.operators.parsing import json_objects
 from tidemill.operators.skew import HotKeys, find_hot_keys, sample_for_hot_keys
-from tidemill.schemas import BAND, PLAYER, RecordType
+from tidemill.schemas import BAND, PLAYER, Field, RecordType
 from tidemill.session import cached
 from tidemill.sinks.ledger import Ledger
 from tidemill.sinks.tables import BatchLog, SnapshotTable
 from tidemill.sources.feeds import BAND_LINES, BANDS, GUITAR_PLAYERS, PLAYER_LINES, Feed
+from tidemill.sources.files import LineFiles
 from tidemill.storage import materialize
 from tidemill.streaming.feeding import Lockstep
 from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
+from tidemill.streaming.salting import Salting
 from tidemill.streaming.settings import LateRule
 
 PAIR_COLUMNS = [*BAND.columns, "player_id", "player_name", "guitars"]
 
 _ARRIVAL_TIMES = ("band_received_at", "player_received_at")
-
-# In a feed smaller than this, no key can have enough lines to hold up a task.
-_LEAST_SKEWED_BYTES = 2 << 20
-
-# Up to this many towns per band, joining them to its players stays near the size of the input.
-FEW_TOWNS = 16
+_FEEDS = (BAND_LINES, PLAYER_LINES)
 
 
 def _band_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -60,25 +58,32 @@ def _side(lines: DataFrame, side: str, record: RecordType) -> DataFrame:
     return json_objects(lines.withColumnsRenamed(envelope), record)
 
 
-def _hot_bands(job: Job) -> HotKeys:
+def _hot_bands(job: Job, records: Sequence[RecordType] = (BAND, PLAYER)) -> HotKeys:
     """The bands whose lines would overload one state partition, going by the waiting input.
 
-    The answer is saved with the job, because state can only be found again in the same slots.
-    It decides where rows meet, never whether they do.
+    The answer decides where rows meet, never whether they do. A feed whose size cannot be known
+    is not profiled; name its hot bands in the options.
     """
 
     def profile(feed: Feed, record: RecordType) -> dict:
         partitions = job.state_layout.partitions
-        if partitions == 1 or (job.inputs.size(feed) or 0) < _LEAST_SKEWED_BYTES:
+        if partitions == 1 or job.inputs.size(feed) is None:
             return {}
-        lines = job.inputs.source(feed).table(job.spark, feed).select("line")
-        sample = sample_for_hot_keys(lines, partitions)
+        sample = sample_for_hot_keys(job.inputs.table(feed).select("line"), partitions)
         return find_hot_keys(json_objects(sample, record.only(["band_id"])), "band_id", partitions)
 
-    saved = Ledger(job.folder / "hot_bands")
-    if 0 not in saved:
-        saved.save(0, HotKeys(profile(BAND_LINES, BAND), profile(PLAYER_LINES, PLAYER)).to_json())
-    return HotKeys.from_json(saved[0])
+    return HotKeys(*map(profile, _FEEDS, records))
+
+
+def _all_pairs(job: Job, bands: DataFrame, players: DataFrame) -> DataFrame:
+    return Salting(job, "band_id").join(bands, players, _hot_bands(job))
+
+
+def _near_pairs(
+    job: Job, bands: DataFrame, players: DataFrame, within: timedelta, how: str = "inner"
+) -> DataFrame:
+    hot = Salting(job, "band_id").fixed(_hot_bands(job))
+    return join_streams_within(bands, players, "band_id", _ARRIVAL_TIMES, within, hot, how=how)
 
 
 def band_static_join(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
@@ -107,8 +112,50 @@ def band_stream_stream_join(
     job = Job(spark, "band_stream_stream_join", data_dir, options)
     bands = _band_lines(job.inputs.stream(BAND_LINES), "band_name", "hometown", "formed_year")
     players = _player_lines(job.inputs.stream(PLAYER_LINES), "player_id", "player_name", "guitars")
-    pairs = join_streams(bands, players, "band_id", _hot_bands(job))
-    return job.append(pairs.select(*PAIR_COLUMNS))
+    return job.append(_all_pairs(job, bands, players).select(*PAIR_COLUMNS))
+
+
+def band_join_inferred_schemas(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = ONCE,
+    *,
+    band_samples: str | None = None,
+    player_samples: str | None = None,
+) -> DataFrame:
+    """Match the band and player streams with inferred schemas, keeping every field of both.
+
+    The schemas come from the JSON files in the two sample folders, or else from all that the feeds
+    hold at the first start. The output has the columns ``band_<n>_<field>`` and
+    ``player_<n>_<field>``. Keys are compared as text, so 7 matches "7". Returns each pair's key
+    and names, and the fields that its two lines fill.
+    """
+    job = Job(spark, "band_join_inferred_schemas", data_dir, options)
+    inputs = job.inputs.numbered(*_FEEDS)
+    streams, keys, names, filled = [], [], [], []
+    sides = [("band", BAND_LINES, "id", band_samples), ("player", PLAYER_LINES, "band", player_samples)]
+    for side, feed, key, samples in sides:
+        record = storable_record(_saved_schema(job, feed, samples), side, [key, "name"])
+        columns = {field.name: F.col(field.column) for field in record.fields}
+        lines = inputs.stream(feed).select(F.col("line_id").alias(f"{side}_line_id"), "line")
+        as_text = {name: F.lit(columns.get(name)).cast("string") for name in (key, "name")}
+        streams.append(json_objects(lines, record).withColumn("band_key", as_text[key]))
+        keys.append(RecordType(Field(key, "band_id", StringType())))
+        names.append(as_text["name"].alias(f"{side}_name"))
+        present = F.array(*(F.when(value.isNotNull(), name) for name, value in columns.items()))
+        filled.append(F.array_compact(present.cast("array<string>")).alias(f"{side}_fields"))
+
+    pairs = job.append(Salting(job, "band_key").join(*streams, _hot_bands(job, keys)))
+    return pairs.select("band_line_id", "player_line_id", "band_key", *names, *filled)
+
+
+def _saved_schema(job: Job, feed: Feed, samples: str | None) -> StructType:
+    """Saved state has fixed columns, so a schema is inferred only until the job has begun."""
+    versions = Ledger(job.folder / f"{feed.name}_schema")
+    if not (job.has_had_input or job.has_unfinished_batch):
+        lines = LineFiles(samples).table(job.spark, feed) if samples else job.inputs.table(feed)
+        versions.save(versions.next_id, infer_schema(lines).jsonValue())
+    return StructType.fromJson(versions.latest())
 
 
 def band_join_restart(
@@ -119,11 +166,9 @@ def band_join_restart(
     The query is stopped between its ``runs``; the waiting lines come back from the checkpoint.
     """
     job = Job(spark, "band_join_restart", data_dir, options)
-    band_lines, player_lines = job.inputs.joint_deliveries(
-        [BAND_LINES, PLAYER_LINES], "line_id", "batch_no", "line"
-    )
+    band_lines, player_lines = job.inputs.joint_deliveries(_FEEDS, "line_id", "batch_no", "line")
     bands, players = _band_lines(band_lines), _player_lines(player_lines, "player_id")
-    pairs = join_streams(bands, players, "band_id", _hot_bands(job)).select(
+    pairs = _all_pairs(job, bands, players).select(
         "band_line_id",
         "player_line_id",
         "band_id",
@@ -138,10 +183,11 @@ def band_join_time_bounded(
 ) -> DataFrame:
     """Append the bands and players that arrive within an hour of each other, in bounded state."""
     job = Job(spark, "band_join_time_bounded", data_dir, options)
-    band_lines, player_lines = job.inputs.in_time_order("received_at", BAND_LINES, PLAYER_LINES)
+    job.inputs.numbered(*_FEEDS)
+    band_lines, player_lines = job.in_time_order("received_at", _FEEDS, "line_id", "line")
     bands = _band_lines(band_lines, "band_name")
     players = _player_lines(player_lines, "player_id", "player_name")
-    pairs = join_streams_within(bands, players, "band_id", _ARRIVAL_TIMES, within, _hot_bands(job))
+    pairs = _near_pairs(job, bands, players, within)
     return job.append(
         pairs.select(
             "band_line_id",
@@ -160,17 +206,16 @@ def band_join_outer_timeout(
 ) -> DataFrame:
     """Match bands and players within an hour, and also append each line that stayed alone.
 
-    Such a line comes out when its hour has passed. A run that is not live takes the end of its
-    input as final and releases all lines that still wait.
+    Such a line comes out when its hour has passed. A one-off run, or one marked as the
+    ``last_run``, takes the end of its input as final and releases all lines that still wait.
     """
     job = Job(spark, "band_join_outer_timeout", data_dir, options)
-    band_lines, player_lines = job.inputs.in_time_order("received_at", BAND_LINES, PLAYER_LINES)
+    job.inputs.numbered(*_FEEDS)
+    band_lines, player_lines = job.in_time_order("received_at", _FEEDS, "line_id", "line")
     end = job.end_of_input()
     bands = with_end_of_time(_band_lines(band_lines), "band_received_at", end)
     players = with_end_of_time(_player_lines(player_lines), "player_received_at", end)
-    joined = join_streams_within(
-        bands, players, "band_id", _ARRIVAL_TIMES, within, _hot_bands(job), how="full"
-    )
+    joined = _near_pairs(job, bands, players, within, "full")
     status = (
         F.when(F.col("player_line_id").isNull(), "band_only")
         .when(F.col("band_line_id").isNull(), "player_only")
@@ -188,23 +233,8 @@ def band_join_outer_timeout(
     return output.read()
 
 
-def _count_by_join(towns: DataFrame, members: DataFrame) -> DataFrame:
-    """The figures per town, from the ``count`` of lines per band and town, and band and player."""
-    players = members.select("band_id", "player_id", F.col("count").alias("player_lines"))
-    return (
-        towns.select("band_id", "hometown", "count")
-        .join(players, "band_id")
-        .groupBy("hometown")
-        .agg(
-            F.sum(F.col("count") * F.col("player_lines")).alias("match_count"),
-            F.count_distinct("band_id").alias("band_count"),
-            F.count_distinct("player_id").alias("player_count"),
-        )
-    )
-
-
 def _count_without_pairs(towns: DataFrame, members: DataFrame) -> DataFrame:
-    """The same figures in more steps, which hold up when a band has many towns and players."""
+    """The figures per town, from the ``count`` of lines per band and town, and band and player."""
     player_lines = members.groupBy("band_id").agg(F.sum("count").alias("player_lines"))
     matches = lookup(towns, player_lines, ["band_id"]).select(
         "hometown", (F.col("count") * F.col("player_lines")).alias("matches")
@@ -245,9 +275,7 @@ def hometown_player_counts(
     def publish(state: DataFrame, batch_id: int) -> None:
         with cached(state):
             towns, members = state.where("is_band"), state.where("not is_band")
-            wide_bands = towns.groupBy("band_id").count().where(F.col("count") > FEW_TOWNS)
-            count = _count_by_join if wide_bands.isEmpty() else _count_without_pairs
-            output.write(count(towns, members), batch_id)
+            output.write(_count_without_pairs(towns, members), batch_id)
 
     job.run(lines, publish, "complete")
     return output.read()
@@ -255,7 +283,7 @@ def hometown_player_counts(
 
 def player_band_as_of(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Attach to each player line its band as it was last announced when the line arrived."""
-    inputs = Inputs(spark, data_dir, options)
+    inputs = Inputs(spark, data_dir, options).numbered(*_FEEDS)
     membership = PLAYER.only(["player_id", "band_id"])
     players = json_objects(inputs.table(PLAYER_LINES), membership).select(
         F.col("line_id").alias("player_line_id"), "player_id", "band_id", "received_at"
@@ -282,7 +310,7 @@ def band_join_wait_tradeoff(
     A bound misses a line whose band was announced, but never near enough. That depends only on
     the nearest band line before and after it, so no pairs are formed.
     """
-    inputs = Inputs(spark, data_dir, options)
+    inputs = Inputs(spark, data_dir, options).numbered(*_FEEDS)
     bands, players = (
         materialize(json_objects(inputs.table(feed), record.only(["band_id"])).dropna())
         for feed, record in [(BAND_LINES, BAND), (PLAYER_LINES, PLAYER)]

@@ -12,6 +12,7 @@ from tidemill.operators.graph import connected_groups, group_influence
 from tidemill.operators.joins import lookup
 from tidemill.operators.parsing import json_entries
 from tidemill.operators.ranking import latest_per_key
+from tidemill.session import JSON_SETTINGS, scoped_settings
 from tidemill.sources.feeds import BANDS, GUITAR_LINES, GUITAR_PLAYERS
 from tidemill.storage import materialize
 from tidemill.streaming.inputs import Inputs
@@ -40,9 +41,10 @@ def _memberships(players: DataFrame) -> DataFrame:
 
 def band_guitar_makes(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Count, per band and make of guitar, the players who play it and their different guitars."""
-    inputs = Inputs(spark, data_dir, options)
+    inputs = Inputs(spark, data_dir, options).numbered(GUITAR_LINES)
     # Once it is written out, the planner knows the catalogue's size before any shuffle.
-    catalogue = materialize(guitar_catalogue(inputs.table(GUITAR_LINES)))
+    with scoped_settings(spark, JSON_SETTINGS):
+        catalogue = materialize(guitar_catalogue(inputs.table(GUITAR_LINES)))
     return (
         inputs.table(GUITAR_PLAYERS)
         .dropna(subset=["band_id", "player_id"])

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemill.operators.history import version_history
 from tidemill.operators.joins import lookup
 from tidemill.operators.parsing import json_objects
 from tidemill.operators.ranking import first_per_key, latest_per_key, nulls_last
+from tidemill.operators.sales import summed
 from tidemill.schemas import BAND, PLAYER
 from tidemill.session import cached
 from tidemill.sinks.base import BEFORE_FIRST_BATCH
+from tidemill.sinks.ledger import Ledger
 from tidemill.sinks.tables import BatchLog, KeyedTable
 from tidemill.sources.feeds import BAND_LINES, BANDS, PLAYER_LINES
 from tidemill.storage import materialize
@@ -54,7 +57,7 @@ def band_table_upsert(spark: SparkSession, data_dir: str, options: RunOptions =
         loaded = _one_row_per_band(job.inputs.table(BANDS))
         loaded = loaded.withColumn("line_id", F.lit(None).cast("bigint"))
         table.write(loaded.select(*columns, F.lit(True).alias("was_loaded")), BEFORE_FIRST_BATCH)
-    streamed = _announcements(job.inputs.stream(BAND_LINES))
+    streamed = _announcements(job.inputs.numbered(BAND_LINES).stream(BAND_LINES))
     job.run(streamed.select(*columns, F.lit(False).alias("was_loaded")), table)
 
     outcome = (
@@ -65,14 +68,35 @@ def band_table_upsert(spark: SparkSession, data_dir: str, options: RunOptions =
     return table.read().select("band_id", *_DETAILS, outcome.alias("outcome"))
 
 
+def _current_versions(history: DataFrame) -> DataFrame:
+    """Each band's open version as a line without an id, with the count of ``earlier_versions``."""
+    return history.where(F.isnull("valid_to")).select(
+        "band_id",
+        F.col("valid_from").alias("received_at"),
+        *_DETAILS,
+        (F.col("version_no") - 1).alias("earlier_versions"),
+    )
+
+
+def _numbered_versions(lines: DataFrame) -> DataFrame:
+    """The versions that ``lines`` make, numbered on from any ``earlier_versions`` of their band."""
+    versions = version_history(lines, "band_id", "received_at", "line_id", _DETAILS)
+    if "earlier_versions" not in lines.columns:
+        return versions
+    counted = versions.join(lines.select("band_id", "earlier_versions").dropna(), "band_id", "left")
+    number = F.col("version_no") + F.zeroifnull("earlier_versions")
+    return counted.withColumn("version_no", number).drop("earlier_versions")
+
+
 def band_change_history(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE
 ) -> DataFrame:
     """Keep every version of each streamed band, with the period in which it was valid.
 
-    A line that comes out of order can split an old version in two. So all lines are kept, and
-    the history of each band in a micro-batch is worked out again from them. A further line
-    never lowers the number of versions, so upserting them by number leaves no stale one.
+    Lines that follow all earlier ones are merged with their band's current version. A line that
+    comes out of order can split an old version in two, so all lines are kept, and only such a
+    band's history is worked out again from them. A further line never lowers the number of
+    versions, so upserting them by number leaves no stale one.
     """
     job = Job(spark, "band_change_history", data_dir, options)
     announcements = BatchLog(job.folder / "announcements")
@@ -80,21 +104,83 @@ def band_change_history(
         job.folder / "history",
         lambda rows: latest_per_key(rows, ["band_id", "version_no"], ["merged_in"]),
     )
+    newest_lines = Ledger(job.folder / "newest_lines")
+    place = F.array(F.unix_micros("received_at"), "line_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         announcements.write(batch, batch_id)
-        lines = announcements.read_batches([batch_id])
-        if (earlier := announcements.read_before(batch_id)) is not None:
-            touched = lines.select("band_id").distinct()
-            lines = lines.unionByName(lookup(earlier, touched, ["band_id"], "semi"))
-        versions = version_history(lines, "band_id", "received_at", "line_id", _DETAILS)
+        lines = new_lines = announcements.read_batches([batch_id])
+        first, last = new_lines.agg(F.min(place), F.max(place)).first()
+        newest = (newest_lines.latest(before=batch_id) or {}).get("place", [])
+        if first and newest:
+            openings = _current_versions(history.read_keys(new_lines.select("band_id"), batch_id))
+            if first < newest:
+                overtaken = new_lines.where(place < F.lit(newest)).select("band_id").distinct()
+                earlier = lookup(announcements.read_before(batch_id), overtaken, ["band_id"], "semi")
+                lines, openings = lines.union(earlier), openings.join(overtaken, "band_id", "anti")
+            lines = lines.unionByName(openings, allowMissingColumns=True)
+        versions = _numbered_versions(lines)
         history.write(versions.withColumn("merged_in", F.lit(batch_id).cast("bigint")), batch_id)
+        newest_lines.save(batch_id, {"place": max(newest, last or [])})
 
-    streamed = _announcements(job.inputs.stream(BAND_LINES))
+    streamed = _announcements(job.inputs.numbered(BAND_LINES).stream(BAND_LINES))
     job.run(streamed.select("band_id", "received_at", "line_id", *_DETAILS), merge)
     return history.read().drop("merged_in")
 
 
+def hometown_band_changelog(
+    spark: SparkSession, data_dir: str, options: RunOptions = ONCE
+) -> DataFrame:
+    """Log after each delivery the towns that bands moved into or out of, with their new counts.
+
+    A band is in the hometown of its latest line, and no hometown is a town too. Each band's town
+    and each town's count lie in tables, so a delivery touches only the rows that it names.
+    """
+    job = Job(spark, "hometown_band_changelog", data_dir, options)
+    log = job.target(BatchLog)
+
+    def latest(lines: DataFrame) -> DataFrame:
+        return latest_per_key(lines, ["band_id"], ["line_id"])
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hometown").agg(*summed(*rows.drop("hometown").columns))
+
+    bands, counts = KeyedTable(job.folder / "bands", latest), KeyedTable(job.folder / "counts", add_up)
+
+    def update(lines: DataFrame, batch_id: int) -> None:
+        with cached(latest(lines)) as news:
+            moves = _moves(news, bands.read_keys(news.select("band_id"), batch_id))
+            with cached(add_up(moves)) as changes:
+                before = counts.read_keys(changes.select("hometown"), batch_id)
+                towns = add_up(changes.unionByName(before, allowMissingColumns=True))
+                log.write(job.with_delivery(towns.dropna(subset="bands_added"), batch_id), batch_id)
+                counts.write(changes.select("hometown", "band_count"), batch_id)
+            bands.write(news, batch_id)
+
+    lines = job.inputs.deliveries(BAND_LINES, "line_id", "line")
+    placed = json_objects(lines, BAND.only(["band_id", "hometown"])).dropna(subset="band_id")
+    bands.create(placed.schema)
+    counts.create(StructType.fromDDL("hometown string, band_count bigint"))
+    job.run(placed, update)
+    return log.read()
+
+
+def _moves(news: DataFrame, known: DataFrame) -> DataFrame:
+    """A row for each town that a band enters and each that it leaves, with the change of count."""
+    old = known.select("band_id", F.struct("line_id", "hometown").alias("old"))
+    is_newer = F.col("line_id") > F.col("old.line_id")
+    has_moved = F.isnull("old") | is_newer & ~F.col("hometown").eqNullSafe(F.col("old.hometown"))
+    steps = F.when(F.isnull("old"), F.lit([1])).otherwise(F.lit([1, -1]))
+    enters = F.col("band_count") == 1
+    moved = news.join(old, "band_id", "left").where(has_moved)
+    return moved.withColumn("band_count", F.explode(steps)).select(
+        F.when(enters, F.col("hometown")).otherwise(F.col("old.hometown")).alias("hometown"),
+        enters.cast("int").alias("bands_added"),
+        (~enters).cast("int").alias("bands_removed"),
+        "band_count",
+    )
+
+
 def player_band_lookup(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Append every streamed player with its stored band, or with the reason there is none."""
     job = Job(spark, "player_band_lookup", data_dir, options)
@@ -105,7 +191,7 @@ def player_band_lookup(spark: SparkSession, data_dir: str, options: RunOptions =
         .when(F.col("is_known"), "matched")
         .otherwise("unknown_band")
     )
-    players = json_objects(job.inputs.stream(PLAYER_LINES), _MEMBERSHIP)
+    players = json_objects(job.inputs.numbered(PLAYER_LINES).stream(PLAYER_LINES), _MEMBERSHIP)
     return job.append(
         players.join(bands.withColumn("is_known", F.lit(True)), "band_id", "left").select(
             "line_id", "player_id", "band_id", "band_name", "hometown", status.alias("status")
@@ -132,7 +218,8 @@ def player_band_refreshed_lookup(
             changes = batch.where("is_band").select("band_id", "line_id", "band_name", "hometown")
             bands.write(changes, batch_id)
             players = batch.where("not is_band").select("line_id", "player_id", "band_id")
-            found = lookup(players, bands.read().drop("line_id"), ["band_id"])
+            wanted = bands.read_keys(players.select("band_id"))
+            found = lookup(players, wanted.drop("line_id"), ["band_id"])
             columns = ["line_id", "batch_no", "player_id", "band_id", "band_name", "hometown"]
             output.write(job.with_delivery(found, batch_id).select(*columns), batch_id)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,11 @@ from tidemill.operators.parsing import conform, json_file_records, json_objects
 from tidemill.operators.ranking import latest_per_key
 from tidemill.schemas import CAR, CAR_MESSAGE, RecordType
 from tidemill.session import cached
+from tidemill.sinks.adapters import MappedColumns, Receipted
 from tidemill.sinks.base import BatchSink
 from tidemill.sinks.jdbc import JdbcTable
 from tidemill.sinks.row_writers import RowWriter
-from tidemill.sinks.rows import RowSink
+from tidemill.sinks.rows import ReadBack, RowSink
 from tidemill.sinks.tables import BatchLog, KeyedTable
 from tidemill.sources.feeds import CAR_LINES, CARS
 from tidemill.streaming.feeding import Lockstep
@@ -37,6 +39,7 @@ CAR_TOPIC = "carsHistory"
 
 # The part of a car that the wide-column store holds.
 STORED_CAR = CAR.only(["car_name", "horsepower"])
+STORED_COLUMNS = {field.column: field.name for field in STORED_CAR.fields}
 
 
 def _cars(job: Job, fields: RecordType = CAR) -> DataFrame:
@@ -82,6 +85,27 @@ def cars_to_sql_table(
     return target.read()
 
 
+def cars_into_existing_table(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = ONCE,
+    *,
+    columns: Mapping[str, str] = STORED_COLUMNS,
+) -> DataFrame:
+    """Append the streamed cars to a table that already exists, under its own column names.
+
+    The table is ``options.target``, and ``columns`` gives its name for each car column to load. It
+    keeps its columns and types, and those that are not mapped get null. A mapping that does not fit
+    is refused before any row is written.
+    """
+    if options.target is None:
+        raise ValueError("name the existing table as the target")
+    job = Job(spark, "cars_into_existing_table", data_dir, replace(options, target=None))
+    table = MappedColumns(options.target, CAR.table_schema, columns)
+    job.run(_cars(job, CAR.only(columns)), Receipted(table, job.folder / "receipts"))
+    return table.read()
+
+
 def car_store_append(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Append the name and horsepower of each car to a store, one bulk write per micro-batch.
 
@@ -99,14 +123,17 @@ def car_store_row_writer(
     options: RunOptions = ONCE,
     *,
     writer: RowWriter | None = None,
+    read_back: ReadBack | None = None,
 ) -> DataFrame:
     """Hand the name and horsepower of each named car to a writer that takes rows one by one.
 
-    ``StatementWriter`` inserts into any DB-API database with bound values. Without a ``writer``,
-    JSON files stand in for the store.
+    ``StatementWriter`` inserts into any DB-API database with bound values. A ``writer`` comes with
+    a ``read_back``, which returns what its store holds. Without them, JSON files stand in.
     """
+    if bool(writer) != bool(read_back):
+        raise ValueError("give a writer together with a read_back for its store")
     job = Job(spark, "car_store_row_writer", data_dir, options)
-    store = RowSink(writer) if writer else job.target(RowSink.to_json_files, "store")
+    store = RowSink(writer, read_back) if writer else job.target(RowSink.to_json_files, "store")
     job.run(_cars(job, STORED_CAR).where(F.col("car_name").isNotNull()), store)
     return store.read()
 
@@ -146,8 +173,8 @@ def car_fanout(
 ) -> DataFrame:
     """Write one car stream to a table, a store and a topic, and compare what they then hold.
 
-    Each target knows which micro-batches it has. After a failure between two of them, the
-    restart offers the batch to all again and only the missing ones take it. ``targets``
+    The job notes which micro-batches each target has taken. After a failure between two of them,
+    the restart offers the batch only to those that miss it. ``targets``
     replaces any of ``table``, ``store`` and ``topic``. Returns figures per target and delivery.
     """
     job = Job(spark, "car_fanout", data_dir, options)
@@ -160,13 +187,14 @@ def car_fanout(
         ],
     }
     sinks = {name: (targets or {}).get(name) or BatchLog(job.folder / name) for name in shapes}
+    sinks = {name: Receipted(sink, job.folder / "receipts" / name) for name, sink in sinks.items()}
 
     def fan_out(cars: DataFrame, batch_id: int) -> None:
         with cached(cars):
             for name, columns in shapes.items():
                 sinks[name].write(cars.select("batch_no", *columns), batch_id)
 
-    lines = job.inputs.stream(CAR_LINES).select("batch_no", "line")
+    lines = job.inputs.numbered(CAR_LINES).stream(CAR_LINES).select("batch_no", "line")
     job.run(json_file_records(lines, CAR), fan_out)
 
     held = {name: sink.read() for name, sink in sinks.items()}

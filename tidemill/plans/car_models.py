@@ -39,7 +39,7 @@ def _train_and_save(
     job: Job, train: Callable[[DataFrame], LinearModel]
 ) -> tuple[LinearModel, Column]:
     """The saved model of all deliveries but the latest, and the column that marks the test cars."""
-    cars = job.inputs.table(CARS)
+    cars = job.inputs.numbered(CARS).table(CARS)
     (latest,) = cars.agg(F.zeroifnull(F.max("batch_no"))).first()
     models = Ledger(job.folder / "models")
     if latest not in models:
@@ -51,7 +51,7 @@ def car_segments(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE, *, segments: int = 5
 ) -> DataFrame:
     """Cluster the cars that have all measures into market segments, thirstiest first."""
-    cars = Inputs(spark, data_dir, options).table(CARS)
+    cars = Inputs(spark, data_dir, options).numbered(CARS).table(CARS)
     measures = [F.col(column).cast("double") for column in _SEGMENT_MEASURES]
     is_complete = reduce(and_, (finite(column).isNotNull() for column in _SEGMENT_MEASURES))
     model = fit_clusters(cars.where(is_complete), measures, segments)

@@ -56,7 +56,7 @@ def timed_lines_parse(spark: SparkSession, data_dir: str, options: RunOptions =
         accepted=columns,
         rejected=["line_id", "line", "status"],
     )
-    job.run(parse_timed_lines(job.inputs.stream(TIMED_LINES)), events)
+    job.run(parse_timed_lines(job.inputs.numbered(TIMED_LINES).stream(TIMED_LINES)), events)
     return events.read().select(*columns)
 
 

@@ -16,10 +16,12 @@ from tidemill.operators.activity import (
     preceding_sum,
     stitch_sessions,
 )
+from tidemill.operators.joins import lookup
+from tidemill.operators.ranking import latest_per_key
 from tidemill.operators.sales import complete_purchases, purchase_count, summed, total_quantity
 from tidemill.operators.windows import aggregate_windows
 from tidemill.session import cached
-from tidemill.sinks.tables import BatchLog, SnapshotTable
+from tidemill.sinks.tables import BatchLog, KeyedTable, SnapshotTable
 from tidemill.sources.feeds import PURCHASES
 from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
@@ -98,7 +100,7 @@ def advance_profiles(profiles: DataFrame | None, purchases: DataFrame) -> DataFr
     """Add ``purchases`` to the earlier profiles. ``is_touched`` marks the items among them."""
     overtaken = F.lit(False)
     if profiles is not None:
-        purchases = purchases.join(profiles.select("item", "latest_time"), "item", "left")
+        purchases = lookup(purchases, profiles.select("item", "latest_time"), ["item"], "left")
         overtaken = F.col("purchased_at") < F.col("latest_time")
     rows = purchases.select(
         "item",
@@ -123,16 +125,20 @@ def item_running_state(spark: SparkSession, data_dir: str, options: RunOptions =
 
     ``out_of_order`` counts purchases that were older than the product's latest one when their
     delivery came. The profiles lie in a table that is joined to each delivery, so the rows of
-    a very popular product are shared among tasks, which per-key state would not allow.
+    a very popular product are shared among tasks, which per-key state would not allow. Only
+    the touched profiles are written.
     """
     job = Job(spark, "item_running_state", data_dir, options)
     log = job.target(BatchLog)
-    profiles = SnapshotTable(job.folder / "profiles")
+    profiles = KeyedTable(
+        job.folder / "profiles", lambda rows: latest_per_key(rows, ["item"], ["purchase_count"])
+    )
 
     def update(purchases: DataFrame, batch_id: int) -> None:
-        profiles.write(advance_profiles(profiles.read_before(batch_id), purchases), batch_id)
-        touched = profiles.read().where("is_touched").drop("is_touched")
-        log.write(job.with_delivery(touched, batch_id), batch_id)
+        advanced = advance_profiles(profiles.read_keys(purchases.select("item"), batch_id), purchases)
+        with cached(advanced.where("is_touched").drop("is_touched")) as touched:
+            log.write(job.with_delivery(touched, batch_id), batch_id)
+            profiles.write(touched, batch_id)
 
     purchases = job.inputs.deliveries(PURCHASES, "purchased_at", "item", "quantity")
     job.run(_of_known_items(purchases), update)
@@ -150,8 +156,10 @@ def item_silence_alerts(
 
     The clock is the latest purchase of any product, so an alert does not wait for the silent
     product itself. Between micro-batches only the products that sold recently are remembered.
+    A late purchase may withdraw an alert, so a resumed run that finds one starts over.
     """
     job = Job(spark, "item_silence_alerts", data_dir, options)
+    (purchases,) = job.in_time_order("purchased_at", [PURCHASES], "item")
     alerts = job.target(BatchLog)
     waiting = SnapshotTable(job.folder / "waiting")
     last_at = F.col("last_at")
@@ -169,7 +177,6 @@ def item_silence_alerts(
             alerts.write(due, batch_id)
             waiting.write(quiet.where(~is_due).select("item", last_at), batch_id)
 
-    (purchases,) = job.inputs.in_time_order("purchased_at", PURCHASES, columns=["item"])
     job.run(_of_known_items(purchases), check)
     return alerts.read()
 

@@ -137,7 +137,7 @@ def watermark_delay_tradeoff(
 
     The lines are read once and counted per delivery and window; all delays use those counts.
     """
-    lines = Inputs(spark, data_dir, options).table(TIMED_LINES)
+    lines = Inputs(spark, data_dir, options).numbered(TIMED_LINES).table(TIMED_LINES)
 
     def outcome(seconds: int) -> Column:
         is_dropped = _is_closed_by("latest_before", seconds * SECOND)
@@ -165,7 +165,7 @@ def color_count_corrections(
 
     Upserting these rows into the streamed counts makes those exact after the fact.
     """
-    lines = Inputs(spark, data_dir, options).table(TIMED_LINES)
+    lines = Inputs(spark, data_dir, options).numbered(TIMED_LINES).table(TIMED_LINES)
     is_dropped = _is_closed_by("latest_before", delay)
     return (
         _clocked_windows(lines, width, "color")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import asdict, replace
 from datetime import datetime, timezone
@@ -12,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.time import DAY, HOUR
-from tidemill.operators.offsets import PARTITION, consumer_lag, next_offsets, records_from
+from tidemill.operators.offsets import consumer_lag, poll_summaries
 from tidemill.operators.sales import quantity_per_window
 from tidemill.plans.color_counts import count_colors
+from tidemill.session import cached
 from tidemill.sinks.folders import AppendFolder
 from tidemill.sinks.ledger import Ledger
-from tidemill.sinks.tables import BatchLog, SnapshotTable
-from tidemill.sources.feeds import PURCHASES, TIMED_LINES, TOPIC_RECORDS
+from tidemill.sinks.tables import SnapshotTable
+from tidemill.sources.feeds import CONSUMER_LOG, PURCHASES, TIMED_LINES, TOPIC_POLLS
 from tidemill.streaming.feeding import ByClock
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
-from tidemill.streaming.progress import PROGRESS_COLUMNS, BatchProgress, ProgressWatcher
+from tidemill.streaming.progress import EPOCH, PROGRESS_COLUMNS, BatchProgress, ProgressWatcher
 from tidemill.streaming.query import POLL_SECONDS
 from tidemill.streaming.settings import COUNT_STATE_ROWS, LateRule
 
@@ -40,6 +39,9 @@ def stream_progress_log(
 
     def record(progress: BatchProgress) -> None:
         if progress.input_rows:
+            earlier = log.latest(before=progress.batch_id) or {}
+            if earlier.get("max_event_time") or earlier.get("watermark"):
+                progress = replace(progress, watermark=progress.watermark or EPOCH)
             delivery = job.delivery_of(progress.batch_id)
             log.save(progress.batch_id, {"batch_no": delivery, **asdict(progress)})
 
@@ -116,61 +118,20 @@ def live_throughput_monitor(
     )
 
 
-def _arrivals(job: Job) -> Iterator[None]:
-    """Yield whenever new records may have come, and once more when they have ended."""
-    if job.inputs.replay is not None:
-        for _ in range(job.inputs.replay.waiting):
-            job.inputs.replay.release()
-            yield
-    while job.options.live and not job.deadline.has_passed:
-        yield
-        time.sleep(min(job.options.interval_seconds, job.deadline.remaining))
-    yield
-
-
-def topic_consumer_lag(
-    spark: SparkSession,
-    data_dir: str,
-    options: RunOptions = ONCE,
-    *,
-    stopped_during: Sequence[int] = (2, 3),
-) -> DataFrame:
-    """Track how far a consumer that joined at the latest offsets lags behind each partition.
+def topic_consumer_lag(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
+    """Publish how far each consumer group lags behind each partition, poll after poll.
 
-    One stream follows the ends of the partitions. Another is the consumer, which catches up after
-    each check, stops, and later resumes from its saved position and not from the latest offsets.
-    It stays down after the checks in ``stopped_during``, so its lag builds up. A recording arrives
-    in slices of time, with a check after each; the first is the backlog that the consumer skips.
+    The job consumes nothing itself. It compares the ends of the partitions, from ``topic_polls``,
+    with the positions that the groups have saved, from ``consumer_log``. A group starts at the
+    latest offsets; while it is stopped its lag builds up, and it resumes from its last commit.
     """
-    options = replace(options, time_slices=options.time_slices or 5)
     job = Job(spark, "topic_consumer_lag", data_dir, options, compact_state=True)
-    report = job.target(BatchLog, "lag")
-    ends, starts, positions = (
-        SnapshotTable(job.folder / name) for name in ("ends", "starts", "positions")
-    )
-    checks = Ledger(job.folder / "checks")
-    (records,) = job.inputs.in_time_order(
-        "record_time", TOPIC_RECORDS, columns=[*PARTITION, "record_offset"]
-    )
-    latest = next_offsets(records)
-    ends.create(latest.schema)
-    positions.create(latest.schema)
-    follower, consumer = job.query(latest, ends, "complete", label="ends"), None
-
-    with job:
-        for _ in _arrivals(job):
-            check_no = checks.next_id
-            follower.drain()
-            if consumer is None:
-                starts.write(ends.read(), 0)
-                consumed = next_offsets(records_from(records, starts.read()))
-                consumer = job.query(consumed, positions, "complete", label="consumer")
-            is_running = check_no not in stopped_during
-            lag = consumer_lag(ends.read(), starts.read(), positions.read())
-            state = {"check_no": F.lit(check_no), "is_running": F.lit(is_running)}
-            report.write(lag.withColumns(state).select(*state, *lag.columns), check_no)
-            checks.save(check_no, {})
-            if is_running:
-                consumer.drain()
-                consumer.stop()
+    report = job.target(SnapshotTable, "lag")
+
+    def publish(summaries: DataFrame, batch_id: int) -> None:
+        with cached(summaries):
+            report.write(consumer_lag(summaries), batch_id)
+
+    polls, log = job.inputs.stream(TOPIC_POLLS), job.inputs.stream(CONSUMER_LOG)
+    job.run(poll_summaries(polls, log), publish, "complete")
     return report.read()

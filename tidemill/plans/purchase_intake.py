@@ -8,18 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.functions.time import HOUR, utc_date
+from tidemill.functions.time import DAY, HOUR, utc_date
 from tidemill.operators.activity import activity_spans, pauses
-from tidemill.operators.dedup import first_arrivals
+from tidemill.operators.dedup import arrivals, first_arrivals, with_running_counts
 from tidemill.operators.parsing import parse_json_lines, validate_json_lines
+from tidemill.operators.ranking import first_per_key, nulls_last
+from tidemill.operators.sales import summed, total_quantity
 from tidemill.schemas import PURCHASE, RecordType
+from tidemill.session import cached
+from tidemill.sinks.days import DayLog
 from tidemill.sinks.folders import SortingFolder
+from tidemill.sinks.jdbc import JdbcTable
+from tidemill.sinks.tables import BatchLog, KeyedTable, Parts, SnapshotTable
 from tidemill.sources.feeds import PURCHASE_LINES, PURCHASES
+from tidemill.streaming.clock import EventClock
 from tidemill.streaming.feeding import Lockstep
 from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 
+# Of a delivery's copies of one purchase, the first by these columns counts.
+_VALUES = ["purchased_at", "item", "quantity"]
+
 
 def purchase_parse_lines(
     spark: SparkSession,
@@ -30,7 +40,7 @@ def purchase_parse_lines(
 ) -> DataFrame:
     """Parse every JSON purchase line into typed columns, with null for what is unreadable."""
     job = Job(spark, "purchase_parse_lines", data_dir, options)
-    parsed = parse_json_lines(job.inputs.stream(PURCHASE_LINES), schema)
+    parsed = parse_json_lines(job.inputs.numbered(PURCHASE_LINES).stream(PURCHASE_LINES), schema)
     return job.append(parsed.select("line_id", *RecordType.of(schema).columns))
 
 
@@ -58,6 +68,87 @@ def purchase_ingest_by_day(
     return landing.accepted()
 
 
+def purchase_table_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = ONCE,
+    *,
+    file_bytes: int = 128 << 20,
+    compact_every: int = 8,
+) -> DataFrame:
+    """Append purchases to a table laid out by day, and keep merging its small files.
+
+    The table ``purchases`` is compacted ahead of the second delivery, then after every
+    ``compact_every`` more, and at the end of each run. Returns the rows and files of each day.
+    """
+    job = Job(spark, "purchase_table_compaction", data_dir, options)
+    table = DayLog(job.folder / "purchases", "purchase_day")
+
+    def append(purchases: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and (batch_id - 1) % compact_every == 0:
+            table.compact(file_bytes)
+        table.write(purchases, batch_id)
+
+    purchases = job.inputs.deliveries(PURCHASES, *PURCHASES.schema.names)
+    job.run(purchases.withColumn("purchase_day", utc_date("purchased_at")), append)
+    table.compact(file_bytes)
+
+    files = spark.createDataFrame(
+        [(day, held.file_count, held.byte_count) for day, held in table.files().items()],
+        "day_name string, file_count bigint, byte_count bigint",
+    )
+    days = table.read().groupBy("purchase_day")
+    figures = days.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("purchase_id").alias("id_count"),
+        total_quantity(),
+    )
+    return figures.join(files, Parts.day_name("purchase_day") == F.col("day_name")).drop("day_name")
+
+
+def raw_sales_to_sql_table(
+    spark: SparkSession, data_dir: str, options: RunOptions = ONCE
+) -> DataFrame:
+    """Turn raw purchase lines into deduplicated daily product totals in a relational table.
+
+    The lines may come straight from a folder, a socket or a topic. Complete lines with the same
+    id, time, item and quantity are one purchase, however far apart; all other lines go to the table
+    ``quarantine``. The totals that a micro-batch changes are upserted into the target, a
+    ``JdbcTable`` or a keyed store. Without a target, the job's own table of totals stands in.
+    """
+    job = Job(spark, "raw_sales_to_sql_table", data_dir, options)
+    key = ["purchase_day", "item"]
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*summed("line_count", "purchase_count", "total_quantity"))
+
+    quarantine, totals = BatchLog(job.folder / "quarantine"), KeyedTable(job.folder / "totals", add_up)
+    target = job.target(lambda _: totals)
+    if isinstance(target, JdbcTable):
+        target = target.keyed_by(*key)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        once = F.col("is_new").cast("bigint")
+        increments = arrivals(batch, PURCHASE.columns).select(
+            utc_date("purchased_at").alias("purchase_day"),
+            "item",
+            F.col("copies").alias("line_count"),
+            once.alias("purchase_count"),
+            (once * F.col("quantity")).alias("total_quantity"),
+        )
+        with cached(batch):
+            refused = batch.where(F.col("status") != "ok")
+            quarantine.write(refused.select("line", "status", "bad_fields"), batch_id)
+            totals.write(increments, batch_id)
+            if target is not totals:
+                target.write(totals.read_keys(increments.select(*key)), batch_id)
+
+    lines = job.inputs.stream(PURCHASE_LINES).select("line")
+    checked = validate_json_lines(lines, PURCHASE, required=PURCHASE.columns)
+    job.run(with_running_counts(checked, PURCHASE.columns), load, "update")
+    return target.read()
+
+
 def purchase_dedup(spark: SparkSession, data_dir: str, options: RunOptions = ONCE) -> DataFrame:
     """Pass on each purchase id once, in the delivery that first brings it.
 
@@ -66,9 +157,45 @@ def purchase_dedup(spark: SparkSession, data_dir: str, options: RunOptions = ONC
     """
     job = Job(spark, "purchase_dedup", data_dir, options)
     purchases = job.inputs.deliveries(PURCHASES, *PURCHASE.columns)
-    firsts = first_arrivals(purchases, "purchase_id", ["purchased_at", "item", "quantity"])
-    passed = job.append_batches(firsts, job.with_delivery, "update")
-    return passed.select(*PURCHASE.columns, "batch_no")
+    passed = job.target(BatchLog)
+
+    def pass_firsts(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            firsts = job.with_delivery(first_arrivals(batch, "purchase_id", _VALUES), batch_id)
+            passed.write(firsts.select(*PURCHASES.schema.names), batch_id)
+
+    job.run(with_running_counts(purchases, ["purchase_id"]), pass_firsts, "update")
+    return passed.read()
+
+
+def purchase_dedup_bounded(
+    spark: SparkSession, data_dir: str, options: RunOptions = ONCE, *, retention: timedelta = DAY
+) -> DataFrame:
+    """Drop the copies of a purchase for a day of event time, and then forget its id.
+
+    Unlike with a watermark, no purchase is dropped for being late: one whose id is not remembered
+    passes, however old it is.
+    """
+    job = Job(spark, "purchase_dedup_bounded", data_dir, options)
+    passed = job.target(BatchLog)
+    remembered = SnapshotTable(job.folder / "remembered")
+    clock = EventClock(job.folder / "clock", retention)
+    has_id, memory = F.isnotnull("purchase_id"), ["purchase_id", "purchased_at"]
+
+    def pass_unknown(batch: DataFrame, batch_id: int) -> None:
+        known = remembered.read_before(max(batch_id, 0))
+        firsts = first_per_key(batch.where(has_id), ["purchase_id"], nulls_last(*_VALUES))
+        with cached(firsts.join(known, "purchase_id", "anti")) as unknown:
+            rows = job.with_delivery(unknown.unionByName(batch.where(~has_id)), batch_id)
+            passed.write(rows.select(*PURCHASES.schema.names), batch_id)
+            horizon = clock.advance(batch_id, batch, "purchased_at")
+            ids = known.union(unknown.select(*memory))
+            remembered.write(ids.where(F.col("purchased_at") > horizon), batch_id)
+
+    purchases = job.inputs.deliveries(PURCHASES, *PURCHASE.columns)
+    remembered.create(purchases.select(*memory).schema)
+    job.run(purchases, pass_unknown)
+    return passed.read()
 
 
 def purchase_resend_audit(

@@ -12,9 +12,9 @@ from tidemill.operators.inference import profile_fields, schema_issues, schema_o
 from tidemill.operators.parsing import validate_json_lines
 from tidemill.schemas import BAND, CAR, PLAYER
 from tidemill.sinks.folders import SortingFolder
-from tidemill.sinks.ledger import Ledger
+from tidemill.sinks.tables import SnapshotTable
 from tidemill.sources.feeds import BAND_LINES, CAR_LINES, GUITAR_LINES, PLAYER_LINES
-from tidemill.storage import Location, materialize
+from tidemill.storage import Location
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import ONCE, RunOptions
 
@@ -24,24 +24,21 @@ def json_schema_inference(
 ) -> DataFrame:
     """Infer the fields of the band, player and guitar lines from all of their lines.
 
-    Each schema is also saved, so that streams can get it from :func:`inferred_schema`.
+    The fields are also saved, so that streams can get a schema from :func:`inferred_schema`.
     """
     job = Job(spark, "json_schema_inference", data_dir, options)
     reports = []
     for feed in (BAND_LINES, PLAYER_LINES, GUITAR_LINES):
-        profile = materialize(profile_fields(job.inputs.table(feed)))
-        versions = Ledger(job.folder / feed.name)
-        versions.save(versions.next_id, schema_of_profile(profile).jsonValue())
-        reports.append(profile.select(F.lit(feed.name).alias("source_table"), "*"))
-    return reduce(DataFrame.unionByName, reports).drop("nested_type")
+        fields = SnapshotTable(job.folder / feed.name)
+        fields.write(profile_fields(job.inputs.table(feed)), fields.ledger.next_id)
+        reports.append(fields.read().select(F.lit(feed.name).alias("source_table"), "*"))
+    return reduce(DataFrame.unionByName, reports).drop("value_type")
 
 
 def inferred_schema(spark: SparkSession, work_dir: str, feed_name: str) -> StructType:
     """The schema that :func:`json_schema_inference` last saved for a feed in ``work_dir``."""
-    saved = Ledger(Location(spark, work_dir) / "json_schema_inference" / feed_name).latest()
-    if saved is None:
-        raise FileNotFoundError(f"no schema has been inferred for {feed_name} in {work_dir}")
-    return StructType.fromJson(saved)
+    fields = SnapshotTable(Location(spark, work_dir) / "json_schema_inference" / feed_name)
+    return schema_of_profile(fields.read())
 
 
 def stream_schema_drift(
@@ -49,8 +46,9 @@ def stream_schema_drift(
 ) -> DataFrame:
     """Publish, per delivery, the band and player fields that parsing ignores or turns to null."""
     job = Job(spark, "stream_schema_drift", data_dir, options)
+    inputs = job.inputs.numbered(BAND_LINES, PLAYER_LINES)
     bands, players = (
-        schema_issues(job.inputs.stream(feed), schema).withColumn("source_table", F.lit(feed.name))
+        schema_issues(inputs.stream(feed), schema).withColumn("source_table", F.lit(feed.name))
         for feed, schema in [(BAND_LINES, BAND), (PLAYER_LINES, PLAYER)]
     )
     drift = (
@@ -79,5 +77,6 @@ def car_schema_validation(
         skip=F.col("status") == "blank",
     )
     required = ["car_name", "model_year", "origin"]
-    job.run(validate_json_lines(job.inputs.stream(CAR_LINES), CAR, required), cars)
+    lines = job.inputs.numbered(CAR_LINES).stream(CAR_LINES)
+    job.run(validate_json_lines(lines, CAR, required), cars)
     return cars.read().select(*verdict)

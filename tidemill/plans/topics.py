@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.text import decode_utf8, upper_case
+from tidemill.functions.text import decode_utf8, upper_case, words
 from tidemill.operators.messages import decode_records, to_messages
 from tidemill.operators.offsets import (
     PARTITION,
@@ -72,6 +72,38 @@ def lines_upper_to_topic(
     return job.append(to_messages(lines, topic, None, upper_case(F.col("line"))), name=topic)
 
 
+def topic_word_counts(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = ONCE,
+    *,
+    topics: str = "training,bigdata",
+    counts_topic: str = "wordCounts",
+) -> DataFrame:
+    """Count the words of some topics in upper case, and publish each changed count as a message.
+
+    A record that is fetched twice counts once. Returns the last message of each word, which is
+    what a compacted topic would keep.
+    """
+    job = Job(spark, "topic_word_counts", data_dir, options)
+    records = job.inputs.subscribe(Subscription(topics, starting_offsets="earliest"))
+    counts = (
+        records.dropDuplicates([*PARTITION, "record_offset"])
+        .select(F.explode(words(decode_utf8(F.col("record_value")))).alias("written"))
+        .groupBy(upper_case(F.col("written")).alias("word"))
+        .count()
+    )
+
+    def publish(changed: DataFrame, batch_id: int) -> DataFrame:
+        messages = to_messages(changed, counts_topic, F.col("word"), F.col("count").cast("string"))
+        return messages.withColumn("message_no", F.lit(batch_id).cast("bigint"))
+
+    published = job.append_batches(counts, publish, "update")
+    return latest_per_key(published, ["message_key"], ["message_no"]).select(
+        F.col("message_key").alias("word"), F.col("message_value").cast("bigint").alias("word_count")
+    )
+
+
 def topic_latest_by_key(
     spark: SparkSession, data_dir: str, options: RunOptions = ONCE
 ) -> DataFrame:
@@ -132,12 +164,13 @@ def topic_cars_to_table(
     columns = ["partition_no", "record_offset", "record_time", *CAR_MESSAGE.columns]
 
     def load(records: DataFrame, batch_id: int) -> None:
-        fresh = unseen_records(records, seen.read_before(batch_id))
+        blocks = offset_masks(records).drop("mask")
+        fresh = unseen_records(records, seen.read_keys(blocks, batch_id))
         lines = fresh.withColumn("line", decode_utf8(F.col("record_value")))
         with cached(parse_json_lines(lines, CAR_MESSAGE).drop("line")) as parsed:
             cars.write(parsed.where("is_object").select(*columns), batch_id)
             dead_letters.write(parsed.where("not is_object").select(*records.columns), batch_id)
             seen.write(offset_masks(parsed), batch_id)
 
-    job.run(job.inputs.subscribe(Subscription(topic)), load)
+    job.run(job.inputs.subscribe(Subscription(topic, starting_offsets="earliest")), load)
     return cars.read()

@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql.types import (
     ArrayType,
     DataType,
-    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -103,20 +102,3 @@ PLAYER = RecordType(
     Field("guitars", "guitars", ArrayType(LongType())),
     Field("band", "band_id", LongType()),
 )
-
-STOCK = RecordType(
-    Field("company", "company", StringType()),
-    Field("date", "date", DateType()),
-    Field("value", "value", DoubleType()),
-)
-
-PERSON = RecordType(
-    Field("id", "person_id", IntegerType()),
-    Field("firstName", "first_name", StringType()),
-    Field("middleName", "middle_name", StringType()),
-    Field("lastName", "last_name", StringType()),
-    Field("gender", "gender", StringType()),
-    Field("birthDate", "birth_date", DateType()),
-    Field("ssn", "ssn", StringType()),
-    Field("salary", "salary", IntegerType()),
-)

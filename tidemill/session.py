@@ -8,6 +8,9 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Of a repeated key in a nested JSON object the last one counts, as it does at the top level.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -62,9 +65,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
-def executor_heap_bytes(spark: SparkSession) -> int:
-    setting = "spark.driver.memory" if is_local(spark) else "spark.executor.memory"
-    amount, unit = re.match(r"(\d+)([bkmgt]?)", spark.conf.get(setting, "1g").lower()).groups()
-    return int(amount) << 10 * "bkmgt".index(unit or "m")

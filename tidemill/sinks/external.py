@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tidemill.operators.messages import decode_records
+from tidemill.functions.text import decode_utf8
 from tidemill.session import cached
 from tidemill.sinks.base import BatchSink
-from tidemill.sources.network import as_topic_records
 from tidemill.sources.rows import empty_table
 
+_DELIVERY = "batch_no"
+
 
 class ConnectorTable(BatchSink):
     """A table of any batch data source, which gets one bulk append per micro-batch.
@@ -61,11 +62,26 @@ class KafkaTopic(BatchSink):
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def records(self, messages: DataFrame) -> DataFrame:
-        """``messages`` in the columns that Spark's Kafka sink expects."""
-        return messages.select(
+        """``messages`` as Spark's Kafka sink takes them. A ``batch_no`` travels as a header."""
+        columns = [
             F.lit(self.topic).alias("topic"),
             F.col("message_key").alias("key"),
             F.col("message_value").alias("value"),
+        ]
+        if _DELIVERY in messages.columns:
+            number = F.col(_DELIVERY).cast("string").cast("binary")
+            columns.append(F.map_entries(F.create_map(F.lit(_DELIVERY), number)).alias("headers"))
+        return messages.select(*columns)
+
+    def messages(self, fetched: DataFrame) -> DataFrame:
+        """The reverse of :meth:`records`. Within a key, ``message_no`` rises with time."""
+        header = F.get(F.filter("headers", lambda header: header["key"] == _DELIVERY), 0)
+        return fetched.select(
+            "topic",
+            decode_utf8(F.col("key")).alias("message_key"),
+            decode_utf8(F.col("value")).alias("message_value"),
+            F.col("offset").alias("message_no"),
+            header["value"].cast("string").try_cast("int").alias(_DELIVERY),
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -75,11 +91,8 @@ class KafkaTopic(BatchSink):
         self.records(batch).write.format("kafka").options(**self.options).mode("append").save()
 
     def read(self) -> DataFrame:
-        """The topic's messages. Among those of one key, ``message_no`` rises with time."""
-        reader = self._spark.read.format("kafka").options(**self.options, subscribe=self.topic)
-        return decode_records(as_topic_records(reader.load())).select(
-            "topic", "message_key", "message_value", F.col("record_offset").alias("message_no")
-        )
+        options = self.options | {"subscribe": self.topic, "includeHeaders": "true"}
+        return self.messages(self._spark.read.format("kafka").options(**options).load())
 
 
 class Console(BatchSink):

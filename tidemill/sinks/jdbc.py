@@ -1,13 +1,14 @@
-"""Exactly-once appends to a relational table."""
+"""Exactly-once appends and upserts to a relational table."""
 
 from __future__ import annotations
 
+import copy
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import IntegralType, LongType, StringType, StructType
 
 from tidemill.session import cached
 from tidemill.sinks.base import BatchSink, consume
@@ -43,6 +44,13 @@ class JdbcTable(BatchSink):
         given = {"user": user, "password": password, **(options or {})}
         self._options = {key: value for key, value in given.items() if value is not None}
         self._has_tables = False
+        self._key: Sequence[str] = ()
+
+    def keyed_by(self, *columns: str) -> JdbcTable:
+        """The same table, in which a row replaces any earlier one with the same ``columns``."""
+        keyed = copy.copy(self)
+        keyed._key = columns
+        return keyed
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self._create_tables(batch.schema)
@@ -57,6 +65,11 @@ class JdbcTable(BatchSink):
             consume(batch)
             return
         with self._staged(batch) as staging, self._transaction() as database:
+            if self._key:
+                names = map(database.quote, self._key)
+                is_same = " AND ".join(f"s.{name} = {self.table}.{name}" for name in names)
+                newer = f"SELECT 1 FROM {staging} s WHERE {is_same}"
+                database.update(f"DELETE FROM {self.table} WHERE EXISTS ({newer})")
             columns = ", ".join(map(database.quote, batch.columns))
             database.update(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}")
             advance = f"UPDATE {self._receipts} SET {number} = ? WHERE {stream} = ?"
@@ -64,7 +77,18 @@ class JdbcTable(BatchSink):
                 database.update(f"INSERT INTO {self._receipts} VALUES (?, ?)", stream_id, batch_id)
 
     def read(self) -> DataFrame:
-        return self._spark.read.jdbc(self._url, self.table, properties=self._options)
+        """The table, read side by side in ranges of ``partitionColumn`` or its widest integer."""
+        whole = self._spark.read.jdbc(self._url, self.table, properties=self._options)
+        integers = [field.name for field in whole.schema if isinstance(field.dataType, IntegralType)]
+        if "partitionColumn" in self._options or not integers:
+            return whole
+        with self._transaction() as database:
+            ranges = {name: database.value_range(self.table, name) for name in integers}
+        column = max(ranges, key=lambda name: ranges[name][1] - ranges[name][0])
+        tasks = int(self._options.get("numPartitions", self._spark.sparkContext.defaultParallelism))
+        return self._spark.read.jdbc(
+            self._url, self.table, column, *ranges[column], tasks, properties=self._options
+        )
 
     def _create_tables(self, schema: StructType) -> None:
         if not self._has_tables:
@@ -136,6 +160,12 @@ class _Statements:
         result.next()
         return result.getLong(1)
 
+    def value_range(self, table: str, column: str) -> tuple[int, int]:
+        name = self.quote(column)
+        result = self._prepare(f"SELECT MIN({name}), MAX({name}) FROM {table}", ()).executeQuery()
+        result.next()
+        return result.getLong(1), result.getLong(2)
+
     def _prepare(self, sql: str, values: tuple[object, ...]):
         statement = self._connection.prepareStatement(sql)
         for position, value in enumerate(values, start=1):

@@ -18,7 +18,7 @@ class Ledger:
     """One small JSON file per micro-batch, written once and never changed.
 
     A micro-batch that runs again after a failure finds its own entry, and can still ask for
-    the one before it. A ledger has one writer; open it anew to see what another has added.
+    the one before it. A ledger has one writer at a time.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -37,6 +37,12 @@ class Ledger:
         """The number after the newest entry's, for entries that follow no micro-batch."""
         return self.batch_ids[-1] + 1 if self.batch_ids else 0
 
+    def catch_up(self) -> Ledger:
+        """Take in the entries that another writer has added under the following numbers."""
+        while self._file(self.next_id).exists():
+            self.batch_ids.append(self.next_id)
+        return self
+
     def has_reached(self, batch_id: int) -> bool:
         """Whether there is an entry for this micro-batch or a later one."""
         return bool(self.batch_ids) and self.batch_ids[-1] >= batch_id

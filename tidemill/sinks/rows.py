@@ -10,20 +10,18 @@ from pyspark.sql.types import StructType
 
 from tidemill.sinks.base import Sink
 from tidemill.sinks.row_writers import JsonFileWriter, RowWriter
-from tidemill.sources.rows import empty_table
 from tidemill.storage import Location
 
+ReadBack = Callable[[StructType], DataFrame]
+
 
 class RowSink(Sink):
     """Hands every row to ``row_writer``.
 
-    ``read_back`` gets the schema of the rows and returns what the store holds. Without it the
-    store counts as unreadable, and :meth:`read` gives no rows.
+    ``read_back`` gets the schema of the rows and returns what the store holds.
     """
 
-    def __init__(
-        self, row_writer: RowWriter, read_back: Callable[[StructType], DataFrame] | None = None
-    ) -> None:
+    def __init__(self, row_writer: RowWriter, read_back: ReadBack) -> None:
         self._row_writer = row_writer
         self._read_back = read_back
         self._stream: DataFrame | None = None
@@ -40,6 +38,4 @@ class RowSink(Sink):
     def read(self) -> DataFrame:
         if self._stream is None:
             raise ValueError("no stream has been written to this sink")
-        if self._read_back is None:
-            return empty_table(self._stream.sparkSession, self._stream.schema)
         return self._read_back(self._stream.schema)

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemill.operators.joins import broadcast_if_small
 from tidemill.sinks.base import BEFORE_FIRST_BATCH, BatchSink, consume
 from tidemill.sinks.ledger import Entry, Ledger
 from tidemill.sources.rows import empty_table
@@ -23,7 +23,53 @@ from tidemill.storage import Location, OwnFolder
 #: Reduces rows to one per key, keeping the columns. Its own output must be valid input for it.
 Combine = Callable[[DataFrame], DataFrame]
 
-_MOST_CHAINED_FILES = 32
+
+class Parts:
+    """The Parquet folders of a table, by their paths below the table's ``folder``."""
+
+    def __init__(self, folder: Location) -> None:
+        self.folder = folder
+        self._own_folders: dict[str, OwnFolder] = {}
+
+    def scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        spark = self.folder.spark
+        if not parts:
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(*((self.folder / part).path for part in parts))
+
+    def write(self, rows: DataFrame, batch_id: int) -> str:
+        folder = self._new_folder(batch_id)
+        rows.write.parquet(folder.path)
+        return folder.name
+
+    def write_days(self, rows: DataFrame, day: str, batch_id: int) -> list[str]:
+        """Write one part per value of the date column ``day``."""
+        folder = self._new_folder(batch_id)
+        named = rows.withColumn("part_day", self.day_name(day))
+        named.write.partitionBy("part_day").parquet(folder.path)
+        return [f"{folder.name}/{name}" for name in folder.children()]
+
+    @staticmethod
+    def day_name(day: str) -> Column:
+        return F.coalesce(F.col(day).cast("string"), F.lit("none"))
+
+    @staticmethod
+    def day_of(part: str) -> str:
+        return part.partition("=")[2]
+
+    def retire(self, in_use: Iterable[str]) -> None:
+        """Remove the folders of this run that hold none of the parts ``in_use``."""
+        needed = {part.partition("/")[0] for part in in_use}
+        for name in self._own_folders.keys() - needed:
+            self._own_folders.pop(name).discard()
+
+    def keep_all(self) -> None:
+        self._own_folders.clear()
+
+    def _new_folder(self, batch_id: int) -> OwnFolder:
+        folder = self.folder.new_child(f"batch{batch_id}")
+        self._own_folders[folder.name] = folder
+        return folder
 
 
 class StoredTable(BatchSink):
@@ -32,7 +78,7 @@ class StoredTable(BatchSink):
     def __init__(self, folder: Location) -> None:
         self.folder = folder
         self.ledger = Ledger(folder / "ledger")
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._parts = Parts(folder)
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, without rows, before anything is written to it."""
@@ -63,29 +109,11 @@ class StoredTable(BatchSink):
         """Write a micro-batch, given the parts of the previous entry, and list the new parts."""
 
     def _content(self, entry: Entry) -> DataFrame:
-        return self._scan(entry["parts"], StructType.fromJson(entry["schema"]))
-
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        spark: SparkSession = self.folder.spark
-        if not parts:
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).parquet(*((self.folder / part).path for part in parts))
-
-    def _new_folder(self, batch_id: int) -> OwnFolder:
-        folder = self.folder.new_child(f"batch{batch_id}")
-        self._own_folders[folder.name] = folder
-        return folder
-
-    def _write_part(self, rows: DataFrame, batch_id: int) -> str:
-        folder = self._new_folder(batch_id)
-        rows.write.parquet(folder.path)
-        return folder.name
+        return self._parts.scan(entry["parts"], StructType.fromJson(entry["schema"]))
 
     def _retire(self, in_use: Iterable[str]) -> None:
         """Remove the folders of this run that neither of the last two versions needs."""
-        needed = {part.partition("/")[0] for part in in_use}
-        for name in self._own_folders.keys() - needed:
-            self._own_folders.pop(name).discard()
+        self._parts.retire(in_use)
 
 
 def _plain(schema: StructType) -> StructType:
@@ -97,27 +125,18 @@ def _plain(schema: StructType) -> StructType:
 
 
 class SnapshotTable(StoredTable):
-    """Every micro-batch replaces the whole content.
-
-    If the batches are written sorted by ``order``, they are read back in that order.
-    """
+    """Every micro-batch replaces the whole content, which is read back sorted by ``order``."""
 
     def __init__(self, folder: Location, order: Sequence[Column | str] = ()) -> None:
         super().__init__(folder)
         self._order = order
 
     def _store(self, batch: DataFrame, batch_id: int, earlier: list[str]) -> list[str]:
-        return [self._write_part(batch, batch_id)]
+        return [self._parts.write(batch, batch_id)]
 
     def _content(self, entry: Entry) -> DataFrame:
-        if not self._order:
-            return super()._content(entry)
-        # Spark scans the largest file first. Chaining a few by name saves sorting them again.
-        files = [f"{p}/{name}" for p in entry["parts"] for name in (self.folder / p).children()]
-        if not 0 < len(files) <= _MOST_CHAINED_FILES:
-            return super()._content(entry).orderBy(*self._order)
-        schema = StructType.fromJson(entry["schema"])
-        return reduce(DataFrame.union, (self._scan([file], schema) for file in files))
+        rows = super()._content(entry)
+        return rows.orderBy(*self._order) if self._order else rows
 
 
 class BatchLog(StoredTable):
@@ -138,10 +157,10 @@ class BatchLog(StoredTable):
         return self._content({**entries[-1], "parts": parts})
 
     def _store(self, batch: DataFrame, batch_id: int, earlier: list[str]) -> list[str]:
-        return [self._write_part(batch, batch_id)]
+        return [self._parts.write(batch, batch_id)]
 
     def _retire(self, in_use: Iterable[str]) -> None:
-        self._own_folders.clear()
+        self._parts.keep_all()
 
 
 class KeyedTable(StoredTable):
@@ -156,10 +175,22 @@ class KeyedTable(StoredTable):
         self._combine = combine
         self._max_parts = max_parts
 
+    def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame | None:
+        """The rows of ``keys``, now or as micro-batch ``before`` found them; None without a table.
+
+        Other rows are dropped in the scan by the hash of their key, so a rare one may stay.
+        """
+        entry = self.ledger.latest(before)
+        if entry is None:
+            return None
+        hashed = F.xxhash64(*keys.columns)
+        wanted = broadcast_if_small(keys.select(hashed.alias("_wanted")).distinct())
+        return self._combine(super()._content(entry).join(wanted, hashed == F.col("_wanted"), "semi"))
+
     def _store(self, batch: DataFrame, batch_id: int, earlier: list[str]) -> list[str]:
         if len(earlier) >= self._max_parts:
-            batch, earlier = batch.unionByName(self._scan(earlier, batch.schema)), []
-        return [*earlier, self._write_part(self._combine(batch), batch_id)]
+            batch, earlier = batch.unionByName(self._parts.scan(earlier, batch.schema)), []
+        return [*earlier, self._parts.write(self._combine(batch), batch_id)]
 
     def _content(self, entry: Entry) -> DataFrame:
         rows = super()._content(entry)
@@ -185,18 +216,11 @@ class DailyTable(StoredTable):
         return self._content({**entry, "parts": [p for p in entry["parts"] if p not in earlier]})
 
     def _store(self, batch: DataFrame, batch_id: int, earlier: list[str]) -> list[str]:
-        part_of = {part.partition("=")[2]: part for part in earlier}
+        part_of = {Parts.day_of(part): part for part in earlier}
         if part_of:
-            days = [day for (day,) in batch.select(self._day_text()).distinct().collect()]
-            stored = self._scan([part_of[day] for day in days if day in part_of], batch.schema)
-            batch = batch.unionByName(stored)
-        return list((part_of | self._write_days(batch, batch_id)).values())
-
-    def _write_days(self, rows: DataFrame, batch_id: int) -> dict[str, str]:
-        folder = self._new_folder(batch_id)
-        merged = self._combine(rows).withColumn("part_day", self._day_text())
-        merged.hint("rebalance", "part_day").write.partitionBy("part_day").parquet(folder.path)
-        return {name.partition("=")[2]: f"{folder.name}/{name}" for name in folder.children()}
-
-    def _day_text(self) -> Column:
-        return F.col(self._day).cast("string")
+            days = batch.select(Parts.day_name(self._day)).distinct().collect()
+            touched = [part_of[day] for (day,) in days if day in part_of]
+            batch = batch.unionByName(self._parts.scan(touched, batch.schema))
+        merged = self._combine(batch).hint("rebalance", self._day)
+        written = self._parts.write_days(merged, self._day, batch_id)
+        return list((part_of | {Parts.day_of(part): part for part in written}).values())

@@ -13,7 +13,7 @@ from tidemill.sources.feeds import TOPIC_RECORDS, Feed
 
 @dataclass(frozen=True)
 class Subscription:
-    """What a consumer asks of a broker. Without a topic, it asks for all.
+    """What a consumer asks of a broker. ``topic`` may name several, with commas; none asks for all.
 
     ``starting_offsets`` applies to a job's first start; later it resumes from saved progress.
     """
@@ -33,6 +33,10 @@ class Source(ABC):
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The feed as a streaming DataFrame."""
 
+    def arrivals(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """The stream with an ``origin`` that sorts the pieces of a micro-batch by their arrival."""
+        return self.stream(spark, feed).withColumn("origin", F.lit(0))
+
     def table(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """All that the feed holds now, as a static DataFrame."""
         raise ValueError(f"{feed.name} can only be streamed from a {type(self).__name__}")
@@ -41,7 +45,7 @@ class Source(ABC):
         """Topic records as a stream. All of a recording counts as arriving after the start."""
         records = self.stream(spark, TOPIC_RECORDS)
         topic = subscription.topic
-        return records if topic is None else records.where(F.col("topic") == topic)
+        return records if topic is None else records.where(F.col("topic").isin(topic.split(",")))
 
     def size(self, spark: SparkSession) -> int | None:
         """The bytes waiting to be read, or None where that cannot be known."""

@@ -28,14 +28,12 @@ class Feed:
 
     Attributes:
         record: Set when its rows are typed records and not raw lines.
-        holds_json: Its lines are JSON, which takes far longer to parse than to read.
         is_inferred: As a table, it is read with the types that its files imply.
     """
 
     name: str
     schema: StructType
     record: RecordType | None = None
-    holds_json: bool = False
     is_inferred: bool = False
 
 
@@ -48,12 +46,12 @@ _LINES = StructType([_LINE_ID, _BATCH_NO, _LINE])
 _CLOCKED_LINES = StructType([_LINE_ID, _BATCH_NO, _RECEIVED_AT, _LINE])
 
 TEXT_LINES = Feed("text_lines", _LINES)
-PURCHASE_LINES = Feed("purchase_lines", _LINES, holds_json=True)
-CAR_LINES = Feed("car_lines", _LINES, holds_json=True)
+PURCHASE_LINES = Feed("purchase_lines", _LINES)
+CAR_LINES = Feed("car_lines", _LINES)
 TIMED_LINES = Feed("timed_lines", _CLOCKED_LINES)
-BAND_LINES = Feed("band_lines", _CLOCKED_LINES, holds_json=True)
-PLAYER_LINES = Feed("player_lines", _CLOCKED_LINES, holds_json=True)
-GUITAR_LINES = Feed("guitar_lines", StructType([_LINE_ID, _LINE]), holds_json=True)
+BAND_LINES = Feed("band_lines", _CLOCKED_LINES)
+PLAYER_LINES = Feed("player_lines", _CLOCKED_LINES)
+GUITAR_LINES = Feed("guitar_lines", StructType([_LINE_ID, _LINE]))
 
 PURCHASES = Feed("purchases", StructType([*PURCHASE.table_schema, _BATCH_NO]), PURCHASE)
 CARS = Feed(
@@ -74,6 +72,22 @@ TOPIC_RECORDS = Feed(
     .add("time_type", IntegerType()),
 )
 
+# The poll that fetched each topic record.
+TOPIC_POLLS = Feed("topic_polls", StructType([*TOPIC_RECORDS.schema[2:6], _BATCH_NO]))
+
+# What consumer groups report to the broker: a start, a stop, or the commit of a position.
+CONSUMER_LOG = Feed(
+    "consumer_log",
+    StructType()
+    .add("entry_id", LongType())
+    .add(_BATCH_NO)
+    .add("group_name", StringType())
+    .add("topic", StringType())
+    .add("action", StringType())
+    .add("partition_no", IntegerType())
+    .add("next_offset", LongType()),
+)
+
 FEEDS = {
     feed.name: feed
     for feed in (
@@ -89,5 +103,7 @@ FEEDS = {
         PLAYER_LINES,
         GUITAR_LINES,
         TOPIC_RECORDS,
+        TOPIC_POLLS,
+        CONSUMER_LOG,
     )
 }

@@ -6,14 +6,27 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tidemill.operators.parsing import json_file_records
 from tidemill.sources.base import Source
 from tidemill.sources.feeds import Feed
 from tidemill.storage import Location
 
+# A backlog is taken in micro-batches of this much per core, so that progress is saved on the way.
+_BATCH_BYTES_PER_CORE = 256 << 20
+
+
+def _stream_reader(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
+    # Left to itself, Spark skips a new file that is a week older than the newest it has seen.
+    defaults = {"maxFileAge": "100000d"}
+    if "maxfilespertrigger" not in map(str.lower, options):
+        cores = spark.sparkContext.defaultParallelism
+        defaults["maxBytesPerTrigger"] = str(_BATCH_BYTES_PER_CORE * cores)
+    return spark.readStream.options(**defaults).options(**options)
+
 
 @dataclass(frozen=True)
 class ParquetRecording(Source):
@@ -25,7 +38,7 @@ class ParquetRecording(Source):
     is_recording = True
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        reader = spark.readStream.schema(feed.schema).options(**self.options)
+        reader = _stream_reader(spark, self.options).schema(feed.schema)
         location = Location(spark, self.path)
         if not location.is_file():
             return reader.parquet(self.path)
@@ -53,7 +66,12 @@ class LineFiles(Source):
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        return _from_text(spark.readStream.options(**self.options).text(self.path), feed)
+        return _from_text(_stream_reader(spark, self.options).text(self.path), feed)
+
+    def arrivals(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        parts = ("file_modification_time", "file_path", "file_block_start")
+        origin = F.struct(*(f"_metadata.{part}" for part in parts)).alias("origin")
+        return _from_text(_stream_reader(spark, self.options).text(self.path), feed, origin)
 
     def table(self, spark: SparkSession, feed: Feed) -> DataFrame:
         if not feed.is_inferred:
@@ -65,11 +83,11 @@ class LineFiles(Source):
         return Location(spark, self.path).size()
 
 
-def _from_text(text: DataFrame, feed: Feed) -> DataFrame:
+def _from_text(text: DataFrame, feed: Feed, *more: Column) -> DataFrame:
     line = F.col("value").alias("line")
     if feed.record:
-        return json_file_records(text.select(line), feed.record)
-    return text.select(F.col("_metadata.file_modification_time").alias("received_at"), line)
+        return json_file_records(text.select(line, *more), feed.record)
+    return text.select(F.col("_metadata.file_modification_time").alias("received_at"), line, *more)
 
 
 def find_feed(data: Location, feed: Feed, options: Mapping[str, str]) -> Source:

@@ -8,9 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.text import decode_utf8
 from tidemill.operators.parsing import json_objects
 from tidemill.sources.base import Source, Subscription
-from tidemill.sources.feeds import Feed
+from tidemill.sources.feeds import TOPIC_RECORDS, Feed
 
 # The columns of Spark's Kafka source, and their names in a feed of topic records.
 KAFKA_COLUMNS = {
@@ -26,6 +27,8 @@ KAFKA_COLUMNS = {
 # Every topic except the broker's own, whose names begin with two underscores.
 _ALL_TOPICS = "(?!__).*"
 
+_EVERYTHING = Subscription(starting_offsets="earliest")
+
 
 @dataclass(frozen=True)
 class SocketLines(Source):
@@ -39,22 +42,23 @@ class SocketLines(Source):
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         received = spark.readStream.format("socket").options(**self.reader_options()).load()
-        lines = received.toDF("line", "received_at")
-        return json_objects(lines.select("line"), feed.record) if feed.record else lines
+        return _as_feed(received.toDF("line", "received_at"), feed)
 
 
 @dataclass(frozen=True)
 class KafkaConsumer(Source):
     """Records from a Kafka cluster. Needs the ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to Spark's Kafka source and take precedence over a job's subscription.
+    ``options`` go to Spark's Kafka source and take precedence over a job's subscription. So does
+    ``topic``, whose values are the lines of any feed but that of topic records.
     """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    topic: str | None = None
 
     def reader_options(self, subscription: Subscription) -> dict[str, str]:
-        topic, group_id = subscription.topic, subscription.group_id
+        topic, group_id = self.topic or subscription.topic, subscription.group_id
         return {
             "kafka.bootstrap.servers": self.servers,
             "startingOffsets": subscription.starting_offsets,
@@ -68,11 +72,25 @@ class KafkaConsumer(Source):
         return as_topic_records(reader.load())
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        return self.subscribe(spark, Subscription())
+        return self.as_feed(self.subscribe(spark, _EVERYTHING), feed)
 
     def table(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        options = self.reader_options(Subscription(starting_offsets="earliest"))
-        return as_topic_records(spark.read.format("kafka").options(**options).load())
+        reader = spark.read.format("kafka").options(**self.reader_options(_EVERYTHING))
+        return self.as_feed(as_topic_records(reader.load()), feed)
+
+    def as_feed(self, records: DataFrame, feed: Feed) -> DataFrame:
+        """Topic records as the rows of ``feed``. A deletion holds no line."""
+        if feed == TOPIC_RECORDS:
+            return records
+        if not self.topic:
+            raise ValueError(f"name the topic that holds {feed.name}")
+        line = decode_utf8(F.col("record_value")).alias("line")
+        lines = records.select(line, F.col("record_time").alias("received_at"))
+        return _as_feed(lines.dropna(subset="line"), feed)
+
+
+def _as_feed(lines: DataFrame, feed: Feed) -> DataFrame:
+    return json_objects(lines.select("line"), feed.record) if feed.record else lines
 
 
 def as_topic_records(fetched: DataFrame) -> DataFrame:

@@ -11,20 +11,23 @@ from tidemill.functions.time import floor_divide
 from tidemill.session import default_settings
 from tidemill.storage import PARQUET_SETTINGS, Location, OwnFolder, scratch_folder
 
-# Staged files are read once, so they are written for speed. Their small row groups let many
-# tasks share a delivery that a few tasks wrote.
-_STAGING_OPTIONS = {"parquet.block.size": str(2 << 20), "parquet.enable.dictionary": "false"}
+# Small row groups let many tasks share a delivery that a few tasks wrote.
+_STAGING_OPTIONS = {"parquet.block.size": str(8 << 20), "compression": "zstd"}
 
 # The share of rows at either end of a range that may lie far off, such as those with a wrong year.
 _STRAYS = 0.005
 
 
 class Drop(NamedTuple):
-    """What entered the inbox at one moment. Its folder's name spells out these fields."""
+    """What entered the inbox at one moment. Its folder's name spells out these fields.
+
+    With it, all rows up to ``last_delivery`` have been released whose parcel is ``until`` or less.
+    """
 
     number: int
     last_delivery: int
-    deliveries: int
+    parcels: int
+    until: int = 0
 
     @classmethod
     def from_name(cls, name: str) -> Drop:
@@ -35,32 +38,34 @@ class Drop(NamedTuple):
         return "_".join(map(str, self))
 
 
+class TimeOrder(NamedTuple):
+    """Replay the waiting deliveries by the integer ``position``, in about this many ``slices``."""
+
+    position: Column
+    slices: int
+
+
 class Replay:
-    """A queue of deliveries in front of an inbox folder that a file stream watches.
+    """A queue of parcels in front of an inbox folder that a file stream watches.
 
-    :meth:`stage` copies the rows into one folder per delivery. :meth:`release` moves deliveries
-    into the inbox as one *drop*, which the stream takes whole. The names of the drops record how
-    far the replay has come, so a later run on the same ``folder`` stages only what is new.
+    :meth:`stage` copies the rows into one folder per parcel. :meth:`release` moves parcels into
+    the inbox as one *drop*, which the stream takes whole. The names of the drops record which
+    deliveries the replay has consumed, so a later run on the same ``folder`` stages only new ones.
 
-    ``position`` is an integer column of ``table`` that gives the order of arrival. Each of its
-    values is a delivery, unless ``slices`` asks to cut its range into that many parts.
+    A parcel is one delivery (``batch_no``) of ``table``, unless ``order`` asks for slices of time.
     """
 
     def __init__(
-        self,
-        table: DataFrame,
-        position: Column,
-        slices: int | None = None,
-        folder: Location | None = None,
+        self, table: DataFrame, order: TimeOrder | None = None, folder: Location | None = None
     ) -> None:
         self._table = table
-        self._position = position
-        self._slices = slices
+        self._order = order
         self._scratch = None if folder else scratch_folder(table.sparkSession, "replay")
         folder = folder or self._scratch
         self.inbox = (folder / "inbox").make_folder()
         self._staged = folder.new_child("staged")
         self._queue: list[int] = []
+        self._last_sliced: int | None = None
         self._drops = sorted(map(Drop.from_name, self.inbox.children()))
         self._own_drops: list[OwnFolder] = []
 
@@ -70,7 +75,7 @@ class Replay:
 
     @property
     def waiting(self) -> int:
-        """How many deliveries are staged and not yet released."""
+        """How many parcels are staged and not yet released."""
         return len(self._queue)
 
     def stream(self) -> DataFrame:
@@ -82,35 +87,42 @@ class Replay:
         """The last delivery up to a drop. In lockstep, drop ``n`` is micro-batch ``n``."""
         return next((d.last_delivery for d in reversed(self._drops) if d.number == number), None)
 
+    @property
+    def is_overtaken(self) -> bool:
+        """Whether a new delivery has a row from before the time that the replay has reached."""
+        if not (self._order and self._drops):
+            return False
+        last = self._drops[-1]
+        is_new = F.col("batch_no") > last.last_delivery
+        return not self._table.where(is_new & (self._order.position < last.until)).isEmpty()
+
     def stage(self) -> None:
-        """Queue every delivery that no earlier run has released."""
-        rows = self._table
+        """Queue every row that no earlier run has released."""
+        rows, delivery = self._table, F.col("batch_no")
         if self._drops:
-            rows = rows.where(self._position > self._drops[-1].last_delivery)
-        if self._slices:
-            # Slices cut across the files, so without this every task would write to every slice.
-            rows = rows.withColumn("delivery", self._slice_end(rows)).hint("rebalance", "delivery")
-        else:
-            rows = rows.withColumn("delivery", self._position)
-        writer = rows.write.partitionBy("delivery")
+            last = self._drops[-1]
+            is_left_over = self._order.position > last.until if self._order else F.lit(False)
+            rows = rows.where((delivery > last.last_delivery) | is_left_over)
+        rows = self._sliced(rows) if self._order else rows.withColumn("parcel", delivery)
         with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-            writer.options(**_STAGING_OPTIONS).parquet(self._staged.path)
+            rows.write.partitionBy("parcel").options(**_STAGING_OPTIONS).parquet(self._staged.path)
         self._queue = sorted(int(name.partition("=")[2]) for name in self._staged.children())
 
     def release(self, count: int = 1) -> None:
-        """Hand the next ``count`` staged deliveries to the stream at once."""
-        deliveries, self._queue = self._queue[:count], self._queue[count:]
-        parcel, *others = (self._staged / f"delivery={delivery}" for delivery in deliveries)
+        """Hand the next ``count`` staged parcels to the stream at once."""
+        numbers, self._queue = self._queue[:count], self._queue[count:]
+        parcel, *others = (self._staged / f"parcel={number}" for number in numbers)
         for other in others:
             other.move_to(parcel / other.name)
-        self._hand_over(parcel, deliveries[-1], len(deliveries))
+        last_delivery = self._last_sliced if self._order else numbers[-1]
+        self._hand_over(parcel, last_delivery, len(numbers), numbers[-1])
 
     def release_nothing(self) -> None:
         """Cause one micro-batch without rows, in which a query acts on its latest watermark."""
-        if self._drops and self._drops[-1].deliveries:
+        if self._drops and (last := self._drops[-1]).parcels:
             parcel = self._staged / "nothing"
             (parcel / "empty").write_text("")
-            self._hand_over(parcel, self._drops[-1].last_delivery, 0)
+            self._hand_over(parcel, last.last_delivery, 0, last.until)
 
     def close(self, is_processed: bool) -> None:
         """Remove this run's copies of the rows. No query may be watching the inbox any more.
@@ -121,23 +133,25 @@ class Replay:
         for folder in [self._scratch] if self._scratch else spent:
             folder.discard()
 
-    def _hand_over(self, parcel: Location, last_delivery: int, deliveries: int) -> None:
-        drop = Drop(self._drops[-1].number + 1 if self._drops else 0, last_delivery, deliveries)
+    def _hand_over(self, parcel: Location, last_delivery: int, parcels: int, until: int) -> None:
+        drop = Drop(self._drops[-1].number + 1 if self._drops else 0, last_delivery, parcels, until)
         self._drops.append(drop)
         self._own_drops.append(self.inbox.new_child(drop.label))
         parcel.move_to(self._own_drops[-1])
 
-    def _slice_end(self, rows: DataFrame) -> Column:
-        """The greatest position of a row's slice.
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Give each row the greatest position of its slice as its parcel.
 
         The slices divide the bulk of the rows, so that a few strays cannot stretch them. Those
         join the first slice, or follow the last in one of their own.
         """
-        at = self._position
-        bulk, last = rows.agg(F.percentile_approx(at, [_STRAYS, 1 - _STRAYS]), F.max(at)).first()
-        if last is None:
-            return at
-        low, high = bulk
-        length = (high - low) // self._slices + 1
+        at, slices = self._order
+        bulk, last, self._last_sliced = rows.agg(
+            F.percentile_approx(at, [_STRAYS, 1 - _STRAYS]), F.max(at), F.max("batch_no")
+        ).first()
+        low, high = bulk or (0, 0)
+        length = (high - low) // slices + 1
         slices_back = floor_divide(F.lit(high) - F.greatest(at, F.lit(low)), length)
-        return F.when(at > high, last).otherwise(F.lit(high) - slices_back * length)
+        end = F.when(at > high, last).otherwise(F.lit(high) - slices_back * length)
+        # Slices cut across the files, so without this every task would write to every slice.
+        return rows.withColumn("parcel", end).hint("rebalance", "parcel")

@@ -85,15 +85,19 @@ class Location:
 
     def children(self) -> list[str]:
         """Sorted names in this folder, without those that Spark treats as hidden."""
-        return sorted(self._visible_names())
+        return sorted(name for name, _ in self._visible())
 
     def has_children(self) -> bool:
-        return any(self._visible_names())
+        return any(self._visible())
 
-    def _visible_names(self) -> Iterator[str]:
+    def file_sizes(self) -> list[int]:
+        """The bytes of each of :meth:`children`."""
+        return [status.getLen() for _, status in self._visible()]
+
+    def _visible(self) -> Iterator[tuple]:
         entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith(("_", ".")))
+        named = ((entry.getPath().getName(), entry) for entry in entries)
+        return ((name, entry) for name, entry in named if not name.startswith(("_", ".")))
 
     def make_folder(self) -> Location:
         self._files.mkdirs(self._hadoop_path)

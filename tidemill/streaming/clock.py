@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.functions.time import micros
 from tidemill.sinks.ledger import Ledger
 from tidemill.storage import Location
 
@@ -20,7 +21,7 @@ class EventClock:
 
     def watermark_before(self, batch_id: int) -> Column:
         """The watermark that the earlier micro-batches have set; null while there is none."""
-        return F.timestamp_micros(self._latest_before(batch_id)) - self._delay
+        return F.timestamp_micros(self._latest_before(batch_id) - micros(self._delay))
 
     def advance(self, batch_id: int, events: DataFrame, time: str) -> Column:
         """Take in the ``time`` of a micro-batch's events, and return the watermark after it."""

@@ -3,32 +3,37 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.sinks.base import BEFORE_FIRST_BATCH
+from tidemill.sinks.recording import Recording
 from tidemill.sources.base import Source, Subscription
 from tidemill.sources.feeds import TOPIC_RECORDS, Feed
 from tidemill.sources.files import find_feed
-from tidemill.sources.replay import Replay
-from tidemill.storage import Location
+from tidemill.sources.replay import Replay, TimeOrder
+from tidemill.sources.rows import empty_table
+from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.options import ONCE, RunOptions
+from tidemill.streaming.query import Deadline, Query, every
 
 # How much of a recording one core gets in a micro-batch of a replay in time order.
 _SLICE_BYTES_PER_CORE = 64 << 20
-_MOST_SLICES = 500
+_LEAST_SLICES = 2
 
-# Spark gives a task at least this much of a file, but far less JSON is worth a task.
-_LEAST_SPLIT_BYTES = 4 << 20
-_JSON_BYTES_PER_TASK = 128 << 10
+# The columns that only a recording has.
+_NUMBERS = {"line_id", "car_id", "batch_no"}
 
 
 class Inputs:
     """Opens feeds from ``options.sources``, or else from the folder ``data_dir``.
 
-    A replay keeps its position in ``replay_folder``; without one, it starts from the beginning.
+    Replays and recordings of raw feeds keep their progress in ``folder``; without one, they start
+    from the beginning.
     """
 
     def __init__(
@@ -36,20 +41,23 @@ class Inputs:
         spark: SparkSession,
         data_dir: str,
         options: RunOptions = ONCE,
-        replay_folder: Location | None = None,
+        folder: Location | None = None,
     ) -> None:
         self.replay: Replay | None = None
+        self.recorders: list[Query] = []
         self._spark = spark
         self._data = Location(spark, data_dir)
         self._options = options
-        self._replay_folder = replay_folder
+        self._folder = folder
+        self._recorded: dict[str, Source] = {}
         self._opened: dict[str, Feed] = {}
         self._sizes: dict[str, int | None] = {}
 
     def source(self, feed: Feed) -> Source:
         limit = self._options.files_per_batch
         reading = {"maxFilesPerTrigger": str(limit)} if limit else {}
-        return self._options.sources.get(feed.name) or find_feed(self._data, feed, reading)
+        chosen = self._recorded.get(feed.name) or self._options.sources.get(feed.name)
+        return chosen or find_feed(self._data, feed, reading)
 
     def size(self, feed: Feed) -> int | None:
         """The bytes that the feed holds, if they can be known."""
@@ -57,13 +65,24 @@ class Inputs:
             self._sizes[feed.name] = self.source(feed).size(self._spark)
         return self._sizes[feed.name]
 
+    def numbered(self, *feeds: Feed) -> Inputs:
+        """These inputs, in which ``feeds`` now have arrival and delivery numbers.
+
+        A stream cannot number its own rows, so a raw feed is recorded on the way in: ahead of the
+        job, or beside it in a live run.
+        """
+        for feed in feeds:
+            if not self.source(feed).is_recording:
+                self._recorded[feed.name] = self._record(feed)
+        return self
+
     def table(self, feed: Feed) -> DataFrame:
         """All that the feed holds now."""
-        return self._spread(self._open(feed).table(self._spark, feed), feed)
+        return self._open(feed).table(self._spark, feed)
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed, read in place, for a job whose result does not depend on the batches."""
-        return self._spread(self._open(feed).stream(self._spark, feed), feed)
+        return self._open(feed).stream(self._spark, feed)
 
     def subscribe(self, subscription: Subscription) -> DataFrame:
         return self._open(TOPIC_RECORDS).subscribe(self._spark, subscription)
@@ -77,33 +96,36 @@ class Inputs:
 
     def joint_deliveries(self, feeds: Sequence[Feed], *columns: str) -> list[DataFrame]:
         """Like :meth:`deliveries`, for feeds whose deliveries of one number arrive together."""
+        if _NUMBERS.intersection(columns):
+            self.numbered(*feeds)
         if not self._can_replay(feeds):
             return [self.stream(feed).select(*columns) for feed in feeds]
         needed = list(dict.fromkeys(["batch_no", *columns]))
-        streams = self._replayed(feeds, lambda rows: rows.select(*needed), F.col("batch_no"))
-        return [rows.select(*columns) for rows in streams]
+        replay = self._replay_of(feeds, lambda rows: rows.select(*needed))
+        return [rows.select(*columns) for rows in self._play(replay, feeds)]
 
     def in_time_order(
-        self, time: str, *feeds: Feed, columns: Sequence[str] = ()
-    ) -> list[DataFrame]:
+        self, time: str, feeds: Sequence[Feed], columns: Sequence[str], attempt: str = "replay"
+    ) -> list[DataFrame] | None:
         """Feeds that advance together through the column ``time``, so that no row is late.
 
-        Rows without a time are left out. A recording that fits in one micro-batch is read in
-        place; a larger one is replayed in slices, so that the job's state can stay small. A run
-        that continues an earlier one takes only rows after the last time that one saw.
+        Rows without a time are left out. A recording is replayed in slices of time, so that the
+        job's state can stay small. A run that continues the replay ``attempt`` takes the new
+        deliveries, and gets None if they reach back behind the time that it has come to.
         """
-
-        def timed(rows: DataFrame) -> DataFrame:
-            return (rows.select(time, *columns) if columns else rows).dropna(subset=time)
-
-        if self._can_replay(feeds):
-            options = self._options
-            per_slice = _SLICE_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
-            by_size = min(math.ceil((self.total_bytes or 1) / per_slice), _MOST_SLICES)
-            slices = options.time_slices or by_size
-            if slices > 1 or options.files_per_batch or options.work_dir:
-                return self._replayed(feeds, timed, F.unix_micros(time), slices)
-        return [timed(self.stream(feed)) for feed in feeds]
+        if not self._can_replay(feeds):
+            return [self.stream(feed).select(time, *columns).dropna(subset=time) for feed in feeds]
+        per_slice = _SLICE_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        by_size = max(math.ceil((self.total_bytes or 0) / per_slice), _LEAST_SLICES)
+        replay = self._replay_of(
+            feeds,
+            lambda rows: rows.select("batch_no", time, *columns).dropna(subset=time),
+            TimeOrder(F.unix_micros(time), self._options.time_slices or by_size),
+            attempt,
+        )
+        if replay.is_overtaken:
+            return None
+        return [rows.drop("batch_no") for rows in self._play(replay, feeds)]
 
     @property
     def total_bytes(self) -> int | None:
@@ -124,32 +146,41 @@ class Inputs:
         sources = [self._open(feed) for feed in feeds]
         return all(source.is_recording for source in sources) and not self._options.live
 
-    def _replayed(
+    def _replay_of(
         self,
         feeds: Sequence[Feed],
         select: Callable[[DataFrame], DataFrame],
-        position: Column,
-        slices: int | None = None,
-    ) -> list[DataFrame]:
-        """A stream per feed. All come from one source, so that none can get ahead of another."""
+        order: TimeOrder | None = None,
+        name: str = "replay",
+    ) -> Replay:
+        """One replay of all feeds, so that none can get ahead of another."""
         tables = (
             select(self.source(feed).table(self._spark, feed)).withColumn("feed_no", F.lit(number))
             for number, feed in enumerate(feeds)
         )
-        recorded = reduce(DataFrame.unionByName, tables)
-        self.replay = Replay(recorded, position, slices, self._replay_folder)
-        self.replay.stage()
-        arriving = self.replay.stream()
-        return [
-            self._spread(arriving.where(F.col("feed_no") == number).drop("feed_no"), feed)
-            for number, feed in enumerate(feeds)
-        ]
-
-    def _spread(self, lines: DataFrame, feed: Feed) -> DataFrame:
-        """Deal out JSON lines whose files are too small to keep the cores busy."""
-        if not (feed.holds_json and self._options.is_one_off):
-            return lines
-        size = (self.size(feed) or 0) // self.batches
-        tasks = min(self._spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
-        splits = math.ceil(size / _LEAST_SPLIT_BYTES)
-        return lines.repartition(tasks) if tasks >= 2 * splits > 0 else lines
+        folder = self._folder / name if self._folder else None
+        return Replay(reduce(DataFrame.unionByName, tables), order, folder)
+
+    def _play(self, replay: Replay, feeds: Sequence[Feed]) -> list[DataFrame]:
+        self.replay = replay
+        replay.stage()
+        arriving = replay.stream()
+        return [arriving.where(F.col("feed_no") == n).drop("feed_no") for n in range(len(feeds))]
+
+    def _record(self, feed: Feed) -> Source:
+        name = f"recorded_{feed.name}"
+        folder = self._folder / name if self._folder else scratch_folder(self._spark, name)
+        recording = Recording(feed, folder / "deliveries", folder / "numbers")
+        arrivals = self.source(feed).arrivals(self._spark, feed)
+        writer = recording.writer(arrivals)
+        writer = writer.option("checkpointLocation", (folder / "checkpoint").path)
+        if self._options.live:
+            # The job's stream must find the folders per delivery when it starts.
+            recording.write(empty_table(self._spark, arrivals.schema), BEFORE_FIRST_BATCH)
+            writer = every(writer, self._options.interval_seconds)
+        else:
+            writer = writer.trigger(availableNow=True)
+        recorder = Query(self._spark, f"{name}-{uuid.uuid4().hex[:8]}", writer, {}, {})
+        self.recorders.append(recorder)
+        recorder.wait(Deadline(0 if self._options.live else None))
+        return recording.source

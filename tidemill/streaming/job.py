@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import uuid
+import warnings
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from contextlib import ExitStack
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.session import cached
+from tidemill.session import JSON_SETTINGS, cached
 from tidemill.sinks.base import BEFORE_FIRST_BATCH, BatchHandler, BatchSink, Sink, for_each_batch
 from tidemill.sinks.folders import AppendFolder
 from tidemill.sinks.ledger import Ledger
 from tidemill.sinks.tables import BatchLog, SnapshotTable
+from tidemill.sources.feeds import Feed
 from tidemill.sources.rows import empty_table
 from tidemill.storage import PARQUET_SETTINGS, Location, scratch_folder
 from tidemill.streaming.feeding import ByClock, Feeding, Lockstep
 from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.options import ONCE, RunOptions
-from tidemill.streaming.query import Deadline, Query
+from tidemill.streaming.query import Deadline, Query, every
 from tidemill.streaming.settings import COUNT_STATE_ROWS, LateRule, StateLayout
 
 MAIN_QUERY = "main"
@@ -28,6 +30,10 @@ OUTPUT = "output"
 IN_LOCKSTEP = Lockstep()
 
 
+class CutShort(UserWarning):
+    """A run reached its time limit before the end of its input, so its result is partial."""
+
+
 class Job:
     """Connects a job's logic to its feeds and its output.
 
@@ -55,7 +61,7 @@ class Job:
         self.deadline = Deadline(options.time_limit_seconds)
         if options.work_dir:
             self.folder = Location(spark, options.work_dir) / name
-            self.inputs = Inputs(spark, data_dir, options, self.folder / "replay")
+            self.inputs = Inputs(spark, data_dir, options, self.folder)
         else:
             self.folder = scratch_folder(spark, name)
             self.inputs = Inputs(spark, data_dir, options)
@@ -68,6 +74,22 @@ class Job:
 
     # Micro-batches and state
 
+    def in_time_order(self, time: str, feeds: Sequence[Feed], *columns: str) -> list[DataFrame]:
+        """The ``columns`` of feeds that advance together through ``time``, so that no row is late.
+
+        If a new delivery reaches back behind what an earlier run has replayed, the job may have
+        forgotten its partners. It then starts over in a new :attr:`folder`, so call this first.
+        """
+        root, attempts = self.folder, Ledger(self.folder / "attempts")
+        while True:
+            name = f"attempt{attempts.next_id}"
+            self.folder = root / name if attempts.batch_ids else root
+            if streams := self.inputs.in_time_order(time, feeds, columns, f"{name}/replay"):
+                return streams
+            if self.options.target:
+                raise ValueError(f"{self.name} got rows from before those it has sent to its target")
+            attempts.save(attempts.next_id, {})
+
     def end_of_input(self) -> DataFrame:
         """A stream that gets one row when all input has been read and no more can follow."""
         folder = (self.folder / "end_of_input").make_folder()
@@ -94,7 +116,10 @@ class Job:
         else:
             partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             layout = StateLayout(partitions, on_heap=self._compact_state)
-        return replace(layout, partitions=self.options.state_partitions or layout.partitions)
+        return StateLayout(
+            self.options.state_partitions or layout.partitions,
+            self.options.state_on_heap or layout.on_heap,
+        )
 
     # Outputs
 
@@ -146,13 +171,12 @@ class Job:
         output = self.target(lambda folder: SnapshotTable(folder, order))
 
         def write(state: DataFrame, batch_id: int) -> None:
-            result = finish(state)
-            if order and result is state and self.state_layout.partitions > 1:
-                # A sort samples its input first, which would update the state a second time.
-                with cached(state):
-                    output.write(state.orderBy(*order), batch_id)
-            else:
-                output.write(result.orderBy(*order) if order else result, batch_id)
+            if not order:
+                output.write(finish(state), batch_id)
+                return
+            # A sort samples its input first, which would compute the result a second time.
+            with cached(finish(state)) as result:
+                output.write(result.orderBy(*order), batch_id)
 
         self.run(aggregate, write, "complete")
         return output.read()
@@ -173,8 +197,8 @@ class Job:
         with self:
             query = self.query(rows, sink, mode, late_rule, by_clock)
             if replay is None:
-                self._read_in_place(query)
-            elif feeding.play(replay, self.deadline, query):
+                is_finished = self._read_in_place(query)
+            elif is_finished := feeding.play(replay, self.deadline, query):
                 # Without idle batches, the windows that the last delivery closed are still held.
                 is_held = late_rule and not late_rule.has_idle_batches(not by_clock)
                 if is_held and mode == "append":
@@ -182,6 +206,8 @@ class Job:
                     query.drain()
                 if self._mark_end_of_input():
                     query.drain()
+        if not (is_finished or self.options.live):
+            warnings.warn(f"{self.name} reached its time limit with input left", CutShort, 2)
 
         handle = sink.write if isinstance(sink, BatchSink) else sink
         if callable(handle) and not self.has_had_input:
@@ -208,15 +234,14 @@ class Job:
         writer = sink.writer(rows) if isinstance(sink, Sink) else for_each_batch(rows, sink)
         writer = writer.outputMode(mode).option("checkpointLocation", progress.path)
         if by_clock:
-            millis = int(self.options.interval_seconds * 1000)
-            writer = writer.trigger(processingTime=f"{millis} milliseconds")
+            writer = every(writer, self.options.interval_seconds)
         elif not in_lockstep:
             writer = writer.trigger(availableNow=True)
 
         layout = self.state_layout
         settings = self._settings | {"spark.sql.shuffle.partitions": str(layout.partitions)}
         settings |= late_rule.settings(in_lockstep) if late_rule else {}
-        defaults = PARQUET_SETTINGS | layout.store_settings(progress)
+        defaults = PARQUET_SETTINGS | JSON_SETTINGS | layout.store_settings(progress)
         self._queries.append(Query(self.spark, self.query_name(label), writer, settings, defaults))
         return self._queries[-1]
 
@@ -233,6 +258,12 @@ class Job:
         """Whether this run or an earlier one has finished a micro-batch."""
         return (self.checkpoint() / "commits").has_children()
 
+    @property
+    def has_unfinished_batch(self) -> bool:
+        """Whether an earlier run ended within a micro-batch, which the next start repeats."""
+        begun = max(map(int, (self.checkpoint() / "offsets").children()), default=None)
+        return begun is not None and not (self.checkpoint() / "commits" / str(begun)).exists()
+
     def __enter__(self) -> Job:
         return self
 
@@ -242,6 +273,10 @@ class Job:
             query.stop()
         if self.inputs.replay is not None:
             self.inputs.replay.close(error_type is None and not self.deadline.has_passed)
+        with ExitStack() as ending:
+            for recorder in self.inputs.recorders:
+                ending.callback(recorder.stop)
+                ending.callback(recorder.raise_failure)
 
     def _refuse_other_reading(self) -> None:
         """A checkpoint knows files by name, so a replay and its recording would both count."""
@@ -255,13 +290,13 @@ class Job:
                     f"in {self.options.work_dir}"
                 )
 
-    def _read_in_place(self, query: Query) -> None:
-        if not (self.options.files_per_batch or self.options.sources):
-            # The whole data folder goes into one micro-batch, so the end can come with it.
-            self._mark_end_of_input()
-        if query.wait(self.deadline) and self._mark_end_of_input():
+    def _read_in_place(self, query: Query) -> bool:
+        """Wait until all input and then its end are processed (True) or the deadline passes."""
+        is_finished = query.wait(self.deadline)
+        if is_finished and self._mark_end_of_input():
             query.stop()
-            query.wait(self.deadline)
+            return query.wait(self.deadline)
+        return is_finished
 
     def _mark_end_of_input(self) -> bool:
         """Send the row of :meth:`end_of_input`, if the job waits for one."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from tidemill.operators.skew import HotKeys
 from tidemill.sinks.base import BatchSink
 from tidemill.sources.base import Source
 from tidemill.sources.feeds import FEEDS
@@ -26,6 +27,8 @@ class RunOptions:
         files_per_batch: The most files that one micro-batch takes from the data folder.
         time_slices: Micro-batches of a replay in time order. By default it follows the size.
         state_partitions: Partitions of the job's state, fixed at its first start.
+        state_on_heap: Keep all state in memory and not in RocksDB; fixed at the first start too.
+        hot_keys: Keys of a stream join to spread, beside those that the job finds in its input.
     """
 
     work_dir: str | None = None
@@ -38,6 +41,8 @@ class RunOptions:
     files_per_batch: int | None = None
     time_slices: int | None = None
     state_partitions: int | None = None
+    state_on_heap: bool = False
+    hot_keys: HotKeys = field(default_factory=HotKeys)
 
     def __post_init__(self) -> None:
         if unknown := self.sources.keys() - FEEDS.keys():

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-# What Spark reports as the watermark while there is none.
-_NO_WATERMARK = "1970-01-01T00:00:00.000Z"
+#: Spark reports this as the watermark while there is none, and also when it truly is.
+EPOCH = "1970-01-01T00:00:00.000Z"
 
 _LISTENER_TIMEOUT_SECONDS = 120
 
@@ -56,7 +56,7 @@ class BatchProgress:
             duration_ms=report["durationMs"]["triggerExecution"],
             min_event_time=times.get("min"),
             max_event_time=times.get("max"),
-            watermark=None if watermark == _NO_WATERMARK else watermark,
+            watermark=None if watermark == EPOCH else watermark,
             state_rows=sum(operator["numRowsTotal"] for operator in operators),
             state_bytes=sum(operator["memoryUsedBytes"] for operator in operators),
             dropped_rows=sum(operator["numRowsDroppedByWatermark"] for operator in operators),

@@ -37,6 +37,10 @@ class Deadline:
         return self.remaining == 0
 
 
+def every(writer: DataStreamWriter, seconds: float) -> DataStreamWriter:
+    return writer.trigger(processingTime=f"{int(seconds * 1000)} milliseconds")
+
+
 class Query:
     """A configured writer, and its current run if it has been started.
 
@@ -78,6 +82,11 @@ class Query:
             self._run.stop()
             self._run = None
 
+    def raise_failure(self) -> None:
+        """For a query that nobody waits for: raise the error that ended it, if any."""
+        if self._run is not None and (error := self._run.exception()):
+            raise error
+
     def drain(self) -> None:
         """Wait until all input that has arrived is processed."""
         self.start().processAllAvailable()

@@ -2,61 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemill.session import cached
-from tidemill.sinks.base import BEFORE_FIRST_BATCH
-from tidemill.sinks.ledger import Ledger
+from tidemill.sinks.recording import Recording
 from tidemill.sources.feeds import Feed
-from tidemill.sources.files import ParquetRecording
 from tidemill.storage import Location
 from tidemill.streaming.job import Job
 from tidemill.streaming.options import RunOptions
 
-# The columns that number the rows of a feed in the order of their deliveries.
-_ARRIVAL_NUMBERS = ("line_id", "car_id")
-
 
 def record_feed(spark: SparkSession, feed: Feed, data_dir: str, options: RunOptions) -> DataFrame:
-    """Append what arrives at ``options.sources[feed.name]`` to the feed's recording, once.
-
-    Each micro-batch becomes a delivery in a folder of its own, which appears in one step. Its
-    rows get arrival numbers above all earlier ones, rising within each part of a source file.
-    """
+    """Append what arrives at ``options.sources[feed.name]`` to the feed's recording, once."""
     if feed.name not in options.sources or not options.work_dir:
         raise ValueError(f"recording {feed.name} takes a source for it and a work_dir")
     job = Job(spark, f"record_{feed.name}", data_dir, options)
-    recording = (Location(spark, data_dir) / f"{feed.name}.parquet").make_folder()
-    numbers = Ledger(job.folder / "numbers")
-    if recording.children() and not numbers.batch_ids:
-        raise FileExistsError(f"{recording.path} was not recorded from {options.work_dir}")
-
-    def record(rows: DataFrame, batch_id: int) -> None:
-        delivery = recording / f"batch_no={batch_id}"
-        if batch_id == BEFORE_FIRST_BATCH or delivery.exists():
-            return
-        first = (numbers.latest(before=batch_id) or {}).get("next", 0)
-        with cached(rows):
-            numbered, count = _numbered(rows, first)
-            draft = recording.new_child("_draft")
-            columns = [name for name in feed.schema.names if name != "batch_no"]
-            numbered.select(*columns).write.parquet(draft.path)
-        numbers.save(batch_id, {"next": first + count})
-        draft.move_to(delivery)
-
-    job.run(options.sources[feed.name].stream(spark, feed), record)
-    return ParquetRecording(recording.path).table(spark, feed)
-
-
-def _numbered(rows: DataFrame, first: int) -> tuple[DataFrame, int]:
-    """Number cached ``rows`` from ``first`` without a shuffle, and tell how many there are."""
-    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    in_order = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
-    starts = list(accumulate(in_order, initial=first))
-    # The lower 33 bits of this id count the rows of a partition.
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    number = F.get(F.lit(starts), F.spark_partition_id()) + place
-    return rows.withColumns(dict.fromkeys(_ARRIVAL_NUMBERS, number)), sum(sizes.values())
+    folder = Location(spark, data_dir) / f"{feed.name}.parquet"
+    recording = Recording(feed, folder, job.folder / "numbers")
+    job.run(options.sources[feed.name].arrivals(spark, feed), recording)
+    return recording.read()

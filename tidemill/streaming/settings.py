@@ -8,7 +8,6 @@ from enum import Enum
 
 from pyspark.sql import SparkSession
 
-from tidemill.session import executor_heap_bytes
 from tidemill.storage import Location
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -40,9 +39,6 @@ _LEAST_BYTES_PER_PARTITION = 256 << 10
 _MOST_BYTES_PER_PARTITION = 256 << 20
 _MOST_PARTITIONS = 1 << 15
 
-# A generous guess at the heap that one byte of compressed input takes up as state.
-_HEAP_BYTES_PER_INPUT_BYTE = 500
-
 
 class LateRule(Enum):
     """Which watermark decides that a row is too late.
@@ -84,18 +80,15 @@ class StateLayout:
     ) -> StateLayout:
         """The layout for an input of known size that comes in ``batches`` micro-batches.
 
-        *Compact* state gets only a few rows from each task, so far fewer partitions will do. Any
-        other state stays on the heap only if a single executor could hold all of it.
+        *Compact* state gets only a few rows from each task, so it stays on the heap, and far fewer
+        partitions will do.
         """
         needed = max(1, math.ceil(input_bytes / _MOST_BYTES_PER_PARTITION))
         if is_compact:
             return cls(math.isqrt(needed), on_heap=True)
         cores = spark.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(input_bytes / batches / _LEAST_BYTES_PER_PARTITION))
-        return cls(
-            min(max(needed, worthwhile), _MOST_PARTITIONS),
-            on_heap=input_bytes * _HEAP_BYTES_PER_INPUT_BYTE <= executor_heap_bytes(spark),
-        )
+        return cls(min(max(needed, worthwhile), _MOST_PARTITIONS))
 
     def store_settings(self, checkpoint: Location) -> dict[str, str]:
         """How to hold the state and save it to ``checkpoint``."""
