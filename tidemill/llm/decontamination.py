@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import identified_texts, whole_text
-from tidemill.operators.joins import lookup
+from tidemill.operators.joins import broadcast_if_small, lookup
 from tidemill.storage import Scratch, materialize
 
 FINGERPRINT_BITS = 60
@@ -27,9 +27,6 @@ _STRIDES = {3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 45: 12}
 
 _LEAST_ITEM_WORDS = 5
 
-_BROADCAST_BYTES = 32 << 20
-_ROW_BYTES = 48
-
 # The lowest bit of each of 15 four-bit counters, and of each of 8 one-byte counters.
 _NIBBLES = 0x0111111111111111
 _BYTES = 0x0101010101010101
@@ -73,7 +70,7 @@ def find_leaks(
             .where(F.col("similarity") >= threshold)
             .groupBy("doc_id", "item")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best"))
-            .join(_broadcast_if_small(named.select("item", "item_id").distinct()), "item")
+            .join(broadcast_if_small(named.select("item", "item_id").distinct()), "item")
             .groupBy("doc_id", "item_id")
             .agg(F.max("best").alias("best"))
         )
@@ -84,7 +81,7 @@ def find_leaks(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -> DataFrame:
     """The rows of ``docs``, with all columns, whose document holds no item of ``benchmark``."""
     leaks = find_leaks(docs, benchmark, threshold).select("doc_id").distinct()
-    return docs.join(_broadcast_if_small(leaks), docs["doc_id"] == leaks["doc_id"], "anti")
+    return docs.join(broadcast_if_small(leaks), docs["doc_id"] == leaks["doc_id"], "anti")
 
 
 def simhash(hashes: Column) -> Column:
@@ -122,13 +119,6 @@ def _shingles(words: Column, length: int) -> Column:
     return F.array_distinct(F.transform(firsts, lambda i: F.array_join(F.slice(words, i, length), " ")))
 
 
-def _broadcast_if_small(table: DataFrame, text_column: str | None = None) -> DataFrame:
-    """Mark a table of numbers and at most one text column for a broadcast if it measures small."""
-    row_bytes = F.octet_length(text_column) + _ROW_BYTES if text_column else F.lit(_ROW_BYTES)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= _BROADCAST_BYTES else table
-
-
 def _fingerprints(rows: DataFrame, stride: Column, *kept: str) -> DataFrame:
     """``(*kept, size, at, print)`` of every ``stride``-th window of ``size`` in ``hashes``."""
     last = F.size("hashes") - F.col("size")
@@ -185,7 +175,7 @@ def _candidates(texts: DataFrame, index: DataFrame, radius: int, blocks: int) ->
     return (
         _fingerprints(hashed, F.col("stride"), "doc_id")
         .select("doc_id", "at", "print", _block_keys(blocks).alias("key"))
-        .join(_broadcast_if_small(index.drop("size")), "key")
+        .join(broadcast_if_small(index.drop("size")), "key")
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
         .select("doc_id", "item", "length", (F.col("at") - F.col("item_at")).alias("start"))
         .distinct()
@@ -206,7 +196,7 @@ def _similarities(
     texts: DataFrame, candidates: DataFrame, weights: DataFrame, shingle_words: int
 ) -> DataFrame:
     """``(doc_id, item, start, similarity)``, with room around each passage for inserted words."""
-    suspects = texts.join(_broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id")
+    suspects = texts.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id")
     suspects = suspects.distinct().select(
         "doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words")
     )
@@ -217,7 +207,7 @@ def _similarities(
         candidates.join(suspects, "doc_id")
         .select("doc_id", "version", "item", "start", passage.alias("passage"))
         .withColumn("shingle", F.explode(_shingles(F.col("passage"), shingle_words)))
-        .join(_broadcast_if_small(weights, "shingle"), ["item", "shingle"])
+        .join(broadcast_if_small(weights, F.octet_length("shingle")), ["item", "shingle"])
         .groupBy("doc_id", "version", "item", "start")
         .agg(F.round(F.sum("weight"), 9).alias("similarity"))
     )
