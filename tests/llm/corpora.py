@@ -48,7 +48,9 @@ def blank_separated(text: str) -> list[str]:
     return re.findall(r"[^ \t-\r]+", text)
 
 
-def prose(random: Random, words: int, syllables: str = "ba ko mi tu ne sa li ro da fe") -> list[str]:
+def prose(
+    random: Random, words: int, syllables: str = "ba ko mi tu ne sa li ro da fe"
+) -> list[str]:
     parts = syllables.split()
     return ["".join(random.choices(parts, k=random.randint(1, 4))) for _ in range(words)]
 

@@ -31,7 +31,8 @@ def scored(words: list[str], counts: Counter) -> tuple:
     grams = (tuple(words[max(end - 3, 0) : end]) for end in range(1, len(words) + 1))
     total = sum(math.log10(score(gram)) for gram in grams)
     unknown = sum(not counts[word,] for word in words)
-    return pytest.approx((len(words), unknown, total, 10 ** (-total / len(words)) if words else None))
+    perplexity = 10 ** (-total / len(words)) if words else None
+    return pytest.approx((len(words), unknown, total, perplexity))
 
 
 def by_id(scores) -> list[tuple]:

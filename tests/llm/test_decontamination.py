@@ -57,7 +57,8 @@ def test_items_are_found_wherever_they_start_and_nothing_else(spark, monkeypatch
     opening = prose(random, 7)
     items = [prose(random, size) for size in (5, 6, 9, 13, 14, 18, 19, 29, 39, 56, 57, 300)]
     items += [opening + prose(random, 50) for _ in range(3)]
-    texts = [prose(random, lead) + item + prose(random, lead % 3) for item in items for lead in range(13)]
+    placements = ((item, lead) for item in items for lead in range(13))
+    texts = [prose(random, lead) + item + prose(random, lead % 3) for item, lead in placements]
     texts += [item[:-2] + ["changed", item[-1]] for item in items[7:]]
     texts += [items[11][:150] + ["inserted"] + items[11][150:], items[11][30:], items[11][:150]]
     texts += [prose(random, 40_000) + items[4] + items[8], opening + prose(random, 50)]
@@ -98,6 +99,8 @@ def test_empty_tables_hold_no_leaks(spark):
 
 def test_the_search_runs_no_python(spark):
     texts = spark.range(1).selectExpr("id AS doc_id", "'a b c d e f' AS text")
-    index = decontamination._index(texts.selectExpr("1L AS item", "split(text, ' ') AS words"), 9, 5)
+    items = texts.selectExpr("1L AS item", "split(text, ' ') AS words")
+    index = decontamination._index(items, 9, 5)
     plan = physical_plan(decontamination._candidates(texts, index, 9, 5))
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    for unwanted in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"):
+        assert unwanted not in plan

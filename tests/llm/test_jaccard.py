@@ -41,7 +41,8 @@ def corpus():
     texts = []
     for size in (12, 40, 90, 150):
         base = prose(random, size)
-        texts += [edited(random, base, random.randrange(5))[random.randrange(4) :] for _ in range(25)]
+        for _ in range(25):
+            texts.append(edited(random, base, random.randrange(5))[random.randrange(4) :])
     # A chain whose ends have nothing in common, and texts that one passage more or less fills.
     ribbon, passage, long_text = prose(random, 400), prose(random, 60), prose(random, 30_000)
     texts += [ribbon[start : start + 100] for start in range(0, 300, 12)]

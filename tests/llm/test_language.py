@@ -35,7 +35,8 @@ def labelled(spark, examples):
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(12)
-    examples = [(language, text_in(random, language, 60)) for language in LANGUAGES * 20 + ["aa"] * 300]
+    uneven = LANGUAGES * 20 + ["aa"] * 300
+    examples = [(language, text_in(random, language, 60)) for language in uneven]
     examples += [(None, "no language"), ("aa", None), ("zz", "123"), examples[0]]
     return fit_languages(labelled(spark, examples), examples_per_language=50)
 
@@ -44,7 +45,8 @@ def model(spark):
 def held_out(spark):
     random = Random(13)
     sizes = [12] * 54 + [20_000] * 6
-    return documents(spark, ((n, text_in(random, LANGUAGES[n % 6], s)) for n, s in enumerate(sizes)))
+    texts = (text_in(random, LANGUAGES[n % 6], size) for n, size in enumerate(sizes))
+    return documents(spark, enumerate(texts))
 
 
 def test_held_out_texts_get_their_language_in_any_case(held_out, model):
@@ -84,5 +86,6 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 @pytest.mark.parametrize("examples, expected", [([], ("und", 0)), ([("aa", "ba")], ("aa", 1))])
 def test_a_model_of_no_or_one_language(spark, examples, expected):
-    found = identify_languages(documents(spark, [(1, "ko")]), fit_languages(labelled(spark, examples)))
+    model = fit_languages(labelled(spark, examples))
+    found = identify_languages(documents(spark, [(1, "ko")]), model)
     assert rows(found.select("lang_pred", "score")) == bag(expected)

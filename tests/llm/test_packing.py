@@ -60,7 +60,8 @@ def test_a_plan_on_counts_fills_sequences_like_best_fit(lengths):
 
 def test_a_plan_stays_small_for_a_trillion_pieces():
     random = Random(15)
-    assert len(plan_slots({n: random.randrange(1, 2 * 10**9) for n in range(1, 1025)}, 1024)) < 10_000
+    histogram = {length: random.randrange(1, 2 * 10**9) for length in range(1, 1025)}
+    assert len(plan_slots(histogram, 1024)) < 10_000
 
 
 def test_documents_come_back_from_their_sequences(spark, tokenizer_file, plain_ids):

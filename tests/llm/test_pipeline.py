@@ -21,11 +21,14 @@ def corpus(spark, tmp_path_factory) -> str:
     random, folder = Random(22), tmp_path_factory.mktemp("corpus")
     item = prose(random, 30)
     texts = [prose(random, 120) + ["zorkwit", "glurp"] * (n in TOXIC) for n in range(61)]
-    texts += [texts[1], edited(random, texts[2], 1), texts[3][:50] + item, ["password=hunter2hunter2"]]
+    texts += [texts[1], edited(random, texts[2], 1), texts[3][:50] + item]
+    texts.append(["password=hunter2hunter2"])
     docs = documents(spark, [*enumerate(map(" ".join, texts)), *ODD_ROWS])
     tables = {
         "documents": docs.withColumn("n_chars", F.length("text").cast("long")),
-        "labels": spark.createDataFrame([(n, int(n in TOXIC)) for n in range(60)], ["doc_id", "toxic"]),
+        "labels": spark.createDataFrame(
+            [(n, int(n in TOXIC)) for n in range(60)], ["doc_id", "toxic"]
+        ),
         "benchmark": spark.createDataFrame([(0, " ".join(item))], ["item_id", "text"]),
     }
     for name, table in tables.items():
@@ -49,4 +52,5 @@ def test_a_run_packs_all_that_the_filters_kept(spark, corpus):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_gives_no_rows_for_no_rows(spark, corpus, name, stage):
-    assert stage(spark, spark.read.parquet(f"{corpus}/documents.parquet").limit(0), corpus).isEmpty()
+    nothing = spark.read.parquet(f"{corpus}/documents.parquet").limit(0)
+    assert stage(spark, nothing, corpus).isEmpty()

@@ -36,11 +36,15 @@ def test_sliding_counts_give_the_entropy_of_each_window(text, window):
 
 def test_known_shapes_are_the_leftmost_matches_that_are_long_enough(spark):
     shapes = {
-        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+        "assign": (
+            r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+            8,
+        ),
         "access": ("(AKIA[A-Z0-9]+)", 16),
         "hex": ("([0-9a-f]+)", 32),
     }
-    parts = ["ToKen", "api_key", "ſecret", "=", ": ", '"', " ", "😀", "x", "AKIA", "Q7ZP2L", "0a" * 8]
+    parts = ["ToKen", "api_key", "ſecret", "=", ": ", '"', " ", "😀", "x"]
+    parts += ["AKIA", "Q7ZP2L", "0a" * 8]
     random = Random(20)
     texts = ["".join(random.choices(parts, k=150)) for _ in range(200)]
 

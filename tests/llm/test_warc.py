@@ -27,7 +27,9 @@ def segment(origin: str, number: int, block: bytes, total: int | None = None) ->
     first = {**HTTP, "WARC-Record-ID": origin}
     later = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": origin}
     headers = {**(first if number == 1 else later), "WARC-Segment-Number": number}
-    return Record(headers | ({"WARC-Segment-Total-Length": total} if total else {}), block).to_bytes()
+    if total:
+        headers["WARC-Segment-Total-Length"] = total
+    return Record(headers, block).to_bytes()
 
 
 @settings(max_examples=200)
@@ -48,7 +50,8 @@ def test_pages_come_back_from_segments_in_many_files(spark, folder):
     bodies.append(Random(19).randbytes(40_000).hex())
     records = [(n, [None, "http://h/a b\r\nX: y"][n % 2], body) for n, body in enumerate(bodies)]
     layout = Layout(chunk_bytes=37, segment_bytes=300, file_bytes=6000)
-    write_archives(pages(spark, [*records, records[8], (None, "u", "x")]), folder.path, layout=layout)
+    records += [records[8], (None, "u", "x")]
+    write_archives(pages(spark, records), folder.path, layout=layout)
 
     files = [gzip.decompress(Path(folder.path, name).read_bytes()) for name in folder.children()]
     assert sum(content.startswith(b"WARC/1.1\r\n") for content in files) > 20
@@ -76,7 +79,8 @@ def test_damage_is_reported_and_spares_the_other_records(spark, folder):
         segment("sound", 3, c, size) + segment("gap", 1, a) + segment("gap", 3, c, size),
         gzip.compress(segment("sound", 2, b) * 2 + segment("sound", 1, a) + segment("open", 1, a)),
         segment("short", 1, a) + segment("short", 2, c, size) + segment("orphan", 2, b, size),
-        whole("chunks", message[:-8]) + whole("digest", message, **{"WARC-Payload-Digest": "sha1:A"}),
+        whole("chunks", message[:-8]),
+        whole("digest", message, **{"WARC-Payload-Digest": "sha1:A"}),
         whole("before", message) + whole("cut", message)[:-12],
         gzip.compress(whole("unzipped", message)) + gzip.compress(whole("lost", message))[:20],
         b"junk",

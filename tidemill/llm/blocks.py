@@ -59,7 +59,8 @@ class Blocks:
         self._rows = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)))
 
     def map(self, compute: Callable[[Block], pa.Table], schema: str) -> DataFrame:
-        return self._rows.groupBy("block").applyInArrow(lambda rows: compute(Block.of(rows)), schema)
+        blocks = self._rows.groupBy("block")
+        return blocks.applyInArrow(lambda rows: compute(Block.of(rows)), schema)
 
     def map_with(
         self, other: DataFrame, compute: Callable[[Block, pa.Table], pa.Table], schema: str
@@ -79,7 +80,8 @@ class Blocks:
         tagged = (answers[n].withColumn("question", F.lit(n)) for n in numbers)
 
         def unpack(block: Block, rows: pa.Table) -> pa.Table:
-            return compute(block, [answered(rows.filter(pc.field("question") == n)) for n in numbers])
+            by_question = (rows.filter(pc.field("question") == n) for n in numbers)
+            return compute(block, list(map(answered, by_question)))
 
         return self.map_with(reduce(DataFrame.unionByName, tagged), unpack, schema)
 

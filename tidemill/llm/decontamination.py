@@ -1,9 +1,9 @@
 """Benchmark items that have leaked into documents, found with Spark's own functions alone.
 
 Windows of about an item's size slide over every document, and each gets the SimHash of its word
-pairs (Charikar, 2002). A fingerprint within a Hamming radius of an item's agrees with it almost exactly in
-one of its blocks, so an equi-join on blocks finds them all (Norouzi et al., 2012). Each candidate is
-then verified by the exact weighted share of the item's shingles that the passage holds.
+pairs (Charikar, 2002). A fingerprint within a Hamming radius of an item's agrees with it almost
+exactly in one of its blocks, so an equi-join on blocks finds them all (Norouzi et al., 2012). Each
+candidate is then verified by the exact weighted share of the item's shingles in its passage.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from tidemill.storage import Scratch, materialize
 
 FINGERPRINT_BITS = 60
 
-# Window sizes in word pairs, with the stride at which they slide. An item takes the largest size for
-# which a whole window falls inside it wherever it starts. All are odd, so that votes cannot tie.
+# Window sizes in word pairs, with the stride at which they slide. An item takes the largest size
+# of which a whole window falls inside it wherever it starts. All are odd, so that votes cannot tie.
 _STRIDES = {3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 45: 12}
 
 _LEAST_ITEM_WORDS = 5
@@ -98,7 +98,8 @@ def simhash(hashes: Column) -> Column:
         narrow = [reduce(add, ones[first : first + 15]) for first in range(0, len(ones), 15)]
         for half in (0, 4):
             wide = reduce(add, (F.shiftright(n, half).bitwiseAND(15 * _BYTES) for n in narrow))
-            bits.append(F.shiftleft(F.shiftright(wide + head_start, 6).bitwiseAND(_BYTES), low + half))
+            majorities = F.shiftright(wide + head_start, 6).bitwiseAND(_BYTES)
+            bits.append(F.shiftleft(majorities, low + half))
     # A column that cannot be null keeps joins from computing it again in a filter.
     return F.coalesce(reduce(lambda one, other: one.bitwiseOR(other), bits), F.lit(0))
 
@@ -108,7 +109,7 @@ def _words(text: Column) -> Column:
 
 
 def _pair_hashes() -> Column:
-    """A hash of each two neighbours in ``words``. Single words would let the frequent ones decide."""
+    """A hash of each two neighbours in ``words``. Of single words, the frequent would decide."""
     pairs = F.greatest(F.size("words") - 1, F.lit(0))
     firsts, seconds = F.slice("words", 1, pairs), F.slice("words", 2, pairs)
     return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
@@ -116,7 +117,8 @@ def _pair_hashes() -> Column:
 
 def _shingles(words: Column, length: int) -> Column:
     firsts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
-    return F.array_distinct(F.transform(firsts, lambda i: F.array_join(F.slice(words, i, length), " ")))
+    shingles = F.transform(firsts, lambda first: F.array_join(F.slice(words, first, length), " "))
+    return F.array_distinct(shingles)
 
 
 def _fingerprints(rows: DataFrame, stride: Column, *kept: str) -> DataFrame:
@@ -185,7 +187,8 @@ def _candidates(texts: DataFrame, index: DataFrame, radius: int, blocks: int) ->
 def _shingle_weights(items: DataFrame, length: int) -> DataFrame:
     """``(item, shingle, weight)``: inverse item frequencies that sum to 1 for each item."""
     shingles = items.select("item", F.explode(_shingles(F.col("words"), length)).alias("shingle"))
-    rarities = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("rarity"))
+    rarity = F.log1p(items.count() / F.count("*"))
+    rarities = shingles.groupBy("shingle").agg(rarity.alias("rarity"))
     rated = lookup(shingles, rarities, ["shingle"])
     totals = rated.groupBy("item").agg(F.sum("rarity").alias("total"))
     weight = (F.col("rarity") / F.col("total")).alias("weight")

@@ -43,7 +43,7 @@ class HashFamily:
 
     @classmethod
     def reaching(cls, recall: float, threshold: float, vectors: int, seed: int) -> HashFamily:
-        """The family that keeps ``vectors`` unrelated ones apart, at this recall at the threshold."""
+        """The family with this ``recall`` at the threshold that keeps so many ``vectors`` apart."""
         distance = max(math.sqrt(2 - 2 * threshold), 1e-3)
         width = 4 * distance
         crowd = max(vectors, 1) / _CHANCE_MEETINGS
@@ -62,7 +62,7 @@ class HashFamily:
 
 
 def _same_step(ratio: float) -> float:
-    """The chance that a projection joins two vectors, if a step is ``ratio`` times their distance."""
+    """The chance that a projection joins two vectors if a step is ``ratio`` of their distance."""
     tail = math.sqrt(2 / math.pi) / ratio * -math.expm1(-(ratio**2) / 2)
     return math.erf(ratio / math.sqrt(2)) - tail
 
@@ -86,7 +86,9 @@ def near_duplicate_vectors(
     with Scratch() as scratch:
         rows = scratch.table(_one_row_per_id(embeddings), "vectors")
         usable = rows.where(F.col("digest").isNotNull())
-        copies = usable.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+        copies = usable.groupBy("digest").agg(
+            F.min("vec_id").alias("id"), F.count("*").alias("copies")
+        )
         copies = scratch.table(copies, "copies")
         distinct = usable.withColumnRenamed("vec_id", "id").join(copies.drop("digest"), "id")
 
@@ -182,7 +184,7 @@ def _tiles(hashed: DataFrame) -> DataFrame:
         .select(
             "id",
             "table",
-            F.xxhash64("table", "bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.xxhash64("table", "bucket", F.sort_array(F.array(own, other))).alias("tile"),
             F.when(own < other, 1).when(own > other, 2).otherwise(0).alias("side"),
         )
     )

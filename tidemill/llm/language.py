@@ -103,7 +103,8 @@ def fit_languages(
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40)
 
     with Scratch() as scratch:
-        examples = scratch.table(labelled.where(is_drawn & F.col("text").rlike(r"\p{L}")).distinct())
+        drawn = labelled.where(is_drawn & F.col("text").rlike(r"\p{L}"))
+        examples = scratch.table(drawn.distinct(), "examples")
         counted = (
             map_batches(examples, partial(_count, hash_bits), "lang string, bucket long, n long")
             .groupBy("lang", "bucket")
@@ -158,7 +159,8 @@ class _NGrams:
     def __init__(self, texts: pa.Array) -> None:
         nothing, blank = pa.array(["", " "], texts.type)
         padded = pc.binary_join_element_wise(nothing, texts, nothing, blank)
-        points = np.frombuffer(string_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        joined = string_bytes(padded)[0].tobytes().decode()
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         bounds = bounds_of(pc.utf8_length(padded).to_numpy())
 
         uses = np.bincount(points)

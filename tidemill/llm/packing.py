@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences (Ding et al., 2024), planned on counts.
 
-Pieces of one length are interchangeable, so best-fit decreasing can run on the histogram of lengths,
-whose size depends on the capacity and not on the corpus. The plan gives each length its slots, and
-the pieces take them by joining on their rank within their length.
+Pieces of one length are interchangeable, so best-fit decreasing can run on the histogram of
+lengths, whose size depends on the capacity and not on the corpus. The plan gives each length its
+slots, and the pieces take them by joining on their rank within their length.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _RANK_GROUP_SIZE = 200_000
 class Slots(NamedTuple):
     """Places for ``pieces`` pieces of one ``length``, for those from ``first_rank`` on.
 
-    Each sequence from ``first_sequence`` on takes ``per_sequence`` of them from ``first_offset`` on.
+    Each sequence from ``first_sequence`` on takes ``per_sequence`` of them at ``first_offset``.
     """
 
     length: int
@@ -113,14 +113,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, lengths)``: the tokens of each sequence, and those of each piece in it."""
+    """``(sequence_id, ids, lengths)``: each sequence's tokens, and the lengths of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.length").alias("lengths"),
         )
     )

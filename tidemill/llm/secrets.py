@@ -105,7 +105,7 @@ def redact_secrets(
 
     def redact(texts: pa.Array) -> pa.Array:
         found = enumerate(_scan(allow_list, texts))
-        masked = [_masked(texts[row].as_py(), spans, mask) if spans else None for row, spans in found]
+        masked = [_masked(texts[n].as_py(), spans, mask) if spans else None for n, spans in found]
         return pa.array(masked, pa.string())
 
     return docs.withColumn("text", F.coalesce(text_function(redact, "string"), "text"))

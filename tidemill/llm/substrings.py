@@ -161,7 +161,8 @@ def _levels(
 
 def _first_level(blocks: Blocks, length: int, shards: Shards) -> DataFrame:
     windows = partial(_Windows.all_of, length=length)
-    totals = shards.combine(blocks.map(lambda block: windows(block).counts(shards), KEY_ROWS), np.add)
+    counts = blocks.map(lambda block: windows(block).counts(shards), KEY_ROWS)
+    totals = shards.combine(counts, np.add)
     return blocks.map_with(
         totals, lambda block, answers: windows(block).repeated(answers).to_rows(), _WINDOW_ROWS
     )

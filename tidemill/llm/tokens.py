@@ -75,7 +75,7 @@ class Encoder:
         for word in words:
             (plain if word[0] == 0x20 and word[1:].decode().isalpha() else others).append(word)
         words = plain + others
-        texts = [text.decode() for text in (*map(b"".join, batched(plain, _WORDS_PER_CALL)), *others)]
+        texts = map(bytes.decode, [*map(b"".join, batched(plain, _WORDS_PER_CALL)), *others])
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
         word_ends = bounds_of(np.fromiter(map(len, words), np.int64))

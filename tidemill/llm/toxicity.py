@@ -73,7 +73,7 @@ class ToxicityModel:
             own = scores[tokens.bounds[row] : tokens.bounds[row + 1]]
             starts, ends = _token_spans(pieces[row].values)
             for first, stop, log_odds in maximal_segments(own):
-                # Clean text has at most cue_rate * length * exp(-log_odds) such segments on average.
+                # Clean text averages at most cue_rate * length * exp(-log_odds) such segments.
                 surprise = log_odds - math.log(self.cue_rate * len(own))
                 p_value = -math.expm1(-math.exp(-surprise))
                 if p_value <= self.significance:
@@ -121,7 +121,8 @@ def fit_toxicity(
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         )
         model = _lexicon(counts, max_cues, prior, significance)
-        scored = examples.select(model.assessment()["evidence"].alias("evidence"), "toxic").toArrow()
+        assessed = examples.select(model.assessment()["evidence"].alias("evidence"), "toxic")
+        scored = assessed.toArrow()
     evidence, toxic = scored.sort_by([("evidence", "ascending"), ("toxic", "ascending")]).columns
     slope, intercept = _platt(np.log1p(evidence.to_numpy()), toxic.to_numpy())
     return replace(model, slope=slope, intercept=intercept)
@@ -179,7 +180,7 @@ def _token_spans(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """The tokens, marked as whole by a final blank, then their stems; null where one is too short."""
+    """The tokens, marked as whole by a final blank, then their stems; null where too short."""
     yield pc.binary_join_element_wise(vocabulary, *pa.array(["", " "], vocabulary.type))
     lengths = pc.utf8_length(vocabulary)
     for length in _STEM_LENGTHS:
@@ -205,7 +206,9 @@ def _lexicon(counts: DataFrame, max_cues: int, prior: float, significance: float
     toxic, clean = F.col("toxic"), F.col("clean")
     is_whole = F.col("form").endswith(" ")
     n_toxic, n_clean, tests = counts.agg(
-        F.sum(F.when(is_whole, toxic)), F.sum(F.when(is_whole, clean)), F.count_if(toxic + clean > 2)
+        F.sum(F.when(is_whole, toxic)),
+        F.sum(F.when(is_whole, clean)),
+        F.count_if(toxic + clean > 2),
     ).first()
     if not (n_toxic and n_clean):
         return ToxicityModel([], np.zeros(0), 0.0, 0.0, significance)

@@ -85,7 +85,8 @@ def write_archives(
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_page_record(**page, date=date, layout=layout) for page in _rows(batches))
         segments = (part for record in records for part in _segments(record, layout.segment_bytes))
-        return _batches(((_gzip_line(part),) for part in segments), pa.schema({"line": pa.binary()}))
+        lines = ((_gzip_line(part),) for part in segments)
+        return _batches(lines, pa.schema({"line": pa.binary()}))
 
     with Scratch() as scratch, default_settings(pages.sparkSession, RELEASE_SHUFFLES):
         large = rows.where(F.length("payload") >= least_revisit_bytes).select("page_id", "digest")
