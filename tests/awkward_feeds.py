@@ -131,7 +131,8 @@ def write_awkward_feeds(folder: FeedFolder, seed: int = 7) -> None:
     folder.add(feeds.TOPIC_RECORDS, random.sample(records, 60))
     for poll in (0, 1):
         folder.add(feeds.TOPIC_POLLS, [(*record[2:6], poll) for record in records[poll::2]])
-        entries = [("start", None, None), ("commit", 0, 50), ("commit", 3, None), ("stop", None, None)]
+        commits = [("commit", 0, 50), ("commit", 3, None)]
+        entries = [("start", None, None), *commits, ("stop", None, None)]
         log = [(10 * poll + n, poll, "readers", "training", *e) for n, e in enumerate(entries)]
         folder.add(feeds.CONSUMER_LOG, log)
 

@@ -33,9 +33,11 @@ def test_lines_in_order_never_reopen_earlier_announcements(spark, feeds, resumab
 
 
 def test_untouched_profiles_are_not_written_again(spark, feeds, resumable):
-    feeds.add(PURCHASES, [(None, at(), str(n), 1, 0) for n in range(50)] + [(None, at(), "7", 1, 1)])
+    feeds.add(PURCHASES, [(None, at(), str(n), 1, 0) for n in range(50)])
+    feeds.add(PURCHASES, [(None, at(), "7", 1, 1)])
     item_running_state(spark, feeds.path, resumable)
-    assert spark.read.parquet(f"{resumable.work_dir}/item_running_state/profiles/batch1-*").count() == 1
+    written = spark.read.parquet(f"{resumable.work_dir}/item_running_state/profiles/batch1-*")
+    assert written.count() == 1
 
 
 def test_a_backlog_arrives_in_several_micro_batches(spark, feeds, resumable, folder, monkeypatch):

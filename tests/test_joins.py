@@ -119,7 +119,8 @@ def test_lines_from_before_1970_are_not_late(spark, feeds):
 
 
 def test_inferred_schemas_keep_every_field_and_compare_keys_as_text(spark, feeds):
-    odd = {"ID": 1.5, "a.b`": {}, "big": 10**25, "none": None, "o": {"k": 1, "K": 2}, "p": {"q": [1]}}
+    odd = {"ID": 1.5, "a.b`": {}, "big": 10**25, "none": None}
+    odd |= {"o": {"k": 1, "K": 2}, "p": {"q": [1]}}
     feeds.deliver(BAND_LINES, 0, [{"id": 7, "name": 5, **odd}, {"id": 7.5}, "broken"])
     feeds.deliver(PLAYER_LINES, 0, [{"band": "7"}, {"band": "07"}])
     pairs = band_joins.band_join_inferred_schemas(spark, feeds.path)

@@ -8,7 +8,11 @@ from dataclasses import replace
 from tests.support import at, bag, connect, rows
 from tidemill import RunOptions
 from tidemill.plans.color_counts import color_window_counts, live_clock_color_counts
-from tidemill.plans.monitoring import live_throughput_monitor, stream_progress_log, topic_consumer_lag
+from tidemill.plans.monitoring import (
+    live_throughput_monitor,
+    stream_progress_log,
+    topic_consumer_lag,
+)
 from tidemill.plans.sql import equivalent_sql
 from tidemill.sinks.tables import BatchLog
 from tidemill.sources.feeds import CONSUMER_LOG, TIMED_LINES, TOPIC_POLLS
@@ -63,18 +67,20 @@ def test_the_monitor_polls_both_streams_and_flags_overruns(spark, recordings):
 def test_a_watermark_at_the_epoch_is_reported(spark, feeds):
     for batch_no in (0, 1):
         feeds.deliver(TIMED_LINES, batch_no, ["2000,a"])
-    progress = stream_progress_log(spark, feeds.path).selectExpr("batch_no", "unix_millis(watermark)")
+    log = stream_progress_log(spark, feeds.path)
+    progress = log.selectExpr("batch_no", "unix_millis(watermark)")
     assert rows(progress) == bag((0, None), (1, 0))
 
 
 def test_lag_builds_up_while_the_consumer_is_down_and_it_resumes_where_it_stopped(spark, feeds):
     feeds.add(TOPIC_POLLS, [("t", 0, n, at(), n // 10) for n in range(60)])
     feeds.add(TOPIC_POLLS, [("t", 1, 5_000_000_000 + n, at(), 5) for n in range(3)])
-    log = [(1, "start", None, None), (2, "commit", 0, 35), (2, "commit", 0, 25), (2, "commit", 0, None)]
+    log = [(1, "start", None, None), *((2, "commit", 0, offset) for offset in (35, 25, None))]
     log += [(3, "stop", None, None), (5, "start", None, None), (5, "commit", 0, 62)]
     feeds.add(CONSUMER_LOG, [(n, poll, "g", "t", *rest) for n, (poll, *rest) in enumerate(log)])
     lags = topic_consumer_lag(spark, feeds.path)
-    assert rows(lags.select("batch_no", "partition_no", "is_running", "consumer_offset", "lag")) == bag(
+    figures = lags.select("batch_no", "partition_no", "is_running", "consumer_offset", "lag")
+    assert rows(figures) == bag(
         (1, 0, True, 10, 10),
         (2, 0, True, 25, 5),
         (3, 0, False, 25, 15),
@@ -87,7 +93,8 @@ def test_lag_builds_up_while_the_consumer_is_down_and_it_resumes_where_it_stoppe
 def test_no_recorded_lag_exceeds_the_offsets_of_its_partition(spark, recordings):
     data = recordings / "sf0.001"
     ranges = "SELECT topic, partition_no, max(record_offset) - min(record_offset) + 1"
-    sizes = {row[:2]: row[2] for row in connect(data).sql(f"{ranges} FROM topic_polls GROUP BY ALL").fetchall()}
+    spans = connect(data).sql(f"{ranges} FROM topic_polls GROUP BY ALL").fetchall()
+    sizes = {(topic, partition): size for topic, partition, size in spans}
     lags = topic_consumer_lag(spark, str(data)).collect()
     assert len({row[:4] for row in lags}) == len(lags)
     assert all(0 <= row.lag <= sizes[row.topic, row.partition_no] for row in lags)

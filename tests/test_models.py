@@ -148,7 +148,8 @@ def test_forecast_covers_items_seen_before_the_cutoff_and_ignores_what_follows(s
 def test_a_classifier_copes_with_thousands_of_rare_labels(spark):
     label = F.expr("if(id < 6000, if(id < 3000, 'low', 'high'), id::string)")
     model = fit_classifier(spark.range(8000), [F.col("id").cast("double")], label)
-    predicted = spark.range(1000, 5000, 3500).select(model.predict_class([F.col("id").cast("double")]))
+    prediction = model.predict_class([F.col("id").cast("double")])
+    predicted = spark.range(1000, 5000, 3500).select(prediction)
     assert rows(predicted) == bag(("low",), ("high",))
 
 

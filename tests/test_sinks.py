@@ -177,10 +177,11 @@ def test_raw_sales_are_upserted_once_into_a_database(spark, feeds, resumable, ur
     raw_sales_to_sql_table(spark, feeds.path, options)
     lose_last_commit(Path(options.work_dir, "raw_sales_to_sql_table"))
 
-    feeds.drop_file(PURCHASE_LINES, [sale | {"time": "2024-03-04T11:00+01"}, sale | {"quantity": -5}])
+    resent = sale | {"time": "2024-03-04T11:00+01"}
+    feeds.drop_file(PURCHASE_LINES, [resent, sale | {"quantity": -5}])
     totals = raw_sales_to_sql_table(spark, feeds.path, options)
     assert rows(totals) == bag((date(2024, 3, 4), "a", 4, 2, -3), (date(2024, 3, 4), "b", 1, 1, 2))
-    quarantine = BatchLog(Location(spark, options.work_dir) / "raw_sales_to_sql_table" / "quarantine")
+    quarantine = BatchLog(Location(spark, options.work_dir) / "raw_sales_to_sql_table/quarantine")
     assert rows(quarantine.read()) == bag(("broken", "malformed", None))
 
 
@@ -213,7 +214,9 @@ def test_no_name_can_alter_an_insert(spark, feeds, tmp_path):
         def read_back(schema):
             return spark.createDataFrame(store.execute("SELECT * FROM cars").fetchall(), schema)
 
-        held = car_exports.car_store_row_writer(spark, feeds.path, writer=writer, read_back=read_back)
+        held = car_exports.car_store_row_writer(
+            spark, feeds.path, writer=writer, read_back=read_back
+        )
         with pytest.raises(ValueError, match="read_back"):
             car_exports.car_store_row_writer(spark, feeds.path, writer=writer)
         assert rows(held) == bag(*((n, None) for n in TRICKY_NAMES))
@@ -241,7 +244,9 @@ def test_a_writer_opens_once_per_slice_and_closes_after_an_error(spark, feeds, t
 
     feeds.drop_file(CAR_LINES, [{"Name": name} for name in ("a", "b", "bad")])
     with pytest.raises(StreamingQueryException):
-        car_exports.car_store_row_writer(spark, feeds.path, writer=Refusing(), read_back=pytest.fail)
+        car_exports.car_store_row_writer(
+            spark, feeds.path, writer=Refusing(), read_back=pytest.fail
+        )
     assert journal.read_text().split()[:4] == ["open", "a", "b", "close:refused"]
 
 

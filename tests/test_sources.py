@@ -143,7 +143,8 @@ def test_kafka_rows_have_the_columns_of_a_recorded_topic(spark):
 
 def test_the_values_of_a_topic_can_be_the_lines_of_a_feed(spark):
     values = [b'{"item":"a"}', None]
-    records = spark.createDataFrame([(None, v, "t", 0, 0, at(), 0) for v in values], TOPIC_RECORDS.schema)
+    fetched = [(None, value, "t", 0, 0, at(), 0) for value in values]
+    records = spark.createDataFrame(fetched, TOPIC_RECORDS.schema)
     consumer = KafkaConsumer("broker:9092", topic="t")
     assert consumer.reader_options(Subscription())["subscribe"] == "t"
     assert rows(consumer.as_feed(records, TEXT_LINES)) == bag(('{"item":"a"}', at()))

@@ -31,7 +31,7 @@ from tidemill.streaming.recorder import record_feed
 
 _TIME_UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
-_SOURCE_FORMS = "socket://HOST:PORT, kafka://SERVERS[/TOPIC], a path ending in .parquet, or a folder"
+_SOURCE_FORMS = "socket://HOST:PORT, kafka://SERVERS[/TOPIC], a .parquet path, or a folder"
 _TARGET_FORMS = "console, kafka://SERVERS/TOPIC, cassandra://KEYSPACE/TABLE, or jdbc:URL#TABLE"
 
 
@@ -129,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     record.add_argument("feed", choices=FEEDS)
     record.set_defaults(command=_record)
 
-    compact = commands.add_parser("compact", help="merge the small files of a table laid out by day")
+    compact = commands.add_parser("compact", help="merge the small files of a table of days")
     compact.add_argument("table", help="the table's folder")
     compact.add_argument("--day", default="purchase_day", help="its date column")
     compact.add_argument("--file-mb", type=int, default=128, help="the size of file to aim for")

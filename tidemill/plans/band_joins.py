@@ -133,7 +133,10 @@ def band_join_inferred_schemas(
     job = Job(spark, "band_join_inferred_schemas", data_dir, options)
     inputs = job.inputs.numbered(*_FEEDS)
     streams, keys, names, filled = [], [], [], []
-    sides = [("band", BAND_LINES, "id", band_samples), ("player", PLAYER_LINES, "band", player_samples)]
+    sides = [
+        ("band", BAND_LINES, "id", band_samples),
+        ("player", PLAYER_LINES, "band", player_samples),
+    ]
     for side, feed, key, samples in sides:
         record = storable_record(_saved_schema(job, feed, samples), side, [key, "name"])
         columns = {field.name: F.col(field.column) for field in record.fields}

@@ -116,7 +116,8 @@ def band_change_history(
             openings = _current_versions(history.read_keys(new_lines.select("band_id"), batch_id))
             if first < newest:
                 overtaken = new_lines.where(place < F.lit(newest)).select("band_id").distinct()
-                earlier = lookup(announcements.read_before(batch_id), overtaken, ["band_id"], "semi")
+                kept = announcements.read_before(batch_id)
+                earlier = lookup(kept, overtaken, ["band_id"], "semi")
                 lines, openings = lines.union(earlier), openings.join(overtaken, "band_id", "anti")
             lines = lines.unionByName(openings, allowMissingColumns=True)
         versions = _numbered_versions(lines)
@@ -145,7 +146,8 @@ def hometown_band_changelog(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hometown").agg(*summed(*rows.drop("hometown").columns))
 
-    bands, counts = KeyedTable(job.folder / "bands", latest), KeyedTable(job.folder / "counts", add_up)
+    bands = KeyedTable(job.folder / "bands", latest)
+    counts = KeyedTable(job.folder / "counts", add_up)
 
     def update(lines: DataFrame, batch_id: int) -> None:
         with cached(latest(lines)) as news:

@@ -135,7 +135,8 @@ def item_running_state(spark: SparkSession, data_dir: str, options: RunOptions =
     )
 
     def update(purchases: DataFrame, batch_id: int) -> None:
-        advanced = advance_profiles(profiles.read_keys(purchases.select("item"), batch_id), purchases)
+        earlier = profiles.read_keys(purchases.select("item"), batch_id)
+        advanced = advance_profiles(earlier, purchases)
         with cached(advanced.where("is_touched").drop("is_touched")) as touched:
             log.write(job.with_delivery(touched, batch_id), batch_id)
             profiles.write(touched, batch_id)

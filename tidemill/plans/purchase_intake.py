@@ -122,7 +122,8 @@ def raw_sales_to_sql_table(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(*summed("line_count", "purchase_count", "total_quantity"))
 
-    quarantine, totals = BatchLog(job.folder / "quarantine"), KeyedTable(job.folder / "totals", add_up)
+    quarantine = BatchLog(job.folder / "quarantine")
+    totals = KeyedTable(job.folder / "totals", add_up)
     target = job.target(lambda _: totals)
     if isinstance(target, JdbcTable):
         target = target.keyed_by(*key)

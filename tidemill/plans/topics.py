@@ -100,7 +100,8 @@ def topic_word_counts(
 
     published = job.append_batches(counts, publish, "update")
     return latest_per_key(published, ["message_key"], ["message_no"]).select(
-        F.col("message_key").alias("word"), F.col("message_value").cast("bigint").alias("word_count")
+        F.col("message_key").alias("word"),
+        F.col("message_value").cast("bigint").alias("word_count"),
     )
 
 

@@ -66,5 +66,6 @@ class MappedColumns(BatchSink):
 def _holds(column: DataType, value: DataType) -> bool:
     """Numbers may change their width, since an overflow is an error, but not lose a fraction."""
     if isinstance(value, NumericType):
-        return isinstance(column, FractionalType if isinstance(value, FractionalType) else NumericType)
+        needed = FractionalType if isinstance(value, FractionalType) else NumericType
+        return isinstance(column, needed)
     return column == value

@@ -51,9 +51,9 @@ class DayLog(BatchSink):
         """By the day's name in its folders, the files that it lies in."""
         days: dict[str, DayFiles] = {}
         for part in self._current()["parts"]:
-            sizes = (self._parts.folder / part).file_sizes()
-            parts, count, size = days.get(Parts.day_of(part), ([], 0, 0))
-            days[Parts.day_of(part)] = DayFiles([*parts, part], count + len(sizes), size + sum(sizes))
+            day, sizes = Parts.day_of(part), (self._parts.folder / part).file_sizes()
+            parts, count, size = days.get(day, ([], 0, 0))
+            days[day] = DayFiles([*parts, part], count + len(sizes), size + sum(sizes))
         return days
 
     def compact(self, file_bytes: int) -> None:

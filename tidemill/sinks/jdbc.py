@@ -79,7 +79,7 @@ class JdbcTable(BatchSink):
     def read(self) -> DataFrame:
         """The table, read side by side in ranges of ``partitionColumn`` or its widest integer."""
         whole = self._spark.read.jdbc(self._url, self.table, properties=self._options)
-        integers = [field.name for field in whole.schema if isinstance(field.dataType, IntegralType)]
+        integers = [f.name for f in whole.schema if isinstance(f.dataType, IntegralType)]
         if "partitionColumn" in self._options or not integers:
             return whole
         with self._transaction() as database:

@@ -18,7 +18,7 @@ _ARRIVAL_NUMBERS = ("line_id", "car_id")
 
 
 class Recording(BatchSink):
-    """Takes the stream of :meth:`Source.arrivals`, and keeps its next arrival number in ``numbers``.
+    """Takes a stream of :meth:`Source.arrivals`, and keeps the next arrival number in ``numbers``.
 
     Each micro-batch becomes a delivery in a folder of its own, which appears in one step. Its rows
     get arrival numbers above all earlier ones, in the order of their files and lines.

@@ -185,7 +185,8 @@ class KeyedTable(StoredTable):
             return None
         hashed = F.xxhash64(*keys.columns)
         wanted = broadcast_if_small(keys.select(hashed.alias("_wanted")).distinct())
-        return self._combine(super()._content(entry).join(wanted, hashed == F.col("_wanted"), "semi"))
+        rows = super()._content(entry)
+        return self._combine(rows.join(wanted, hashed == F.col("_wanted"), "semi"))
 
     def _store(self, batch: DataFrame, batch_id: int, earlier: list[str]) -> list[str]:
         if len(earlier) >= self._max_parts:

@@ -87,7 +87,7 @@ class Job:
             if streams := self.inputs.in_time_order(time, feeds, columns, f"{name}/replay"):
                 return streams
             if self.options.target:
-                raise ValueError(f"{self.name} got rows from before those it has sent to its target")
+                raise ValueError(f"{self.name} got rows from before those its target already has")
             attempts.save(attempts.next_id, {})
 
     def end_of_input(self) -> DataFrame:

@@ -80,7 +80,7 @@ class Salting:
                 (self._folder / name / side).move_to(self._folder / side / name)
 
     def _with_carried(self, rows: DataFrame, side: str) -> DataFrame:
-        reader = self._job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+        reader = self._job.spark.readStream.schema(rows.schema).options(recursiveFileLookup=True)
         both = rows.unionByName(reader.parquet((self._folder / side).make_folder().path))
         # Saved state refuses a key that can be null in one micro-batch and not in another.
         return both.withColumns({slot: F.coalesce(slot, F.lit(0)) for slot in HotKeys.CELL})
