@@ -34,7 +34,7 @@ def test_a_fingerprint_has_the_majority_of_each_bit(spark):
         return sum(1 << bit for bit, ones in enumerate(votes) if 2 * ones > len(hashes))
 
     frame = spark.createDataFrame([(window,) for window in windows], "hashes array<long>")
-    assert rows(frame.select(simhash(F.col("hashes")))) == bag(*((majority(w),) for w in windows))
+    assert rows(frame.select(simhash("hashes"))) == bag(*((majority(w),) for w in windows))
 
 
 def test_the_index_meets_every_fingerprint_within_the_radius(spark):
@@ -82,7 +82,8 @@ def test_items_are_found_wherever_they_start_and_nothing_else(spark, monkeypatch
     ).collect()
     assert len(leaks) == len(expected)
     assert {leak[:2]: leak.similarity for leak in leaks} == pytest.approx(expected)
-    assert all(leak.start == leak.doc_id % 13 for leak in leaks if leak.doc_id < 13 * len(items))
+    unchanged = [leak for leak in leaks if leak.doc_id < 13 * len(items)]
+    assert not [leak for leak in unchanged if leak.start != leak.doc_id % 13]
 
 
 def test_repeated_rows_count_once_and_equal_items_each(spark):

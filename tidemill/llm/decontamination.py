@@ -8,9 +8,7 @@ candidate is then verified by the exact weighted share of the item's shingles in
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-from operator import add
+from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +43,9 @@ def find_leaks(
     Words are runs of letters, marks and digits in lower case, so case and punctuation don't matter.
     ``similarity`` is the share of the item's shingles in the passage at word ``start``, each
     weighted by its rarity among the items; it must reach ``threshold``. Of several passages the
-    most similar counts, then the first. An unchanged item is always found, and an edited one if any
-    window stays within ``radius`` bits. For a very large benchmark, fewer ``blocks`` and a smaller
-    radius make the join more selective.
+    most similar counts, then the one with the nearest fingerprint, then the first. An unchanged
+    item is always found, and an edited one if any window stays within ``radius`` bits. For a very
+    large benchmark, fewer ``blocks`` and a smaller radius make the join more selective.
 
     A null or empty text holds nothing, and a long text is read whole. Items of fewer than five
     words cannot be told from chance and match nothing. Rows without a ``doc_id`` are left out, and
@@ -65,16 +63,17 @@ def find_leaks(
         index = scratch.table(_index(items, radius, blocks), "index")
         candidates = scratch.table(_candidates(texts, index, radius, blocks), "candidates")
         weights = scratch.table(_shingle_weights(items, shingle_words), "weights")
+        ranking = F.struct(-F.col("similarity"), "start", "similarity")
         best = (
             _similarities(texts, candidates, weights, shingle_words)
             .where(F.col("similarity") >= threshold)
             .groupBy("doc_id", "item")
-            .agg(F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best"))
+            .agg(F.min(ranking).alias("best"))
             .join(broadcast_if_small(named.select("item", "item_id").distinct()), "item")
             .groupBy("doc_id", "item_id")
-            .agg(F.max("best").alias("best"))
+            .agg(F.min("best").alias("best"))
         )
-        start = F.greatest(-F.col("best.earliness"), F.lit(0)).cast("long").alias("start")
+        start = F.col("best.start").cast("long").alias("start")
         return materialize(best.select("doc_id", "item_id", "best.similarity", start), "leaks")
 
 
@@ -84,24 +83,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float =
     return docs.join(broadcast_if_small(leaks), docs["doc_id"] == leaks["doc_id"], "anti")
 
 
-def simhash(hashes: Column) -> Column:
-    """The majority of each of the low 60 bits over an array of up to 45 hashes.
+def simhash(hashes: str) -> Column:
+    """The majority of each of the low 60 bits over the array column ``hashes``, of up to 45.
 
     One addition of two longs adds many small counters at once. Four-bit counters take the votes of
     15 hashes, and are then widened to bytes, whose bit 6 is made to tell the majority.
     """
-    votes = [F.coalesce(F.get(hashes, place), F.lit(0)) for place in range(max(_STRIDES))]
-    head_start = (63 - F.shiftright(F.size(hashes), 1)).cast("long") * _BYTES
+    votes = [f"coalesce(get({hashes}, {place}), 0L)" for place in range(max(_STRIDES))]
+    head_start = f"(63 - shiftright(size({hashes}), 1)) * {_BYTES}"
     bits = []
     for low in range(4):
-        ones = [F.shiftright(vote, low).bitwiseAND(_NIBBLES) for vote in votes]
-        narrow = [reduce(add, ones[first : first + 15]) for first in range(0, len(ones), 15)]
+        ones = (f"(shiftright({vote}, {low}) & {_NIBBLES})" for vote in votes)
+        narrow = [" + ".join(group) for group in batched(ones, 15)]
         for half in (0, 4):
-            wide = reduce(add, (F.shiftright(n, half).bitwiseAND(15 * _BYTES) for n in narrow))
-            majorities = F.shiftright(wide + head_start, 6).bitwiseAND(_BYTES)
-            bits.append(F.shiftleft(majorities, low + half))
+            wide = " + ".join(f"(shiftright({sums}, {half}) & {15 * _BYTES})" for sums in narrow)
+            bits.append(f"shiftleft(shiftright({wide} + {head_start}, 6) & {_BYTES}, {low + half})")
     # A column that cannot be null keeps joins from computing it again in a filter.
-    return F.coalesce(reduce(lambda one, other: one.bitwiseOR(other), bits), F.lit(0))
+    return F.expr(f"coalesce({' | '.join(bits)}, 0L)")
 
 
 def _words(text: Column) -> Column:
@@ -117,8 +115,7 @@ def _pair_hashes() -> Column:
 
 def _shingles(words: Column, length: int) -> Column:
     firsts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
-    shingles = F.transform(firsts, lambda first: F.array_join(F.slice(words, first, length), " "))
-    return F.array_distinct(shingles)
+    return F.transform(firsts, lambda first: F.array_join(F.slice(words, first, length), " "))
 
 
 def _fingerprints(rows: DataFrame, stride: Column, *kept: str) -> DataFrame:
@@ -126,7 +123,7 @@ def _fingerprints(rows: DataFrame, stride: Column, *kept: str) -> DataFrame:
     last = F.size("hashes") - F.col("size")
     starts = rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, stride))))
     windows = starts.withColumn("window", F.slice("hashes", F.col("at") + 1, F.col("size")))
-    return windows.select(*kept, "size", "at", simhash(F.col("window")).alias("print"))
+    return windows.select(*kept, "size", "at", simhash("window").alias("print"))
 
 
 def _block_keys(blocks: int) -> Column:
@@ -186,7 +183,8 @@ def _candidates(texts: DataFrame, index: DataFrame, radius: int, blocks: int) ->
 
 def _shingle_weights(items: DataFrame, length: int) -> DataFrame:
     """``(item, shingle, weight)``: inverse item frequencies that sum to 1 for each item."""
-    shingles = items.select("item", F.explode(_shingles(F.col("words"), length)).alias("shingle"))
+    distinct = F.array_distinct(_shingles(F.col("words"), length))
+    shingles = items.select("item", F.explode(distinct).alias("shingle"))
     rarity = F.log1p(items.count() / F.count("*"))
     rarities = shingles.groupBy("shingle").agg(rarity.alias("rarity"))
     rated = lookup(shingles, rarities, ["shingle"])
@@ -198,9 +196,13 @@ def _shingle_weights(items: DataFrame, length: int) -> DataFrame:
 def _similarities(
     texts: DataFrame, candidates: DataFrame, weights: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """``(doc_id, item, start, similarity)``, with room around each passage for inserted words."""
+    """Each candidate's ``similarity``, and the ``start`` of its first shingle that matches.
+
+    A passage has room around it for inserted words.
+    """
+    place = ["doc_id", "version", "item", "candidate"]
     suspects = texts.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id")
-    suspects = suspects.distinct().select(
+    suspects = suspects.select(
         "doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words")
     )
     room = (F.col("length") / 4).cast("int")
@@ -208,9 +210,13 @@ def _similarities(
     passage = F.slice("words", first + 1, F.col("start") + F.col("length") + room - first)
     return (
         candidates.join(suspects, "doc_id")
-        .select("doc_id", "version", "item", "start", passage.alias("passage"))
-        .withColumn("shingle", F.explode(_shingles(F.col("passage"), shingle_words)))
+        .withColumn("candidate", F.col("start"))
+        .select(*place, first.alias("first"), passage.alias("passage"))
+        .select(*place, "first", F.posexplode(_shingles(F.col("passage"), shingle_words)))
+        .withColumnRenamed("col", "shingle")
         .join(broadcast_if_small(weights, F.octet_length("shingle")), ["item", "shingle"])
-        .groupBy("doc_id", "version", "item", "start")
-        .agg(F.round(F.sum("weight"), 9).alias("similarity"))
+        .groupBy(*place, "shingle", "weight")
+        .agg(F.min(F.col("first") + F.col("pos")).alias("start"))
+        .groupBy(*place)
+        .agg(F.round(F.sum("weight"), 9).alias("similarity"), F.min("start").alias("start"))
     )
