@@ -24,9 +24,17 @@ from tidemill.plans.color_counts import color_counts_restart
 from tidemill.plans.item_activity import item_silence_alerts
 from tidemill.plans.purchase_intake import purchase_dedup
 from tidemill.plans.text_counts import line_count, name_count_updates
+from tidemill.plans.topics import topic_word_counts
 from tidemill.sinks.external import ConnectorTable
 from tidemill.sinks.tables import BatchLog, SnapshotTable
-from tidemill.sources.feeds import BAND_LINES, PLAYER_LINES, PURCHASES, TEXT_LINES, TIMED_LINES
+from tidemill.sources.feeds import (
+    BAND_LINES,
+    PLAYER_LINES,
+    PURCHASES,
+    TEXT_LINES,
+    TIMED_LINES,
+    TOPIC_RECORDS,
+)
 from tidemill.streaming.job import CutShort
 
 RESUMING_JOBS = [
@@ -60,7 +68,6 @@ RESUMING_JOBS = [
     "raw_sales_to_sql_table",
     "topic_cars_to_table",
     "topic_latest_by_key",
-    "topic_word_counts",
 ]
 
 
@@ -125,6 +132,18 @@ def test_a_failure_between_two_targets_leaves_no_repeats(spark, feeds, resumable
     assert_matches_sql(figures, "car_fanout", feeds.path)
 
 
+def test_word_counts_go_on_and_take_a_record_once(spark, feeds, resumable):
+    def fetch(*records):
+        feeds.add(TOPIC_RECORDS, [(None, v, topic, 0, n, at(), 0) for topic, n, v in records])
+        return rows(topic_word_counts(spark, feeds.path, resumable))
+
+    first = ("training", 0, "Straße, e\u0301_7 straße".encode())
+    fetch(first, first, ("other", 0, b"no"), ("bigdata", 0, None))
+    lose_last_commit(Path(resumable.work_dir, "topic_word_counts"))
+    counts = fetch(first, ("bigdata", 1, b"strasse\xff7"))
+    assert counts == bag(("STRASSE", 3), ("E\u0301", 1), ("7", 2))
+
+
 def test_a_new_file_counts_however_old_it_is(spark, feeds, resumable):
     feeds.drop_file(TEXT_LINES, ["a"])
     line_count(spark, feeds.path, resumable)
