@@ -184,7 +184,7 @@ def purchase_dedup_bounded(
     has_id, memory = F.isnotnull("purchase_id"), ["purchase_id", "purchased_at"]
 
     def pass_unknown(batch: DataFrame, batch_id: int) -> None:
-        known = remembered.read_before(max(batch_id, 0))
+        known = remembered.read_before(batch_id)
         firsts = first_per_key(batch.where(has_id), ["purchase_id"], nulls_last(*_VALUES))
         with cached(firsts.join(known, "purchase_id", "anti")) as unknown:
             rows = job.with_delivery(unknown.unionByName(batch.where(~has_id)), batch_id)

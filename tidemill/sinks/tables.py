@@ -101,13 +101,17 @@ class StoredTable(BatchSink):
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """The table as micro-batch ``batch_id`` found it, or None if it did not exist."""
-        entry = self.ledger.latest(before=batch_id)
+        entry = self._entry_before(batch_id)
         return None if entry is None else self._content(entry)
 
     @abstractmethod
     def _store(self, batch: DataFrame, batch_id: int, earlier: list[str]) -> list[str]:
         """Write a micro-batch, given the parts of the previous entry, and list the new parts."""
 
+    def _entry_before(self, batch_id: int) -> Entry | None:
+        """What the table held from the start also precedes the batch of a job without input."""
+        return self.ledger.latest(before=max(batch_id, 0))
+
     def _content(self, entry: Entry) -> DataFrame:
         return self._parts.scan(entry["parts"], StructType.fromJson(entry["schema"]))
 
@@ -180,7 +184,7 @@ class KeyedTable(StoredTable):
 
         Other rows are dropped in the scan by the hash of their key, so a rare one may stay.
         """
-        entry = self.ledger.latest(before)
+        entry = self.ledger.latest() if before is None else self._entry_before(before)
         if entry is None:
             return None
         hashed = F.xxhash64(*keys.columns)

@@ -166,12 +166,13 @@ class Job:
         """Publish the whole result after each micro-batch, and return the last version.
 
         ``finish`` gets the complete aggregate as a static DataFrame, so it may rank, join and
-        aggregate again, which a stream may not.
+        aggregate again, which a stream may not. The rows are sorted by ``order`` once: on their way
+        to the caller's target, or else when the job's own table is read.
         """
         output = self.target(lambda folder: SnapshotTable(folder, order))
 
         def write(state: DataFrame, batch_id: int) -> None:
-            if not order:
+            if not (order and self.options.target):
                 output.write(finish(state), batch_id)
                 return
             # A sort samples its input first, which would compute the result a second time.

@@ -20,6 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     _COUNT_ROWS: "false",
+    # A join then needs one database per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 #: RocksDB needs a read before every write to report its rows, so only watched queries ask for it.
