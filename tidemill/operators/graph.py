@@ -81,29 +81,30 @@ def group_influence(
     In an iteration, each group splits its score evenly among its members, and each member
     splits all it received evenly among its groups. ``memberships`` must be distinct.
     """
-    edges = materialize(_weighted_edges(memberships, group, member), "edges")
-    sizes = edges.select(group, "members").distinct()
-    even_share = 1 / max(sizes.count(), 1)
-    scores = sizes.withColumn("influence", F.lit(even_share))
-
-    received = F.sum(F.col("influence") * F.col("share")).alias("received")
-    returned = F.sum(F.col("received") / F.col("groups"))
-    influence = ((1 - damping) * even_share + damping * returned).alias("influence")
-    for iteration in range(1, iterations + 1):
-        holdings = lookup(edges, scores.drop("members"), [group]).groupBy(member).agg(received)
-        scores = lookup(edges, holdings, [member]).groupBy(group, "members").agg(influence)
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
-            scores = materialize(scores, "scores")
-    return scores
-
-
-def _weighted_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
+    with Scratch() as scratch:
+        edges = scratch.table(_weighted_edges(memberships, group, member, scratch), "edges")
+        sizes = edges.select(group, "members").distinct()
+        even_share = 1 / max(sizes.count(), 1)
+        scores = sizes.withColumn("influence", F.lit(even_share))
+
+        received = F.sum(F.col("influence") * F.col("share")).alias("received")
+        returned = F.sum(F.col("received") / F.col("groups"))
+        influence = ((1 - damping) * even_share + damping * returned).alias("influence")
+        for iteration in range(1, iterations + 1):
+            holdings = lookup(edges, scores.drop("members"), [group]).groupBy(member).agg(received)
+            scores = lookup(edges, holdings, [member]).groupBy(group, "members").agg(influence)
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
+                scores = scratch.table(scores, "scores")
+        return materialize(scores, "scores")
+
+
+def _weighted_edges(memberships: DataFrame, group: str, member: str, scratch: Scratch) -> DataFrame:
     """Memberships with the group's ``members``, the member's ``groups`` and its ``share``.
 
     Members of a single group all behave alike, so one of them stands for the others.
     """
     reach = memberships.groupBy(member).agg(F.count("*").alias("groups"))
-    merged = materialize(
+    merged = scratch.table(
         lookup(memberships, reach, [member])
         .groupBy(group, "groups", F.when(F.col("groups") > 1, F.col(member)).alias("shared"))
         .agg(F.min(member).alias(member), F.count("*").alias("weight"))

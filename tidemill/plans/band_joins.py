@@ -131,25 +131,41 @@ def band_join_inferred_schemas(
     and names, and the fields that its two lines fill.
     """
     job = Job(spark, "band_join_inferred_schemas", data_dir, options)
-    inputs = job.inputs.numbered(*_FEEDS)
-    streams, keys, names, filled = [], [], [], []
-    sides = [
-        ("band", BAND_LINES, "id", band_samples),
-        ("player", PLAYER_LINES, "band", player_samples),
-    ]
-    for side, feed, key, samples in sides:
-        record = storable_record(_saved_schema(job, feed, samples), side, [key, "name"])
-        columns = {field.name: F.col(field.column) for field in record.fields}
-        lines = inputs.stream(feed).select(F.col("line_id").alias(f"{side}_line_id"), "line")
-        as_text = {name: F.lit(columns.get(name)).cast("string") for name in (key, "name")}
-        streams.append(json_objects(lines, record).withColumn("band_key", as_text[key]))
-        keys.append(RecordType(Field(key, "band_id", StringType())))
-        names.append(as_text["name"].alias(f"{side}_name"))
-        present = F.array(*(F.when(value.isNotNull(), name) for name, value in columns.items()))
-        filled.append(F.array_compact(present.cast("array<string>")).alias(f"{side}_fields"))
-
-    pairs = job.append(Salting(job, "band_key").join(*streams, _hot_bands(job, keys)))
-    return pairs.select("band_line_id", "player_line_id", "band_key", *names, *filled)
+    job.inputs.numbered(*_FEEDS)
+    bands = _InferredSide("band", "id", _saved_schema(job, BAND_LINES, band_samples))
+    players = _InferredSide("player", "band", _saved_schema(job, PLAYER_LINES, player_samples))
+    pairs = Salting(job, "band_key").join(
+        bands.parse(job.inputs.stream(BAND_LINES)),
+        players.parse(job.inputs.stream(PLAYER_LINES)),
+        _hot_bands(job, [bands.key_record, players.key_record]),
+    )
+    described = [bands.name(), players.name(), bands.filled_fields(), players.filled_fields()]
+    return job.append(pairs).select("band_line_id", "player_line_id", "band_key", *described)
+
+
+class _InferredSide:
+    """One side of a join whose lines have an inferred ``schema``, with the band in ``key``."""
+
+    def __init__(self, side: str, key: str, schema: StructType) -> None:
+        self.key_record = RecordType(Field(key, "band_id", StringType()))
+        self._side = side
+        self._key = key
+        self._record = storable_record(schema, side, [key, "name"])
+        self._values = {field.name: F.col(field.column) for field in self._record.fields}
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        parsed = _side(lines.select("line_id", "line"), self._side, self._record)
+        return parsed.withColumn("band_key", self._text(self._key))
+
+    def name(self) -> Column:
+        return self._text("name").alias(f"{self._side}_name")
+
+    def filled_fields(self) -> Column:
+        names = F.array(*(F.when(value.isNotNull(), name) for name, value in self._values.items()))
+        return F.array_compact(names.cast("array<string>")).alias(f"{self._side}_fields")
+
+    def _text(self, field: str) -> Column:
+        return F.lit(self._values.get(field)).cast("string")
 
 
 def _saved_schema(job: Job, feed: Feed, samples: str | None) -> StructType:
@@ -186,7 +202,6 @@ def band_join_time_bounded(
 ) -> DataFrame:
     """Append the bands and players that arrive within an hour of each other, in bounded state."""
     job = Job(spark, "band_join_time_bounded", data_dir, options)
-    job.inputs.numbered(*_FEEDS)
     band_lines, player_lines = job.in_time_order("received_at", _FEEDS, "line_id", "line")
     bands = _band_lines(band_lines, "band_name")
     players = _player_lines(player_lines, "player_id", "player_name")
@@ -213,7 +228,6 @@ def band_join_outer_timeout(
     ``last_run``, takes the end of its input as final and releases all lines that still wait.
     """
     job = Job(spark, "band_join_outer_timeout", data_dir, options)
-    job.inputs.numbered(*_FEEDS)
     band_lines, player_lines = job.in_time_order("received_at", _FEEDS, "line_id", "line")
     end = job.end_of_input()
     bands = with_end_of_time(_band_lines(band_lines), "band_received_at", end)

@@ -109,10 +109,12 @@ class Inputs:
     ) -> list[DataFrame] | None:
         """Feeds that advance together through the column ``time``, so that no row is late.
 
-        Rows without a time are left out. A recording is replayed in slices of time, so that the
-        job's state can stay small. A run that continues the replay ``attempt`` takes the new
-        deliveries, and gets None if they reach back behind the time that it has come to.
+        Rows without a time are left out. The feeds are replayed in slices of time, so that the
+        job's state can stay small; only a live run takes them as they come. A run that continues
+        the replay ``attempt`` takes the new deliveries, and gets None if they reach back behind
+        the time that it has come to.
         """
+        self.numbered(*feeds)
         if not self._can_replay(feeds):
             return [self.stream(feed).select(time, *columns).dropna(subset=time) for feed in feeds]
         per_slice = _SLICE_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
