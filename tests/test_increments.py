@@ -32,6 +32,26 @@ def test_lines_in_order_never_reopen_earlier_announcements(spark, feeds, resumab
     assert_matches_sql(history, "band_change_history", feeds.path)
 
 
+def test_a_long_log_opens_only_the_entries_of_retried_batches(spark, folder, monkeypatch):
+    log = BatchLog(folder)
+    for batch_id in range(12):
+        if batch_id == 1:
+            with monkeypatch.context() as interrupted, pytest.raises(TypeError):
+                interrupted.setattr(Ledger, "save", None)
+                log.write(spark.range(100, 101), batch_id)
+        log.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+
+    opened, read_text = [], Location.read_text
+
+    def noting(file: Location) -> str:
+        opened.append(file.name)
+        return read_text(file)
+
+    monkeypatch.setattr(Location, "read_text", noting)
+    assert rows(BatchLog(folder).read()) == rows(spark.range(12))
+    assert opened == ["1.json", "11.json"]
+
+
 def test_untouched_profiles_are_not_written_again(spark, feeds, resumable):
     feeds.add(PURCHASES, [(None, at(), str(n), 1, 0) for n in range(50)])
     feeds.add(PURCHASES, [(None, at(), "7", 1, 1)])

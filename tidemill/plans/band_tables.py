@@ -109,7 +109,7 @@ def band_change_history(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         announcements.write(batch, batch_id)
-        lines = new_lines = announcements.read_batches([batch_id])
+        lines = new_lines = announcements.read_batch(batch_id)
         first, last = new_lines.agg(F.min(place), F.max(place)).first()
         newest = (newest_lines.latest(before=batch_id) or {}).get("place", [])
         if first and newest:

@@ -8,6 +8,7 @@ and a micro-batch that is offered again changes nothing.
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,13 @@ class Parts:
     def day_of(part: str) -> str:
         return part.partition("=")[2]
 
+    def attempts(self, batch_ids: Iterable[int]) -> dict[int, list[str]]:
+        """The folders that were begun for each micro-batch, from one listing."""
+        by_label = defaultdict(list)
+        for name in self.folder.children():
+            by_label[name.rpartition("-")[0]].append(name)
+        return {batch_id: by_label[f"batch{batch_id}"] for batch_id in batch_ids}
+
     def retire(self, in_use: Iterable[str]) -> None:
         """Remove the folders of this run that hold none of the parts ``in_use``."""
         needed = {part.partition("/")[0] for part in in_use}
@@ -149,16 +157,22 @@ class BatchLog(StoredTable):
     def read(self) -> DataFrame:
         if not self.ledger.batch_ids:
             return super().read()
-        return self.read_batches(self.ledger.batch_ids)
+        return self._read_all(self.ledger.batch_ids)
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         earlier = [other for other in self.ledger.batch_ids if other < batch_id]
-        return self.read_batches(earlier) if earlier else None
-
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        entries = [self.ledger[batch_id] for batch_id in batch_ids]
-        parts = [part for entry in entries for part in entry["parts"]]
-        return self._content({**entries[-1], "parts": parts})
+        return self._read_all(earlier) if earlier else None
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._content(self.ledger[batch_id])
+
+    def _read_all(self, batch_ids: Sequence[int]) -> DataFrame:
+        """A finished micro-batch with one folder wrote that one, so its entry is not opened."""
+        parts = []
+        for batch_id, folders in self._parts.attempts(batch_ids).items():
+            is_certain = len(folders) == 1 and batch_id != BEFORE_FIRST_BATCH
+            parts += folders if is_certain else self.ledger[batch_id]["parts"]
+        return self._content({**self.ledger[batch_ids[-1]], "parts": parts})
 
     def _store(self, batch: DataFrame, batch_id: int, earlier: list[str]) -> list[str]:
         return [self._parts.write(batch, batch_id)]
