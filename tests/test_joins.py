@@ -145,6 +145,35 @@ def test_a_stream_join_spreads_the_state_of_a_band_that_turns_hot(spark, feeds,
     assert state.groupBy("partition_id").count().agg(F.max("count")).first()[0] < 24_000 / 5
 
 
+def test_a_bounded_join_spreads_the_state_of_a_band_that_turns_hot(spark, feeds, resumable):
+    options = replace(resumable, state_partitions=8)
+    feeds.deliver(BAND_LINES, 0, [(at(hours=6.9), {"id": 0})])
+    feeds.deliver(PLAYER_LINES, 0, [(at(hours=7.5), {"band": 0})])
+    assert band_joins.band_join_time_bounded(spark, feeds.path, options).count() == 1
+
+    crowd = ({"id": n, "band": n if n % 3 else 0} for n in range(24_000))
+    feeds.deliver(BAND_LINES, 1, [(at(hours=8.25), {"id": 0})])
+    feeds.deliver(PLAYER_LINES, 1, ((at(hours=8.5), line) for line in crowd))
+    assert band_joins.band_join_time_bounded(spark, feeds.path, options).count() == 8002
+
+    checkpoint = f"{options.work_dir}/band_join_time_bounded/checkpoints/main"
+    state = spark.read.format("statestore").option("joinSide", "right").load(checkpoint)
+    sizes = [size for _, size in state.groupBy("partition_id").count().collect()]
+    assert sum(sizes) >= 24_000 and max(sizes) < 24_000 / 5
+
+
+def test_lines_that_wait_while_slots_grow_are_matched_or_released_once(spark, feeds, resumable):
+    # Periods change every eight hours. Band 1 has partners across each change, and band 2 has none.
+    for run, hour in enumerate([6.9, 7.8, 15.5]):
+        times = [at(hours=hour), at(hours=hour + (0.7 if run else 0))]
+        feeds.deliver(BAND_LINES, run, [(time, {"id": n}) for time in times for n in (1, 2)])
+        feeds.deliver(PLAYER_LINES, run, [(time, {"band": n}) for time in times for n in (1, 1, 3)])
+        slots = dict.fromkeys([1, 2, 3], run + 1) if run else {}
+        options = replace(resumable, hot_keys=HotKeys(slots, slots), last_run=run == 2)
+        result = band_joins.band_join_outer_timeout(spark, feeds.path, options)
+    assert_matches_sql(result, "band_join_outer_timeout", feeds.path)
+
+
 def test_a_lookup_lets_spark_split_the_partition_of_a_hot_key(spark, skewed):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

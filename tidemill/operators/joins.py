@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.time import MINUTE, duration_text, floor_divide, micros, period_number
-from tidemill.operators.skew import HotKeys
+from tidemill.operators.skew import HotKeys, HotPeriods
 
 # A time-bounded join compares rows within periods this many times as long as the bound.
 # Longer periods copy fewer rows into two of them, but compare more rows in vain.
@@ -56,7 +56,7 @@ def join_streams_within(
     key: str,
     times: tuple[str, str],
     bound: timedelta,
-    hot: HotKeys = HotKeys(),
+    hot: HotPeriods = HotPeriods(),
     lateness: timedelta = MINUTE,
     how: str = "inner",
 ) -> DataFrame:
@@ -70,26 +70,27 @@ def join_streams_within(
     """
     left_time, right_time = (F.col(time) for time in times)
     period = bound * _BOUNDS_PER_PERIOD
-    reach = F.sequence(
-        period_number(left_time - bound, period), period_number(left_time + bound, period)
-    )
+    first, last = period_number(left_time - bound, period), period_number(left_time + bound, period)
+    copies_in_next = F.when(last > first, hot.grid(key, last).right).otherwise(0)
+    grid = hot.grid(key, F.col("period"))
     delay = duration_text(lateness)
     lefts = (
-        hot.salt_left(left, key)
-        .withColumn(times[0], _moved(times[0], _HEAD_START))
-        .withColumn("copies", F.col("copies") * F.size(reach))
-        .withColumn("period", F.explode(reach))
+        left.withColumn(times[0], _moved(times[0], _HEAD_START))
+        .withColumn("period", F.explode(F.sequence(first, last)))
+        .transform(grid.salt_left)
+        .withColumn("copies", hot.grid(key, first).right + copies_in_next)
         .withWatermark(times[0], delay)
         .alias("l")
     )
     rights = (
-        hot.salt_right(right, key)
-        .withColumn(times[1], _moved(times[1], _HEAD_START))
+        right.withColumn(times[1], _moved(times[1], _HEAD_START))
         .withColumn("period", period_number(right_time, period))
+        .transform(grid.salt_right)
         .withWatermark(times[1], delay)
         .alias("r")
     )
-    same_cell = [F.col(f"l.{name}") == F.col(f"r.{name}") for name in (key, "period", *hot.CELL)]
+    cell = (key, "period", *HotKeys.CELL)
+    same_cell = [F.col(f"l.{name}") == F.col(f"r.{name}") for name in cell]
     is_near = right_time.between(left_time - bound, left_time + bound)
     shared = [key] if how == "inner" else [key, "copies"]
     joined = lefts.join(rights, [*same_cell, is_near], how).select(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,20 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SLOTS_PER_PARTITION = 4
 
 
+@dataclass(frozen=True)
+class Grid:
+    """The number of slots on either side of a join, for the key of each row."""
+
+    left: Column
+    right: Column
+
+    def salt_left(self, frame: DataFrame) -> DataFrame:
+        return _salt(frame, self.left, self.right, *HotKeys.CELL)
+
+    def salt_right(self, frame: DataFrame) -> DataFrame:
+        return _salt(frame, self.right, self.left, *reversed(HotKeys.CELL))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """For each side of a join, into how many slots the rows of its hot keys are split.
@@ -33,11 +47,14 @@ class HotKeys:
 
     CELL = ("left_slot", "right_slot")
 
+    def grid(self, key: str) -> Grid:
+        return Grid(_slots(key, self.left), _slots(key, self.right))
+
     def salt_left(self, frame: DataFrame, key: str) -> DataFrame:
-        return _salt(frame, key, self.left, self.right, *self.CELL)
+        return self.grid(key).salt_left(frame)
 
     def salt_right(self, frame: DataFrame, key: str) -> DataFrame:
-        return _salt(frame, key, self.right, self.left, *reversed(self.CELL))
+        return self.grid(key).salt_right(frame)
 
     def merged(self, other: HotKeys) -> HotKeys:
         """The hot keys of both, each with the greater number of slots."""
@@ -64,6 +81,48 @@ class HotKeys:
         return cls(dict(saved["left"]), dict(saved["right"]))
 
 
+@dataclass(frozen=True)
+class HotPeriods:
+    """The hot keys of a join on key and period: the ``first``, then each of ``changes``.
+
+    A change holds from its period on. Rows of different periods never meet, so those that wait in
+    earlier periods can stay in the slots they have.
+    """
+
+    first: HotKeys = field(default_factory=HotKeys)
+    changes: Sequence[tuple[int, HotKeys]] = ()
+
+    @property
+    def latest(self) -> HotKeys:
+        return self.changes[-1][1] if self.changes else self.first
+
+    def changed_after(self, period: int | None, hot: HotKeys) -> HotPeriods:
+        """The same up to ``period``, and ``hot`` afterwards. Without a period, ``hot`` always."""
+        if period is None:
+            return HotPeriods(hot)
+        begun = [(start, keys) for start, keys in self.changes if start <= period]
+        return HotPeriods(self.first, [*begun, (period + 1, hot)])
+
+    def grid(self, key: str, period: Column) -> Grid:
+        grid = self.first.grid(key)
+        for start, hot in self.changes:
+            later = hot.grid(key)
+            grid = Grid(
+                F.when(period >= start, later.left).otherwise(grid.left),
+                F.when(period >= start, later.right).otherwise(grid.right),
+            )
+        return grid
+
+    def to_json(self) -> dict[str, list]:
+        changes = [(start, hot.to_json()) for start, hot in self.changes]
+        return self.first.to_json() | {"changes": changes}
+
+    @classmethod
+    def from_json(cls, saved: Mapping[str, list]) -> HotPeriods:
+        changes = [(start, HotKeys.from_json(hot)) for start, hot in saved.get("changes", [])]
+        return cls(HotKeys.from_json(saved), changes)
+
+
 def sample_for_hot_keys(table: DataFrame, partitions: int) -> DataFrame:
     """Enough rows of ``table`` for :func:`find_hot_keys` to see every hot key many times."""
     wanted = _SAMPLED_ROWS_PER_HOT_KEY * partitions
@@ -101,12 +160,12 @@ def _slots(key: str, hot: Mapping[int | str, int]) -> Column:
 
 
 def _salt(
-    frame: DataFrame, key: str, own: Mapping, other: Mapping, own_slot: str, other_slot: str
+    frame: DataFrame, own: Column, other: Column, own_slot: str, other_slot: str
 ) -> DataFrame:
     """Add the two slots, and ``copies``: how often the row now occurs."""
     return frame.select(
         "*",
-        F.pmod(F.hash(*frame.columns), _slots(key, own)).alias(own_slot),
-        F.explode(F.sequence(F.lit(0), _slots(key, other) - 1)).alias(other_slot),
-        _slots(key, other).alias("copies"),
+        F.pmod(F.hash(*frame.columns), own).alias(own_slot),
+        F.explode(F.sequence(F.lit(0), other - 1)).alias(other_slot),
+        other.alias("copies"),
     )

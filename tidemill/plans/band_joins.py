@@ -82,7 +82,7 @@ def _all_pairs(job: Job, bands: DataFrame, players: DataFrame) -> DataFrame:
 def _near_pairs(
     job: Job, bands: DataFrame, players: DataFrame, within: timedelta, how: str = "inner"
 ) -> DataFrame:
-    hot = Salting(job, "band_id").fixed(_hot_bands(job))
+    hot = Salting(job, "band_id").by_period(_hot_bands(job))
     return join_streams_within(bands, players, "band_id", _ARRIVAL_TIMES, within, hot, how=how)
 
 

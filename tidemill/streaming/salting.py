@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.skew import HotKeys
+from tidemill.operators.skew import HotKeys, HotPeriods
 from tidemill.sinks.ledger import Ledger
 from tidemill.streaming.job import Job
 
@@ -25,14 +25,18 @@ class Salting:
         self._folder = job.folder / "hot_keys"
         self._versions = Ledger(self._folder / "ledger")
 
-    def fixed(self, found: HotKeys) -> HotKeys:
-        """The slots for a join with a watermark, which would refuse copied rows as late.
+    def by_period(self, found: HotKeys) -> HotPeriods:
+        """The slots for a time-bounded join, whose watermark would refuse copied rows as late.
 
-        They follow ``found`` until the job has had its first input.
+        Nothing is copied. New slots begin after the last period in which a row of a hot key waits.
         """
-        if not (self._job.has_had_input or self._job.has_unfinished_batch):
-            self._save(self._wanted(found))
-        return self._saved()
+        entry = self._versions.latest()
+        hot = HotPeriods.from_json(entry) if entry else HotPeriods()
+        wanted = hot.latest.merged(found).merged(self._job.options.hot_keys)
+        if wanted != hot.latest and not self._job.has_unfinished_batch:
+            hot = hot.changed_after(self._last_waiting_period(wanted), wanted)
+            self._versions.save(self._versions.next_id, hot.to_json())
+        return hot
 
     def join(self, left: DataFrame, right: DataFrame, found: HotKeys) -> DataFrame:
         """Every pair of rows with the same key, emitted when its second row arrives.
@@ -48,6 +52,18 @@ class Salting:
             sides = [self._with_carried(rows, side) for rows, side in zip(sides, _SIDES)]
         return sides[0].join(sides[1], [self._key, *hot.CELL]).drop("copies", *hot.CELL)
 
+    def _waiting_rows(self) -> list[DataFrame]:
+        """What the saved state holds of either side."""
+        state, checkpoint = self._job.spark.read.format("statestore"), self._job.checkpoint().path
+        return [state.load(checkpoint, joinSide=side).select("value.*") for side in _SIDES]
+
+    def _last_waiting_period(self, hot: HotKeys) -> int | None:
+        if not self._job.has_had_input:
+            return None
+        left, right = (rows.select(self._key, "period") for rows in self._waiting_rows())
+        waiting = left.union(right).where(F.col(self._key).isin(*hot.left, *hot.right))
+        return waiting.agg(F.max("period")).first()[0]
+
     def _saved(self) -> HotKeys:
         latest = self._versions.latest()
         return HotKeys.from_json(latest) if latest else HotKeys()
@@ -65,9 +81,7 @@ class Salting:
             self._save(wanted)
             return
         draft = self._folder.new_child("draft")
-        state = self._job.spark.read.format("statestore")
-        held = (state.option("joinSide", side).load(self._job.checkpoint().path) for side in _SIDES)
-        copies = wanted.copies_since(self._saved(), *(h.select("value.*") for h in held), self._key)
+        copies = wanted.copies_since(self._saved(), *self._waiting_rows(), self._key)
         for side, rows in zip(_SIDES, copies):
             rows.write.parquet((draft / side).path)
         self._save(wanted, draft.name)
