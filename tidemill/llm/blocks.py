@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import byte_strings, identified_texts, run_bounds, string_bytes
-from tidemill.storage import ship_package
+from tidemill.operators.joins import broadcast_if_small
+from tidemill.storage import materialize, ship_package
 
 KEY_ROWS = "block long, shard long, keys binary, values binary"
 _TABLE_ROWS = "shard long, keys binary, values binary, total long"
@@ -53,9 +54,8 @@ class Blocks:
 
     def __init__(self, docs: DataFrame, block_bytes: int) -> None:
         ship_package(docs.sparkSession)
-        texts = identified_texts(docs)
-        size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-        self.count = math.ceil(size / block_bytes)
+        texts, size = _without_crowds(identified_texts(docs), block_bytes)
+        self.count = max(math.ceil(size / block_bytes), 1)
         self._rows = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)))
 
     def map(self, compute: Callable[[Block], pa.Table], schema: str) -> DataFrame:
@@ -86,6 +86,24 @@ class Blocks:
         return self.map_with(reduce(DataFrame.unionByName, tagged), unpack, schema)
 
 
+def _without_crowds(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """``texts`` and their weight, with one row left of each id whose repeats outweigh a block.
+
+    All rows of an id fall into one block, so such an id is reduced to its greatest text beforehand,
+    by every task that reads some of it.
+    """
+    weight = F.octet_length("text") + _ROW_BYTES
+    is_crowd = F.sum(weight) - F.max(weight) > block_bytes
+    left = F.when(is_crowd, F.max(weight)).otherwise(F.sum(weight))
+    ids = texts.groupBy("doc_id").agg(is_crowd.alias("is_crowd"), left.alias("weight"))
+    size, crowds = ids.agg(F.zeroifnull(F.sum("weight")), F.count_if("is_crowd")).first()
+    if crowds:
+        crowded = broadcast_if_small(materialize(ids.where("is_crowd").select("doc_id"), "crowds"))
+        greatest = texts.join(crowded, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
+        texts = texts.join(crowded, "doc_id", "anti").unionByName(materialize(greatest, "texts"))
+    return texts, size
+
+
 def answered(answers: pa.Table) -> np.ndarray:
     """The values in one block's answers, in the order of its keys."""
     return _unpack(answers.sort_by("shard")["values"], 8).view(np.int64)
