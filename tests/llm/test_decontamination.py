@@ -93,13 +93,23 @@ def test_repeated_rows_count_once_and_equal_items_each(spark):
     assert rows(leaks) == bag((1, 7, 1.0, 0), (1, None, 1.0, 0))
 
 
+def test_a_candidate_is_verified_only_in_its_own_text_of_an_id(spark):
+    words = "a b c d e".split()
+    texts = spark.range(50).selectExpr("1L AS doc_id", "id AS version", "'a b c d e' AS text")
+    candidates = texts.selectExpr("doc_id", "version", "7L AS item", "5 AS length", "0 AS start")
+    items = spark.createDataFrame([(7, words)], "item long, words array<string>")
+    weights = decontamination._shingle_weights(items, 5)
+    verified = decontamination._similarities(texts, candidates.where("version = 3"), weights, 5)
+    assert rows(verified.select("version", "similarity")) == bag((3, 1.0))
+
+
 def test_empty_tables_hold_no_leaks(spark):
     assert find_leaks(documents(spark, ODD_ROWS), benchmark(spark, [])).isEmpty()
     assert find_leaks(documents(spark, []), benchmark(spark, ODD_ROWS)).isEmpty()
 
 
 def test_the_search_runs_no_python(spark):
-    texts = spark.range(1).selectExpr("id AS doc_id", "'a b c d e f' AS text")
+    texts = spark.range(1).selectExpr("id AS doc_id", "id AS version", "'a b c d e f' AS text")
     items = texts.selectExpr("1L AS item", "split(text, ' ') AS words")
     index = decontamination._index(items, 9, 5)
     plan = physical_plan(decontamination._candidates(texts, index, 9, 5))

@@ -25,6 +25,9 @@ _STRIDES = {3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 45: 12}
 
 _LEAST_ITEM_WORDS = 5
 
+# One id may have many texts. A candidate is verified only in the one that it was found in.
+_TEXT_KEY = ["doc_id", "version"]
+
 # The lowest bit of each of 15 four-bit counters, and of each of 8 one-byte counters.
 _NIBBLES = 0x0111111111111111
 _BYTES = 0x0101010101010101
@@ -54,7 +57,7 @@ def find_leaks(
     """
     if blocks < 2 or FINGERPRINT_BITS % blocks:
         raise ValueError(f"blocks must be 2 or more and divide {FINGERPRINT_BITS}")
-    texts = identified_texts(docs)
+    texts = identified_texts(docs).withColumn("version", F.xxhash64("text"))
     named = benchmark.select("item_id", _words(whole_text()).alias("words"))
     named = named.withColumn("item", F.xxhash64("words"))
     with Scratch() as scratch:
@@ -163,20 +166,20 @@ def _index(items: DataFrame, radius: int, blocks: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, index: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """``(doc_id, item, length, start)``: where an item would start if a near window is its own."""
+    """``(doc_id, version, item, length, start)``: where near windows put an item's start."""
     sizes = sorted(size for (size,) in index.select("size").distinct().collect()) or [max(_STRIDES)]
     slides = (F.struct(F.lit(s).alias("size"), F.lit(_STRIDES[s]).alias("stride")) for s in sizes)
     hashed = (
-        texts.select("doc_id", _words(F.col("text")).alias("words"))
-        .select("doc_id", _pair_hashes().alias("hashes"))
+        texts.select(*_TEXT_KEY, _words(F.col("text")).alias("words"))
+        .select(*_TEXT_KEY, _pair_hashes().alias("hashes"))
         .select("*", F.inline(F.array(*slides)))
     )
     return (
-        _fingerprints(hashed, F.col("stride"), "doc_id")
-        .select("doc_id", "at", "print", _block_keys(blocks).alias("key"))
+        _fingerprints(hashed, F.col("stride"), *_TEXT_KEY)
+        .select(*_TEXT_KEY, "at", "print", _block_keys(blocks).alias("key"))
         .join(broadcast_if_small(index.drop("size")), "key")
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-        .select("doc_id", "item", "length", (F.col("at") - F.col("item_at")).alias("start"))
+        .select(*_TEXT_KEY, "item", "length", (F.col("at") - F.col("item_at")).alias("start"))
         .distinct()
     )
 
@@ -200,16 +203,14 @@ def _similarities(
 
     A passage has room around it for inserted words.
     """
-    place = ["doc_id", "version", "item", "candidate"]
+    place = [*_TEXT_KEY, "item", "candidate"]
     suspects = texts.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id")
-    suspects = suspects.select(
-        "doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words")
-    )
+    suspects = suspects.select(*_TEXT_KEY, _words(F.col("text")).alias("words"))
     room = (F.col("length") / 4).cast("int")
     first = F.greatest(F.col("start") - room, F.lit(0))
     passage = F.slice("words", first + 1, F.col("start") + F.col("length") + room - first)
     return (
-        candidates.join(suspects, "doc_id")
+        candidates.join(suspects, _TEXT_KEY)
         .withColumn("candidate", F.col("start"))
         .select(*place, first.alias("first"), passage.alias("passage"))
         .select(*place, "first", F.posexplode(_shingles(F.col("passage"), shingle_words)))
