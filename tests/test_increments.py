@@ -23,16 +23,32 @@ from tidemill.sources.feeds import BAND_LINES, PURCHASES, TEXT_LINES
 from tidemill.storage import Location
 
 
-def test_lines_in_order_never_reopen_earlier_announcements(spark, feeds, resumable, monkeypatch):
-    for n in range(6):
+@pytest.fixture
+def opened(monkeypatch) -> list[str]:
+    """The names of the ledger files that are read, in order."""
+    names, read_text = [], Location.read_text
+
+    def noting(file: Location) -> str:
+        names.append(file.name)
+        return read_text(file)
+
+    monkeypatch.setattr(Location, "read_text", noting)
+    return names
+
+
+def test_lines_in_order_never_reopen_earlier_announcements(
+    spark, feeds, resumable, monkeypatch, opened
+):
+    for n in range(8):
         lines = [{"id": 1, "name": str(n // 2)}, {"id": n, "name": "x"}]
         feeds.deliver(BAND_LINES, n, [(at(minutes=n // 2), line) for line in lines])
     monkeypatch.setattr(BatchLog, "read_before", None)
     history = band_change_history(spark, feeds.path, replace(resumable, files_per_batch=1))
     assert_matches_sql(history, "band_change_history", feeds.path)
+    assert opened.count("2.json") == opened.count("5.json") > 0
 
 
-def test_a_long_log_opens_only_the_entries_of_retried_batches(spark, folder, monkeypatch):
+def test_a_long_log_opens_only_the_entries_of_retried_batches(spark, folder, monkeypatch, opened):
     log = BatchLog(folder)
     for batch_id in range(12):
         if batch_id == 1:
@@ -41,13 +57,7 @@ def test_a_long_log_opens_only_the_entries_of_retried_batches(spark, folder, mon
                 log.write(spark.range(100, 101), batch_id)
         log.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
 
-    opened, read_text = [], Location.read_text
-
-    def noting(file: Location) -> str:
-        opened.append(file.name)
-        return read_text(file)
-
-    monkeypatch.setattr(Location, "read_text", noting)
+    opened.clear()
     assert rows(BatchLog(folder).read()) == rows(spark.range(12))
     assert opened == ["1.json", "11.json"]
 
