@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_clashing_columns
 from tests.support import bag, physical_plan, rows
 from tidemill.llm import decontamination
 from tidemill.llm.decontamination import FINGERPRINT_BITS, find_leaks, simhash
@@ -86,6 +86,34 @@ def test_items_are_found_wherever_they_start_and_nothing_else(spark, monkeypatch
     assert not [leak for leak in unchanged if leak.start != leak.doc_id % 13]
 
 
+def test_edited_copies_are_found_at_every_offset(spark):
+    # The items and their damaged copies are made up for this test.
+    random = Random(12)
+    items = [prose(random, size) for size in (24, 29, 30, 31, 32, 39, 40, 57, 58, 59)]
+    copies = []
+    for item in items:
+        middle = len(item) // 2
+        head, tail = item[:middle], item[middle:]
+        copies += [head + ["changed"] + tail[1:], head + ["inserted"] + tail, head + tail[1:]]
+        copies += [item[-6:] + item[:-6], edited(random, item, 2), edited(random, item, 3)]
+    texts = [prose(random, lead) + copy + prose(random, 9) for copy in copies for lead in range(24)]
+
+    wanted = list(map(shingles, items))
+    assert len(set().union(*wanted)) == sum(map(len, wanted))
+    expected = {
+        (doc_id, item_id): similarity
+        for doc_id, held in enumerate(map(shingles, texts))
+        for item_id, own in enumerate(wanted)
+        if (similarity := len(held & own) / len(own)) >= 0.75
+    }
+    leaks = find_leaks(
+        documents(spark, enumerate(map(" ".join, texts))),
+        benchmark(spark, enumerate(map(" ".join, items))),
+    ).collect()
+    assert len(leaks) == len(expected)
+    assert {leak[:2]: leak.similarity for leak in leaks} == pytest.approx(expected)
+
+
 def test_repeated_rows_count_once_and_equal_items_each(spark):
     item = "which of these rivers is the longest one"
     docs = documents(spark, [(1, item), (1, item), (1, "other"), (None, item)])

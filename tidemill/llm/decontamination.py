@@ -2,15 +2,19 @@
 
 Windows of about an item's size slide over every document, and each gets the SimHash of its word
 pairs (Charikar, 2002). A fingerprint within a Hamming radius of an item's agrees with it almost
-exactly in one of its blocks, so an equi-join on blocks finds them all (Norouzi et al., 2012). Each
-candidate is then verified by the exact weighted share of the item's shingles in its passage.
+exactly in one of its blocks, so an equi-join on blocks finds them all (Norouzi et al., 2012).
+
+An edit can push every window out of the radius. So the shingle at every word is also looked up
+among each item's anchors: its rarest shingles, so many that no passage reaches the threshold
+without one (prefix filtering; Chaudhuri et al., 2006). Each candidate of either kind is then
+verified by the exact weighted share of the item's shingles in its passage.
 """
 
 from __future__ import annotations
 
 from itertools import batched, combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import identified_texts, whole_text
@@ -46,9 +50,10 @@ def find_leaks(
     Words are runs of letters, marks and digits in lower case, so case and punctuation don't matter.
     ``similarity`` is the share of the item's shingles in the passage at word ``start``, each
     weighted by its rarity among the items; it must reach ``threshold``. Of several passages the
-    most similar counts, then the one with the nearest fingerprint, then the first. An unchanged
-    item is always found, and an edited one if any window stays within ``radius`` bits. For a very
-    large benchmark, fewer ``blocks`` and a smaller radius make the join more selective.
+    most similar counts, then the first. A passage lies where a shared shingle puts the item, with a
+    quarter of its length more on each side. Every one that reaches the threshold is found, whatever
+    the ``radius``. For a very large benchmark, fewer ``blocks`` and a smaller radius make the join
+    of fingerprints more selective.
 
     A null or empty text holds nothing, and a long text is read whole. Items of fewer than five
     words cannot be told from chance and match nothing. Rows without a ``doc_id`` are left out, and
@@ -64,8 +69,12 @@ def find_leaks(
         long_enough = F.size("words") >= max(_LEAST_ITEM_WORDS, shingle_words)
         items = scratch.table(named.where(long_enough).select("item", "words").distinct(), "items")
         index = scratch.table(_index(items, radius, blocks), "index")
-        candidates = scratch.table(_candidates(texts, index, radius, blocks), "candidates")
         weights = scratch.table(_shingle_weights(items, shingle_words), "weights")
+        places = scratch.table(_shingle_places(items, weights, shingle_words, threshold), "places")
+        anchored = _alignments(texts, places.where("is_anchor")).select(*_TEXT_KEY, "item")
+        aligned = _all_alignments(texts, places, scratch.table(anchored.distinct(), "anchored"))
+        near = scratch.table(_candidates(texts, index, radius, blocks), "near")
+        candidates = scratch.table(near.unionByName(aligned).distinct(), "candidates")
         ranking = F.struct(-F.col("similarity"), "start", "similarity")
         best = (
             _similarities(texts, candidates, weights, shingle_words)
@@ -196,6 +205,50 @@ def _shingle_weights(items: DataFrame, length: int) -> DataFrame:
     return rated.join(totals, "item").select("item", "shingle", weight)
 
 
+def _shingle_places(
+    items: DataFrame, weights: DataFrame, shingle_words: int, threshold: float
+) -> DataFrame:
+    """``(item, length, item_at, size, key, is_anchor)`` of each shingle, wherever it is in an item.
+
+    The shingles that are no anchors weigh less than ``threshold`` together, even after rounding.
+    """
+    lightest_first = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "shingle")
+    is_anchor = F.sum("weight").over(lightest_first) >= threshold - 1e-8
+    shingles = F.posexplode(_shingles(F.col("words"), shingle_words)).alias("item_at", "shingle")
+    words = F.split("shingle", " ")
+    return (
+        items.select("item", F.size("words").alias("length"), shingles)
+        .join(weights.withColumn("is_anchor", is_anchor), ["item", "shingle"])
+        .withColumns({"size": F.size(words), "key": F.xxhash64(words)})
+        .select("item", "length", "item_at", "size", "key", "is_anchor")
+    )
+
+
+def _alignments(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``(doc_id, version, item, length, start)``: where shared shingles put an item's start."""
+    sizes = sorted(size for (size,) in places.select("size").distinct().collect())
+    last = F.size("words") - F.col("size")
+    key = F.xxhash64(F.slice("words", F.col("at") + 1, F.col("size")))
+    return (
+        texts.select(*_TEXT_KEY, _words(F.col("text")).alias("words"))
+        .withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
+        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select(*_TEXT_KEY, "at", key.alias("key"))
+        .join(broadcast_if_small(places.drop("size", "is_anchor")), "key")
+        .select(*_TEXT_KEY, "item", "length", (F.col("at") - F.col("item_at")).alias("start"))
+    )
+
+
+def _all_alignments(texts: DataFrame, places: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The alignments by any shingle, for the pairs of a text and an item in ``anchored``.
+
+    Where parts of a copy were moved, the best passage need not be the one that an anchor gives.
+    """
+    suspects = texts.join(broadcast_if_small(anchored.select("doc_id").distinct()), "doc_id")
+    pair = [*_TEXT_KEY, "item"]
+    return _alignments(suspects, places).join(broadcast_if_small(anchored), pair, "semi")
+
+
 def _similarities(
     texts: DataFrame, candidates: DataFrame, weights: DataFrame, shingle_words: int
 ) -> DataFrame:
