@@ -17,7 +17,7 @@ from tidemill import build_session
 from tidemill.llm.corpus import read_table
 from tidemill.llm.decontamination import drop_contaminated
 from tidemill.llm.jaccard import drop_near_duplicates
-from tidemill.llm.jobs import packing_plan, toxicity_model
+from tidemill.llm.jobs import packed_tokens, toxicity_model
 from tidemill.llm.secrets import redact_secrets
 from tidemill.llm.toxicity import drop_toxic
 from tidemill.storage import Scratch, materialize
@@ -46,8 +46,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences. A null or empty text is just the end token."""
-    return packing_plan(docs)
+    """Place every row's token ids in sequences. A null or empty text is just the end token."""
+    return packed_tokens(docs)
 
 
 STAGES = [

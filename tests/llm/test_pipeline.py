@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import zlib
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 from tests.support import bag, rows
+from tidemill.llm.packing import assemble_sequences
 from tidemill.storage import materialize
 
 TOXIC = set(range(0, 60, 5))
@@ -50,6 +55,18 @@ def test_a_run_packs_all_that_the_filters_kept(spark, corpus):
     assert rows(corpus_pipeline.run(spark, corpus).select("doc_id")) == bag(*((n,) for n in kept))
 
 
+def test_the_masked_text_can_be_read_from_the_sequences_of_a_run(spark, corpus):
+    packed = corpus_pipeline.run(spark, corpus)
+    sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
+    tokens = {}
+    for piece in packed.collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4", piece.length, 4 * piece.offset)
+        assert zlib.crc32(ids) == piece.ids_crc32
+        tokens[piece.doc_id] = ids.tolist()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert tokenizer.decode(tokens[SECRET][:-1]) == "password=[SECRET]"
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_gives_no_rows_for_no_rows(spark, corpus, name, stage):
     nothing = spark.read.parquet(f"{corpus}/documents.parquet").limit(0)

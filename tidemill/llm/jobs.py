@@ -84,11 +84,21 @@ def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_corpus(read_table(spark, data_dir, "documents"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece in sequences of 1024 tokens, with the CRC-32 of its ids."""
+def _digested_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = cut_pieces(docs, os.path.join(folder, "byte_bpe_50k.json"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", digest, "ids")
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece in sequences of 1024 tokens, with the CRC-32 of its ids."""
+    return pack_pieces(_digested_pieces(docs, tokenizer_dir).drop("ids"))
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of :func:`packing_plan` with their ``ids``, from which sequences are assembled."""
+    return pack_pieces(_digested_pieces(docs, tokenizer_dir))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
