@@ -114,6 +114,24 @@ def test_edited_copies_are_found_at_every_offset(spark):
     assert {leak[:2]: leak.similarity for leak in leaks} == pytest.approx(expected)
 
 
+def test_items_shorter_than_a_shingle_match_as_a_whole(spark):
+    # The questions are made up for this test.
+    items = ["Name Zorland's capital", "在这些河流之中，哪一条最长？", "哪一座山最高", "Why?", "?"]
+    texts = [
+        items[0],
+        "Now: NAME Zorland's capital, please.",
+        f"问题：{items[1]}请回答。",
+        items[2],
+        "Name Zorland's old capital",
+        "在这些河流之中，哪一条最短？",
+        "and why not",
+    ]
+    docs, questions = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    found = [(0, 0, 1.0, 0), (1, 0, 1.0, 1), (2, 1, 1.0, 1), (3, 2, 1.0, 0)]
+    assert rows(find_leaks(docs, questions)) == bag(*found)
+    assert rows(find_leaks(docs, questions, least_item_bytes=0)) == bag(*found, (6, 3, 1.0, 1))
+
+
 def test_repeated_rows_count_once_and_equal_items_each(spark):
     item = "which of these rivers is the longest one"
     docs = documents(spark, [(1, item), (1, item), (1, "other"), (None, item)])

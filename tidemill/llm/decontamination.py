@@ -29,6 +29,9 @@ _STRIDES = {3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 45: 12}
 
 _LEAST_ITEM_WORDS = 5
 
+# Bytes and not characters, since a character of a script without blanks says more than a letter.
+_LEAST_ITEM_BYTES = 12
+
 # One id may have many texts. A candidate is verified only in the one that it was found in.
 _TEXT_KEY = ["doc_id", "version"]
 
@@ -44,6 +47,7 @@ def find_leaks(
     shingle_words: int = 5,
     radius: int = 9,
     blocks: int = 5,
+    least_item_bytes: int = _LEAST_ITEM_BYTES,
 ) -> DataFrame:
     """``(doc_id, item_id, similarity, start)`` for each item of ``benchmark`` in each document.
 
@@ -55,10 +59,14 @@ def find_leaks(
     the ``radius``. For a very large benchmark, fewer ``blocks`` and a smaller radius make the join
     of fingerprints more selective.
 
-    A null or empty text holds nothing, and a long text is read whole. Items of fewer than five
-    words cannot be told from chance and match nothing. Rows without a ``doc_id`` are left out, and
-    rows with the same one are searched as one document. Equal items are each reported under their
-    own ``item_id``, which may be null. Other columns are ignored, and no rows give no rows.
+    An item shorter than a shingle is one shingle, so it matches where all its words stand in a row.
+    One that has under five words and also under ``least_item_bytes`` of UTF-8, with a blank between
+    words, cannot be told from chance and matches nothing. With 0, those are searched too.
+
+    A null or empty text holds nothing, and a long text is read whole. Rows without a ``doc_id`` are
+    left out, and rows with the same one are searched as one document. Equal items are each reported
+    under their own ``item_id``, which may be null. Other columns are ignored, and no rows give no
+    rows.
     """
     if blocks < 2 or FINGERPRINT_BITS % blocks:
         raise ValueError(f"blocks must be 2 or more and divide {FINGERPRINT_BITS}")
@@ -66,9 +74,11 @@ def find_leaks(
     named = benchmark.select("item_id", _words(whole_text()).alias("words"))
     named = named.withColumn("item", F.xxhash64("words"))
     with Scratch() as scratch:
-        long_enough = F.size("words") >= max(_LEAST_ITEM_WORDS, shingle_words)
+        has_windows = F.size("words") >= _LEAST_ITEM_WORDS
+        item_bytes = F.octet_length(F.array_join("words", " "))
+        long_enough = has_windows | (item_bytes >= max(least_item_bytes, 1))
         items = scratch.table(named.where(long_enough).select("item", "words").distinct(), "items")
-        index = scratch.table(_index(items, radius, blocks), "index")
+        index = scratch.table(_index(items.where(has_windows), radius, blocks), "index")
         weights = scratch.table(_shingle_weights(items, shingle_words), "weights")
         places = scratch.table(_shingle_places(items, weights, shingle_words, threshold), "places")
         anchored = _alignments(texts, places.where("is_anchor")).select(*_TEXT_KEY, "item")
@@ -125,7 +135,9 @@ def _pair_hashes() -> Column:
     return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
 
-def _shingles(words: Column, length: int) -> Column:
+def _shingles(words: Column, item_length: Column, shingle_words: int) -> Column:
+    """The runs of ``shingle_words`` in ``words``, or of ``item_length`` if that is less."""
+    length = F.least(item_length, F.lit(shingle_words))
     firsts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
     return F.transform(firsts, lambda first: F.array_join(F.slice(words, first, length), " "))
 
@@ -195,7 +207,7 @@ def _candidates(texts: DataFrame, index: DataFrame, radius: int, blocks: int) ->
 
 def _shingle_weights(items: DataFrame, length: int) -> DataFrame:
     """``(item, shingle, weight)``: inverse item frequencies that sum to 1 for each item."""
-    distinct = F.array_distinct(_shingles(F.col("words"), length))
+    distinct = F.array_distinct(_shingles(F.col("words"), F.size("words"), length))
     shingles = items.select("item", F.explode(distinct).alias("shingle"))
     rarity = F.log1p(items.count() / F.count("*"))
     rarities = shingles.groupBy("shingle").agg(rarity.alias("rarity"))
@@ -214,10 +226,10 @@ def _shingle_places(
     """
     lightest_first = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "shingle")
     is_anchor = F.sum("weight").over(lightest_first) >= threshold - 1e-8
-    shingles = F.posexplode(_shingles(F.col("words"), shingle_words)).alias("item_at", "shingle")
+    shingles = F.posexplode(_shingles(F.col("words"), F.size("words"), shingle_words))
     words = F.split("shingle", " ")
     return (
-        items.select("item", F.size("words").alias("length"), shingles)
+        items.select("item", F.size("words").alias("length"), shingles.alias("item_at", "shingle"))
         .join(weights.withColumn("is_anchor", is_anchor), ["item", "shingle"])
         .withColumns({"size": F.size(words), "key": F.xxhash64(words)})
         .select("item", "length", "item_at", "size", "key", "is_anchor")
@@ -262,11 +274,12 @@ def _similarities(
     room = (F.col("length") / 4).cast("int")
     first = F.greatest(F.col("start") - room, F.lit(0))
     passage = F.slice("words", first + 1, F.col("start") + F.col("length") + room - first)
+    shingles = _shingles(F.col("passage"), F.col("length"), shingle_words)
     return (
         candidates.join(suspects, _TEXT_KEY)
         .withColumn("candidate", F.col("start"))
-        .select(*place, first.alias("first"), passage.alias("passage"))
-        .select(*place, "first", F.posexplode(_shingles(F.col("passage"), shingle_words)))
+        .select(*place, "length", first.alias("first"), passage.alias("passage"))
+        .select(*place, "first", F.posexplode(shingles))
         .withColumnRenamed("col", "shingle")
         .join(broadcast_if_small(weights, F.octet_length("shingle")), ["item", "shingle"])
         .groupBy(*place, "shingle", "weight")
