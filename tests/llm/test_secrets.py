@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import math
 import re
 from collections import Counter
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import bag, rows
+from tidemill.llm.jobs import secret_findings
 from tidemill.llm.secrets import find_secrets, redact_secrets, window_entropies
 
 RANDOM_KEY = "q7Zp2Lk9Xv4Rt8Bn3Wm6Yc1Hd5Jf0Gs"
@@ -62,6 +64,25 @@ def test_known_shapes_are_the_leftmost_matches_that_are_long_enough(spark):
     assert {span[0] for spans in known for span in spans} == set(shapes)
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = [
+        ("😀 my_PassWord = 'hunter22'", (1, 0, 0), "assign:5:25"),
+        (f'token: "{"0a" * 16}"', (1, 0, 1), "assign:0:40,hex:8:40"),
+        (f"apikey=AKIA{'Q' * 12}", (1, 1, 0), "assign:0:23,access:7:23"),
+        (f"{'0' * 31}api_key=hunter22", (1, 0, 1), "hex:0:32,assign:31:47"),
+        ("password=hunter2", (0, 0, 0), ""),
+        ("secret:token:hunter22", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = (
+        (n, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for n, (_, counts, spans) in enumerate(cases)
+    )
+    assert rows(secret_findings(spark, str(tmp_path))) == bag(*expected)
+
+
 def test_random_strings_are_found_without_a_known_shape(spark):
     random = Random(21)
     keys = [base64.b64encode(random.randbytes(30)).decode() for _ in range(200)]

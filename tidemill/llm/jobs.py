@@ -153,7 +153,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in fields)))
         return F.array_join(entries, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(only(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(only(*kinds)), 256).alias("base_sha256"),

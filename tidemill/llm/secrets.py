@@ -79,10 +79,13 @@ _SYMBOL_KINDS = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]")))
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, whole_matches: bool = False
+) -> DataFrame:
     """``(doc_id, spans)``: each secret's kind, start and end in code points, end exclusive.
 
-    Every match of :data:`SHAPES` counts; for an assignment the span is the value. Beside those,
+    Every match of :data:`SHAPES` counts if its secret is long enough. For an assignment the span is
+    the value, or with ``whole_matches`` all from the keyword to the end of the value. Beside those,
     a run of one of the :data:`CHARACTER_CLASSES` counts if any window of it is random, unless it
     reads as words, ``allow_list`` covers it, or another span already does. Spans are ordered by
     start, then by kind in the order of those two lists.
@@ -90,7 +93,7 @@ def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
     A null or empty text has no spans, and a long text is read whole. Each row is scanned by itself,
     so null and repeated ids stay as they are. Other columns are ignored, and no rows give no rows.
     """
-    scan = partial(_scan, tuple(allow_list))
+    scan = partial(_scan, tuple(allow_list), whole_matches=whole_matches)
     spans = text_function(
         lambda texts: pa.array(scan(texts), _SPANS),
         "array<struct<kind: string, start: long, end: long>>",
@@ -127,12 +130,15 @@ def window_entropies(text: str, window: int) -> Iterator[float]:
             yield math.log2(window) - total / window
 
 
-def _scan(allow_list: Sequence[str], texts: pa.Array) -> list[list[Span]]:
+def _scan(
+    allow_list: Sequence[str], texts: pa.Array, whole_matches: bool = False
+) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for shape in SHAPES:
         for row, matches in _matches(texts, shape.pattern):
-            spans = (Span(shape.kind, *match.span(match.lastindex)) for match in matches)
-            found[row] += (span for span in spans if span.end - span.start >= shape.least_length)
+            long_enough = (m for m in matches if len(m[m.lastindex]) >= shape.least_length)
+            places = (m.span(0 if whole_matches else m.lastindex) for m in long_enough)
+            found[row] += (Span(shape.kind, *place) for place in places)
     for rule in CHARACTER_CLASSES:
         for row, matches in _matches(texts, rule.pattern):
             random = [m for m in matches if _is_random(m[0], rule) and not _allowed(m, allow_list)]
