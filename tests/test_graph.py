@@ -7,7 +7,8 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, rows
+from tests.support import assert_matches_sql, bag, physical_plan, rows
+from tidemill import storage
 from tidemill.operators.graph import connected_groups
 from tidemill.plans.band_joins import hometown_player_counts
 from tidemill.plans.band_network import band_influence, band_scenes
@@ -66,6 +67,23 @@ def test_influence_equals_ten_steps_of_the_walk(spark, feeds, memberships):
     assert {row.band_id: row.influence for row in result} == pytest.approx(scores, rel=1e-9)
 
 
+def test_influence_broadcasts_neither_memberships_nor_scores(
+    spark, feeds, memberships, monkeypatch
+):
+    plans, store = [], storage._store
+
+    def run_and_store(frame, folder):
+        # Adaptive execution settles on a kind of join only while it runs.
+        frame.collect()
+        plans.append(physical_plan(frame))
+        return store(frame, folder)
+
+    monkeypatch.setattr(storage, "_store", run_and_store)
+    band_influence(spark, feeds.path, iterations=2)
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("most_towns", [2, 48])
 def test_players_are_counted_once_per_town_however_many_towns_a_band_names(
     spark, feeds, memberships, most_towns

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import lookup
+from tidemill.operators.joins import lookup, shuffled_lookup
 from tidemill.storage import Scratch, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 3
@@ -91,8 +91,9 @@ def group_influence(
         returned = F.sum(F.col("received") / F.col("groups"))
         influence = ((1 - damping) * even_share + damping * returned).alias("influence")
         for iteration in range(1, iterations + 1):
-            holdings = lookup(edges, scores.drop("members"), [group]).groupBy(member).agg(received)
-            scores = lookup(edges, holdings, [member]).groupBy(group, "members").agg(influence)
+            to_members = shuffled_lookup(edges, scores.drop("members"), [group])
+            to_groups = shuffled_lookup(edges, to_members.groupBy(member).agg(received), [member])
+            scores = to_groups.groupBy(group, "members").agg(influence)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
                 scores = scratch.table(scores, "scores")
         return materialize(scores, "scores")
@@ -105,13 +106,13 @@ def _weighted_edges(memberships: DataFrame, group: str, member: str, scratch: Sc
     """
     reach = memberships.groupBy(member).agg(F.count("*").alias("groups"))
     merged = scratch.table(
-        lookup(memberships, reach, [member])
+        shuffled_lookup(memberships, reach, [member])
         .groupBy(group, "groups", F.when(F.col("groups") > 1, F.col(member)).alias("shared"))
         .agg(F.min(member).alias(member), F.count("*").alias("weight"))
     )
     sizes = merged.groupBy(group).agg(F.sum("weight").alias("members"))
     share = (F.col("weight") / F.col("members")).alias("share")
-    return lookup(merged, sizes, [group]).select(group, member, "members", "groups", share)
+    return shuffled_lookup(merged, sizes, [group]).select(group, member, "members", "groups", share)
 
 
 def members_per_tag(

@@ -37,6 +37,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A :func:`lookup` that broadcasts neither side, for a table that grows with ``rows``.
+
+    Spark judges a stored table by its compressed size, so millions of rows of ids can pass for
+    small. A merge join leaves them on the executors, and spills what does not fit in memory.
+    """
+    return lookup(rows.hint("merge"), table, keys)
+
+
 def broadcast_if_small(table: DataFrame, more_bytes: Column | int = 0) -> DataFrame:
     """Mark ``table`` for a broadcast if it measures small, and leave it to a shuffle otherwise.
 
