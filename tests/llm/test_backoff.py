@@ -7,8 +7,10 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, blank_separated, documents, one_text_per_id, prose
+from tests.support import physical_plan
 from tidemill.llm.backoff import count_ngrams, score_corpus, score_with
 
 
@@ -54,6 +56,21 @@ def test_each_document_is_scored_by_all_the_others(spark, corpus):
     assert by_id(score_corpus(documents(spark, corpus), block_bytes=9_000)) == expected
 
 
+def test_the_texts_are_dealt_into_blocks_once_for_all_orders(spark, corpus):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    scores = score_corpus(documents(spark, corpus).withColumn("text", counted("text")))
+    assert physical_plan(scores).count("Exchange hashpartitioning") == 1
+    assert [doc_id for doc_id, _ in by_id(scores)] == list(one_text_per_id(corpus))
+    # Once to measure them, and once to deal them.
+    assert reads.value <= 2 * len(corpus)
+
+
 def test_the_counts_of_one_corpus_score_another(spark, corpus):
     trusted, others = corpus[4:10], corpus[10:]
     counts = sum((ngram_counts(lower_words(text)) for _, text in trusted), Counter())

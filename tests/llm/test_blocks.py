@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, one_text_per_id
+from tests.support import physical_plan
 from tidemill.llm.blocks import Blocks
 
 
@@ -19,3 +20,22 @@ def test_an_id_with_a_third_of_the_rows_reaches_its_block_as_one_row(spark):
         "doc_id long, text string",
     )
     assert sorted(texts.collect()) == list(one_text_per_id(records).items())
+
+
+def test_stored_blocks_are_read_whole_without_a_shuffle_by_ever_more_tasks(spark):
+    records = [(n, f"text {n}") for n in range(1000)] + ODD_ROWS
+    tables = spark.catalog.listTables()
+    blocks = Blocks(documents(spark, records), block_bytes=200).store()
+    assert spark.catalog.listTables() == tables
+
+    def listing(block):
+        ids, texts = block.doc_ids.tolist(), block.texts.to_pylist()
+        return pa.table({"block": [block.number], "ids": [ids], "texts": [texts]})
+
+    listed = blocks.map(listing, "block long, ids array<long>, texts array<string>")
+    assert "Exchange" not in physical_plan(listed)
+    assert listed.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = listed.collect()
+    assert len({row.block for row in found}) == len(found)
+    texts = sorted(pair for row in found for pair in zip(row.ids, row.texts, strict=True))
+    assert texts == list(one_text_per_id(records).items())

op5_lm_scoring: shuffle the texts into blocks once

Symptom: Scoring a corpus shuffled ten times the size of its input.
Evidence: On 0.51 GB, five stages each dealt the same 565 MB of text into the same blocks, one for every table written: 2825 of 5297 MB of shuffle.
Fix: score_corpus deals the texts once and stores them in scratch space, bucketed by block, so counting and scoring read them in place. The number of buckets grows with the corpus. The table is listed in the session's catalog only until it is opened.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 899 -> 951 s, shuffle 6.16 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 204 -> 169 MB; at 6 GB of input CPU 7621 -> 6128 s, shuffle 65.39 -> 33.36 GB, spill 0.00 -> 0.00 GB, read 40.01 -> 31.72 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 0.6 GB of input CPU 440 -> 451 s, shuffle 1.73 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.86 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 67 MB.

@@ -68,7 +68,7 @@ def score_corpus(
     out. Rows with the same id are one document, with the greatest of their texts. Other columns
     are ignored, and no rows give no rows.
     """
-    blocks = Blocks(docs, block_bytes)
+    blocks = Blocks(docs, block_bytes).store()
     shards = _shards(blocks)
     joined = []
     for n in _orders(order):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import byte_strings, identified_texts, run_bounds, string_bytes
 from tidemill.operators.joins import broadcast_if_small
-from tidemill.storage import materialize, ship_package
+from tidemill.storage import materialize, materialize_by, ship_package
 
 KEY_ROWS = "block long, shard long, keys binary, values binary"
 _TABLE_ROWS = "shard long, keys binary, values binary, total long"
@@ -33,6 +33,9 @@ _ANSWER_ROWS = "block long, shard long, values binary"
 # What a document weighs beside its text, so that empty texts fill blocks too.
 _ROW_BYTES = 32
 
+# One task reads a bucket of stored blocks, so the buckets grow in number and not in size.
+_BLOCKS_PER_BUCKET = 32
+
 
 class Block(NamedTuple):
     """The documents of one block by ascending id. Of rows with one id, the greatest text counts."""
@@ -58,6 +61,13 @@ class Blocks:
         self.count = max(math.ceil(size / block_bytes), 1)
         self._rows = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)))
 
+    def store(self) -> Blocks:
+        """Write the blocks to scratch space, so that no later pass shuffles the texts again."""
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(partitions, math.ceil(self.count / _BLOCKS_PER_BUCKET))
+        self._rows = materialize_by(self._rows, "block", buckets, "blocks")
+        return self
+
     def map(self, compute: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         blocks = self._rows.groupBy("block")
         return blocks.applyInArrow(lambda rows: compute(Block.of(rows)), schema)

@@ -27,6 +27,9 @@ _SCRATCH_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# By default Spark refuses more than 100,000, which a table of some terabytes needs.
+_ANY_NUMBER_OF_BUCKETS = {"spark.sql.sources.bucketing.maxBuckets": str(2**31 - 1)}
+
 # File systems that move a folder in one step. Object stores copy it file by file.
 ATOMIC_MOVE_SCHEMES = frozenset({"file", "hdfs", "viewfs", "webhdfs"})
 
@@ -166,6 +169,23 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     return _store(frame, scratch_folder(frame.sparkSession, label))
 
 
+def materialize_by(frame: DataFrame, key: str, buckets: int, label: str = "table") -> DataFrame:
+    """Like :func:`materialize`, in ``buckets`` by ``key``, so that grouping by it needs no shuffle.
+
+    Spark learns of buckets only from its catalog, so the table is listed there until it is opened.
+    Dropping that entry leaves the files in place.
+    """
+    spark = frame.sparkSession
+    folder, name = scratch_folder(spark, label), f"tidemill_{uuid.uuid4().hex}"
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key)
+    with default_settings(spark, _SCRATCH_SETTINGS | _ANY_NUMBER_OF_BUCKETS):
+        try:
+            writer.saveAsTable(name, format="parquet", path=folder.uri)
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _store(frame: DataFrame, folder: Location) -> DataFrame:
     with default_settings(folder.spark, _SCRATCH_SETTINGS):
         frame.write.parquet(folder.path)
