@@ -37,7 +37,7 @@ def first_arrivals(batch: DataFrame, key: str, order: Sequence[str]) -> DataFram
     """Of a micro-batch of :func:`with_running_counts`, one row per new ``key`` and all without one.
 
     The rows have the key and the columns ``order``, by which the first passes, with nulls last.
-    The batch is read twice, so it should be cached.
+    Two branches read the batch at the same time, so it should be cached and already computed.
     """
     sort_key = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
     first = F.min(F.when(F.isnull(_TOTAL), sort_key)).alias("first")

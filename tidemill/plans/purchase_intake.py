@@ -16,6 +16,7 @@ from tidemill.operators.ranking import first_per_key, nulls_last
 from tidemill.operators.sales import summed, total_quantity
 from tidemill.schemas import PURCHASE, RecordType
 from tidemill.session import cached
+from tidemill.sinks.base import consume
 from tidemill.sinks.days import DayLog
 from tidemill.sinks.folders import SortingFolder
 from tidemill.sinks.jdbc import JdbcTable
@@ -162,6 +163,8 @@ def purchase_dedup(spark: SparkSession, data_dir: str, options: RunOptions = ONC
 
     def pass_firsts(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Two branches on a cache that is still empty would each scan and update the state.
+            consume(batch.select())
             firsts = job.with_delivery(first_arrivals(batch, "purchase_id", _VALUES), batch_id)
             passed.write(firsts.select(*PURCHASES.schema.names), batch_id)
 
