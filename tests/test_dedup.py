@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, at, lose_last_commit
+from tests.support import assert_matches_sql, at, bag, lose_last_commit, rows
+from tidemill import RunOptions
 from tidemill.operators.dedup import first_arrivals
 from tidemill.plans import purchase_intake
-from tidemill.plans.purchase_intake import purchase_dedup
+from tidemill.plans.purchase_intake import purchase_dedup, purchase_dedup_bounded
+from tidemill.session import scoped_settings
+from tidemill.sinks.adapters import Receipted
+from tidemill.sinks.tables import BatchLog
 from tidemill.sources.feeds import PURCHASES
+from tidemill.sources.rows import Rows
 
 # Purchases made up for these tests.
 ODD_PURCHASES = [
@@ -46,3 +54,59 @@ def test_a_delivery_is_computed_before_two_branches_read_it(spark, feeds, resuma
     lose_last_commit(Path(resumable.work_dir, "purchase_dedup"))
     assert_matches_sql(purchase_dedup(spark, feeds.path, resumable), "purchase_dedup", feeds.path)
     assert was_cached == [True, True, True]
+
+
+@pytest.mark.parametrize("has_target", [False, True])
+def test_the_horizon_needs_no_scan_of_its_own(spark, feeds, folder, has_target):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(item):
+        reads.add(1)
+        return item
+
+    class CountedRows(Rows):
+        is_recording = False
+
+        def stream(self, spark, feed):
+            return super().stream(spark, feed).withColumn("item", counted("item"))
+
+    target = BatchLog(folder) if has_target else None
+    options = RunOptions(sources={"purchases": CountedRows(ODD_PURCHASES)}, target=target)
+    assert rows(purchase_dedup_bounded(spark, feeds.path, options)) == bag(
+        *[(None, None, None, None, 0), (None, at(), "a", 1, 0)] * 2,
+        ("", at(), "", 0, 0),
+        ("p", at(hours=-1), "a", 1, 0),
+        ("timeless", at(), "a", 1, 0),
+    )
+    assert reads.value == 2 * len(ODD_PURCHASES)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_dropped_copies_and_rows_without_an_id_move_the_horizon(spark, feeds, broadcast_bytes):
+    # "p" passes again only because the delivery before has moved the horizon past it.
+    passing = [
+        ("p", at(), "a", 1, 0),
+        ("p", at(days=2), "a", 1, 1),
+        ("p", at(days=4), "a", 1, 3),
+        (None, at(days=6), "a", 1, 4),
+        ("p", at(days=6), "a", 1, 5),
+        ("timeless", None, "a", 1, 6),
+        ("late", at(days=-9), "a", 1, 7),
+        ("late", at(days=-9), "a", 1, 8),
+        (None, at(days=8), "a", 1, 8),
+        ("p", at(), "a", 1, 9),
+    ]
+    dropped = [("p", at(days=2), "a", 1, 0), ("p", at(days=4), "a", 1, 2), ("p", at(), "a", 1, 8)]
+    feeds.add(PURCHASES, passing + dropped)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert rows(purchase_dedup_bounded(spark, feeds.path)) == bag(*passing)
+
+
+def test_the_horizon_moves_when_a_target_skips_a_delivery(spark, feeds, resumable, folder):
+    target = Receipted(BatchLog(folder / "rows"), folder / "receipts")
+    purchases = [("p", at(), "a", 1, 0), ("q", at(days=2), "a", 1, 0), ("p", at(), "a", 1, 1)]
+    target.write(spark.createDataFrame(purchases[:2], PURCHASES.schema), 0)
+    feeds.add(PURCHASES, [*purchases, ("q", at(days=2), "a", 1, 1)])
+    passed = purchase_dedup_bounded(spark, feeds.path, replace(resumable, target=target))
+    assert rows(passed) == bag(*purchases)

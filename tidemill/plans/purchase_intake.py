@@ -22,7 +22,7 @@ from tidemill.sinks.folders import SortingFolder
 from tidemill.sinks.jdbc import JdbcTable
 from tidemill.sinks.tables import BatchLog, KeyedTable, Parts, SnapshotTable
 from tidemill.sources.feeds import PURCHASE_LINES, PURCHASES
-from tidemill.streaming.clock import EventClock
+from tidemill.streaming.clock import EventClock, watch_times
 from tidemill.streaming.feeding import Lockstep
 from tidemill.streaming.inputs import Inputs
 from tidemill.streaming.job import Job
@@ -188,11 +188,15 @@ def purchase_dedup_bounded(
 
     def pass_unknown(batch: DataFrame, batch_id: int) -> None:
         known = remembered.read_before(batch_id)
-        firsts = first_per_key(batch.where(has_id), ["purchase_id"], nulls_last(*_VALUES))
+        watched, seen = watch_times(batch, "purchased_at")
+        firsts = first_per_key(watched.where(has_id), ["purchase_id"], nulls_last(*_VALUES))
         with cached(firsts.join(known, "purchase_id", "anti")) as unknown:
+            if options.target:
+                # A caller's target need not read the rows, but the clock waits until they are read.
+                consume(unknown.select())
             rows = job.with_delivery(unknown.unionByName(batch.where(~has_id)), batch_id)
             passed.write(rows.select(*PURCHASES.schema.names), batch_id)
-            horizon = clock.advance(batch_id, batch, "purchased_at")
+            horizon = clock.advance(batch_id, batch, "purchased_at", seen)
             ids = known.union(unknown.select(*memory))
             remembered.write(ids.where(F.col("purchased_at") > horizon), batch_id)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemill.functions.time import micros
@@ -21,17 +22,45 @@ class EventClock:
 
     def watermark_before(self, batch_id: int) -> Column:
         """The watermark that the earlier micro-batches have set; null while there is none."""
-        return F.timestamp_micros(self._latest_before(batch_id) - micros(self._delay))
+        latest = F.lit(self._latest_before(batch_id)).cast("bigint")
+        return F.timestamp_micros(latest - micros(self._delay))
 
-    def advance(self, batch_id: int, events: DataFrame, time: str) -> Column:
-        """Take in the ``time`` of a micro-batch's events, and return the watermark after it."""
-        latest = F.greatest(self._latest_before(batch_id), F.unix_micros(F.max(time)))
-        self._readings.save(batch_id, {"latest_micros": events.agg(latest).first()[0]})
+    def advance(
+        self, batch_id: int, events: DataFrame, time: str, seen: Observation | None = None
+    ) -> Column:
+        """Take in the ``time`` of a micro-batch's events, and return the watermark after it.
+
+        ``seen``, from :func:`watch_times`, spares the scan of ``events``. An action must have run
+        on the watched rows, or this waits for one.
+        """
+        found = _observed_latest(seen) if seen else None
+        if found is None:
+            found = events.agg(_latest(time)).first()[0]
+        times = [at for at in (self._latest_before(batch_id), found) if at is not None]
+        self._readings.save(batch_id, {"latest_micros": max(times, default=None)})
         return self.watermark_before(batch_id + 1)
 
-    def _latest_before(self, batch_id: int) -> Column:
+    def _latest_before(self, batch_id: int) -> int | None:
         reading = self._readings.latest(before=batch_id) or {}
-        return F.lit(reading.get("latest_micros")).cast("bigint")
+        return reading.get("latest_micros")
+
+
+def watch_times(events: DataFrame, time: str) -> tuple[DataFrame, Observation]:
+    """``events``, and an observation of their greatest ``time``, which is made as they are read."""
+    seen = Observation()
+    return events.observe(seen, _latest(time)), seen
+
+
+def _latest(time: str) -> Column:
+    return F.unix_micros(F.max(time)).alias("latest")
+
+
+def _observed_latest(seen: Observation) -> int | None:
+    try:
+        return seen.get.get("latest")
+    except Py4JJavaError:
+        # Spark drops a part of a plan that gave no rows, and with it what was observed there.
+        return None
 
 
 def has_closed(window_end: Column, watermark: Column) -> Column:
