@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_ROWS, blank_separated, documents, one_text_per_id, prose
 from tests.support import physical_plan
 from tidemill.llm.backoff import count_ngrams, score_corpus, score_with
+from tidemill.llm.blocks import Blocks
 
 
 def lower_words(text: str) -> list[str]:
@@ -71,6 +72,28 @@ def test_the_texts_are_dealt_into_blocks_once_for_all_orders(spark, corpus):
     assert reads.value <= 2 * len(corpus)
 
 
+def test_a_block_is_exploded_once_per_order(spark, corpus, monkeypatch):
+    passes, map_blocks = spark.sparkContext.accumulator(0), Blocks.map
+
+    def counting_map(blocks, compute, schema):
+        def counted(block):
+            passes.add(1)
+            return compute(block)
+
+        return map_blocks(blocks, counted, schema)
+
+    monkeypatch.setattr(Blocks, "map", counting_map)
+    assert len(by_id(score_corpus(documents(spark, corpus)))) == len(one_text_per_id(corpus))
+    assert passes.value == 3
+
+
+def test_texts_without_words_and_counts_without_words_still_give_scores(spark):
+    blank = documents(spark, [(1, None), (2, " ")])
+    assert by_id(score_corpus(blank)) == [(n, scored([], Counter())) for n in (1, 2)]
+    scores = score_with(count_ngrams(blank), documents(spark, [(1, "two words")]))
+    assert by_id(scores) == [(1, scored(["two", "words"], Counter()))]
+
+
 def test_the_counts_of_one_corpus_score_another(spark, corpus):
     trusted, others = corpus[4:10], corpus[10:]
     counts = sum((ngram_counts(lower_words(text)) for _, text in trusted), Counter())

op5_lm_scoring: explode single words once

Symptom: Scoring a corpus split, hashed and shuffled its single words twice, but pairs and triples only once.
Evidence: On 0.51 GB, two equal stages each wrote 234 MB of shuffle. The word counts were stored by themselves only to sum up the size of the corpus, so their join could not reuse the first shuffle.
Fix: The join passes on each shard's total, and the size of the corpus is summed from its stored result. Single words are now counted and joined from one shuffle, like the other orders.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 899 -> 951 s, shuffle 6.16 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 204 -> 169 MB; at 6 GB of input CPU 7621 -> 6128 s, shuffle 65.39 -> 33.36 GB, spill 0.00 -> 0.00 GB, read 40.01 -> 31.72 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 0.6 GB of input CPU 440 -> 451 s, shuffle 1.73 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.86 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 67 MB.

@@ -75,9 +75,9 @@ def score_corpus(
         grams = _exploded(blocks, n, shards)
         # An n-gram that occurs once is unknown to every other document, so it needs no entry.
         table = shards.count_table(grams, least=2)
-        if n == 1:
-            table = unigrams = materialize(table, "ngrams")
         joined.append(materialize(shards.join(grams, table), "counts"))
+    # Every shard that counted words has also answered them, so the answers hold all the totals.
+    unigrams = joined[0].select("shard", "total").distinct()
     return _sum_scores(blocks, joined, unigrams, discount, leave_own_out=True)
 
 
@@ -116,7 +116,8 @@ def _sum_scores(
     corpus_words = unigrams.agg(F.sum("total")).first()[0] or 0
     score = partial(_score_block, corpus_words, discount, leave_own_out)
     perplexity = F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words"))
-    return blocks.map_answered(joined, score, _SCORE_ROWS).withColumn("perplexity", perplexity)
+    answers = [rows.drop("total") for rows in joined]
+    return blocks.map_answered(answers, score, _SCORE_ROWS).withColumn("perplexity", perplexity)
 
 
 def _score_block(

@@ -29,6 +29,7 @@ from tidemill.storage import materialize, materialize_by, ship_package
 KEY_ROWS = "block long, shard long, keys binary, values binary"
 _TABLE_ROWS = "shard long, keys binary, values binary, total long"
 _ANSWER_ROWS = "block long, shard long, values binary"
+_JOINED_ROWS = f"{_ANSWER_ROWS}, total long"
 
 # What a document weighs beside its text, so that empty texts fill blocks too.
 _ROW_BYTES = 32
@@ -174,16 +175,20 @@ class Shards:
         return key_rows.groupBy("shard").applyInArrow(count, _TABLE_ROWS)
 
     def join(self, key_rows: DataFrame, count_table: DataFrame) -> DataFrame:
-        """Answer each key with its count in ``count_table``, or 0: a left join, shard by shard."""
+        """Answer each key with its count in ``count_table``, or 0: a left join, shard by shard.
+
+        Each row of answers also gets the ``total`` of its shard, or null if the table lacks it.
+        """
 
         def answer(rows: pa.Table, table: pa.Table) -> pa.Table:
             asked, known = (_unpack(side["keys"], self.key_bytes) for side in (rows, table))
             counts = pa.array(_unpack(table["values"], 8))
             found = counts.take(pc.index_in(asked, value_set=pa.array(known)))
-            return _answers(rows, found.fill_null(0).to_numpy())
+            answers = _answers(rows, found.fill_null(0).to_numpy())
+            return answers.append_column("total", pa.repeat(pc.sum(table["total"]), len(rows)))
 
         both = key_rows.groupBy("shard").cogroup(count_table.groupBy("shard"))
-        return both.applyInArrow(answer, _ANSWER_ROWS)
+        return both.applyInArrow(answer, _JOINED_ROWS)
 
     def _reduce(self, rows: pa.Table, how: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A shard's distinct keys, their reduced values, and each sent key's place among them."""
