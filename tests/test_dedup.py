@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,3 +111,12 @@ def test_the_horizon_moves_when_a_target_skips_a_delivery(spark, feeds, resumabl
     feeds.add(PURCHASES, [*purchases, ("q", at(days=2), "a", 1, 1)])
     passed = purchase_dedup_bounded(spark, feeds.path, replace(resumable, target=target))
     assert rows(passed) == bag(*purchases)
+
+
+def test_remembered_times_carry_the_statistics_that_let_a_scan_skip_them(spark, feeds, resumable):
+    feeds.add(PURCHASES, [(str(n), at(minutes=n), "a", 1, n % 2) for n in range(100)])
+    purchase_dedup_bounded(spark, feeds.path, resumable)
+    remembered = Path(resumable.work_dir, "purchase_dedup_bounded", "remembered")
+    files = map(pq.read_metadata, remembered.glob("*/*.parquet"))
+    times = [file.row_group(n).column(1) for file in files for n in range(file.num_row_groups)]
+    assert times and all(column.is_stats_set and column.statistics.has_min_max for column in times)

@@ -197,7 +197,9 @@ def purchase_dedup_bounded(
             rows = job.with_delivery(unknown.unionByName(batch.where(~has_id)), batch_id)
             passed.write(rows.select(*PURCHASES.schema.names), batch_id)
             horizon = clock.advance(batch_id, batch, "purchased_at", seen)
-            ids = known.union(unknown.select(*memory))
+            # A union is written by the session of its first side. The stream's session stores times
+            # with statistics, by which the next micro-batch skips row groups of expired ids.
+            ids = unknown.select(*memory).union(known)
             remembered.write(ids.where(F.col("purchased_at") > horizon), batch_id)
 
     purchases = job.inputs.deliveries(PURCHASES, *PURCHASE.columns)
