@@ -57,6 +57,26 @@ def test_a_delivery_is_computed_before_two_branches_read_it(spark, feeds, resuma
     assert was_cached == [True, True, True]
 
 
+def test_only_repeated_ids_add_a_count_to_their_delivery(spark, feeds, resumable, monkeypatch):
+    sizes = []
+
+    def noting(batch, *arguments):
+        sizes.append(batch.count())
+        return first_arrivals(batch, *arguments)
+
+    monkeypatch.setattr(purchase_intake, "first_arrivals", noting)
+    first = [(key, at(), "a", 1, 0) for key in ("p", "", "twice", "twice", None, None)]
+    feeds.add(PURCHASES, first)
+    purchase_dedup(spark, feeds.path, resumable)
+    second = [(key, None, None, None, 1) for key in ("p", "twice", "new", None)]
+    feeds.add(PURCHASES, second)
+    assert rows(purchase_dedup(spark, feeds.path, resumable)) == bag(
+        *[(key, at(), "a", 1, 0) for key in ("p", "", "twice", None, None)],
+        *[(key, None, None, None, 1) for key in ("new", None)],
+    )
+    assert sizes == [len(first) + 1, len(second) + 2]
+
+
 @pytest.mark.parametrize("has_target", [False, True])
 def test_the_horizon_needs_no_scan_of_its_own(spark, feeds, folder, has_target):
     reads = spark.sparkContext.accumulator(0)

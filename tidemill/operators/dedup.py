@@ -11,13 +11,14 @@ _TOTAL = "_total"
 
 
 def with_running_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``stream``, and a row with the count so far of each key among them.
+    """The rows of ``stream``, and a row with the count so far of each repeated key among them.
 
     Run it in update mode. The state holds only keys and counts, and unlike with ``dropDuplicates``
-    the copies of a key shrink to one per task before the shuffle. Null keys are not counted.
+    the copies of a key shrink to one per task before the shuffle. Null keys are not counted. A key
+    that has come just once is remembered but gets no such row, which would only double its rows.
     """
     counts = stream.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(_TOTAL))
-    return stream.unionByName(counts, allowMissingColumns=True)
+    return stream.unionByName(counts.where(F.col(_TOTAL) > 1), allowMissingColumns=True)
 
 
 def arrivals(batch: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -26,10 +27,11 @@ def arrivals(batch: DataFrame, keys: Sequence[str], *measures: Column) -> DataFr
     A key is new exactly if this micro-batch holds all its copies so far.
     """
     copies = F.count_if(F.isnull(_TOTAL))
+    total = F.coalesce(F.max(_TOTAL), F.lit(1))
     return (
         batch.dropna(subset=list(keys))
         .groupBy(*keys)
-        .agg(copies.alias("copies"), (copies == F.max(_TOTAL)).alias("is_new"), *measures)
+        .agg(copies.alias("copies"), (copies == total).alias("is_new"), *measures)
     )
 
 
