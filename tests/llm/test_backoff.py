@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, blank_separated, documents, one_text_per_id, prose
 from tests.support import physical_plan
+from tidemill.llm import backoff
 from tidemill.llm.backoff import count_ngrams, score_corpus, score_with
 from tidemill.llm.blocks import Blocks
+from tidemill.storage import materialize
 
 
 def lower_words(text: str) -> list[str]:
@@ -87,6 +89,18 @@ def test_a_block_is_exploded_once_per_order(spark, corpus, monkeypatch):
     assert passes.value == 3
 
 
+def test_counting_and_joining_an_order_take_one_shuffle(spark, corpus, monkeypatch):
+    shuffles = []
+
+    def noting(frame, label):
+        shuffles.append(physical_plan(frame).count("Exchange hashpartitioning"))
+        return materialize(frame, label)
+
+    monkeypatch.setattr(backoff, "materialize", noting)
+    score_corpus(documents(spark, corpus))
+    assert shuffles == [1, 1, 1]
+
+
 def test_texts_without_words_and_counts_without_words_still_give_scores(spark):
     blank = documents(spark, [(1, None), (2, " ")])
     assert by_id(score_corpus(blank)) == [(n, scored([], Counter())) for n in (1, 2)]

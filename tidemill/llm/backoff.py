op5_lm_scoring: join each count table where it is built

Symptom: Scoring a corpus read half as much again from the shuffle as it wrote.
Evidence: On 0.10 GB, 291 MB of n-grams were fetched for the count and again for the join, and 41 MB of count tables were shuffled back to the shards they came from. Spark does not know that a grouped Python step keeps its partitioning.
Fix: Shards.count_table and Shards.join now take the rows of one shard, and score_corpus calls both in the same task. count_ngrams and score_with use the same two helpers for stored tables.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 899 -> 951 s, shuffle 6.16 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 204 -> 169 MB; at 6 GB of input CPU 7621 -> 6128 s, shuffle 65.39 -> 33.36 GB, spill 0.00 -> 0.00 GB, read 40.01 -> 31.72 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 0.6 GB of input CPU 440 -> 451 s, shuffle 1.73 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.86 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 67 MB.

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.blocks import KEY_ROWS, Block, Blocks, Shards
+from tidemill.llm.blocks import JOINED_ROWS, KEY_ROWS, TABLE_ROWS, Block, Blocks, Shards
 from tidemill.llm.corpus import BLOCK_BYTES
 from tidemill.llm.words import Words
 from tidemill.storage import materialize
@@ -36,8 +36,12 @@ def count_ngrams(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES
     """Count all n-grams of a trusted corpus, to score other documents with."""
     blocks = Blocks(docs, block_bytes)
     shards = _shards(blocks)
-    tables = (shards.count_table(_exploded(blocks, n, shards), 1) for n in _orders(order))
-    return CountTables(shards, [materialize(table, "ngrams") for table in tables])
+    tables = []
+    for n in _orders(order):
+        grams = _exploded(blocks, n, shards).groupBy("shard")
+        table = grams.applyInArrow(lambda rows: shards.count_table(rows, least=1), TABLE_ROWS)
+        tables.append(materialize(table, "ngrams"))
+    return CountTables(shards, tables)
 
 
 def score_with(
@@ -45,9 +49,10 @@ def score_with(
 ) -> DataFrame:
     """Like :func:`score_corpus`, but by the ``counts`` of another corpus."""
     blocks, shards = Blocks(docs, block_bytes), counts.shards
-    joined = [
-        shards.join(_exploded(blocks, n, shards), table) for n, table in enumerate(counts.tables, 1)
-    ]
+    joined = []
+    for n, stored in enumerate(counts.tables, 1):
+        both = _exploded(blocks, n, shards).groupBy("shard").cogroup(stored.groupBy("shard"))
+        joined.append(both.applyInArrow(lambda rows, table: shards.join(rows, table), JOINED_ROWS))
     return _sum_scores(blocks, joined, counts.tables[0], discount, leave_own_out=False)
 
 
@@ -70,12 +75,16 @@ def score_corpus(
     """
     blocks = Blocks(docs, block_bytes).store()
     shards = _shards(blocks)
+
+    # A shard's table is joined in the task that counts it, so neither side is fetched again.
+    def count_and_join(rows: pa.Table) -> pa.Table:
+        # An n-gram that occurs once is unknown to every other document, so it needs no entry.
+        return shards.join(rows, shards.count_table(rows, least=2))
+
     joined = []
     for n in _orders(order):
-        grams = _exploded(blocks, n, shards)
-        # An n-gram that occurs once is unknown to every other document, so it needs no entry.
-        table = shards.count_table(grams, least=2)
-        joined.append(materialize(shards.join(grams, table), "counts"))
+        grams = _exploded(blocks, n, shards).groupBy("shard")
+        joined.append(materialize(grams.applyInArrow(count_and_join, JOINED_ROWS), "counts"))
     # Every shard that counted words has also answered them, so the answers hold all the totals.
     unigrams = joined[0].select("shard", "total").distinct()
     return _sum_scores(blocks, joined, unigrams, discount, leave_own_out=True)

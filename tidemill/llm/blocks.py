@@ -27,9 +27,9 @@ from tidemill.operators.joins import broadcast_if_small
 from tidemill.storage import materialize, materialize_by, ship_package
 
 KEY_ROWS = "block long, shard long, keys binary, values binary"
-_TABLE_ROWS = "shard long, keys binary, values binary, total long"
+TABLE_ROWS = "shard long, keys binary, values binary, total long"
 _ANSWER_ROWS = "block long, shard long, values binary"
-_JOINED_ROWS = f"{_ANSWER_ROWS}, total long"
+JOINED_ROWS = f"{_ANSWER_ROWS}, total long"
 
 # What a document weighs beside its text, so that empty texts fill blocks too.
 _ROW_BYTES = 32
@@ -153,42 +153,33 @@ class Shards:
 
         return key_rows.groupBy("shard").applyInArrow(answer, _ANSWER_ROWS)
 
-    def count_table(self, key_rows: DataFrame, least: int) -> DataFrame:
-        """One row per shard: the keys whose values sum to ``least`` or more, with their sums.
+    def count_table(self, rows: pa.Table, least: int) -> pa.Table:
+        """One shard's keys whose values sum to ``least`` or more, with their sums.
 
-        ``total`` sums the values of all keys of the shard.
-        """
-
-        def count(rows: pa.Table) -> pa.Table:
-            keys, totals, _ = self._reduce(rows, np.add)
-            kept = totals >= least
-            bounds = np.array([0, kept.sum()])
-            return pa.table(
-                {
-                    "shard": rows["shard"][:1],
-                    "keys": _pack(keys[kept], bounds, self.key_bytes),
-                    "values": _pack(totals[kept], bounds, 8),
-                    "total": [totals.sum()],
-                }
-            )
-
-        return key_rows.groupBy("shard").applyInArrow(count, _TABLE_ROWS)
-
-    def join(self, key_rows: DataFrame, count_table: DataFrame) -> DataFrame:
-        """Answer each key with its count in ``count_table``, or 0: a left join, shard by shard.
-
-        Each row of answers also gets the ``total`` of its shard, or null if the table lacks it.
+        They form one of the :data:`TABLE_ROWS`. ``total`` sums the values of all keys of the shard.
         """
+        keys, totals, _ = self._reduce(rows, np.add)
+        kept = totals >= least
+        bounds = np.array([0, kept.sum()])
+        return pa.table(
+            {
+                "shard": rows["shard"][:1],
+                "keys": _pack(keys[kept], bounds, self.key_bytes),
+                "values": _pack(totals[kept], bounds, 8),
+                "total": [totals.sum()],
+            }
+        )
 
-        def answer(rows: pa.Table, table: pa.Table) -> pa.Table:
-            asked, known = (_unpack(side["keys"], self.key_bytes) for side in (rows, table))
-            counts = pa.array(_unpack(table["values"], 8))
-            found = counts.take(pc.index_in(asked, value_set=pa.array(known)))
-            answers = _answers(rows, found.fill_null(0).to_numpy())
-            return answers.append_column("total", pa.repeat(pc.sum(table["total"]), len(rows)))
+    def join(self, rows: pa.Table, table: pa.Table) -> pa.Table:
+        """Answer each key of one shard with its count in that shard's ``table``, or 0: a left join.
 
-        both = key_rows.groupBy("shard").cogroup(count_table.groupBy("shard"))
-        return both.applyInArrow(answer, _JOINED_ROWS)
+        Each of the :data:`JOINED_ROWS` also gets the table's ``total``, or null if it is empty.
+        """
+        asked, known = (_unpack(side["keys"], self.key_bytes) for side in (rows, table))
+        counts = pa.array(_unpack(table["values"], 8))
+        found = counts.take(pc.index_in(asked, value_set=pa.array(known)))
+        answers = _answers(rows, found.fill_null(0).to_numpy())
+        return answers.append_column("total", pa.repeat(pc.sum(table["total"]), len(rows)))
 
     def _reduce(self, rows: pa.Table, how: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A shard's distinct keys, their reduced values, and each sent key's place among them."""
